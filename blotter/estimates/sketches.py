@@ -33,7 +33,7 @@ def distinct_reporters(register: DataFrame) -> DataFrame:
     # A roll-up of nothing has no grand total, so it is given one row that counts for nothing.
     zero = register.sparkSession.range(1, numPartitions=1).select(F.col("id").alias("report_rows"))
     rolled = append_rows([yearly, zero]).rollup("location_id", "year").agg(
-        recode(F.grouping_id(), REPORTER_LEVELS, None).alias("level"),
+        recode(F.grouping_id(), REPORTER_LEVELS).alias("level"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch", allowDifferentLgConfigK=True)).alias("reporters"),
         F.sum("report_rows").alias("report_rows"),
     )

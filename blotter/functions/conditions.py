@@ -44,7 +44,7 @@ def band(column: ColumnOrName, bounds: Sequence[tuple[Any, Any]], default: Any)
     return first_met(((as_column(column) <= bound, label) for bound, label in bounds), default)
 
 
-def recode(column: ColumnOrName, mapping: Mapping[Any, Any], default: Any) -> Column:
+def recode(column: ColumnOrName, mapping: Mapping[Any, Any], default: Any = None) -> Column:
     """Map values onto a vocabulary. Null and unlisted values take ``default``."""
     return first_met(((as_column(column) == old, new) for old, new in mapping.items()), default)
 

@@ -77,8 +77,10 @@ def spaceless_key(text: ColumnOrName) -> Column:
 
 def folded_key(text: ColumnOrName) -> Column:
     """The loosest comparison form: upper-case words without accents, one space apart."""
-    plain = F.translate(F.upper(text), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
-    return trim_to_null(F.regexp_replace(F.regexp_replace(plain, r"\p{M}", ""), r"[^\p{L}\p{N}]+", " "))
+    upper = F.upper(text)
+    unaccented = F.regexp_replace(F.translate(upper, "".join(_UNACCENTED), "".join(_UNACCENTED.values())), r"\p{M}", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return trim_to_null(F.regexp_replace(F.when(is_ascii, upper).otherwise(unaccented), r"[^\p{L}\p{N}]+", " "))
 
 
 def _capitalise_words(text: Column) -> Column:

@@ -1,14 +1,18 @@
 """What the standard merge would lose or misattach, worked out before anything is written."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import first_met, keep_if, present
 from blotter.functions.keys import offset_key
-from blotter.functions.text import clean_name
+from blotter.functions.text import clean_name, concat_text, spaceless_key
 from blotter.integration.rules import DEFAULT_RULES, MergeRules
 from blotter.operators.aggregates import append_rows, count_by
 from blotter.operators.joins import flag_matches, lookup
+from blotter.sources import police
+from blotter.sources.spec import TableSpec
 
 ALREADY_LOADED = "already_loaded"
 HIDDEN_BY_TIME = "hidden_by_time"
@@ -50,31 +54,58 @@ def load_outcomes(
     return rows.select("crime_id", "reported_date", "location_id", "outcome", written.alias("rows_written"))
 
 
-def id_collisions(
-    source: DataFrame, source_value: Column, master: DataFrame, master_value: Column, offset: int
+def link_outcomes(
+    register: DataFrame,
+    crimes: DataFrame,
+    witnesses: DataFrame,
+    statements: DataFrame,
+    rules: MergeRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Source ids whose offset id is taken by master rows of which none has the value of any of their rows.
+    """Every report with whether it gets its initial statement, given the merged crimes and witnesses."""
+    rows = register.select(
+        "crime_id", "reporter_id", rules.crime_id.alias("s_reported_crime_id"), rules.witness_id.alias("d_witness_id")
+    )
+    rows = flag_matches(rows, crimes, {"s_reported_crime_id": "reported_crime_id"}, "has_crime")
+    rows = flag_matches(rows, witnesses, {"d_witness_id": "witness_id"}, "has_witness")
+    rows = flag_matches(rows, statements, police.STATEMENT.primary_key, "has_statement")
+    outcome = first_met(
+        [
+            (~present("crime_id", "reporter_id"), "missing_id"),
+            (~F.col("has_crime"), "crime_not_in_master"),
+            (~F.col("has_witness"), "witness_not_in_master"),
+            (F.col("has_statement"), "already_linked"),
+        ],
+        "linked",
+    )
+    return rows.select("crime_id", "reporter_id", outcome.alias("outcome"))
+
 
-    The ids are the first columns. Both sides are stacked and counted, so no two rows are ever paired up.
+def id_collisions(tables: Mapping[TableSpec, DataFrame], rules: MergeRules = DEFAULT_RULES) -> DataFrame:
+    """Source ids whose offset id is taken by master rows, none of which agrees with any row of that id.
+
+    Crimes agree if their report times do; all others if their names do, ignoring case and spaces.
     """
 
-    def tally(df: DataFrame, shift: int, value: Column, side: str) -> DataFrame:
-        return df.select(
-            offset_key(df.columns[0], shift).alias("master_id"), value.alias("value"), F.lit(1).alias(side)
-        )
+    def values(spec: TableSpec, *columns: str) -> DataFrame:
+        is_text = spec.columns[columns[0]] == police.TEXT
+        value = spaceless_key(concat_text(*columns)) if is_text else columns[0]
+        return tables[spec].select(tables[spec].columns[0], value).toDF("id", "value")
 
-    sums = [F.sum(side).alias(side) for side in ("source_rows", "master_rows")]
-    both = append_rows(
-        [tally(source, offset, source_value, "source_rows"), tally(master, 0, master_value, "master_rows")]
-    )
-    return (
-        both.where(present("master_id"))
-        .groupBy("master_id", "value")
-        .agg(*sums)
-        .groupBy("master_id")
-        .agg(*sums, F.bool_or(present("value", "source_rows", "master_rows")).alias("agrees"))
-        .where(present("source_rows", "master_rows") & ~F.col("agrees"))
-        .select((F.col("master_id") - offset).alias("source_id"), "master_id", "source_rows", "master_rows")
+    sources = {
+        "crime": (values(police.REGISTER, "reported_date"), rules.crime_offset),
+        "station": (values(police.LOCATION, "city_name"), rules.station_offset),
+        "officer": (values(police.OFFICER, "first_name", "middle_name", "last_name"), rules.officer_offset),
+        "witness": (values(police.REPORTER, "reporter_name"), rules.witness_offset),
+    }
+    masters = {
+        "crime": values(police.CRIME, "date_reported"),
+        "station": values(police.STATION, "station_name"),
+        "officer": values(police.EMPLOYEE, "emp_name"),
+        "witness": values(police.WITNESS, "witness_name"),
+    }
+    return append_rows(
+        _collisions(source, offset, masters[entity]).select(F.lit(entity).alias("entity"), "*")
+        for entity, (source, offset) in sources.items()
     )
 
 
@@ -103,3 +134,20 @@ def ambiguous_cities(
         )
         .fillna(0, ["register_rows", "redirected_rows"])
     )
+
+
+def _collisions(source: DataFrame, offset: int, master: DataFrame) -> DataFrame:
+    """Both sides' (id, value) rows are stacked and counted, so no two rows are ever paired up."""
+    shifted = source.withColumns({"id": offset_key("id", offset), "source_rows": F.lit(1)})
+    sides = ("source_rows", "master_rows")
+    sums = [F.sum(side).alias(side) for side in sides]
+    return (
+        append_rows([shifted, master.withColumn("master_rows", F.lit(1))])
+        .where(present("id"))
+        .groupBy("id", "value")
+        .agg(*sums)
+        .groupBy("id")
+        .agg(*sums, F.bool_or(present("value", *sides)).alias("agrees"))
+        .where(present(*sides) & ~F.col("agrees"))
+        .select((F.col("id") - offset).alias("source_id"), F.col("id").alias("master_id"), *sides)
+    )

@@ -22,11 +22,8 @@ _IDENTITY = ("reported_crime_id", "date_reported")
 
 def status_changes(register: DataFrame, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
     """What the register says now about each crime that it has an id and a report time for."""
-    return (
-        register.where(present("crime_id", "reported_date"))
-        .groupBy(rules.crime_id.alias("reported_crime_id"), F.col("reported_date").alias("date_reported"))
-        .agg(*combined_state())
-    )
+    reports = register.withColumns({"reported_crime_id": rules.crime_id, "date_reported": F.col("reported_date")})
+    return reports.where(present(*_IDENTITY)).groupBy(*_IDENTITY).agg(*combined_state())
 
 
 def apply_changes(target: DataFrame, changes: DataFrame) -> DataFrame:

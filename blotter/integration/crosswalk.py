@@ -38,12 +38,10 @@ class Crosswalk(NamedTuple):
 def build_crosswalk(reporters: DataFrame, witnesses: DataFrame, rules: MergeRules = DEFAULT_RULES) -> Crosswalk:
     """Map each reporter id to the lowest witness id of the same person, or to a fresh id above all others.
 
-    An id with several rows is its smallest person. A missing name or address equals another missing one here,
-    so that incomplete people are recognised by the next run rather than added again.
+    A missing name or address equals another missing one here, so that incomplete people are recognised by
+    the next run rather than added again.
     """
-    rows = reporter_persons(reporters, "reporter_name", "address")
-    order = [*map(nulls_last, PERSON), "reporter_name", "address"]
-    chosen = checkpointed(first_per_key(rows, ["reporter_id"], order))
+    chosen = checkpointed(person_per_reporter(reporters, "reporter_name", "address"))
     persons = (
         append_rows([chosen, witness_persons(witnesses)])
         .groupBy(*PERSON)
@@ -60,17 +58,21 @@ def build_crosswalk(reporters: DataFrame, witnesses: DataFrame, rules: MergeRule
     id_map = lookup(resolved, newcomers.select("first_reporter_id", "witness_id"), "first_reporter_id")
     id_map = id_map.withColumn("witness_id", F.coalesce("known_witness_id", "witness_id"))
     # A few letters, such as the dotted capital I, change their upper-case form once they have been title-cased.
-    tidy = clean_name("reporter_name")
-    name = F.coalesce(keep_if(tidy, match_key(tidy) == match_key("reporter_name")), trim_to_null("reporter_name"))
-    added = newcomers.select(
+    recognisable = keep_if("tidy_name", match_key("tidy_name") == match_key("reporter_name"))
+    added = newcomers.withColumn("tidy_name", clean_name("reporter_name")).select(
         "witness_id",
-        name.alias("witness_name"),
+        F.coalesce(recognisable, trim_to_null("reporter_name")).alias("witness_name"),
         trim_to_null("address").alias("witness_address"),
         F.lit(rules.witness_type).cast("long").alias("witness_type_id"),
     )
     return Crosswalk(CROSSWALK.conform(id_map), added)
 
 
+def person_per_reporter(reporters: DataFrame, *keep: str) -> DataFrame:
+    """The one person that each reporter id stands for: the smallest among its rows."""
+    return first_per_key(reporter_persons(reporters, *keep), ["reporter_id"], [*map(nulls_last, PERSON), *keep])
+
+
 def statements_by_identity(
     register: DataFrame,
     locations: DataFrame,
@@ -85,7 +87,7 @@ def statements_by_identity(
     A reporter is the lowest witness with the name and address of any of their rows, else their offset id.
     """
     witness_of_reporter = (
-        lookup_or_default(reporter_persons(reporters), witness_persons(witnesses), PERSON, "witness_id", None)
+        lookup_or_default(reporter_persons(reporters), witness_persons(witnesses), PERSON, "witness_id")
         .groupBy("reporter_id")
         .agg(F.coalesce(F.min("witness_id"), rules.witness_id).alias("d_witness_id"))
     )

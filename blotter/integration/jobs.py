@@ -7,11 +7,8 @@ at ``out_dir`` and returns the rows it added; calling it again with the same ``o
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from blotter.functions.text import concat_text, spaceless_key
 from blotter.integration import audit, case_status, crosswalk, repairs, steps
-from blotter.integration.rules import DEFAULT_RULES
 from blotter.operators.aggregates import append_rows
 from blotter.runtime import checkpointed, job
 from blotter.sources.inputs import read_table, read_tables, stored_copy
@@ -72,26 +69,20 @@ def integrate_crimes(spark: SparkSession, data_dir: str, out_dir: str | None = N
 @job
 def link_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add an initial statement for each report whose crime and reporter the merged master has."""
-    register, locations, reporters, crimes, witnesses = read_tables(
-        spark, data_dir, REGISTER, LOCATION, REPORTER, CRIME, WITNESS
-    )
-    merged_crimes = append_rows([crimes, steps.new_crime_ids(register, locations, crimes)])
-    merged_witnesses = append_rows([witnesses, steps.new_witnesses(reporters, witnesses)])
     master = stored_copy(spark, data_dir, out_dir, STATEMENT)
-    links = steps.new_statements(register, merged_crimes, merged_witnesses, master.read(STATEMENT))
+    register = read_table(spark, data_dir, REGISTER)
+    parents = _merged_crime_ids(spark, data_dir), _merged(spark, data_dir, steps.WITNESSES)
+    links = steps.new_statements(register, *parents, master.read(STATEMENT))
     return master.append(STATEMENT, links)
 
 
 @job
 def link_work_allocations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add an allocation for each report whose crime and officer the merged master has."""
-    register, locations, officers, crimes, employees = read_tables(
-        spark, data_dir, REGISTER, LOCATION, OFFICER, CRIME, EMPLOYEE
-    )
-    merged_crimes = append_rows([crimes, steps.new_crime_ids(register, locations, crimes)])
-    merged_employees = append_rows([employees, steps.new_employees(officers, employees)])
     master = stored_copy(spark, data_dir, out_dir, ALLOCATION)
-    links = steps.new_allocations(register, merged_crimes, merged_employees, master.read(ALLOCATION))
+    register = read_table(spark, data_dir, REGISTER)
+    parents = _merged_crime_ids(spark, data_dir), _merged(spark, data_dir, steps.EMPLOYEES)
+    links = steps.new_allocations(register, *parents, master.read(ALLOCATION))
     return master.append(ALLOCATION, links)
 
 
@@ -156,35 +147,37 @@ def register_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def offset_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find source ids whose offset id an unrelated master record holds, so that links would go astray."""
-    rules = DEFAULT_RULES
-    officer_name = concat_text("first_name", "middle_name", "last_name")
-
-    def collisions(entity, source, source_value, master, master_value, offset) -> DataFrame:
-        source_rows, master_rows = read_tables(spark, data_dir, source, master)
-        found = audit.id_collisions(source_rows, source_value, master_rows, master_value, offset)
-        return found.select(F.lit(entity).alias("entity"), "*")
+def statement_link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every register row whether the merge gives it its initial statement, and if not, why."""
+    register, statements = read_tables(spark, data_dir, REGISTER, STATEMENT)
+    parents = _merged_crime_ids(spark, data_dir), _merged(spark, data_dir, steps.WITNESSES)
+    return audit.link_outcomes(register, *parents, statements)
 
-    def by_name(entity, source, source_name, master, master_name, offset) -> DataFrame:
-        return collisions(entity, source, spaceless_key(source_name), master, spaceless_key(master_name), offset)
 
-    return append_rows(
-        [
-            collisions("crime", REGISTER, F.col("reported_date"), CRIME, F.col("date_reported"), rules.crime_offset),
-            by_name("station", LOCATION, "city_name", STATION, "station_name", rules.station_offset),
-            by_name("officer", OFFICER, officer_name, EMPLOYEE, "emp_name", rules.officer_offset),
-            by_name("witness", REPORTER, "reporter_name", WITNESS, "witness_name", rules.witness_offset),
-        ]
-    )
+@job
+def offset_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find source ids whose offset id an unrelated master record holds, so that links would go astray."""
+    tables = (REGISTER, LOCATION, OFFICER, REPORTER, CRIME, STATION, EMPLOYEE, WITNESS)
+    return audit.id_collisions({spec: read_table(spark, data_dir, spec) for spec in tables})
 
 
 @job
 def ambiguous_station_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the cities that name several stations after the merge, and how many reports that redirects."""
-    locations, stations, register = read_tables(spark, data_dir, LOCATION, STATION, REGISTER)
-    merged_stations = append_rows([stations, steps.new_stations(locations, stations)])
-    return audit.ambiguous_cities(locations, merged_stations, register)
+    locations, register = read_tables(spark, data_dir, LOCATION, REGISTER)
+    return audit.ambiguous_cities(locations, _merged(spark, data_dir, steps.STATIONS), register)
+
+
+def _merged(spark: SparkSession, data_dir: str, step: steps.Step) -> DataFrame:
+    """What the table of a step without parents would hold after it; nothing is stored."""
+    *sources, target = read_tables(spark, data_dir, *step.sources, step.target)
+    return append_rows([target, step.new_rows(*sources, target)])
+
+
+def _merged_crime_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crime ids that the master would hold after the merge; nothing is stored."""
+    register, locations, crimes = read_tables(spark, data_dir, REGISTER, LOCATION, CRIME)
+    return append_rows([crimes.select("reported_crime_id"), steps.new_crime_ids(register, locations, crimes)])
 
 
 def _apply_steps(spark: SparkSession, data_dir: str, out_dir: str | None, *chain: steps.Step) -> DataFrame:

@@ -57,12 +57,12 @@ def normalized_officers(
 ) -> DataFrame:
     """One new employee per name, ignoring case and spacing on both sides. The lowest id, then grade, wins."""
     named = officers.select(
-        _name_key(F.concat_ws(" ", "first_name", "middle_name", "last_name")),
+        officer_name_key(),
         offset_key("officer_id", rules.officer_offset).alias("emp_id"),
         rules.grade.alias("emp_grade"),
     ).where(present("name_key", "emp_id"))
     winners = first_per_key(named, ["name_key"], ["emp_id", "emp_grade"])
-    unknown = anti_join(winners, employees.select(_name_key("emp_name")), "name_key")
+    unknown = anti_join(winners, employees.select(name_key("emp_name")), "name_key")
     return unknown.select("name_key", "emp_id", title_case("name_key").alias("emp_name"), "emp_grade")
 
 
@@ -86,7 +86,6 @@ def one_crime_per_id(
             _keyed_stations(stations),
             on="city_key",
             value="station_id",
-            default=None,
         )
         .groupBy("location_id")
         .agg(F.coalesce(F.min("station_id"), F.lit(rules.default_station)).alias("fk2_station_id"))
@@ -107,16 +106,22 @@ def one_crime_per_id(
     ).withColumn("reported_crime_id", rules.crime_id)
 
     offence_types = lookup_or_default(
-        keyed_offences(offences), keyed_crime_types(crime_types), "match_key", "crime_type_id", None
+        keyed_offences(offences), keyed_crime_types(crime_types), "match_key", "crime_type_id"
     ).withColumnRenamed("crime_type_id", "fk1_crime_type_id")
     typed = lookup_or_default(winners, offence_types, "crime_id", "fk1_crime_type_id", rules.default_crime_type)
     unknown = anti_join(anti_join(typed, crimes, "reported_crime_id"), crimes, ["date_reported", "fk2_station_id"])
     return CRIME.conform(unknown)
 
 
-def _keyed_stations(stations: DataFrame) -> DataFrame:
-    return stations.select("station_id", match_key("station_name").alias("city_key"))
+def name_key(name: ColumnOrName) -> Column:
+    """The column ``name_key``: a person's name without regard to case or spacing."""
+    return collapse_spaces(match_key(name)).alias("name_key")
 
 
-def _name_key(name: ColumnOrName) -> Column:
-    return collapse_spaces(match_key(name)).alias("name_key")
+def officer_name_key() -> Column:
+    """The ``name_key`` of an officer's three name parts."""
+    return name_key(F.concat_ws(" ", "first_name", "middle_name", "last_name"))
+
+
+def _keyed_stations(stations: DataFrame) -> DataFrame:
+    return stations.select("station_id", match_key("station_name").alias("city_key"))

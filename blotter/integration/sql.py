@@ -51,6 +51,7 @@ FROM src_crime_reporter WHERE reporter_id IS NOT NULL
 NEW_WITNESSES = f"FROM ({REPORTERS_AS_WITNESSES}) ANTI JOIN pl_witness USING (witness_name, witness_address)"
 
 MERGED_CRIME_TYPES = stacked(f"FROM {_TYPES}", NEW_CRIME_TYPES)
+MERGED_WITNESSES = stacked("FROM pl_witness", NEW_WITNESSES)
 MERGED_STATIONS = stacked("FROM pl_station", NEW_STATIONS)
 
 NEW_CRIMES = with_tables(
@@ -73,7 +74,7 @@ NEW_STATEMENTS = f"""
 SELECT *, 'Initial Report' AS statement_type, 'Wales' AS statement_location
 FROM (SELECT crime_id + 1000 AS s_reported_crime_id, reporter_id + 500 AS d_witness_id FROM src_crime_register)
 SEMI JOIN ({MERGED_CRIMES}) ON s_reported_crime_id = reported_crime_id
-SEMI JOIN ({stacked('FROM pl_witness', NEW_WITNESSES)}) ON d_witness_id = witness_id
+SEMI JOIN ({MERGED_WITNESSES}) ON d_witness_id = witness_id
 ANTI JOIN pl_statement USING (s_reported_crime_id, d_witness_id)
 """
 
@@ -222,6 +223,19 @@ LEFT JOIN (SELECT location_id, count(*) AS places FROM src_location GROUP BY 1)
 LEFT JOIN (SELECT crime_id, count(*) AS offences FROM src_offence GROUP BY 1) USING (crime_id)
 """
 
+LINK_OUTCOMES = f"""
+SELECT crime_id, reporter_id, CASE
+    WHEN crime_id IS NULL OR reporter_id IS NULL THEN 'missing_id'
+    WHEN NOT EXISTS (FROM ({MERGED_CRIMES}) WHERE reported_crime_id = crime_id + 1000)
+    THEN 'crime_not_in_master'
+    WHEN NOT EXISTS (FROM ({MERGED_WITNESSES}) WHERE witness_id = reporter_id + 500)
+    THEN 'witness_not_in_master'
+    WHEN EXISTS (FROM pl_statement
+                 WHERE s_reported_crime_id = crime_id + 1000 AND d_witness_id = reporter_id + 500)
+    THEN 'already_linked' ELSE 'linked' END AS outcome
+FROM src_crime_register
+"""
+
 
 def _collisions(entity: str, offset: int, source: str, master: str) -> str:
     per_id = "SELECT id, count(*) AS n, list(value) AS held FROM ({}) rows(id, value) GROUP BY id"

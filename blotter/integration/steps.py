@@ -1,7 +1,7 @@
 """The eight insert-only steps of the standard merge. Each function returns the rows that its table gains.
 
 The steps match on what the two databases have in common, which is often not an id. ``audit`` shows where that
-goes wrong for a given source, and ``repairs`` and ``crosswalk`` offer stricter steps.
+goes wrong for a given source, and ``strict`` offers a merge made of stricter steps.
 """
 
 from collections.abc import Callable
@@ -156,7 +156,13 @@ def new_allocations(
         "closed_date",
     )
     parents = [(crimes, {"s_reported_crime_id": "reported_crime_id"}), (employees, {"d_emp_id": "emp_id"})]
-    return anti_join(require_parents(links, parents), allocations, police.ALLOCATION.primary_key).select(
+    unlinked = anti_join(require_parents(links, parents), allocations, police.ALLOCATION.primary_key)
+    return as_allocations(unlinked, rules)
+
+
+def as_allocations(links: DataFrame, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
+    """Pairs of a crime and an employee, with their report's dates, in the shape of master allocations."""
+    return links.select(
         "s_reported_crime_id",
         "d_emp_id",
         F.lit(rules.work_desc).alias("work_desc"),
@@ -229,4 +235,4 @@ STATEMENTS = Step(police.STATEMENT, new_statements, (police.REGISTER,), (police.
 ALLOCATIONS = Step(police.ALLOCATION, new_allocations, (police.REGISTER,), (police.CRIME, police.EMPLOYEE))
 
 # Parents come before their children.
-ALL_STEPS = (AREAS, CRIME_TYPES, STATIONS, EMPLOYEES, WITNESSES, CRIMES, STATEMENTS, ALLOCATIONS)
+STANDARD_STEPS = (AREAS, CRIME_TYPES, STATIONS, EMPLOYEES, WITNESSES, CRIMES, STATEMENTS, ALLOCATIONS)

@@ -6,47 +6,10 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import date_parts
 from blotter.functions.keys import modulo, round_robin_key
 from blotter.mart.staging import CRIMETYPE_FEED, STATION_FEED, STATUS_FEED
+from blotter.mart.tables import DIM_TIME
 from blotter.operators.aggregates import distinct_values
 from blotter.operators.ordering import number_rows, sequence_keys
-from blotter.sources.police import CLOSED, INT, OPEN, TEXT, TIME
-from blotter.sources.spec import TableSpec
-
-DIM_STATION = TableSpec(
-    "dim_station",
-    {"station_id": INT, "station_name": TEXT, "fk_area_id": INT},
-    primary_key=("station_id",),
-    widths={"station_name": 100},
-)
-DIM_STATUS = TableSpec(
-    "dim_status",
-    {"status_id": INT, "status_desc": TEXT},
-    primary_key=("status_id",),
-    widths={"status_desc": 20},
-)
-DIM_CRIMETYPE = TableSpec(
-    "dim_crimetype",
-    {"crime_type_id": INT, "crime_type_desc": TEXT},
-    primary_key=("crime_type_id",),
-    widths={"crime_type_desc": 50},
-)
-DIM_TIME = TableSpec(
-    "dim_time",
-    {"time_key": INT, "date_value": TIME, "year_val": INT, "month_val": INT, "day_val": INT, "quarter_val": INT},
-    primary_key=("time_key",),
-)
-FACT_CRIME = TableSpec(
-    "fact_crime",
-    {
-        "reported_crime_id": INT,
-        "time_key": INT,
-        "fk_station_id": INT,
-        "fk_crime_type_id": INT,
-        "fk_status": TEXT,
-        "number_of_cases": INT,
-    },
-    primary_key=("reported_crime_id",),
-    widths={"fk_status": 20},
-)
+from blotter.sources.police import CLOSED, OPEN
 
 # The size of the demonstration fact, and the id of the master's first crime type.
 SAMPLE_ROWS = 15

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.mart import dimensions, staging
+from blotter.mart import dimensions, staging, tables
 from blotter.operators.constraints import inspect_rows
 from blotter.runtime import concurrently, job
 from blotter.sources.inputs import read_table, read_tables
@@ -37,8 +37,8 @@ def repair_statuses(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Accept statuses that are valid once trimmed and upper-cased, and quarantine all others."""
     rows = staging.repaired_statuses(read_table(spark, data_dir, CRIME))
     is_bad = F.col("verdict") == "bad"
-    tables = {staging.ACCEPTED_STATUS: rows.where(~is_bad), staging.QUARANTINED_STATUS: rows.where(is_bad)}
-    replace_tables(Warehouse(spark, out_dir), tables)
+    parts = {tables.ACCEPTED_STATUS: rows.where(~is_bad), tables.QUARANTINED_STATUS: rows.where(is_bad)}
+    replace_tables(Warehouse(spark, out_dir), parts)
     return rows
 
 
@@ -47,8 +47,8 @@ def mart_dim_station(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Load the station dimension. A repeated id or too long a name leaves it empty, with a logged warning."""
     mart = Warehouse(spark, out_dir)
     rows = dimensions.dim_station(read_table(spark, data_dir, STATION))
-    load_or_leave_empty(mart, dimensions.DIM_STATION, rows)
-    return mart.read(dimensions.DIM_STATION)
+    load_or_leave_empty(mart, tables.DIM_STATION, rows)
+    return mart.read(tables.DIM_STATION)
 
 
 @job
@@ -56,15 +56,15 @@ def mart_dim_crimetype(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load the crime type dimension. A repeated id or too long a text leaves it empty, with a logged warning."""
     mart = Warehouse(spark, out_dir)
     rows = dimensions.dim_crimetype(read_table(spark, data_dir, CRIME_TYPE))
-    load_or_leave_empty(mart, dimensions.DIM_CRIMETYPE, rows)
-    return mart.read(dimensions.DIM_CRIMETYPE)
+    load_or_leave_empty(mart, tables.DIM_CRIMETYPE, rows)
+    return mart.read(tables.DIM_CRIMETYPE)
 
 
 @job
 def mart_dim_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the status dimension, and return it together with the crime behind each row."""
     rows = dimensions.dim_status(read_table(spark, data_dir, CRIME))
-    Warehouse(spark, out_dir).replace(dimensions.DIM_STATUS, rows)
+    Warehouse(spark, out_dir).replace(tables.DIM_STATUS, rows)
     return rows
 
 
@@ -72,7 +72,7 @@ def mart_dim_status(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def mart_dim_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the time dimension from the distinct report times, keyed from 1."""
     rows = dimensions.dim_time(read_table(spark, data_dir, CRIME))
-    return Warehouse(spark, out_dir).replace(dimensions.DIM_TIME, rows)
+    return Warehouse(spark, out_dir).replace(tables.DIM_TIME, rows)
 
 
 @job
@@ -83,12 +83,12 @@ def mart_sample_fact(spark: SparkSession, data_dir: str, out_dir: str | None = N
         spark,
         [
             dimensions.report_times(crimes).count,
-            partial(inspect_rows, dimensions.dim_station(stations), dimensions.DIM_STATION),
-            partial(inspect_rows, dimensions.dim_crimetype(crime_types), dimensions.DIM_CRIMETYPE),
+            partial(inspect_rows, dimensions.dim_station(stations), tables.DIM_STATION),
+            partial(inspect_rows, dimensions.dim_crimetype(crime_types), tables.DIM_CRIMETYPE),
         ],
     )
     rows = dimensions.sample_fact(spark, times, station_load.accepted_rows, type_load.accepted_rows)
-    return Warehouse(spark, out_dir).replace(dimensions.FACT_CRIME, rows)
+    return Warehouse(spark, out_dir).replace(tables.FACT_CRIME, rows)
 
 
 def _validate(spark: SparkSession, data_dir: str, out_dir: str | None, feed: staging.Feed) -> DataFrame:

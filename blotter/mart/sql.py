@@ -65,13 +65,18 @@ FROM pl_reported_crime GROUP BY date_reported HAVING date_reported IS NOT NULL
 """
 
 
-def _cycling(dimension: str, first_key: int) -> str:
-    return f"coalesce(i % (SELECT nullif(count(*), 0) FROM ({dimension})), i) + {first_key}"
+def sample_facts(one_for_each: str, times: str, stations: str, crime_types: str) -> str:
+    """A demonstration fact for each row of the first statement, given statements for three dimensions."""
 
+    def cycling(dimension: str, first_key: int) -> str:
+        return f"coalesce(i % (SELECT nullif(count(*), 0) FROM ({dimension})), i) + {first_key}"
 
-SAMPLE_FACTS = f"""
-SELECT i + 1 AS reported_crime_id, {_cycling(TIME_DIMENSION, 1)} AS time_key,
-       {_cycling(STATION_DIMENSION, 1)} AS fk_station_id, {_cycling(CRIME_TYPE_DIMENSION, 101)} AS fk_crime_type_id,
-       ['CLOSED', 'OPEN'][i % 2 + 1] AS fk_status, 1::BIGINT AS number_of_cases
-FROM range(15) positions(i)
-"""
+    return f"""
+    SELECT i + 1 AS reported_crime_id, {cycling(times, 1)} AS time_key,
+           {cycling(stations, 1)} AS fk_station_id, {cycling(crime_types, 101)} AS fk_crime_type_id,
+           ['CLOSED', 'OPEN'][i % 2 + 1] AS fk_status, 1::BIGINT AS number_of_cases
+    FROM (SELECT row_number() OVER () - 1 AS i FROM ({one_for_each}))
+    """
+
+
+SAMPLE_FACTS = sample_facts("FROM range(15)", TIME_DIMENSION, STATION_DIMENSION, CRIME_TYPE_DIMENSION)

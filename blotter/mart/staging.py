@@ -1,21 +1,18 @@
 """The way of master rows into the mart: staged, split into good and bad, and the good ones cleaned."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import first_met, present
 from blotter.functions.text import empty_to_null, match_key, title_case, trim_to_null, upper_case
+from blotter.mart.tables import CRIMETYPE_TABLES, STATION_TABLES, STATUS_TABLES, WorkingTables
 from blotter.operators.validation import Split, validate_split, verdict
-from blotter.sources.police import CRIME, CRIME_TYPE, INT, STATION, STATUSES, TEXT
+from blotter.sources.police import CRIME, CRIME_TYPE, STATION, STATUSES
 from blotter.sources.spec import TableSpec
 
-_REPAIRED_COLUMNS = {"crime_id": INT, "raw_status": TEXT, "status_desc": TEXT, "verdict": TEXT}
-ACCEPTED_STATUS = TableSpec("accepted_status", _REPAIRED_COLUMNS)
-QUARANTINED_STATUS = TableSpec("quarantined_status", _REPAIRED_COLUMNS)
-
 
 def stage_station(stations: DataFrame) -> DataFrame:
     """Every station, an empty name counting as missing."""
@@ -65,10 +62,10 @@ def transform_crimetype(good: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feed:
-    """One master table on its way to a dimension, through the mart's four working tables."""
+    """One master table on its way to a dimension, through four of the mart's working tables."""
 
-    name: str
     source: TableSpec
+    tables: WorkingTables
     stage: Callable[[DataFrame], DataFrame]
     rules: Callable[[], list[Column]]
     transform: Callable[[DataFrame], DataFrame]
@@ -85,22 +82,19 @@ class Feed:
         """The good rows, ready for a dimension."""
         return self.transform(self.split(master_rows).good)
 
-    def validation_tables(self, master_rows: DataFrame) -> Mapping[TableSpec, DataFrame]:
-        """The staging (``stg_``), good (``gd_``) and bad (``bd_``) table with their rows."""
-        staged = self.stage(master_rows)
+    def validation_tables(self, master_rows: DataFrame) -> dict[TableSpec, DataFrame]:
+        """The staging, good and bad table with their rows. Undecided rows are only in the first."""
         good, bad, _ = self.split(master_rows)
-        spec = TableSpec.like(f"stg_{self.name}", staged)
-        return {spec: staged, replace(spec, name=f"gd_{self.name}"): good, replace(spec, name=f"bd_{self.name}"): bad}
+        return {self.tables.staged: self.stage(master_rows), self.tables.good: good, self.tables.bad: bad}
 
-    def working_tables(self, master_rows: DataFrame) -> Mapping[TableSpec, DataFrame]:
-        """The validation tables and the transformed (``tr_``) table with their rows."""
-        cleaned = self.cleaned(master_rows)
-        return {**self.validation_tables(master_rows), TableSpec.like(f"tr_{self.name}", cleaned): cleaned}
+    def working_tables(self, master_rows: DataFrame) -> dict[TableSpec, DataFrame]:
+        """All four working tables with their rows."""
+        return {**self.validation_tables(master_rows), self.tables.transformed: self.cleaned(master_rows)}
 
 
-STATION_FEED = Feed("station", STATION, stage_station, station_rules, transform_station)
-STATUS_FEED = Feed("status", CRIME, stage_status, status_rules, transform_status)
-CRIMETYPE_FEED = Feed("crimetype", CRIME_TYPE, stage_crimetype, crimetype_rules, transform_crimetype)
+STATION_FEED = Feed(STATION, STATION_TABLES, stage_station, station_rules, transform_station)
+STATUS_FEED = Feed(CRIME, STATUS_TABLES, stage_status, status_rules, transform_status)
+CRIMETYPE_FEED = Feed(CRIME_TYPE, CRIMETYPE_TABLES, stage_crimetype, crimetype_rules, transform_crimetype)
 FEEDS = (STATUS_FEED, STATION_FEED, CRIMETYPE_FEED)
 
 

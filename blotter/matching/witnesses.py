@@ -7,7 +7,7 @@ from blotter.functions.conditions import present
 from blotter.integration.people import PERSON, reporter_persons, witness_persons
 from blotter.operators.aggregates import count_by, first_per_key
 from blotter.operators.components import shared_link_edges
-from blotter.operators.joins import anti_join, flag_matches, inner_join, lookup
+from blotter.operators.joins import anti_join, inner_join, lookup
 from blotter.operators.similarity import close_pairs
 from blotter.runtime import checkpointed
 
@@ -36,18 +36,15 @@ def repointed_statements(statements: DataFrame, folds: DataFrame) -> DataFrame:
 
 def nearest_witnesses(reporters: DataFrame, witnesses: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each reporter without an exact match, the witness at the same address with the nearest name."""
-    complete = present(*PERSON)
-    known = witness_persons(witnesses).where(complete).groupBy(*PERSON).agg(F.min("witness_id").alias("witness_id"))
-    known = checkpointed(known)
-    rows = checkpointed(flag_matches(reporter_persons(reporters).where(complete), known, PERSON, "is_exact"))
-    unmatched = rows.where(~F.col("is_exact"))
-
-    close = close_pairs(unmatched.select(*PERSON).distinct(), known, "address_key", "name_key", max_edits)
-    close = inner_join(close, known, {"address_key": "address_key", "match": "name_key"})
+    asking = reporter_persons(reporters).where(present(*PERSON))
+    known = witness_persons(witnesses).where(present(*PERSON))
+    known = checkpointed(known.groupBy(*PERSON).agg(F.min("witness_id").alias("witness_id")))
+
     nearest_first = ["edits", "witness_id"]
-    per_person = first_per_key(close.drop("match"), PERSON, nearest_first)
-    per_row = inner_join(unmatched, per_person, PERSON).select("reporter_id", *nearest_first)
-    per_reporter = first_per_key(per_row, ["reporter_id"], nearest_first)
-    return anti_join(per_reporter, rows.where("is_exact"), "reporter_id").select(
-        "reporter_id", "witness_id", F.col("edits").cast("long").alias("edit_distance")
+    close = close_pairs(asking, known, "address_key", "name_key", max_edits).drop("match")
+    per_row = inner_join(asking, first_per_key(close, PERSON, nearest_first), PERSON).drop(*PERSON)
+    return (
+        first_per_key(per_row, ["reporter_id"], nearest_first)
+        .where(F.col("edits") > 0)
+        .select("reporter_id", "witness_id", F.col("edits").cast("long").alias("edit_distance"))
     )

@@ -3,10 +3,14 @@
 This is the Fellegi-Sunter model of record linkage. How often each level of agreement occurs between two records
 of one person is fitted by expectation maximisation. How often it occurs by chance follows from how common the
 value is, so a shared rare name counts for much and a shared placeholder for next to nothing.
+
+Besides one person and two strangers, a pair may be housemates, who agree in the address and not in the name.
+No data can tell housemates from a person who changed their name, so the starting rates decide between the two.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -21,6 +25,8 @@ from blotter.operators.ordering import number_rows
 from blotter.operators.similarity import candidate_pairs
 from blotter.runtime import checkpointed
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 FIELDS = ("name", "address")
 # Levels of agreement by number of edits, and the two levels beyond them.
 CLOSE_LEVELS = {0: "same", 1: "one_edit", 2: "two_edits"}
@@ -32,17 +38,25 @@ _START_RATES = {"same": 0.85, "one_edit": 0.08, "two_edits": 0.02, DIFFERENT: 0.
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """The odds that an arbitrary pair is one person, and per field the rate of each agreement if it is."""
+    """The odds that an arbitrary pair is one person or housemates, and how often one person's fields agree."""
 
-    prior_odds: float
+    match_odds: float
+    housemate_odds: float
     rates: Mapping[str, Mapping[str, float]]
 
     def probability(self) -> Column:
         """The probability of a match for a row of compared pairs. A missing value says nothing either way."""
-        odds = F.lit(self.prior_odds)
-        for field in FIELDS:
-            odds *= recode(f"{field}_agreement", self.rates[field], 1.0) / F.col(f"{field}_chance")
-        return odds / (1 + odds)
+        name, address = (
+            recode(f"{field}_agreement", self.rates[field], 1.0) / F.col(f"{field}_chance") for field in FIELDS
+        )
+        is_match, _ = self.posteriors(name, address, F.col("name_agreement").isin(DIFFERENT, MISSING).cast("int"))
+        return is_match
+
+    def posteriors(self, name: Numbers, address: Numbers, names_may_differ: Numbers) -> tuple[Numbers, Numbers]:
+        """The probabilities of one person and of housemates, given each field's likelihood ratio."""
+        match = self.match_odds * name * address
+        housemates = self.housemate_odds * names_may_differ * address
+        return match / (1 + match + housemates), housemates / (1 + match + housemates)
 
 
 def link_people(reporters: DataFrame, witnesses: DataFrame) -> DataFrame:
@@ -78,17 +92,18 @@ def fit_linkage_model(compared: DataFrame, all_pairs: int) -> LinkageModel:
     rows = sorted(count_by(compared, pattern, "pairs").collect())
     patterns = pd.DataFrame(rows, columns=[*pattern, "pairs"])
     pairs = patterns["pairs"].to_numpy(float)
+    levels = {field: patterns[f"{field}_agreement"].to_numpy() for field in FIELDS}
+    chances = {field: patterns[f"{field}_chance"].to_numpy(float) for field in FIELDS}
+    names_may_differ = np.isin(levels["name"], [DIFFERENT, MISSING])
 
-    matches, rates = pairs / 2, dict.fromkeys(FIELDS, _START_RATES)
+    matches, housemates, rates = pairs / 3, pairs / 3, dict.fromkeys(FIELDS, _START_RATES)
     for _ in range(EM_ITERATIONS):
-        prior_odds = (matches.sum() + 1) / (all_pairs - matches.sum() + 1)
-        odds = np.full(len(pairs), prior_odds)
-        for field in FIELDS:
-            if_match = [rates[field].get(level, 1.0) for level in patterns[f"{field}_agreement"]]
-            odds *= if_match / patterns[f"{field}_chance"].to_numpy(float)
-        matches = pairs * odds / (1 + odds)
-        rates = {field: _agreement_rates(patterns[f"{field}_agreement"].to_numpy(), matches) for field in FIELDS}
-    return LinkageModel(float(prior_odds), rates)
+        strangers = all_pairs - matches.sum() - housemates.sum() + 1
+        model = LinkageModel(float((matches.sum() + 1) / strangers), float((housemates.sum() + 1) / strangers), rates)
+        ratios = ([rates[field].get(level, 1.0) for level in levels[field]] / chances[field] for field in FIELDS)
+        matches, housemates = (pairs * share for share in model.posteriors(*ratios, names_may_differ))
+        rates = {field: _agreement_rates(levels[field], matches) for field in FIELDS}
+    return model
 
 
 def _agreement_rates(levels: np.ndarray, matches: np.ndarray) -> dict[str, float]:
@@ -104,20 +119,20 @@ def _folded(people: DataFrame, id_column: str, name: str, address: str) -> DataF
 
 
 def _candidates(profiles: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs that share a field. Where crowds share it, that is no evidence, and the other must be close too."""
+    """Pairs that share a field. If a crowd shares it, that is no evidence: the other must be within an edit."""
 
     def sharing(block: str, other: str) -> DataFrame:
         filled = F.col(block) != ""
-        pairs = candidate_pairs(profiles.where(filled), known.where(filled), block, other, max(CLOSE_LEVELS))
-        return pairs.select(*FIELDS, F.col(block).alias(f"known_{block}"), F.col("match").alias(f"known_{other}"))
+        pairs = candidate_pairs(profiles.where(filled), known.where(filled), block, other, max_edits=1)
+        theirs = [F.col(block).alias(f"known_{block}"), F.col("match").alias(f"known_{other}")]
+        return pairs.select(*FIELDS, *theirs, "witness_id")
 
     at_other_address = (F.col("address") != F.col("known_address")) | (F.col("address") == "")
     return sharing("address", "name").unionByName(sharing("name", "address").where(at_other_address))
 
 
 def _compare(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``witness_id`` and, per field, the level of agreement and the chance of it between strangers."""
-    pairs = lookup(pairs, known.drop("records"), {f"known_{field}": field for field in FIELDS})
+    """Add, per field, the level of agreement and the chance of it between strangers."""
     for field in FIELDS:
         ours, theirs = F.col(field), F.col(f"known_{field}")
         by_edits = recode("edits", CLOSE_LEVELS, DIFFERENT)

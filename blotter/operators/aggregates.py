@@ -24,13 +24,18 @@ def count_by(df: DataFrame, keys: Sequence[ColumnOrName], name: str) -> DataFram
     return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
-    """Each ``table_name`` with its number of rows, empty tables included, counted in a single stage."""
-    spark = next(iter(tables.values())).sparkSession
-    zeros = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))), F.lit(0))
-    ones = (table.select(F.lit(table_name), F.lit(1)) for table_name, table in tables.items())
-    marks = reduce(DataFrame.union, ones, zeros).toDF("table_name", "rows")
-    return marks.groupBy("table_name").agg(F.sum("rows").alias(name))
+def row_counts(**counts: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per ``table_name``, with a column for each keyword that counts the frame it gives that name.
+
+    All frames are counted in a single stage. An empty frame, or none under that name, counts 0.
+    """
+    frames = [(table, count, rows) for count, tables in counts.items() for table, rows in tables.items()]
+    tables = list(dict.fromkeys(table for table, _, _ in frames))
+    spark = frames[0][2].sparkSession
+    uncounted = spark.range(1, numPartitions=1).select(F.explode(F.lit(tables)), F.lit(""))
+    marks = (rows.select(F.lit(table), F.lit(count)) for table, count, rows in frames)
+    per_table = reduce(DataFrame.union, marks, uncounted).toDF("table_name", "count").groupBy("table_name")
+    return per_table.agg(*(F.count_if(F.col("count") == count).alias(count) for count in counts))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:

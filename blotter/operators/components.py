@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each end of the edges ``(a, b)``, whose direction does not matter."""
     merges = []
     for seed in itertools.count():
-        contracted = checkpointed(_contract(edges, seed))
+        contracted = checkpointed(_merge_pass(edges, seed))
         is_settled = F.col("root") == F.col("component")
         merges.append(contracted.where(is_settled).select("node", "component"))
         edges = contracted.where(~is_settled).select(F.col("root").alias("a"), F.col("component").alias("b"))
@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_pass(edges: DataFrame, seed: int) -> DataFrame:
     """One row per node and ``root`` that some task merged it into; the lowest root is its ``component``."""
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     # Rebalancing brings a node's edges together but splits any partition above the advisory size, which bounds

@@ -46,7 +46,7 @@ def lookup(df: DataFrame, unique: DataFrame, on: JoinKeys, null_safe: bool = Fal
     return _join(df, unique, on, "left", null_safe)
 
 
-def lookup_or_default(df: DataFrame, table: DataFrame, on: JoinKeys, value: str, default: Any) -> DataFrame:
+def lookup_or_default(df: DataFrame, table: DataFrame, on: JoinKeys, value: str, default: Any = None) -> DataFrame:
     """Add the lowest ``value`` among the matching rows of ``table``, else ``default``. Keeps the row count."""
     lowest = table.groupBy(*_key_pairs(on).values()).agg(F.min(value).alias(value))
     return lookup(df, lowest, on).withColumn(value, F.coalesce(value, F.lit(default)))
@@ -62,7 +62,7 @@ def flag_matches(
 
 def semi_join(df: DataFrame, target: DataFrame, on: JoinKeys, null_safe: bool = False) -> DataFrame:
     """The rows whose key occurs in ``target``."""
-    return _join(df, _distinct_keys(target, on), on, "left_semi", null_safe)
+    return _filter_by_match(df, target, on, null_safe, matched=True)
 
 
 def require_parents(df: DataFrame, parents: Sequence[tuple[DataFrame, JoinKeys]]) -> DataFrame:
@@ -74,7 +74,7 @@ def require_parents(df: DataFrame, parents: Sequence[tuple[DataFrame, JoinKeys]]
 
 def anti_join(df: DataFrame, target: DataFrame, on: JoinKeys, null_safe: bool = False) -> DataFrame:
     """The rows whose key does not occur in ``target``, as with SQL's ``NOT EXISTS``."""
-    return _join(df, _distinct_keys(target, on), on, "left_anti", null_safe)
+    return _filter_by_match(df, target, on, null_safe, matched=False)
 
 
 def anti_join_null_aware(df: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -119,6 +119,16 @@ def _distinct_keys(target: DataFrame, on: JoinKeys) -> DataFrame:
     return target.select(*_key_pairs(on).values()).distinct()
 
 
+def _filter_by_match(df: DataFrame, target: DataFrame, on: JoinKeys, null_safe: bool, matched: bool) -> DataFrame:
+    types = dict(df.dtypes)
+    if any(types[name] == "string" for name in _key_pairs(on)):
+        # Text keys are cleaned on the way in. Spark would push a semi or anti join below that cleaning and then
+        # repeat it to shuffle, to sort and to compare; it leaves an outer join where it is.
+        flagged = flag_matches(df, target, on, "_matched", null_safe)
+        return flagged.where(F.col("_matched") == matched).drop("_matched")
+    return _join(df, _distinct_keys(target, on), on, "left_semi" if matched else "left_anti", null_safe)
+
+
 def _join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, null_safe: bool) -> DataFrame:
     pairs = _key_pairs(on)
     aliases = {name: f"_right_{name}" for name in pairs.values()}

@@ -6,8 +6,9 @@ An edit inserts, deletes or replaces one character. Both searches are exact for
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.conditions import present
 from blotter.operators.aggregates import append_rows, count_by
-from blotter.operators.joins import anti_join, inner_join, semi_join
+from blotter.operators.joins import broadcast_if_small, inner_join, lookup
 from blotter.runtime import checkpointed
 
 # Up to this many texts in a block, comparing with each costs less than generating signatures.
@@ -34,7 +35,7 @@ def one_edit_patterns(texts: DataFrame, text: str) -> DataFrame:
 def close_pairs(
     probes: DataFrame, known: DataFrame, block: str, text: str, max_edits: int, direct_limit: int = DIRECT_LIMIT
 ) -> DataFrame:
-    """``block``, ``text``, ``match`` and ``edits`` for each known text within ``max_edits`` of a probe."""
+    """Those ``candidate_pairs`` that are at most ``max_edits`` apart, with their number of ``edits``."""
     pairs = candidate_pairs(probes, known, block, text, max_edits, direct_limit)
     return pairs.withColumn("edits", F.levenshtein(text, "match", max_edits)).where(F.col("edits") >= 0)
 
@@ -42,31 +43,41 @@ def close_pairs(
 def candidate_pairs(
     probes: DataFrame, known: DataFrame, block: str, text: str, max_edits: int, direct_limit: int = DIRECT_LIMIT
 ) -> DataFrame:
-    """``block``, ``text`` and ``match`` for pairs that include every close one; both inputs must be distinct.
+    """Each distinct ``block`` and ``text`` of the probes with known rows of that block, all close ones included.
 
+    ``known`` has one row per block and text; its text is returned as ``match``, next to its other columns.
     A probe meets all known texts of an ordinary block. In a block with more than ``direct_limit`` of them it
     meets only those with which it shares a signature, as any text within ``max_edits`` does.
     """
-    probes, known = probes.select(block, text), known.select(block, text)
-    crowded = checkpointed(count_by(known, [block], "_texts").where(F.col("_texts") > direct_limit))
-    direct = inner_join(probes, anti_join(known, crowded, block).withColumnRenamed(text, "match"), block)
+    probes = probes.select(block, text, F.xxhash64(block).alias("_block"))
+    known = known.withColumn("_block", F.xxhash64(block))
+    crowded = broadcast_if_small(count_by(known, ["_block"], "_crowd").where(F.col("_crowd") > direct_limit))
+
+    def part(rows: DataFrame, in_crowd: bool) -> DataFrame:
+        return lookup(rows, crowded, "_block").where(present("_crowd") == in_crowd).drop("_block", "_crowd")
+
+    direct = inner_join(part(probes, False).distinct(), part(known, False).withColumnRenamed(text, "match"), block)
     if crowded.isEmpty():
         return direct
+    searched = _signature_pairs(part(probes, True).distinct(), part(known, True), block, text, max_edits)
+    return direct.unionByName(searched)
+
+
+def _signature_pairs(probes: DataFrame, known: DataFrame, block: str, text: str, max_edits: int) -> DataFrame:
+    """The probes and known rows of one block that have a signature in common."""
+    partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def in_crowds(rows: DataFrame, name: str) -> DataFrame:
-        """Spread the rows of crowded blocks evenly, each under a hash that stands for it in the big join."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hashed = semi_join(rows, crowded, block).withColumn(name, F.xxhash64(block, text))
-        return checkpointed(hashed.repartition(partitions, name))
+    def spread(rows: DataFrame, row_id: str) -> DataFrame:
+        """Deal the rows out evenly, each under a hash that stands for it in the large join."""
+        return checkpointed(rows.withColumn(row_id, F.xxhash64(block, text)).repartition(partitions, row_id))
 
-    asking, indexed = in_crowds(probes, "_probe"), in_crowds(known, "_known")
-    asked = _signatures(asking, "_probe", block, text, max_edits, slack=max_edits)
-    offered = _signatures(indexed, "_known", block, text, max_edits, slack=0)
+    probes, known = spread(probes, "_probe"), spread(known, "_known")
+    asked = _signatures(probes, "_probe", block, text, max_edits, slack=max_edits)
+    offered = _signatures(known, "_known", block, text, max_edits, slack=0)
     # Spark sizes exploded rows by their input, and might otherwise broadcast them.
     hits = asked.join(offered.hint("merge"), "_signature").select("_probe", "_known").distinct()
-    matches = indexed.withColumnRenamed(text, "match")
-    searched = inner_join(inner_join(hits, asking, "_probe"), matches, ["_known", block])
-    return direct.unionByName(searched.select(*direct.columns))
+    pairs = inner_join(inner_join(hits, probes, "_probe"), known.withColumnRenamed(text, "match"), ["_known", block])
+    return pairs.drop("_probe", "_known")
 
 
 def _signatures(rows: DataFrame, row_id: str, block: str, text: str, max_edits: int, slack: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.conditions import recode
 from blotter.integration.rules import DEFAULT_RULES, MergeRules
-from blotter.integration.steps import ALL_STEPS
-from blotter.operators.aggregates import append_rows, count_by, row_counts
+from blotter.integration.steps import STANDARD_STEPS, Step
+from blotter.integration.strict import STRICT_STEPS
+from blotter.operators.aggregates import distinct_values, row_counts
 from blotter.runtime import job
 from blotter.sources.inputs import stored_copy
 from blotter.sources.police import MASTER_TABLES
@@ -37,17 +39,19 @@ class IntegrationRun:
     @classmethod
     def latest(cls, master: Warehouse) -> "IntegrationRun":
         """The last run that committed anything to ``master``."""
-        for load in reversed(master.history(ALL_STEPS[0].target)):
+        for load in reversed(master.history(MASTER_TABLES[0])):
             if tag := _STEP_TAG.fullmatch(load.tag):
                 return cls(master, tag["run_id"])
         raise LookupError(f"no integration has been started in {master.location}")
 
-    def attempt(self, source_dir: str, rules: MergeRules = DEFAULT_RULES) -> None:
+    def attempt(
+        self, source_dir: str, rules: MergeRules = DEFAULT_RULES, steps: Sequence[Step] = STANDARD_STEPS
+    ) -> None:
         """Run the steps that are not committed yet, in order. An error leaves earlier steps in place."""
         done = self.attempts()
         tag = f"run.{self.run_id}.attempt.{max(done.values(), default=0) + 1}"
         log.info("starting %s; already merged: %s", tag, sorted(done) or "nothing")
-        for step in ALL_STEPS:
+        for step in steps:
             if step.target.name not in done:
                 step.apply(source_dir, self.master, rules, tag)
 
@@ -55,39 +59,30 @@ class IntegrationRun:
         """For each table whose step is committed, the attempt that did it."""
         return {spec.name: int(_STEP_TAG.fullmatch(load.tag)["attempt"]) for spec, load in self._commits().items()}
 
-    def rows_added(self) -> DataFrame:
-        """``table_name`` and the ``rows_added`` by this run, for all eight tables."""
-        commits = self._commits()
-        added = {
-            spec.name: self.master.read_loads(spec, [commits[spec]] if spec in commits else [])
-            for spec in MASTER_TABLES
-        }
-        return row_counts(added, "rows_added")
-
-    def progress(self) -> DataFrame:
-        """Each step with the ``attempt`` that committed it (null if none has), its rows and its table's size."""
-        step_numbers = {step.target.name: number for number, step in enumerate(ALL_STEPS, start=1)}
-        return self.rows_added().join(_rows_after(self.master), "table_name").select(
-            recode("table_name", step_numbers, None).cast("long").alias("step_no"),
-            "table_name",
-            recode("table_name", self.attempts(), None).cast("long").alias("attempt"),
-            "rows_added",
-            "rows_after",
-        )
+    def added(self) -> dict[TableSpec, DataFrame]:
+        """The rows that each committed step of this run appended."""
+        return {spec: self.master.read_loads(spec, [load]) for spec, load in self._commits().items()}
 
     def growth(self) -> DataFrame:
-        """What each table gained. Fewer distinct ids than rows point to ids that are missing or repeat."""
-        ids = append_rows(
-            self.master.read(spec).select(F.lit(spec.name).alias("table_name"), F.col(spec.id_column).alias("id"))
-            for spec in MASTER_TABLES
+        """What each table gained, and how many distinct ids its first column now has."""
+        stored = {spec.name: self.master.read(spec) for spec in MASTER_TABLES}
+        counts = row_counts(
+            rows_added={spec.name: rows for spec, rows in self.added().items()},
+            rows_after=stored,
+            distinct_ids_after={name: distinct_values(rows, rows.columns[0]) for name, rows in stored.items()},
         )
-        distinct_ids = count_by(ids.dropna().distinct(), ["table_name"], "distinct_ids")
-        return self.progress().join(distinct_ids, "table_name", "left").select(
+        before = F.col("rows_after") - F.col("rows_added")
+        return counts.select("table_name", before.alias("rows_before"), *counts.columns[1:])
+
+    def progress(self) -> DataFrame:
+        """Each step with the ``attempt`` that committed it (null if none has), its rows and its table's size."""
+        step_numbers = {spec.name: number for number, spec in enumerate(MASTER_TABLES, start=1)}
+        return self.growth().select(
+            recode("table_name", step_numbers).cast("long").alias("step_no"),
             "table_name",
-            (F.col("rows_after") - F.col("rows_added")).alias("rows_before"),
+            recode("table_name", self.attempts()).cast("long").alias("attempt"),
             "rows_added",
             "rows_after",
-            F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids_after"),
         )
 
     def _commits(self) -> dict[TableSpec, Load]:
@@ -105,6 +100,7 @@ def merge_source(
     master_dir: str | None = None,
     run_id: str | None = None,
     rules: MergeRules = DEFAULT_RULES,
+    steps: Sequence[Step] = STANDARD_STEPS,
 ) -> IntegrationRun:
     """Run all eight steps against the master stored at ``master_dir``.
 
@@ -113,7 +109,7 @@ def merge_source(
     """
     master = stored_copy(spark, source_dir, master_dir, *MASTER_TABLES)
     run = IntegrationRun(master, run_id) if run_id else IntegrationRun(master)
-    run.attempt(source_dir, rules)
+    run.attempt(source_dir, rules, steps)
     return run
 
 
@@ -125,9 +121,20 @@ def run_integration(
     return merge_source(spark, source_dir, master_dir, run_id).growth()
 
 
+@job
+def run_strict_integration(
+    spark: SparkSession, source_dir: str, master_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Merge the source so that each thing is added once and a second run adds nothing; report the growth."""
+    return merge_source(spark, source_dir, master_dir, run_id, steps=STRICT_STEPS).growth()
+
+
 @job
 def finish_integration(spark: SparkSession, source_dir: str, master_dir: str) -> DataFrame:
-    """Finish the master's latest integration from where it stopped, adding no row twice."""
+    """Finish the latest ``run_integration`` from where it stopped, adding no row twice.
+
+    A run with other rules or steps is finished by repeating its call with the ``run_id`` that it logged.
+    """
     run = IntegrationRun.latest(Warehouse(spark, master_dir))
     run.attempt(source_dir)
     return run.progress()
@@ -138,13 +145,7 @@ def rerun_integration(spark: SparkSession, source_dir: str, master_dir: str | No
     """Merge the same source twice, to show the rows with null match keys that a blind restart would repeat."""
     first = merge_source(spark, source_dir, master_dir)
     second = merge_source(spark, source_dir, first.master.location)
-    return (
-        first.rows_added()
-        .withColumnRenamed("rows_added", "added_first")
-        .join(second.rows_added().withColumnRenamed("rows_added", "added_second"), "table_name")
-        .join(_rows_after(second.master), "table_name")
+    added_first = first.growth().select("table_name", F.col("rows_added").alias("added_first"))
+    return added_first.join(second.growth(), "table_name").select(
+        "table_name", "added_first", F.col("rows_added").alias("added_second"), "rows_after"
     )
-
-
-def _rows_after(master: Warehouse) -> DataFrame:
-    return row_counts({spec.name: master.read(spec) for spec in MASTER_TABLES}, "rows_after")

@@ -1,4 +1,6 @@
-"""The whole warehouse load."""
+"""The whole warehouse load, in full or as an increment."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,12 @@ from blotter.plans.integration import merge_source
 from blotter.plans.mart import build_mart
 from blotter.plans.star import build_star
 from blotter.runtime import job, scratch_location
-from blotter.sources.police import MASTER_TABLES
+from blotter.sources.inputs import stored_copy
+from blotter.sources.police import CRIME, MASTER_TABLES
+from blotter.sources.warehouse import Warehouse
+from blotter.star.increment import extend_star
+from blotter.star.load import FULL_LOAD, StarInputs
+from blotter.star.tables import FACT_CRIME
 
 
 @job
@@ -23,10 +30,32 @@ def refresh_warehouse(
     root = (warehouse_dir or scratch_location(spark)).rstrip("/")
     master = merge_source(spark, source_dir, f"{root}/master", run_id).master
     layers = {
-        "master": row_counts({spec.name: master.read(spec) for spec in MASTER_TABLES}),
+        "master": row_counts(row_count={spec.name: master.read(spec) for spec in MASTER_TABLES}),
         "mart": build_mart(spark, master.location, f"{root}/mart"),
         "star": build_star(spark, master.location, f"{root}/star"),
     }
     return append_rows(
         sizes.select(F.lit(layer).alias("layer"), "table_name", "row_count") for layer, sizes in layers.items()
     )
+
+
+@job
+def update_star(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Merge the source and add only the crimes it brought to the star; report what each star table gained.
+
+    This is the cheap load for the time between two refreshes. A star that is not there yet is built first.
+    """
+    root = (warehouse_dir or scratch_location(spark)).rstrip("/")
+    master = stored_copy(spark, source_dir, f"{root}/master", *MASTER_TABLES)
+    star = Warehouse(spark, f"{root}/star")
+    if not star.has_load(FACT_CRIME, FULL_LOAD):
+        build_star(spark, master.location, star.location)
+    run = merge_source(spark, source_dir, master.location, run_id)
+    news = replace(StarInputs.read(spark, master.location), crimes=run.added()[CRIME])
+    added = extend_star(star, news, f"run.{run.run_id}")
+    return row_counts(
+        rows_added={spec.name: rows for spec, rows in added.items()},
+        rows_after={spec.name: star.read(spec) for spec in added},
+    )

@@ -83,22 +83,52 @@ STAR_SIZES = stacked(
     )
 )
 
+_MERGED_MASTER = {
+    "added_crimes": merge.NEW_CRIMES,
+    "merged_crimes": stacked("FROM pl_reported_crime", "FROM added_crimes"),
+    "merged_stations": merge.MERGED_STATIONS,
+    "merged_lists": stacked(
+        "FROM code_lists",
+        f"SELECT *, 'pl_area' FROM ({merge.NEW_AREAS})",
+        f"SELECT *, 'pl_crime_type' FROM ({merge.NEW_CRIME_TYPES})",
+    ),
+}
+
 
-def _on_merged_master(statement: str) -> str:
-    return re.sub(r"\b(pl_reported_crime|pl_station|code_lists)\b", r"merged_\1", statement)
+def _after_merge(statement: str, crimes: str = "merged_crimes") -> str:
+    """The statement reading ``_MERGED_MASTER`` in place of the given master."""
+    tables = {"pl_reported_crime": crimes, "pl_station": "merged_stations", "code_lists": "merged_lists"}
+    return re.sub("|".join(tables), lambda match: tables[match[0]], statement)
 
 
 WAREHOUSE_SIZES = with_tables(
     stacked(
         f"SELECT 'master' AS layer, table_name, rows_after AS row_count FROM ({TABLE_GROWTH})",
-        f"SELECT 'mart', table_name, row_count FROM ({_on_merged_master(MART_SIZES)})",
-        f"SELECT 'star', table_name, row_count FROM ({_on_merged_master(STAR_SIZES)})",
+        f"SELECT 'mart', table_name, row_count FROM ({_after_merge(MART_SIZES)})",
+        f"SELECT 'star', table_name, row_count FROM ({_after_merge(STAR_SIZES)})",
     ),
-    merged_pl_reported_crime=merge.MERGED_CRIMES,
-    merged_pl_station=merge.MERGED_STATIONS,
-    merged_code_lists=stacked(
-        "FROM code_lists",
-        f"SELECT *, 'pl_area' FROM ({merge.NEW_AREAS})",
-        f"SELECT *, 'pl_crime_type' FROM ({merge.NEW_CRIME_TYPES})",
+    **_MERGED_MASTER,
+)
+
+
+def _increment(name: str, rows: str, identity: str) -> str:
+    new = f"FROM ({_after_merge(rows, 'added_crimes')}) ANTI JOIN ({rows}) USING ({identity})"
+    return f"SELECT '{name}' AS table_name, count(*) AS rows_added, {_size(rows)} + count(*) AS rows_after {new}"
+
+
+STAR_INCREMENT = with_tables(
+    stacked(
+        _increment("dim_time", star.TIME_DIMENSION, "full_date"),
+        _increment("dim_station", star.STATION_DIMENSION, "station_id"),
+        _increment("dim_status", star.STATUS_DIMENSION, "status_name"),
+        _increment("dim_crimetype", star.CRIME_TYPE_DIMENSION, "crime_type_key"),
+        "FROM fact_increment",
+        f"""
+        SELECT 'rejected_crime', {_size('FROM added_crimes')} - rows_added,
+               {_size('FROM merged_crimes')} - rows_after
+        FROM fact_increment
+        """,
     ),
+    **_MERGED_MASTER,
+    fact_increment=_increment("fact_crime", star.FACTS, "crime_id"),
 )

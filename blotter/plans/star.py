@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.functions.conditions import recode
 from blotter.operators.aggregates import row_counts
@@ -39,12 +38,9 @@ def build_star(spark: SparkSession, master_dir: str, star_dir: str | None = None
     }
     loaded, _ = concurrently(spark, [partial(load_star, star, master), partial(replace_tables, star, rejects)])
 
-    sizes = row_counts({spec.name: star.read(spec) for spec in tables.STAR_TABLES})
-    rejected = row_counts({spec.name: star.read(table) for spec, table in _REJECTS_OF.items()}, "rejected_rows")
-    violations = {spec.name: findings.violations for spec, findings in loaded.findings.items()}
-    return sizes.join(rejected, "table_name", "left").select(
-        "table_name",
-        "row_count",
-        F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"),
-        recode("table_name", violations, None).cast("long").alias("violations"),
+    sizes = row_counts(
+        row_count={spec.name: star.read(spec) for spec in tables.STAR_TABLES},
+        rejected_rows={spec.name: star.read(rejected) for spec, rejected in _REJECTS_OF.items()},
     )
+    violations = {spec.name: findings.violations for spec, findings in loaded.findings.items()}
+    return sizes.withColumn("violations", recode("table_name", violations).cast("long"))

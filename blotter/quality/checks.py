@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.cases import is_closed_case, valid_cases
 from blotter.functions.conditions import first_met, present
 from blotter.functions.text import empty_to_null, trim_to_null
-from blotter.mart import dimensions as mart
+from blotter.mart import tables as mart
 from blotter.operators.aggregates import append_rows
 from blotter.operators.constraints import check_foreign_key, check_not_null, check_primary_key
 from blotter.sources.spec import TableSpec

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.mart import dimensions as mart
+from blotter.mart import tables as mart
 from blotter.mart.staging import CRIMETYPE_FEED, STATION_FEED, STATUS_FEED
 from blotter.operators.aggregates import append_rows
 from blotter.quality import checks

@@ -28,7 +28,7 @@ def cases_by_region_quarter(facts: DataFrame, stations: DataFrame) -> DataFrame:
     )
     located = lookup(per_station, stations.select("station_id", "region"), "station_id").drop("station_id")
     totals = subtotals(located, ["region", "year", "quarter"])
-    return totals.select(recode("summed_over", ROLLUP_LEVELS, None).alias("level"), "*").drop("summed_over")
+    return totals.select(recode("summed_over", ROLLUP_LEVELS).alias("level"), "*").drop("summed_over")
 
 
 def cube_of_cases(crimes: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def top_crime_types(crimes: DataFrame, crime_types: DataFrame, places: int = 3)
     leaders = counts.withColumn("place", place).where(F.col("place") <= places)
     leaders = lookup(leaders, counts.groupBy(*station_year).agg(F.sum("cases").alias("total")), station_year)
     names = crime_types.withColumn("crime_type_desc", trim_to_null("crime_type_desc"))
-    return lookup_or_default(leaders, names, "crime_type_id", "crime_type_desc", None).select(
+    return lookup_or_default(leaders, names, "crime_type_id", "crime_type_desc").select(
         *station_year,
         F.col("place").cast("long"),
         "crime_type_id",

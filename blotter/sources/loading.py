@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from blotter.operators.aggregates import append_rows
 from blotter.operators.constraints import Findings, inspect_rows
-from blotter.operators.joins import JoinKeys, anti_join
+from blotter.operators.joins import JoinKeys, anti_join, narrow_to, semi_join
 from blotter.runtime import concurrently
 from blotter.sources.spec import TableSpec
 from blotter.sources.warehouse import Warehouse
@@ -28,20 +29,26 @@ def replace_tables(warehouse: Warehouse, tables: Mapping[TableSpec, DataFrame])
     concurrently(warehouse.spark, [partial(warehouse.replace, spec, rows) for spec, rows in tables.items()])
 
 
-def load_checked(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Findings:
+def load_checked(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, tag: str = "") -> Findings:
     """Make ``rows`` the table if they meet all its constraints; otherwise write nothing and raise.
 
     Foreign keys are tested against the parents stored in the same warehouse. ``rows`` is evaluated for the
     check and again for the write, so checkpoint it first if it is costly.
     """
-    parents = {link.parent.name: warehouse.read(link.parent) for link in spec.foreign_keys}
-    findings = inspect_rows(rows, spec, parents)
-    if findings.refused:
-        raise ConstraintError(spec, findings)
-    warehouse.replace(spec, rows)
+    findings = _require_valid(warehouse, spec, rows)
+    warehouse.replace(spec, rows, tag)
     return findings
 
 
+def append_checked(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, tag: str = "") -> DataFrame:
+    """Append and return ``rows`` if the table then still meets its constraints; otherwise raise."""
+    if not warehouse.has_load(spec, tag):
+        stored = narrow_to(warehouse.read(spec), rows, spec.primary_key)
+        rivals = semi_join(stored, rows, spec.primary_key)
+        _require_valid(warehouse, spec, append_rows([spec.conform(rows), rivals]))
+    return warehouse.append(spec, rows, tag)
+
+
 def load_or_leave_empty(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Findings:
     """``load_checked`` for builds that go on after a refusal: it is logged and the table is left empty."""
     try:
@@ -71,3 +78,11 @@ def insert_missing(
 ) -> DataFrame:
     """Append and return the rows that match nothing in the table as it stood before the call."""
     return warehouse.append(spec, anti_join(rows, warehouse.read(spec), on, null_safe))
+
+
+def _require_valid(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Findings:
+    parents = {link.parent.name: warehouse.read(link.parent) for link in spec.foreign_keys}
+    findings = inspect_rows(rows, spec, parents)
+    if findings.refused:
+        raise ConstraintError(spec, findings)
+    return findings

@@ -89,6 +89,7 @@ ALLOCATION = TableSpec(
 )
 
 SOURCE_TABLES = (REGION, LOCATION, OFFENCE, OFFICER, REPORTER, REGISTER)
+# In the order in which they are merged.
 MASTER_TABLES = (AREA, CRIME_TYPE, STATION, EMPLOYEE, WITNESS, CRIME, STATEMENT, ALLOCATION)
 
 # Extracts deliver the three (id, text) tables together, told apart by ``list_name``.

@@ -44,11 +44,6 @@ class TableSpec:
         """The columns in the notation that Spark's readers take."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
-    @property
-    def id_column(self) -> str:
-        """The first column, which by convention identifies the row or the crime it belongs to."""
-        return next(iter(self.columns))
-
     def conform(self, df: DataFrame) -> DataFrame:
         """``df`` with exactly the declared columns and types. Columns that it lacks are null."""
         given = set(df.columns)

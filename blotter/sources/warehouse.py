@@ -48,11 +48,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = (location or scratch_location(spark)).rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, spec: TableSpec) -> bool:
         """Whether the table has been written and not dropped since."""
         return any(self._committed(spec))
 
+    def table_names(self) -> list[str]:
+        """The tables that exist here."""
+        return sorted(name for name in self._list(self.location) if self.exists(TableSpec(name, {})))
+
     def has_load(self, spec: TableSpec, tag: str) -> bool:
         """Whether the unit of work named ``tag`` has been committed to the table."""
         return self._tagged(spec, self._started(spec), tag) is not None
@@ -86,6 +92,11 @@ class Warehouse:
         paths = self._partition_paths(loads) if spec.partition_by else [load.path for load in loads]
         return self.spark.read.schema(spec.schema).parquet(*paths) if paths else self._no_rows(spec)
 
+    def create_views(self, specs: Iterable[TableSpec], prefix: str = "") -> None:
+        """Let Spark SQL query the tables, as they stand now, under their names with ``prefix`` in front."""
+        for spec in specs:
+            self.read(spec).createOrReplaceTempView(prefix + spec.name)
+
     def create(self, spec: TableSpec) -> DataFrame:
         """Make the table exist with its declared schema and no rows."""
         return self.replace(spec, self._no_rows(spec))
@@ -111,13 +122,18 @@ class Warehouse:
                 self._write(spec, self._no_rows(spec), DROP, "")
 
     def obsolete_paths(self, spec: TableSpec) -> list[str]:
-        """Folders of replaced, dropped or unfinished loads, for the owner's retention policy to clear."""
-        current = set(self.loads(spec))
-        return [load.path for load in self._started(spec) if load not in current]
+        """The folders from before the table was last replaced or dropped, for a retention policy to clear.
+
+        Clear them only while no job is running or waiting to be resumed: their tags go with them.
+        """
+        started = self._started(spec)
+        fresh_starts = (load for load in reversed(started) if load.kind in (REPLACE, DROP) and self._is_committed(load))
+        latest = next(fresh_starts, None)
+        return [load.path for load in started if latest and load.number < latest.number]
 
     def _write(self, spec: TableSpec, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         started = self._started(spec)
-        if tag and (earlier := self._tagged(spec, started, tag)):
+        if earlier := self._tagged(spec, started, tag):
             log.info("%s is already committed", earlier.path)
             return self.read_loads(spec, [earlier])
 
@@ -139,7 +155,7 @@ class Warehouse:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
     def _no_rows(self, spec: TableSpec) -> DataFrame:
-        return spec.conform(self.spark.range(0).select().limit(0))
+        return spec.conform(self.spark.range(1).select().where(F.lit(False)))
 
     def _started(self, spec: TableSpec) -> list[Load]:
         """Every load folder, finished or not, oldest first."""
@@ -157,7 +173,7 @@ class Warehouse:
 
     def _tagged(self, spec: TableSpec, started: list[Load], tag: str) -> Load | None:
         """The finished load with this tag. A new tag is told by the folder names alone."""
-        if all(load.tag != tag for load in started):
+        if not tag or all(load.tag != tag for load in started):
             return None
         return next((load for load in self._committed(spec) if load.tag == tag), None)
 
@@ -171,15 +187,9 @@ class Warehouse:
         return [path for partition in paths.values() for path in partition]
 
     def _is_committed(self, load: Load) -> bool:
-        file_system, marker = self._resolve(f"{load.path}/_SUCCESS")
-        return file_system.exists(marker)
+        return self._files.exists(self._path(f"{load.path}/_SUCCESS"))
 
     def _list(self, folder: str) -> list[str]:
-        file_system, path = self._resolve(folder)
-        if not file_system.exists(path):
-            return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
-
-    def _resolve(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path = self._path(folder)
+        entries = self._files.listStatus(path) if self._files.exists(path) else []
+        return [entry.getPath().getName() for entry in entries]

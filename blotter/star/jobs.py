@@ -1,5 +1,7 @@
 """Entry points for single tables of the star. Each reads the master at ``data_dir`` and writes to ``out_dir``."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from blotter.sources.loading import load_checked
 from blotter.sources.police import AREA, CRIME, CRIME_TYPE, REGISTER, STATION
 from blotter.sources.spec import TableSpec
 from blotter.sources.warehouse import Warehouse
-from blotter.star import load, tables, upkeep
+from blotter.star import increment, load, tables, upkeep
 
 
 @job
@@ -43,10 +45,7 @@ def star_dim_crimetype(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def star_fact_crime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the dimensions and then the fact; return each fact with the values behind its keys."""
-    star, master = Warehouse(spark, out_dir), load.StarInputs.read(spark, data_dir)
-    # An earlier fact must not outlive the dimensions that its keys came from.
-    star.drop(tables.FACT_CRIME)
-    return load.load_star(star, master).facts
+    return load.load_star(Warehouse(spark, out_dir), load.StarInputs.read(spark, data_dir)).facts
 
 
 @job
@@ -69,7 +68,10 @@ def extend_time_dimension(spark: SparkSession, data_dir: str, out_dir: str | Non
     star = Warehouse(spark, out_dir)
     if not star.exists(tables.DIM_TIME):
         star.replace(tables.DIM_TIME, load.dim_time(read_table(spark, data_dir, CRIME)))
-    return upkeep.extend_dim_time(star, read_table(spark, data_dir, REGISTER), "reported_date")
+    before = star.read(tables.DIM_TIME)
+    unseen = increment.unseen_times(star, read_table(spark, data_dir, REGISTER), "reported_date")
+    added = star.append(tables.DIM_TIME, unseen)
+    return append_rows([before.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))])
 
 
 @job
@@ -85,6 +87,21 @@ def infer_missing_members(spark: SparkSession, data_dir: str, out_dir: str | Non
     return missing
 
 
+@job
+def update_monthly_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Store cases per month and station, rewriting only the months that changed on or after the day ``since``.
+
+    Without ``since``, or without a stored summary, every month is written.
+    """
+    warehouse, crimes = Warehouse(spark, out_dir), read_table(spark, data_dir, CRIME)
+    if since and warehouse.exists(upkeep.MONTHLY_CASES):
+        return upkeep.refresh_monthly_cases(warehouse, crimes, datetime.date.fromisoformat(since))
+    summary = warehouse.replace(upkeep.MONTHLY_CASES, upkeep.monthly_cases(crimes))
+    return summary.withColumn("rewritten", F.lit(True))
+
+
 @job
 def number_crimes_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all master crime rows from 1 without gaps, by report time and id, the same on every run."""

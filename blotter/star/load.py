@@ -22,6 +22,9 @@ from blotter.sources.warehouse import Warehouse
 from blotter.star import tables
 from blotter.star.admission import Admission, admit_crime_types, admit_crimes, admit_stations
 
+# The tag of the write that completes a build, as opposed to the one that only declares the fact.
+FULL_LOAD = "full"
+
 
 @dataclass(frozen=True)
 class StarInputs:
@@ -51,7 +54,7 @@ def station_members(stations: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per admitted station, with the smallest name of its area that fits as its ``region``."""
     regions = areas.where(F.length("area_name").between(1, tables.TEXT_WIDTH))
     admitted = admit_stations(stations).admitted
-    return lookup_or_default(admitted, regions, {"fk1_area_id": "area_id"}, "area_name", None).select(
+    return lookup_or_default(admitted, regions, {"fk1_area_id": "area_id"}, "area_name").select(
         "station_id", title_case("station_name").alias("station_name"), F.col("area_name").alias("region")
     )
 
@@ -68,10 +71,14 @@ def dim_crimetype(crime_types: DataFrame) -> DataFrame:
     )
 
 
+def status_members(crimes: DataFrame) -> DataFrame:
+    """One row per valid status in use."""
+    return STATUS_FEED.split(crimes).good.select(F.col("crime_status").alias("status_name")).distinct()
+
+
 def dim_status(crimes: DataFrame) -> DataFrame:
-    """One row per valid status in use, keyed in alphabetical order."""
-    statuses = STATUS_FEED.split(crimes).good.select(F.col("crime_status").alias("status_name")).distinct()
-    return sequence_keys(statuses, "status_key", ["status_name"])
+    """The status members, keyed in alphabetical order."""
+    return sequence_keys(status_members(crimes), "status_key", ["status_name"])
 
 
 def dim_time(crimes: DataFrame) -> DataFrame:
@@ -97,6 +104,9 @@ def fact_crime(admitted: DataFrame, times: DataFrame, stations: DataFrame, statu
 
 def load_star(star: Warehouse, master: StarInputs) -> LoadedStar:
     """Check and store the four dimensions, then resolve the crimes against them and check and store the fact."""
+    if star.has_load(tables.FACT_CRIME, FULL_LOAD):
+        # An earlier fact must not outlive the dimensions that its keys came from.
+        star.drop(tables.FACT_CRIME)
     builders = {
         tables.DIM_TIME: partial(dim_time, master.crimes),
         tables.DIM_STATION: partial(dim_station, master.stations, master.areas),
@@ -107,5 +117,5 @@ def load_star(star: Warehouse, master: StarInputs) -> LoadedStar:
     # Read back from storage, the dimensions have known sizes, so Spark can tell which it may broadcast.
     stored = map(star.read, (tables.DIM_TIME, tables.DIM_STATION, tables.DIM_STATUS))
     facts = checkpointed(fact_crime(master.crime_admission().admitted, *stored))
-    findings[tables.FACT_CRIME] = load_checked(star, tables.FACT_CRIME, facts)
+    findings[tables.FACT_CRIME] = load_checked(star, tables.FACT_CRIME, facts, FULL_LOAD)
     return LoadedStar(facts, findings)

@@ -1,4 +1,4 @@
-"""Dimensions and summaries that are extended or patched rather than rebuilt."""
+"""Tables kept beside the star: a calendar, placeholder members and a summary that is patched by month."""
 
 import datetime
 
@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from blotter.cases import is_closed_case, valid_cases
 from blotter.functions.conditions import present
 from blotter.functions.dates import date_parts, day_of, month_start
-from blotter.operators.aggregates import count_by, distinct_values
+from blotter.operators.aggregates import count_by
 from blotter.operators.joins import anti_join
-from blotter.operators.ordering import number_rows
 from blotter.runtime import checkpointed
 from blotter.sources.police import INT, TEXT
 from blotter.sources.spec import TableSpec
@@ -45,16 +44,6 @@ def calendar(crimes: DataFrame) -> DataFrame:
     return DIM_CALENDAR.conform(filled.select("*", *date_parts("full_date")))
 
 
-def extend_dim_time(star: Warehouse, batch: DataFrame, time_column: str) -> DataFrame:
-    """Append the batch's unseen times under the next free keys; return the dimension with ``is_new``."""
-    stored = star.read(DIM_TIME)
-    highest = stored.agg(F.max("time_key")).first()[0] or 0
-    unseen = anti_join(distinct_values(batch, time_column).toDF("full_date"), stored, "full_date")
-    keyed = number_rows(unseen, "time_key", ["full_date"], base=highest)
-    star.append(DIM_TIME, keyed.select("*", *date_parts("full_date")))
-    return star.read(DIM_TIME).withColumn("is_new", F.col("time_key") > highest)
-
-
 def described_members(dimension: str, table: DataFrame) -> DataFrame:
     """The ids of a master table (id, name, ...) that have a name, each with its smallest one."""
     id_column, name = table.columns[:2]

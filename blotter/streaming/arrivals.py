@@ -25,9 +25,7 @@ def read_arrivals(
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def catch_up(
-    stream: DataFrame, warehouse: Warehouse, name: str, write: BatchWriter, output_mode: str = "append"
-) -> None:
+def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, write: BatchWriter) -> None:
     """Pass everything that has arrived since the last call to ``write``, batch by batch, and return.
 
     After a stop, Spark replays the unfinished batch with the same rows and number. Its tag is then the same
@@ -35,8 +33,7 @@ def catch_up(
     warehouse, because the two are only valid together.
     """
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: write(batch, f"{tag_prefix(name)}{number}"))
+        stream.writeStream.foreachBatch(lambda batch, number: write(batch, f"{tag_prefix(name)}{number}"))
         .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
         .trigger(availableNow=True)
         .start()

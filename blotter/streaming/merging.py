@@ -1,8 +1,4 @@
-"""Streams that add crimes, witnesses and statements to the master.
-
-What a stream has to remember is in the stored tables, not in Spark's state store, which would send all rows of
-a hot key through one task. A small batch scans those tables' key columns but shuffles only the rows it matches.
-"""
+"""Streams that add crimes, witnesses and statements to the master."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

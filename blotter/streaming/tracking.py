@@ -10,7 +10,7 @@ from blotter.functions.dates import day_of
 from blotter.integration.rules import combined_state
 from blotter.mart.staging import stage_status, status_rules
 from blotter.operators.aggregates import append_rows, first_per_key
-from blotter.operators.joins import flag_matches, lookup_or_default, narrow_to
+from blotter.operators.joins import flag_matches, lookup_or_default, narrow_to, semi_join
 from blotter.operators.validation import Split, verdict
 from blotter.runtime import checkpointed, concurrently
 from blotter.sources.police import INT, TEXT, TIME
@@ -63,34 +63,33 @@ def route_statuses(crimes: DataFrame, warehouse: Warehouse) -> DataFrame:
 def track_case_state(register: DataFrame, warehouse: Warehouse, max_loads: int = MAX_STATE_LOADS) -> DataFrame:
     """Keep one current row per crime of the streamed register, and return them all.
 
-    Spark's streaming aggregation emits the new state of just the crimes that a batch touches. The upsert stores
-    those rows as newer versions, so its cost follows the batch; only every ``max_loads`` batches is the whole
-    table rewritten without the outdated ones. Read the table through ``current_case_state``.
+    A batch is merged with the stored state of the crimes it touches, and only those are written, as newer
+    versions. Every ``max_loads`` batches the table is rewritten without the outdated ones. Read it through
+    ``current_case_state``.
     """
-    states = (
-        register.where(present("crime_id"))
-        .groupBy("crime_id")
-        .agg(*combined_state(), F.min("reported_date").alias("date_reported"), F.count("*").alias("rows_seen"))
-    )
-
-    def upsert(changed: DataFrame, tag: str) -> None:
-        if warehouse.has_load(CASE_STATE, tag):
-            # Spark saves a batch's state only while its rows are read, so a replayed batch must be read too.
-            changed.write.format("noop").mode("append").save()
-        else:
-            warehouse.append(CASE_STATE, changed, tag)
+
+    def upsert(batch: DataFrame, tag: str) -> None:
+        touched = semi_join(narrow_to(warehouse.read_or_empty(CASE_STATE), batch, "crime_id"), batch, "crime_id")
+        # A stored state stands in for all the register rows that it has seen.
+        so_far = _newest(touched).withColumnsRenamed({"date_reported": "reported_date", "date_closed": "closed_date"})
+        crimes = append_rows([so_far, batch.withColumn("rows_seen", F.lit(1))]).groupBy("crime_id")
+        states = crimes.agg(
+            *combined_state(), F.min("reported_date").alias("date_reported"), F.sum("rows_seen").alias("rows_seen")
+        )
+        warehouse.append(CASE_STATE, states, tag)
         if len(warehouse.loads(CASE_STATE)) > max_loads:
             warehouse.replace(CASE_STATE, current_case_state(warehouse))
 
-    catch_up(states, warehouse, "case_state", upsert, output_mode="update")
+    reports = register.where(present("crime_id")).select("crime_id", "crime_status", "reported_date", "closed_date")
+    catch_up(reports, warehouse, "case_state", upsert)
     return current_case_state(warehouse)
 
 
 def current_case_state(warehouse: Warehouse) -> DataFrame:
-    """The newest stored version of each crime, which is the one that has seen the most rows."""
+    """The stored state of each crime."""
     loads = warehouse.loads(CASE_STATE)
     versions = warehouse.read_loads(CASE_STATE, loads)
-    return first_per_key(versions, ["crime_id"], [-F.col("rows_seen")]) if len(loads) > 1 else versions
+    return _newest(versions) if len(loads) > 1 else versions
 
 
 def count_daily_reports(register: DataFrame, locations: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -101,7 +100,7 @@ def count_daily_reports(register: DataFrame, locations: DataFrame, warehouse: Wa
         return [F.min(first).alias("first_reported"), F.max(last).alias("last_reported")]
 
     def write(batch: DataFrame, tag: str) -> None:
-        located = lookup_or_default(batch, locations, "location_id", "region_id", None)
+        located = lookup_or_default(batch, locations, "location_id", "region_id")
         sightings = located.groupBy(*key).agg(*span("reported_date", "reported_date"))
         counted = narrow_to(warehouse.read_or_empty(COUNTED_CRIMES), batch, "crime_id")
         sightings = checkpointed(flag_matches(sightings, counted, key, "is_counted", null_safe=True))
@@ -117,3 +116,8 @@ def count_daily_reports(register: DataFrame, locations: DataFrame, warehouse: Wa
     reports = dated.select("crime_id", "location_id", "reported_date", day_of("reported_date").alias("report_day"))
     catch_up(reports, warehouse, "daily_reports", write)
     return warehouse.read_or_empty(DAILY_REPORTS)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    """Each version of a crime has seen more rows than the one before."""
+    return first_per_key(versions, ["crime_id"], [-F.col("rows_seen")])
