@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.conditions import present
 from blotter.integration.rules import DEFAULT_RULES, MergeRules, combined_state
 from blotter.operators.aggregates import append_rows
-from blotter.operators.joins import anti_join, lookup
+from blotter.operators.joins import lookup
 from blotter.runtime import checkpointed
 from blotter.sources.police import INT, TEXT, TIME
 from blotter.sources.spec import TableSpec
@@ -20,27 +20,42 @@ CASE_STATUS = TableSpec(
 _IDENTITY = ("reported_crime_id", "date_reported")
 
 
-def status_changes(register: DataFrame, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
-    """What the register says now about each crime that it has an id and a report time for."""
-    reports = register.withColumns({"reported_crime_id": rules.crime_id, "date_reported": F.col("reported_date")})
-    return reports.where(present(*_IDENTITY)).groupBy(*_IDENTITY).agg(*combined_state())
-
-
-def apply_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
-    """The whole target after the changes, each row with its ``action``: inserted, updated or unchanged."""
+def with_register_statuses(target: DataFrame, register: DataFrame, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
+    """The whole target after taking in the register, each row with its ``action``: inserted, updated or unchanged."""
+    changes = _changes(register, target, rules)
     state = F.struct("crime_status", "date_closed")
-    matched = lookup(target, changes.select(*_IDENTITY, state.alias("change")), _IDENTITY)
+    matched = lookup(target, changes.where("is_stored"), _IDENTITY)
     differs = F.col("change").isNotNull() & ~F.col("change").eqNullSafe(state)
     kept = matched.select(
         *_IDENTITY,
         F.coalesce("change", state).alias("state"),
         F.when(differs, "updated").otherwise("unchanged").alias("action"),
-    ).select(*_IDENTITY, "state.*", "action")
-    return append_rows([kept, anti_join(changes, target, _IDENTITY).withColumn("action", F.lit("inserted"))])
+    )
+    inserted = changes.where(~F.col("is_stored")).select(*_IDENTITY, "change", F.lit("inserted"))
+    return kept.union(inserted).select(*_IDENTITY, "state.*", "action")
 
 
-def upsert_statuses(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Apply the changes to the stored table. Its old rows stay in force until the new ones are complete."""
-    merged = checkpointed(apply_changes(warehouse.read(CASE_STATUS), changes))
+def upsert_statuses(warehouse: Warehouse, register: DataFrame, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
+    """Apply the register to the stored table. Its old rows stay in force until the new ones are complete."""
+    merged = checkpointed(with_register_statuses(warehouse.read(CASE_STATUS), register, rules))
     warehouse.replace(CASE_STATUS, merged)
     return merged
+
+
+def _changes(register: DataFrame, target: DataFrame, rules: MergeRules) -> DataFrame:
+    """What the register says now about each crime, and whether the target has that crime.
+
+    The target's keys go through the same aggregation, which saves a second join to find the inserts.
+    """
+    reports = register.withColumns({"reported_crime_id": rules.crime_id, "date_reported": F.col("reported_date")})
+    return (
+        append_rows([reports, target.select(*_IDENTITY)])
+        .where(present(*_IDENTITY))
+        .groupBy(*_IDENTITY)
+        .agg(
+            F.struct(*combined_state()).alias("change"),
+            F.bool_or(present("crime_id")).alias("is_reported"),
+            F.bool_or(~present("crime_id")).alias("is_stored"),
+        )
+        .where("is_reported")
+    )

@@ -136,8 +136,7 @@ def upsert_crime_status(spark: SparkSession, data_dir: str, out_dir: str | None
     warehouse = Warehouse(spark, out_dir)
     if not warehouse.exists(case_status.CASE_STATUS):
         warehouse.replace(case_status.CASE_STATUS, read_table(spark, data_dir, CRIME))
-    changes = case_status.status_changes(read_table(spark, data_dir, REGISTER))
-    return case_status.upsert_statuses(warehouse, changes)
+    return case_status.upsert_statuses(warehouse, read_table(spark, data_dir, REGISTER))
 
 
 @job

@@ -9,7 +9,7 @@ from blotter.functions.keys import offset_key
 from blotter.functions.text import collapse_spaces, match_key, title_case
 from blotter.integration.rules import DEFAULT_RULES, MergeRules, closing_date, master_status
 from blotter.integration.steps import keyed_crime_types, keyed_offences
-from blotter.operators.aggregates import count_by, first_per_key, most_frequent
+from blotter.operators.aggregates import count_by, distinct_values, first_per_key, most_frequent
 from blotter.operators.joins import anti_join, inner_join, lookup, lookup_or_default
 from blotter.operators.ordering import number_rows
 from blotter.sources.police import CLOSED, CRIME
@@ -80,37 +80,24 @@ def one_crime_per_id(
     A crime counts as known only if a master row has both its time and its station, or holds its id, so that
     an unrelated crime elsewhere at the same time no longer hides it. Of several offences the lowest type wins.
     """
-    station_of_location = (
-        lookup_or_default(
-            locations.select("location_id", match_key("city_name").alias("city_key")),
-            _keyed_stations(stations),
-            on="city_key",
-            value="station_id",
-        )
-        .groupBy("location_id")
-        .agg(F.coalesce(F.min("station_id"), F.lit(rules.default_station)).alias("fk2_station_id"))
-    )
     reports = register.where(present("crime_id", "reported_date")).select(
-        "crime_id",
-        "location_id",
+        rules.crime_id.alias("reported_crime_id"),
         F.col("reported_date").alias("date_reported"),
         master_status().alias("crime_status"),
         closing_date().alias("date_closed"),
+        "location_id",
     )
+    located = inner_join(reports, _station_per_location(locations, stations, rules), "location_id")
     closed_first = F.col("crime_status") != CLOSED
     latest_closing_first = nulls_last(-epoch_micros("date_closed"))
-    winners = first_per_key(
-        inner_join(reports, station_of_location, "location_id").drop("location_id"),
-        ["crime_id"],
-        [closed_first, latest_closing_first, "date_reported", "fk2_station_id"],
-    ).withColumn("reported_crime_id", rules.crime_id)
-
-    offence_types = lookup_or_default(
-        keyed_offences(offences), keyed_crime_types(crime_types), "match_key", "crime_type_id"
-    ).withColumnRenamed("crime_type_id", "fk1_crime_type_id")
-    typed = lookup_or_default(winners, offence_types, "crime_id", "fk1_crime_type_id", rules.default_crime_type)
-    unknown = anti_join(anti_join(typed, crimes, "reported_crime_id"), crimes, ["date_reported", "fk2_station_id"])
-    return CRIME.conform(unknown)
+    preference = [closed_first, latest_closing_first, "date_reported", "fk2_station_id"]
+    with_free_id = (
+        first_per_key(located.drop("location_id"), ["reported_crime_id"], preference)
+        .join(distinct_values(crimes, "reported_crime_id"), "reported_crime_id", "left_anti")
+        .join(_type_per_crime(offences, crime_types, rules), "reported_crime_id", "left")
+        .withColumn("fk1_crime_type_id", F.coalesce("crime_type_id", F.lit(rules.default_crime_type)))
+    )
+    return CRIME.conform(anti_join(with_free_id, crimes, ["date_reported", "fk2_station_id"]))
 
 
 def name_key(name: ColumnOrName) -> Column:
@@ -123,5 +110,24 @@ def officer_name_key() -> Column:
     return name_key(F.concat_ws(" ", "first_name", "middle_name", "last_name"))
 
 
+def _station_per_location(locations: DataFrame, stations: DataFrame, rules: MergeRules) -> DataFrame:
+    """The lowest station named like any row of the location, else the default one."""
+    cities = locations.select("location_id", match_key("city_name").alias("city_key"))
+    return (
+        lookup_or_default(cities, _keyed_stations(stations), "city_key", "station_id")
+        .groupBy("location_id")
+        .agg(F.coalesce(F.min("station_id"), F.lit(rules.default_station)).alias("fk2_station_id"))
+    )
+
+
+def _type_per_crime(offences: DataFrame, crime_types: DataFrame, rules: MergeRules) -> DataFrame:
+    """The lowest type that matches any offence of the crime."""
+    return (
+        lookup_or_default(keyed_offences(offences), keyed_crime_types(crime_types), "match_key", "crime_type_id")
+        .groupBy(rules.crime_id.alias("reported_crime_id"))
+        .agg(F.min("crime_type_id").alias("crime_type_id"))
+    )
+
+
 def _keyed_stations(stations: DataFrame) -> DataFrame:
     return stations.select("station_id", match_key("station_name").alias("city_key"))

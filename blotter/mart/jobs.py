@@ -1,4 +1,4 @@
-"""Entry points for single tables of the mart. Each reads the master at ``data_dir`` and writes to ``out_dir``."""
+"""Entry points for single mart tables. Each reads the master at ``data_dir`` and writes to ``<out_dir>/mart``."""
 
 from functools import partial
 
@@ -38,14 +38,14 @@ def repair_statuses(spark: SparkSession, data_dir: str, out_dir: str | None = No
     rows = staging.repaired_statuses(read_table(spark, data_dir, CRIME))
     is_bad = F.col("verdict") == "bad"
     parts = {tables.ACCEPTED_STATUS: rows.where(~is_bad), tables.QUARANTINED_STATUS: rows.where(is_bad)}
-    replace_tables(Warehouse(spark, out_dir), parts)
+    replace_tables(Warehouse(spark, out_dir).mart, parts)
     return rows
 
 
 @job
 def mart_dim_station(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the station dimension. A repeated id or too long a name leaves it empty, with a logged warning."""
-    mart = Warehouse(spark, out_dir)
+    mart = Warehouse(spark, out_dir).mart
     rows = dimensions.dim_station(read_table(spark, data_dir, STATION))
     load_or_leave_empty(mart, tables.DIM_STATION, rows)
     return mart.read(tables.DIM_STATION)
@@ -54,7 +54,7 @@ def mart_dim_station(spark: SparkSession, data_dir: str, out_dir: str | None = N
 @job
 def mart_dim_crimetype(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the crime type dimension. A repeated id or too long a text leaves it empty, with a logged warning."""
-    mart = Warehouse(spark, out_dir)
+    mart = Warehouse(spark, out_dir).mart
     rows = dimensions.dim_crimetype(read_table(spark, data_dir, CRIME_TYPE))
     load_or_leave_empty(mart, tables.DIM_CRIMETYPE, rows)
     return mart.read(tables.DIM_CRIMETYPE)
@@ -64,7 +64,7 @@ def mart_dim_crimetype(spark: SparkSession, data_dir: str, out_dir: str | None =
 def mart_dim_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the status dimension, and return it together with the crime behind each row."""
     rows = dimensions.dim_status(read_table(spark, data_dir, CRIME))
-    Warehouse(spark, out_dir).replace(tables.DIM_STATUS, rows)
+    Warehouse(spark, out_dir).mart.replace(tables.DIM_STATUS, rows)
     return rows
 
 
@@ -72,7 +72,7 @@ def mart_dim_status(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def mart_dim_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the time dimension from the distinct report times, keyed from 1."""
     rows = dimensions.dim_time(read_table(spark, data_dir, CRIME))
-    return Warehouse(spark, out_dir).replace(tables.DIM_TIME, rows)
+    return Warehouse(spark, out_dir).mart.replace(tables.DIM_TIME, rows)
 
 
 @job
@@ -88,11 +88,11 @@ def mart_sample_fact(spark: SparkSession, data_dir: str, out_dir: str | None = N
         ],
     )
     rows = dimensions.sample_fact(spark, times, station_load.accepted_rows, type_load.accepted_rows)
-    return Warehouse(spark, out_dir).replace(tables.FACT_CRIME, rows)
+    return Warehouse(spark, out_dir).mart.replace(tables.FACT_CRIME, rows)
 
 
 def _validate(spark: SparkSession, data_dir: str, out_dir: str | None, feed: staging.Feed) -> DataFrame:
     """Write the feed's staging, good and bad table, and return every staged row with its verdict."""
     master_rows = read_table(spark, data_dir, feed.source)
-    replace_tables(Warehouse(spark, out_dir), feed.validation_tables(master_rows))
+    replace_tables(Warehouse(spark, out_dir).mart, feed.validation_tables(master_rows))
     return feed.verdicts(master_rows)

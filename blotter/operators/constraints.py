@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import any_of, keep_if, names_where, present
-from blotter.operators.aggregates import append_rows, count_by
-from blotter.operators.joins import anti_join
+from blotter.operators.aggregates import append_rows, count_by, distinct_values
 from blotter.sources.spec import TableSpec
 
 
@@ -52,7 +51,7 @@ def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Each non-null ``missing_id`` in ``column`` that no parent row has, with its ``row_count``."""
     used = count_by(child.where(present(column)), [F.col(column).alias("missing_id")], "row_count")
-    return anti_join(used, parent, {"missing_id": key})
+    return used.join(distinct_values(parent, key).toDF("missing_id"), "missing_id", "left_anti")
 
 
 def check_types(df: DataFrame, spec: TableSpec) -> DataFrame:

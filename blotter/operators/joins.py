@@ -3,7 +3,8 @@
 Adaptive execution splits a hot partition over many tasks, but only if *both* join inputs come straight out
 of a shuffle. A side that was first reduced to one row per key is already partitioned by that key, so Spark
 would skip its shuffle and thereby give up the split. The joins here therefore compare with ``<=>``, which
-Spark partitions by different expressions, and remove the null keys themselves.
+Spark partitions by different expressions, and remove the null keys themselves. Where *both* sides have one row per
+key, no key can be hot, and a plain ``DataFrame.join`` is better because it saves that shuffle.
 
 The joins ask for no broadcast, so Spark picks one only for a side under the session's size limit. Where its
 estimate is far too high, ``broadcast_if_small`` and ``narrow_to`` count the rows and then ask.

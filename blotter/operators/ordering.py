@@ -1,8 +1,9 @@
 """Row numbers, running totals and ranks without sending a whole table or a whole key through one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,18 +19,20 @@ _POSITION_MASK = 2**33 - 1
 def number_rows(df: DataFrame, name: str, order_by: Sequence[ColumnOrName] = (), base: int = 0) -> DataFrame:
     """Put the column ``name`` in front, holding ``base + 1``, ``base + 2``, ... without gaps.
 
-    Each partition numbers its own rows and adds the sizes of the partitions before it; only those sizes are
-    collected. The rows are checkpointed first, so a number never changes once it has been handed out.
+    Each partition numbers its own rows and adds the sizes of the partitions before it. The rows are
+    checkpointed first, so a number never changes once it has been handed out, even if an executor is lost.
     Without ``order_by`` the rows are numbered as they lie, which saves the shuffle.
     """
     sliced = _range_slices(df, order_by).sortWithinPartitions(*order_by) if order_by else df
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     sliced = checkpointed(sliced.withColumns({"_slice": F.spark_partition_id(), "_position": position}))
 
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=base + 1)
-    first_of_slice = F.get(F.lit(list(firsts)), "_slice")
-    return sliced.select((first_of_slice + F.col("_position")).alias(name), *df.columns)
+    # One row per partition, however many rows there are: small enough to collect and to broadcast.
+    sizes = sliced.groupBy("_slice").count().toArrow().sort_by("_slice")
+    before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    offsets = df.sparkSession.createDataFrame(pa.table({"_slice": sizes["_slice"], "_before": before}))
+    number = F.col("_before") + F.col("_position") + base + 1
+    return sliced.join(F.broadcast(offsets), "_slice").select(number.alias(name), *df.columns)
 
 
 def sequence_keys(

@@ -9,13 +9,13 @@ from blotter.operators.aggregates import append_rows, row_counts
 from blotter.plans.integration import merge_source
 from blotter.plans.mart import build_mart
 from blotter.plans.star import build_star
-from blotter.runtime import job, scratch_location
+from blotter.runtime import job
 from blotter.sources.inputs import stored_copy
 from blotter.sources.police import CRIME, MASTER_TABLES
 from blotter.sources.warehouse import Warehouse
 from blotter.star.increment import extend_star
-from blotter.star.load import FULL_LOAD, StarInputs
-from blotter.star.tables import FACT_CRIME
+from blotter.star.load import StarInputs, loaded_through
+from blotter.star.tables import REJECTED_CRIME, STAR_TABLES
 
 
 @job
@@ -27,12 +27,12 @@ def refresh_warehouse(
     The layers are stored in ``master``, ``mart`` and ``star`` under ``warehouse_dir``. If the merge fails, the
     earlier mart and star stay as they are; repeat the call with the same ``run_id`` to carry on.
     """
-    root = (warehouse_dir or scratch_location(spark)).rstrip("/")
+    root = Warehouse(spark, warehouse_dir).location
     master = merge_source(spark, source_dir, f"{root}/master", run_id).master
     layers = {
         "master": row_counts(row_count={spec.name: master.read(spec) for spec in MASTER_TABLES}),
-        "mart": build_mart(spark, master.location, f"{root}/mart"),
-        "star": build_star(spark, master.location, f"{root}/star"),
+        "mart": build_mart(spark, master.location, root),
+        "star": build_star(spark, master.location, root),
     }
     return append_rows(
         sizes.select(F.lit(layer).alias("layer"), "table_name", "row_count") for layer, sizes in layers.items()
@@ -45,16 +45,21 @@ def update_star(
 ) -> DataFrame:
     """Merge the source and add only the crimes it brought to the star; report what each star table gained.
 
-    This is the cheap load for the time between two refreshes. A star that is not there yet is built first.
+    This is the cheap load for the time between two refreshes. It also takes in crimes that earlier merges or
+    streams appended. A star that is not there, or older than a rewrite of the master's crimes, is built first.
     """
-    root = (warehouse_dir or scratch_location(spark)).rstrip("/")
-    master = stored_copy(spark, source_dir, f"{root}/master", *MASTER_TABLES)
-    star = Warehouse(spark, f"{root}/star")
-    if not star.has_load(FACT_CRIME, FULL_LOAD):
-        build_star(spark, master.location, star.location)
-    run = merge_source(spark, source_dir, master.location, run_id)
-    news = replace(StarInputs.read(spark, master.location), crimes=run.added()[CRIME])
-    added = extend_star(star, news, f"run.{run.run_id}")
+    root = Warehouse(spark, warehouse_dir)
+    master, star = stored_copy(spark, source_dir, f"{root.location}/master", *MASTER_TABLES), root.star
+    if (loaded_through(star) or 0) < master.loads(CRIME)[0].number:
+        build_star(spark, master.location, root.location)
+    merge_source(spark, source_dir, master.location, run_id)
+
+    inputs, done = StarInputs.read(spark, master.location), loaded_through(star)
+    added = {spec: star.read_loads(spec, []) for spec in (*STAR_TABLES, REJECTED_CRIME)}
+    for load in master.loads(CRIME):
+        if load.number > done:
+            news = replace(inputs, crimes=master.read_loads(CRIME, [load]), last_load=load.number)
+            added = {spec: added[spec].union(rows) for spec, rows in extend_star(star, news).items()}
     return row_counts(
         rows_added={spec.name: rows for spec, rows in added.items()},
         rows_after={spec.name: star.read(spec) for spec in added},

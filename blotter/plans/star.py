@@ -21,13 +21,13 @@ _REJECTS_OF = {
 
 
 @job
-def build_star(spark: SparkSession, master_dir: str, star_dir: str | None = None) -> DataFrame:
-    """Drop, declare and load the star; report each table's stored rows, rejected rows and violations.
+def build_star(spark: SparkSession, master_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Drop, declare and load the star in ``<warehouse_dir>/star``; report stored rows, rejects and violations.
 
     Master rows that would break a constraint are stored with their reason instead. Every table is still checked
     before it is written, and a failed check stops the build with that table empty.
     """
-    star, master = Warehouse(spark, star_dir), StarInputs.read(spark, master_dir)
+    star, master = Warehouse(spark, warehouse_dir).star, StarInputs.read(spark, master_dir)
     star.drop(tables.FACT_CRIME, *tables.DIMENSIONS, *_REJECTS_OF.values())
     concurrently(spark, [partial(star.create, spec) for spec in tables.STAR_TABLES])
 

@@ -51,6 +51,16 @@ class Warehouse:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def mart(self) -> "Warehouse":
+        """The mart's own folder here. It shares five table names with the star, so the two are kept apart."""
+        return Warehouse(self.spark, f"{self.location}/mart")
+
+    @property
+    def star(self) -> "Warehouse":
+        """The star's own folder here."""
+        return Warehouse(self.spark, f"{self.location}/star")
+
     def exists(self, spec: TableSpec) -> bool:
         """Whether the table has been written and not dropped since."""
         return any(self._committed(spec))

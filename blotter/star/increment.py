@@ -17,50 +17,55 @@ from blotter.star import load
 from blotter.star.tables import DIM_CRIMETYPE, DIM_STATION, DIM_STATUS, DIM_TIME, FACT_CRIME, REJECTED_CRIME
 
 
-def extend_star(star: Warehouse, master: load.StarInputs, tag: str) -> dict[TableSpec, DataFrame]:
+def extend_star(star: Warehouse, master: load.StarInputs) -> dict[TableSpec, DataFrame]:
     """Add ``master.crimes`` and the members that the dimensions lack; return what each table gained.
 
     No stored row or key changes, so a crime whose id the fact has already is rejected as a repeat, and earlier
-    rejects wait for the next full build. Calling again with the same ``tag`` only finishes what was left.
+    rejects wait for the next full build. Calling again with the same inputs only finishes what was left.
     """
-    members = {
-        DIM_TIME: partial(unseen_times, star, master.crimes, "date_reported"),
-        DIM_STATION: partial(_unseen, star, DIM_STATION, load.station_members(master.stations, master.areas)),
-        DIM_STATUS: partial(_unseen, star, DIM_STATUS, load.status_members(master.crimes)),
-        DIM_CRIMETYPE: partial(
-            anti_join, load.dim_crimetype(master.crime_types), star.read(DIM_CRIMETYPE), "crime_type_key"
-        ),
+    return _extend_dimensions(star, master) | _extend_fact(star, master)
+
+
+def unseen_times(star: Warehouse, batch: DataFrame, time_column: str) -> DataFrame:
+    """Rows for the batch's times that the time dimension lacks, keyed after its highest key."""
+    stored = narrow_to(star.read(DIM_TIME), batch, {time_column: "full_date"})
+    unseen = distinct_values(batch, time_column).toDF("full_date").join(stored, "full_date", "left_anti")
+    return _keyed(star, DIM_TIME, unseen, "full_date").select("*", *date_parts("full_date"))
+
+
+def _extend_dimensions(star: Warehouse, master: load.StarInputs) -> dict[TableSpec, DataFrame]:
+    stations = anti_join(load.station_members(master.stations, master.areas), star.read(DIM_STATION), "station_id")
+    statuses = anti_join(load.status_members(master.crimes), star.read(DIM_STATUS), "status_name")
+    crime_types = anti_join(load.dim_crimetype(master.crime_types), star.read(DIM_CRIMETYPE), "crime_type_key")
+    builders = {
+        DIM_TIME: lambda: unseen_times(star, master.crimes, "date_reported"),
+        DIM_STATION: lambda: _keyed(star, DIM_STATION, stations, "station_id"),
+        DIM_STATUS: lambda: _keyed(star, DIM_STATUS, statuses, "status_name"),
+        DIM_CRIMETYPE: lambda: crime_types,
     }
 
-    def extend(spec: TableSpec) -> DataFrame:
-        return append_checked(star, spec, members[spec](), tag)
+    def extend(spec: TableSpec) -> tuple[TableSpec, DataFrame]:
+        return spec, append_checked(star, spec, builders[spec](), master.tag)
 
-    added = dict(zip(members, concurrently(star.spark, [partial(extend, spec) for spec in members]), strict=True))
+    return dict(concurrently(star.spark, [partial(extend, spec) for spec in builders]))
 
+
+def _extend_fact(star: Warehouse, master: load.StarInputs) -> dict[TableSpec, DataFrame]:
     same_id = {"reported_crime_id": "crime_id"}
-    stored_facts = narrow_to(star.read(FACT_CRIME), master.crimes, same_id)
+    stored = narrow_to(star.read(FACT_CRIME), master.crimes, same_id)
     admission = master.crime_admission()
-    admitted = checkpointed(flag_matches(admission.admitted, stored_facts, same_id, "is_stored"))
+    admitted = checkpointed(flag_matches(admission.admitted, stored, same_id, "is_stored"))
     repeats = admitted.where("is_stored").withColumn("reason", F.lit("repeated_id"))
     # In the other order, a second attempt would reject the facts that the first one had stored.
-    added[REJECTED_CRIME] = star.append(REJECTED_CRIME, append_rows([admission.rejected, repeats]), tag)
+    rejected = star.append(REJECTED_CRIME, append_rows([admission.rejected, repeats]), master.tag)
 
     times = narrow_to(star.read(DIM_TIME), master.crimes, {"date_reported": "full_date"})
     facts = load.fact_crime(admitted.where(~F.col("is_stored")), times, star.read(DIM_STATION), star.read(DIM_STATUS))
-    added[FACT_CRIME] = append_checked(star, FACT_CRIME, checkpointed(facts), tag)
-    return added
-
-
-def unseen_times(star: Warehouse, batch: DataFrame, time_column: str) -> DataFrame:
-    """Rows for the batch's times that the time dimension lacks, keyed after its highest key."""
-    times = _unseen(star, DIM_TIME, distinct_values(batch, time_column).toDF("full_date"))
-    return times.select("*", *date_parts("full_date"))
+    return {REJECTED_CRIME: rejected, FACT_CRIME: append_checked(star, FACT_CRIME, checkpointed(facts), master.tag)}
 
 
-def _unseen(star: Warehouse, spec: TableSpec, members: DataFrame) -> DataFrame:
-    """Key those members, identified by their first column, that the dimension lacks."""
-    (key,), identity = spec.primary_key, members.columns[0]
-    stored = star.read(spec)
-    highest = stored.agg(F.max(key)).first()[0] or 0
-    members = checkpointed(members)
-    return number_rows(anti_join(members, narrow_to(stored, members, identity), identity), key, [identity], highest)
+def _keyed(star: Warehouse, spec: TableSpec, members: DataFrame, order_by: str) -> DataFrame:
+    """Give new members the keys that follow the dimension's highest."""
+    (key,) = spec.primary_key
+    highest = star.read(spec).agg(F.max(key)).first()[0] or 0
+    return number_rows(members, key, [order_by], base=highest)

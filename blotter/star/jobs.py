@@ -1,4 +1,4 @@
-"""Entry points for single tables of the star. Each reads the master at ``data_dir`` and writes to ``out_dir``."""
+"""Entry points for single star tables. Each reads the master at ``data_dir`` and writes to ``<out_dir>/star``."""
 
 import datetime
 
@@ -45,27 +45,27 @@ def star_dim_crimetype(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def star_fact_crime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the dimensions and then the fact; return each fact with the values behind its keys."""
-    return load.load_star(Warehouse(spark, out_dir), load.StarInputs.read(spark, data_dir)).facts
+    return load.load_star(Warehouse(spark, out_dir).star, load.StarInputs.read(spark, data_dir)).facts
 
 
 @job
 def star_fact_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every crime row that the fact cannot take, with the reason."""
     rejected = load.StarInputs.read(spark, data_dir).crime_admission().rejected
-    return Warehouse(spark, out_dir).replace(tables.REJECTED_CRIME, rejected)
+    return Warehouse(spark, out_dir).star.replace(tables.REJECTED_CRIME, rejected)
 
 
 @job
 def calendar_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a time dimension of whole days without gaps, with each day's number of reports."""
     days = upkeep.calendar(read_table(spark, data_dir, CRIME))
-    return Warehouse(spark, out_dir).replace(upkeep.DIM_CALENDAR, days)
+    return Warehouse(spark, out_dir).star.replace(upkeep.DIM_CALENDAR, days)
 
 
 @job
 def extend_time_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the register's report times to the time dimension, building it from the master if there is none."""
-    star = Warehouse(spark, out_dir)
+    star = Warehouse(spark, out_dir).star
     if not star.exists(tables.DIM_TIME):
         star.replace(tables.DIM_TIME, load.dim_time(read_table(spark, data_dir, CRIME)))
     before = star.read(tables.DIM_TIME)
@@ -83,7 +83,7 @@ def infer_missing_members(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     missing = checkpointed(upkeep.missing_members(crimes, described))
     members = [described.withColumn("inferred", F.lit(False)), missing.withColumn("inferred", F.lit(True))]
-    Warehouse(spark, out_dir).replace(upkeep.MEMBERS, append_rows(members))
+    Warehouse(spark, out_dir).star.replace(upkeep.MEMBERS, append_rows(members))
     return missing
 
 
@@ -95,7 +95,7 @@ def update_monthly_summary(
 
     Without ``since``, or without a stored summary, every month is written.
     """
-    warehouse, crimes = Warehouse(spark, out_dir), read_table(spark, data_dir, CRIME)
+    warehouse, crimes = Warehouse(spark, out_dir).star, read_table(spark, data_dir, CRIME)
     if since and warehouse.exists(upkeep.MONTHLY_CASES):
         return upkeep.refresh_monthly_cases(warehouse, crimes, datetime.date.fromisoformat(since))
     summary = warehouse.replace(upkeep.MONTHLY_CASES, upkeep.monthly_cases(crimes))
@@ -111,6 +111,6 @@ def number_crimes_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_dimension(out_dir: str | None, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    star = Warehouse(rows.sparkSession, out_dir)
+    star = Warehouse(rows.sparkSession, out_dir).star
     load_checked(star, spec, rows)
     return star.read(spec)

@@ -22,22 +22,28 @@ from blotter.sources.warehouse import Warehouse
 from blotter.star import tables
 from blotter.star.admission import Admission, admit_crime_types, admit_crimes, admit_stations
 
-# The tag of the write that completes a build, as opposed to the one that only declares the fact.
-FULL_LOAD = "full"
+_TAG_PREFIX = "crimes.through."
 
 
 @dataclass(frozen=True)
 class StarInputs:
-    """The four master tables that the star is built from."""
+    """The four master tables that the star is built from, and the master's last load among the ``crimes``."""
 
     crimes: DataFrame
     stations: DataFrame
     crime_types: DataFrame
     areas: DataFrame
+    last_load: int = 0
 
     @classmethod
     def read(cls, spark: SparkSession, master_dir: str) -> "StarInputs":
-        return cls(*read_tables(spark, master_dir, CRIME, STATION, CRIME_TYPE, AREA))
+        last_load = max((load.number for load in Warehouse(spark, master_dir).loads(CRIME)), default=0)
+        return cls(*read_tables(spark, master_dir, CRIME, STATION, CRIME_TYPE, AREA), last_load)
+
+    @property
+    def tag(self) -> str:
+        """Marks what is stored from these inputs, so that the star itself records how far it has got."""
+        return f"{_TAG_PREFIX}{self.last_load}"
 
     def crime_admission(self) -> Admission:
         return admit_crimes(self.crimes, self.stations, self.crime_types)
@@ -104,7 +110,7 @@ def fact_crime(admitted: DataFrame, times: DataFrame, stations: DataFrame, statu
 
 def load_star(star: Warehouse, master: StarInputs) -> LoadedStar:
     """Check and store the four dimensions, then resolve the crimes against them and check and store the fact."""
-    if star.has_load(tables.FACT_CRIME, FULL_LOAD):
+    if loaded_through(star) is not None:
         # An earlier fact must not outlive the dimensions that its keys came from.
         star.drop(tables.FACT_CRIME)
     builders = {
@@ -117,5 +123,11 @@ def load_star(star: Warehouse, master: StarInputs) -> LoadedStar:
     # Read back from storage, the dimensions have known sizes, so Spark can tell which it may broadcast.
     stored = map(star.read, (tables.DIM_TIME, tables.DIM_STATION, tables.DIM_STATUS))
     facts = checkpointed(fact_crime(master.crime_admission().admitted, *stored))
-    findings[tables.FACT_CRIME] = load_checked(star, tables.FACT_CRIME, facts, FULL_LOAD)
+    findings[tables.FACT_CRIME] = load_checked(star, tables.FACT_CRIME, facts, master.tag)
     return LoadedStar(facts, findings)
+
+
+def loaded_through(star: Warehouse) -> int | None:
+    """The last load of the master's crimes that the fact has taken in; none if the fact is not loaded."""
+    tags = [load.tag for load in star.history(tables.FACT_CRIME) if load.tag.startswith(_TAG_PREFIX)]
+    return int(tags[-1].removeprefix(_TAG_PREFIX)) if tags else None

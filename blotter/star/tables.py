@@ -1,7 +1,4 @@
-"""The star's five tables and its three tables of rejected rows.
-
-Five of the names are also used by the mart, so the two must be given different locations.
-"""
+"""The star's five tables and its three tables of rejected rows."""
 
 from blotter.sources.police import CRIME_TYPE, INT, STATION, TEXT, TIME
 from blotter.sources.spec import ForeignKey, TableSpec

@@ -25,8 +25,6 @@ from blotter.sources.warehouse import Warehouse
 from blotter.streaming import merging, tracking
 from blotter.streaming.arrivals import read_arrivals
 
-_PARENTS_TAG = "stream.crimes.parents"
-
 
 @job
 def stream_integrate_crimes(
@@ -35,8 +33,8 @@ def stream_integrate_crimes(
     """Merge arriving register rows into the master's crimes, having added crime types and stations once."""
     master = stored_copy(spark, data_dir, out_dir, CRIME_TYPE, STATION, CRIME)
     for step in (steps.CRIME_TYPES, steps.STATIONS):
-        if not master.has_load(step.target, _PARENTS_TAG):
-            step.apply(data_dir, master, tag=_PARENTS_TAG)
+        if not master.has_load(step.target, merging.START_TAG):
+            step.apply(data_dir, master, tag=merging.START_TAG)
     register = read_arrivals(spark, data_dir, REGISTER, files_per_batch)
     return merging.merge_crimes(register, *read_tables(spark, data_dir, LOCATION, OFFENCE), master)
 

@@ -10,14 +10,18 @@ from blotter.integration.steps import WITNESS_IDENTITY, as_witnesses, new_crimes
 from blotter.operators.aggregates import append_rows
 from blotter.operators.joins import anti_join, flag_matches, narrow_to
 from blotter.runtime import checkpointed
-from blotter.sources.police import CRIME, CRIME_TYPE, INT, STATEMENT, STATION, WITNESS
+from blotter.sources.police import CRIME, CRIME_TYPE, INT, STATEMENT, STATION, TIME, WITNESS
 from blotter.sources.spec import TableSpec
 from blotter.sources.warehouse import Warehouse
 from blotter.streaming.arrivals import catch_up, tag_prefix
 
+TIMES_BEFORE_STREAM = TableSpec("times_before_stream", {"date_reported": TIME})
 ARRIVED_REPORTERS = TableSpec("arrived_reporters", {"reporter_id": INT})
 WAITING_REPORTS = TableSpec("waiting_reports", {"crime_id": INT, "reporter_id": INT})
 
+# Tags what is written once, before the first batch of crimes.
+START_TAG = "stream.crimes.start"
+
 
 def merge_crimes(
     register: DataFrame,
@@ -28,13 +32,12 @@ def merge_crimes(
 ) -> DataFrame:
     """Merge the streamed register into the master's crimes; return all that the stream has ever added.
 
-    Reports are compared only with the crimes that did not come from this stream. Otherwise two reports made at
-    the same time would both be added if they shared a batch, but not if they didn't.
+    Reports are compared only with the times that the master had when the stream first started. Otherwise two
+    reports made at the same time would both be added if they shared a batch, but not if they didn't.
     """
     name = "crimes"
     crime_types, stations = master.read(CRIME_TYPE), master.read(STATION)
-    others = [load for load in master.loads(CRIME) if not load.tag.startswith(tag_prefix(name))]
-    known = master.read_loads(CRIME, others)
+    known = master.replace(TIMES_BEFORE_STREAM, master.read(CRIME), START_TAG)
 
     def write(batch: DataFrame, tag: str) -> None:
         their_offences = narrow_to(offences, batch, "crime_id")

@@ -31,8 +31,8 @@ def test_a_build_after_a_stopped_one_stores_every_layer_once(spark, tmp_path, wa
         build_mart(spark, master_dir, warehouse.location)
     build_mart(spark, master_dir, warehouse.location)
 
-    stored = {spec.name: bag(warehouse.read(spec)) for spec in tables.MART_TABLES}
-    assert len(warehouse.table_names()) == 17
+    stored = {spec.name: bag(warehouse.mart.read(spec)) for spec in tables.MART_TABLES}
+    assert len(warehouse.mart.table_names()) == 17
     assert stored["bd_station"] == bag([(2, None, 1), (None, "x", 1)])
     assert stored["dim_station"] == bag([(1, " Bala ", None)])
     assert stored["bd_crimetype"] == bag([(103, None)])
@@ -61,7 +61,7 @@ def test_every_good_status_gets_its_own_number(spark, data_sets, warehouse):
         good = expected(data_dir, f"SELECT crime_status, reported_crime_id FROM {CASES}")
         assert bag(rows.drop("status_id")) == good
         assert sorted(row.status_id for row in rows.collect()) == list(range(1, good.total() + 1))
-        assert bag(warehouse.read(tables.DIM_STATUS)) == bag(rows.drop("crime_id"))
+        assert bag(warehouse.mart.read(tables.DIM_STATUS)) == bag(rows.drop("crime_id"))
 
 
 def test_statuses_can_be_numbered_in_crime_order(spark):
@@ -78,7 +78,8 @@ def test_sample_facts_cycle_through_the_dimensions(spark):
 
 def test_repair_leaves_no_status_undecided(spark, tmp_path, warehouse):
     jobs.repair_statuses(spark, write_extracts(tmp_path / "in", MASTER), warehouse.location)
-    accepted, quarantined = (bag(warehouse.read(spec)) for spec in (tables.ACCEPTED_STATUS, tables.QUARANTINED_STATUS))
+    accepted = bag(warehouse.mart.read(tables.ACCEPTED_STATUS))
+    quarantined = bag(warehouse.mart.read(tables.QUARANTINED_STATUS))
     assert (3, "open", "OPEN", "repaired") in accepted
     assert (4, None, None, "bad") in quarantined
     assert (accepted.total(), quarantined.total()) == (4, 3)

@@ -33,15 +33,15 @@ def test_every_master_row_is_stored_or_rejected_with_its_reason(spark, tmp_path,
     }
     build_star(spark, write_extracts(tmp_path / "in", master), warehouse.location)
 
-    assert bag(warehouse.read(tables.DIM_STATION)) == bag([(1, 5, "Ely", "Fens")])
-    assert bag(warehouse.read(tables.DIM_CRIMETYPE)) == bag([(101, "Theft"), (102, None)])
-    assert bag(warehouse.read(tables.DIM_STATUS)) == bag([(1, "OPEN")])
-    assert bag(warehouse.read(tables.FACT_CRIME)) == bag([(1, 1, 2, 1, 101, 1)])
-    assert bag(warehouse.read(tables.REJECTED_CRIME)) == bag(rejected_crimes)
-    assert bag(warehouse.read(tables.REJECTED_STATION).select("station_id", "reason")) == bag(
+    assert bag(warehouse.star.read(tables.DIM_STATION)) == bag([(1, 5, "Ely", "Fens")])
+    assert bag(warehouse.star.read(tables.DIM_CRIMETYPE)) == bag([(101, "Theft"), (102, None)])
+    assert bag(warehouse.star.read(tables.DIM_STATUS)) == bag([(1, "OPEN")])
+    assert bag(warehouse.star.read(tables.FACT_CRIME)) == bag([(1, 1, 2, 1, 101, 1)])
+    assert bag(warehouse.star.read(tables.REJECTED_CRIME)) == bag(rejected_crimes)
+    assert bag(warehouse.star.read(tables.REJECTED_STATION).select("station_id", "reason")) == bag(
         [(5, "repeated_id"), (6, "name_too_long"), (7, "missing_name"), (None, "missing_id")]
     )
-    assert bag(warehouse.read(tables.REJECTED_CRIMETYPE)) == bag(
+    assert bag(warehouse.star.read(tables.REJECTED_CRIMETYPE)) == bag(
         [(101, " ", "repeated_id"), (100, "y" * 21, "name_too_long")]
     )
 
@@ -50,16 +50,16 @@ def test_two_builds_store_the_same_sound_tables(spark, hostile_dir, warehouse):
     builds = []
     for _ in range(2):
         build_star(spark, hostile_dir, warehouse.location)
-        builds.append([bag(warehouse.read(spec)) for spec in tables.STAR_TABLES])
+        builds.append([bag(warehouse.star.read(spec)) for spec in tables.STAR_TABLES])
     assert builds[0] == builds[1]
-    parents = {spec.name: warehouse.read(spec) for spec in tables.DIMENSIONS}
-    assert not any(inspect_rows(warehouse.read(spec), spec, parents).violations for spec in tables.STAR_TABLES)
+    parents = {spec.name: warehouse.star.read(spec) for spec in tables.DIMENSIONS}
+    assert not any(inspect_rows(warehouse.star.read(spec), spec, parents).violations for spec in tables.STAR_TABLES)
 
 
 def test_loading_the_fact_again_replaces_it(spark, hostile_dir, empty_dir, warehouse):
     assert not jobs.star_fact_crime(spark, hostile_dir, warehouse.location).isEmpty()
     jobs.star_fact_crime(spark, empty_dir, warehouse.location)
-    assert warehouse.read(tables.FACT_CRIME).isEmpty()
+    assert warehouse.star.read(tables.FACT_CRIME).isEmpty()
 
 
 def test_extending_with_the_same_batch_again_changes_no_key(spark, hostile_dir, out_dir):
@@ -71,7 +71,7 @@ def test_extending_with_the_same_batch_again_changes_no_key(spark, hostile_dir,
 
 def test_with_placeholders_every_case_has_its_members(spark, sample_dir, warehouse):
     jobs.infer_missing_members(spark, sample_dir, warehouse.location)
-    cases, members = valid_cases(read_table(spark, sample_dir, CRIME)), warehouse.read(upkeep.MEMBERS)
+    cases, members = valid_cases(read_table(spark, sample_dir, CRIME)), warehouse.star.read(upkeep.MEMBERS)
     assert not inspect_rows(members, upkeep.MEMBERS).violations
     for dimension, column in [("station", "station_id"), ("crimetype", "crime_type_id")]:
         assert check_foreign_key(cases, column, members.where(members.dimension == dimension), "member_id").isEmpty()

@@ -14,7 +14,7 @@ from blotter.plans.sql import STAR_INCREMENT
 from blotter.sources import police
 from blotter.sources.inputs import read_table
 from blotter.sources.warehouse import Warehouse
-from blotter.star.tables import DIMENSIONS, FACT_CRIME, STAR_TABLES
+from blotter.star.tables import DIMENSIONS, FACT_CRIME, REJECTED_CRIME, STAR_TABLES
 from tests.records import at, write_extracts
 from tests.support import Stopped, bag, expected, fingerprints, stopping_at
 
@@ -121,3 +121,11 @@ def test_a_stopped_star_update_is_finished_without_breaking_a_key(spark, hostile
     assert facts < bag(star.read(FACT_CRIME))
     parents = {spec.name: star.read(spec) for spec in DIMENSIONS}
     assert not any(inspect_rows(star.read(spec), spec, parents).violations for spec in STAR_TABLES)
+
+
+def test_a_star_update_takes_in_what_other_runs_merged(spark, hostile_dir, warehouse):
+    update_star(spark, hostile_dir, warehouse.location)
+    master = merge_source(spark, hostile_dir, f"{warehouse.location}/master").master
+    update_star(spark, hostile_dir, warehouse.location)
+    accounted_for = warehouse.star.read(FACT_CRIME).count() + warehouse.star.read(REJECTED_CRIME).count()
+    assert accounted_for == master.read(police.CRIME).count()
