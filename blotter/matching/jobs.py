@@ -11,10 +11,15 @@ from blotter.sources.warehouse import Warehouse
 
 @job
 def merge_duplicate_witnesses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fold each person's witness ids into the lowest, store both tables so amended, and return the folds."""
-    witness_rows, statement_rows = read_tables(spark, data_dir, WITNESS, STATEMENT)
-    folds = checkpointed(witnesses.duplicate_witnesses(witness_rows, statement_rows))
+    """Fold each person's witness ids into the lowest, store both tables so amended, and return the folds.
+
+    Tables that are stored in ``out_dir`` already are the ones amended, so that nothing merged into them is lost.
+    """
     master = Warehouse(spark, out_dir)
+    witness_rows, statement_rows = (
+        master.read(spec) if master.exists(spec) else read_table(spark, data_dir, spec) for spec in (WITNESS, STATEMENT)
+    )
+    folds = checkpointed(witnesses.duplicate_witnesses(witness_rows, statement_rows))
     # Statements move first: a stop between the two writes then leaves no orphan, and a rerun finishes the job.
     master.replace(STATEMENT, witnesses.repointed_statements(statement_rows, folds))
     master.replace(WITNESS, witnesses.surviving_witnesses(witness_rows, folds))

@@ -80,6 +80,7 @@ def surplus_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOr
     """Every row that ``first_per_key`` leaves out, identical copies of the chosen row included.
 
     The rows of a repeated key first compete in salted heats; only the heat winners meet in one task.
+    ``order_by`` must tell apart all rows of a key that are not identical.
     """
     repeated = count_by(df, keys, "_rows").where(F.col("_rows") > 1)
     heats = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

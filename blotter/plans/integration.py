@@ -113,6 +113,13 @@ def merge_source(
     return run
 
 
+@job
+def import_master(spark: SparkSession, extract_dir: str, master_dir: str) -> DataFrame:
+    """Start a stored master from its extracts, where these do not lie with the source's; report its sizes."""
+    master = stored_copy(spark, extract_dir, master_dir, *MASTER_TABLES)
+    return row_counts(row_count={spec.name: master.read(spec) for spec in MASTER_TABLES})
+
+
 @job
 def run_integration(
     spark: SparkSession, source_dir: str, master_dir: str | None = None, run_id: str | None = None

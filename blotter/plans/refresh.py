@@ -27,12 +27,12 @@ def refresh_warehouse(
     The layers are stored in ``master``, ``mart`` and ``star`` under ``warehouse_dir``. If the merge fails, the
     earlier mart and star stay as they are; repeat the call with the same ``run_id`` to carry on.
     """
-    root = Warehouse(spark, warehouse_dir).location
-    master = merge_source(spark, source_dir, f"{root}/master", run_id).master
+    root = Warehouse(spark, warehouse_dir)
+    master = merge_source(spark, source_dir, root.master.location, run_id).master
     layers = {
         "master": row_counts(row_count={spec.name: master.read(spec) for spec in MASTER_TABLES}),
-        "mart": build_mart(spark, master.location, root),
-        "star": build_star(spark, master.location, root),
+        "mart": build_mart(spark, master.location, root.location),
+        "star": build_star(spark, master.location, root.location),
     }
     return append_rows(
         sizes.select(F.lit(layer).alias("layer"), "table_name", "row_count") for layer, sizes in layers.items()
@@ -49,7 +49,7 @@ def update_star(
     streams appended. A star that is not there, or older than a rewrite of the master's crimes, is built first.
     """
     root = Warehouse(spark, warehouse_dir)
-    master, star = stored_copy(spark, source_dir, f"{root.location}/master", *MASTER_TABLES), root.star
+    master, star = stored_copy(spark, source_dir, root.master.location, *MASTER_TABLES), root.star
     if (loaded_through(star) or 0) < master.loads(CRIME)[0].number:
         build_star(spark, master.location, root.location)
     merge_source(spark, source_dir, master.location, run_id)

@@ -3,25 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.conditions import keep_if
+from blotter.operators.aggregates import append_rows, count_by
+
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls and exact distinct values, and for text the blanks and the greatest length.
 
-    The table is scanned once. Distinct values are spread over the tasks by value, whatever their column.
+    Each column is read and counted by value on its own. From columnar files that reads no byte twice, and it
+    shuffles narrower rows than one aggregation with a distinct count per column would.
     """
+    return append_rows(_profile(df, name, is_text=kind == "string") for name, kind in df.dtypes)
+
+
+def _profile(df: DataFrame, name: str, is_text: bool) -> DataFrame:
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(keep_if("copies", condition)), F.lit(0))
 
-    def profile(name: str, kind: str) -> Column:
-        is_text = kind == "string"
-        blanks = F.count_if(F.trim(name) == "") if is_text else F.lit(None)
-        longest = F.max(F.length(name)) if is_text else F.lit(None)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            blanks.cast("long").alias("blank_count"),
-            longest.cast("long").alias("max_length"),
-        )
-
-    profiles = df.agg(F.array(*(profile(name, kind) for name, kind in df.dtypes)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    blanks = rows_where(F.trim("value") == "") if is_text else F.lit(None)
+    longest = F.max(F.length("value")) if is_text else F.lit(None)
+    return count_by(df, [F.col(name).alias("value")], "copies").agg(
+        F.lit(name).alias("column_name"),
+        rows_where(F.lit(True)).alias("row_count"),
+        rows_where(F.col("value").isNull()).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        blanks.cast("long").alias("blank_count"),
+        longest.cast("long").alias("max_length"),
+    )

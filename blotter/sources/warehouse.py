@@ -51,6 +51,11 @@ class Warehouse:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def master(self) -> "Warehouse":
+        """The master's own folder here, for loads that keep all three layers under one location."""
+        return Warehouse(self.spark, f"{self.location}/master")
+
     @property
     def mart(self) -> "Warehouse":
         """The mart's own folder here. It shares five table names with the star, so the two are kept apart."""

@@ -32,8 +32,8 @@ def stream_integrate_crimes(
 ) -> DataFrame:
     """Merge arriving register rows into the master's crimes, having added crime types and stations once."""
     master = stored_copy(spark, data_dir, out_dir, CRIME_TYPE, STATION, CRIME)
-    for step in (steps.CRIME_TYPES, steps.STATIONS):
-        if not master.has_load(step.target, merging.START_TAG):
+    if not master.exists(merging.TIMES_BEFORE_STREAM):
+        for step in (steps.CRIME_TYPES, steps.STATIONS):
             step.apply(data_dir, master, tag=merging.START_TAG)
     register = read_arrivals(spark, data_dir, REGISTER, files_per_batch)
     return merging.merge_crimes(register, *read_tables(spark, data_dir, LOCATION, OFFENCE), master)

@@ -8,9 +8,15 @@ from blotter.integration import sql
 from blotter.integration.rules import DEFAULT_RULES
 from blotter.integration.strict import STRICT_STEPS
 from blotter.operators.constraints import check_foreign_key, check_primary_key, inspect_rows
-from blotter.plans.integration import IntegrationRun, finish_integration, merge_source, run_strict_integration
+from blotter.plans.integration import (
+    IntegrationRun,
+    finish_integration,
+    import_master,
+    merge_source,
+    run_strict_integration,
+)
 from blotter.plans.refresh import refresh_warehouse, update_star
-from blotter.plans.sql import STAR_INCREMENT
+from blotter.plans.sql import STAR_INCREMENT, TABLE_GROWTH
 from blotter.sources import police
 from blotter.sources.inputs import read_table
 from blotter.sources.warehouse import Warehouse
@@ -48,7 +54,9 @@ def test_a_stopped_integration_ends_with_the_rows_of_an_uninterrupted_one(spark,
     assert fingerprints(hostile_dir) == given
 
 
-def test_there_is_nothing_to_finish_before_the_first_run(spark, hostile_dir, out_dir):
+def test_an_imported_master_has_no_run_to_finish(spark, hostile_dir, out_dir):
+    sizes = import_master(spark, hostile_dir, out_dir)
+    assert bag(sizes) == expected(hostile_dir, f"SELECT table_name, rows_before FROM ({TABLE_GROWTH})")
     with pytest.raises(LookupError, match="no integration"):
         finish_integration(spark, hostile_dir, out_dir)
 
@@ -125,7 +133,7 @@ def test_a_stopped_star_update_is_finished_without_breaking_a_key(spark, hostile
 
 def test_a_star_update_takes_in_what_other_runs_merged(spark, hostile_dir, warehouse):
     update_star(spark, hostile_dir, warehouse.location)
-    master = merge_source(spark, hostile_dir, f"{warehouse.location}/master").master
+    master = merge_source(spark, hostile_dir, warehouse.master.location).master
     update_star(spark, hostile_dir, warehouse.location)
     accounted_for = warehouse.star.read(FACT_CRIME).count() + warehouse.star.read(REJECTED_CRIME).count()
     assert accounted_for == master.read(police.CRIME).count()
