@@ -5,7 +5,6 @@ import importlib
 import inspect
 import logging
 import pkgutil
-import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -31,7 +30,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            kind = int if int in (parameter.annotation, *typing.get_args(parameter.annotation)) else str
+            kind = int if parameter.annotation is int else str
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=kind)
             else:

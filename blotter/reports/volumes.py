@@ -46,7 +46,9 @@ def top_crime_types(crimes: DataFrame, crime_types: DataFrame, places: int = 3)
     # Spark applies the limit in each map task as well, so the window never holds all types of a station.
     place = F.row_number().over(Window.partitionBy(*station_year).orderBy(F.desc("cases"), "crime_type_id"))
     leaders = counts.withColumn("place", place).where(F.col("place") <= places)
-    leaders = lookup(leaders, counts.groupBy(*station_year).agg(F.sum("cases").alias("total")), station_year)
+    totals = counts.groupBy(*station_year).agg(F.sum("cases").alias("total"))
+    # With no null filter on either side, both are served by one scan and one shuffle of the counts.
+    leaders = lookup(leaders, totals, station_year, null_safe=True)
     names = crime_types.withColumn("crime_type_desc", trim_to_null("crime_type_desc"))
     return lookup_or_default(leaders, names, "crime_type_id", "crime_type_desc").select(
         *station_year,
@@ -106,8 +108,8 @@ def daily_spikes(crimes: DataFrame, days: int = 28, factor: int = 3, min_cases:
     The first ``days`` of the record have no full history to compare with and are never flagged.
     """
     cases = valid_cases(crimes, "station_id", "date_reported")
-    daily = count_by(cases, ["station_id", day_of("date_reported").alias("report_day")], "cases")
-    first_day = cases.agg(day_of(F.min("date_reported"))).scalar()
+    daily = checkpointed(count_by(cases, ["station_id", day_of("date_reported").alias("report_day")], "cases"))
+    first_day = daily.agg(F.min("report_day")).scalar()
     before = Window.partitionBy("station_id").orderBy(F.unix_date("report_day")).rangeBetween(-days, -1)
     return daily.withColumn("prior_cases", F.coalesce(F.sum("cases").over(before), F.lit(0))).where(
         (F.col("cases") >= min_cases)

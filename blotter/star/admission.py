@@ -1,13 +1,13 @@
 """Which master rows the star can take. Every row is either admitted or rejected with a reason; none is cut."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.conditions import ColumnOrName, first_met, nulls_last
-from blotter.functions.text import empty_to_null, title_case, trim_to_null
+from blotter.functions.conditions import ColumnOrName, all_of, first_met, nulls_last, present
+from blotter.functions.text import title_case, trim_to_null
 from blotter.operators.aggregates import append_rows, first_per_key
 from blotter.operators.joins import flag_matches
 from blotter.operators.ordering import surplus_rows
@@ -17,70 +17,70 @@ from blotter.star.tables import TEXT_WIDTH
 
 @dataclass(frozen=True)
 class Admission:
-    """Master rows with the ``reason``, if any, that disqualifies each, and the order among rows of one id."""
+    """Master rows, what each must meet, and the order of ``preference`` among fit rows of one id.
 
-    judged: DataFrame
-    id_column: str
+    The requirements are keyed by the reason for failing them; a row is rejected for the first that is not true.
+    The id is the first column, and columns that start with an underscore only serve the requirements.
+    """
+
+    rows: DataFrame
+    requirements: Mapping[str, Column]
     preference: Sequence[ColumnOrName]
 
     @property
     def candidates(self) -> DataFrame:
         """The rows that are fit in themselves; an id may still repeat."""
-        return self.judged.where(F.col("reason").isNull()).drop("reason")
+        return self.rows.where(all_of(self.requirements.values())).select(*self._columns)
 
     @property
     def admitted(self) -> DataFrame:
         """The preferred candidate of each id."""
-        return first_per_key(self.candidates, [self.id_column], self.preference)
+        return first_per_key(self.candidates, self._columns[:1], self.preference)
 
     @property
     def rejected(self) -> DataFrame:
         """All other rows, as stored, with their ``reason``."""
-        runners_up = surplus_rows(self.candidates, [self.id_column], self.preference)
-        unfit = self.judged.where(F.col("reason").isNotNull())
+        reason = first_met((~holds.eqNullSafe(True), name) for name, holds in self.requirements.items())
+        unfit = self.rows.select(*self._columns, reason.alias("reason")).where(present("reason"))
+        runners_up = surplus_rows(self.candidates, self._columns[:1], self.preference)
         return append_rows([unfit, runners_up.withColumn("reason", F.lit("repeated_id"))])
 
+    @property
+    def _columns(self) -> list[str]:
+        return [name for name in self.rows.columns if not name.startswith("_")]
+
 
 def admit_stations(stations: DataFrame) -> Admission:
     """A station needs an id and a name that fits. The smallest name wins, then the lowest area."""
-    reason = _unfit_member("station_id", "station_name", stored_text=F.col("station_name"))
-    preference = [title_case("station_name"), nulls_last("fk1_area_id"), "station_name"]
-    return Admission(stations.withColumn("reason", reason), "station_id", preference)
+    name = title_case("station_name")
+    requirements = _member_requirements("station_id", "station_name", stored_text=name)
+    return Admission(stations, requirements, [name, nulls_last("fk1_area_id"), "station_name"])
 
 
 def admit_crime_types(crime_types: DataFrame) -> Admission:
     """A crime type needs an id and a description that fits once trimmed. The smallest description wins."""
-    trimmed = trim_to_null("crime_type_desc")
-    reason = _unfit_member("crime_type_id", "crime_type_desc", stored_text=trimmed)
-    preference = [nulls_last(trimmed), "crime_type_desc"]
-    return Admission(crime_types.withColumn("reason", reason), "crime_type_id", preference)
+    requirements = _member_requirements("crime_type_id", "crime_type_desc", stored_text=F.trim("crime_type_desc"))
+    return Admission(crime_types, requirements, [nulls_last(trim_to_null("crime_type_desc")), "crime_type_desc"])
 
 
 def admit_crimes(crimes: DataFrame, stations: DataFrame, crime_types: DataFrame) -> Admission:
     """A crime needs an id and a member in all four dimensions. The lowest type, station, time and status wins."""
-    rows = crimes.drop("date_closed")
-    station_ids = admit_stations(stations).candidates
-    type_ids = admit_crime_types(crime_types).candidates
-    flagged = flag_matches(rows, station_ids, {"fk2_station_id": "station_id"}, "has_station")
-    flagged = flag_matches(flagged, type_ids, {"fk1_crime_type_id": "crime_type_id"}, "has_type")
-    reason = first_met(
-        [
-            (F.col("reported_crime_id").isNull(), "missing_id"),
-            (F.col("crime_status").isNull() | ~F.col("crime_status").isin(*STATUSES), "bad_status"),
-            (F.col("date_reported").isNull(), "missing_time"),
-            (~F.col("has_station"), "unknown_station"),
-            (~F.col("has_type"), "unknown_type"),
-        ]
-    )
-    preference = ["fk1_crime_type_id", "fk2_station_id", "date_reported", "crime_status"]
-    return Admission(flagged.select(*rows.columns, reason.alias("reason")), "reported_crime_id", preference)
-
-
-def _unfit_member(id_column: str, text: str, stored_text: Column) -> Column:
-    return first_met(
-        [
-            (F.col(id_column).isNull(), "missing_id"),
-            (empty_to_null(text).isNull(), "missing_name"),
-            (F.length(stored_text) > TEXT_WIDTH, "name_too_long"),
-        ]
-    )
+    station_ids, type_ids = admit_stations(stations).candidates, admit_crime_types(crime_types).candidates
+    rows = flag_matches(crimes.drop("date_closed"), station_ids, {"fk2_station_id": "station_id"}, "_has_station")
+    rows = flag_matches(rows, type_ids, {"fk1_crime_type_id": "crime_type_id"}, "_has_type")
+    requirements = {
+        "missing_id": present("reported_crime_id"),
+        "bad_status": F.col("crime_status").isin(*STATUSES),
+        "missing_time": present("date_reported"),
+        "unknown_station": F.col("_has_station"),
+        "unknown_type": F.col("_has_type"),
+    }
+    return Admission(rows, requirements, ["fk1_crime_type_id", "fk2_station_id", "date_reported", "crime_status"])
+
+
+def _member_requirements(id_column: str, text: str, stored_text: Column) -> dict[str, Column]:
+    return {
+        "missing_id": present(id_column),
+        "missing_name": F.col(text) != "",
+        "name_too_long": F.length(stored_text) <= TEXT_WIDTH,
+    }

@@ -12,14 +12,15 @@ from blotter.sources.warehouse import Warehouse
 # Takes a batch and the tag under which to store whatever it derives from it.
 BatchWriter = Callable[[DataFrame, str], None]
 
+# About a terabyte of ordinary files. Every batch scans the tables it is compared with, so batches should be large.
+FILES_PER_BATCH = 10_000
+
 
 def read_arrivals(
-    spark: SparkSession, location: str, spec: TableSpec, files_per_batch: int | None = None
+    spark: SparkSession, location: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The table's extract at ``location`` as a stream. New files go into the folder ``<name>.parquet``."""
-    reader = spark.readStream.schema(spec.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a plain path only if it is a folder. A pattern that matches just this path may be a file too.
     folder, _, name = re.sub(r"([\\*?\[\]{}])", r"\\\1", extract_path(location, spec)).rpartition("/")
     return reader.parquet(f"{folder}/{{{name}}}")

@@ -2,7 +2,7 @@
 
 Each takes in the files that have arrived in ``data_dir`` since its last call with the same ``out_dir``, then
 returns the result so far. Schedule it as often as the tables should be fresh. ``files_per_batch`` bounds the
-work that a stop can undo; without it, all waiting files form one batch.
+work that a stop can undo.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +23,12 @@ from blotter.sources.police import (
 )
 from blotter.sources.warehouse import Warehouse
 from blotter.streaming import merging, tracking
-from blotter.streaming.arrivals import read_arrivals
+from blotter.streaming.arrivals import FILES_PER_BATCH, read_arrivals
 
 
 @job
 def stream_integrate_crimes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Merge arriving register rows into the master's crimes, having added crime types and stations once."""
     master = stored_copy(spark, data_dir, out_dir, CRIME_TYPE, STATION, CRIME)
@@ -41,7 +41,7 @@ def stream_integrate_crimes(
 
 @job
 def stream_integrate_witnesses(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Add arriving reporters to the master's witnesses, each person once across all batches."""
     reporters = read_arrivals(spark, data_dir, REPORTER, files_per_batch)
@@ -50,7 +50,7 @@ def stream_integrate_witnesses(
 
 @job
 def stream_link_statements(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Link reports and reporters that arrive separately, however long one waits for the other."""
     register, reporters = (read_arrivals(spark, data_dir, spec, files_per_batch) for spec in (REGISTER, REPORTER))
@@ -59,7 +59,7 @@ def stream_link_statements(
 
 @job
 def stream_validate_statuses(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Route arriving master crimes to good, bad and undecided tables, and keep count of each status."""
     crimes = read_arrivals(spark, data_dir, CRIME, files_per_batch)
@@ -68,7 +68,7 @@ def stream_validate_statuses(
 
 @job
 def stream_current_case_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the current state of each register crime while its rows arrive repeated and out of order."""
     register = read_arrivals(spark, data_dir, REGISTER, files_per_batch)
@@ -77,7 +77,7 @@ def stream_current_case_state(
 
 @job
 def stream_daily_region_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep daily counts of distinct crimes per region, correcting past days as late reports arrive."""
     register = read_arrivals(spark, data_dir, REGISTER, files_per_batch)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from blotter.session import build_session
+from blotter.sources.police import MASTER_TABLES, SOURCE_TABLES
 from blotter.sources.warehouse import Warehouse
 from tests.records import hostile_tables, write_extracts
 from tests.support import assert_scalable
@@ -43,7 +44,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_sets(sample_dir, hostile_dir, empty_dir, tmp_path_factory):
     broken_keys = write_extracts(tmp_path_factory.mktemp("broken_keys"), hostile_tables(seed=2))
-    return [sample_dir, hostile_dir, broken_keys, empty_dir]
+    nulls = {spec: [(None,) * len(spec.columns)] * 2 for spec in (*SOURCE_TABLES, *MASTER_TABLES)}
+    return [sample_dir, hostile_dir, broken_keys, write_extracts(tmp_path_factory.mktemp("nulls"), nulls), empty_dir]
 
 
 @pytest.fixture

@@ -67,6 +67,9 @@ def hostile_tables(seed: int) -> dict[TableSpec, Rows]:
 
     # The anchors lie in the hour that London skips in spring, on a leap day and at the turn of a year.
     anchors = [at("2021-03-28 01:30:00"), at("2020-02-29 12:00:00"), at("2021-12-31 23:59:59.999999")]
+    if seed % 2 == 0:
+        # The kind of date that stands in for "unknown": a week before the epoch, so that some times are negative.
+        anchors.append(at("1969-12-25 00:00:00"))
     steps = [datetime.timedelta(days=days, microseconds=extra) for days in (0, 1, 7, 14, 30, 91) for extra in (0, 1)]
     times = [anchor + step for anchor in anchors for step in steps]
     any_time, master_time = pick(*times), pick(*rng.sample(times, 16))

@@ -24,6 +24,10 @@ AWKWARD_TEXTS = [
     "\n",
     "#hash",
     "null",
+    "\x00",
+    "nul\x00inside",
+    "\r",
+    "\\N",
     "Caerŵyn\u00a0𝔉",
     "\ufeffmark",
     "x" * 100_000,
