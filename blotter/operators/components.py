@@ -17,6 +17,9 @@ from blotter.functions.conditions import present
 from blotter.operators.joins import inner_join, lookup
 from blotter.runtime import checkpointed
 
+# How many Arrow batches, of 10,000 edges by default, a task holds in memory and merges at a time.
+MAX_BATCHES = 400
+
 
 def shared_link_edges(memberships: DataFrame, node: str, link: Sequence[str]) -> DataFrame:
     """Edges ``(a, b)`` that connect all nodes with the same non-null link.
@@ -57,28 +60,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _merge_pass(edges: DataFrame, seed: int) -> DataFrame:
     """One row per node and ``root`` that some task merged it into; the lowest root is its ``component``."""
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    # Rebalancing brings a node's edges together but splits any partition above the advisory size, which bounds
-    # a task's memory even at a node with most of the edges. Any split gives the right answer.
+    # Rebalancing brings a node's edges together, unless they are too many for one task. Any split is correct.
     placed = edges.distinct().select(F.inline(ends)).hint("rebalance", "a")
     priorities = [F.xxhash64(end, F.lit(seed)).alias(f"{end}_priority") for end in "ab"]
     roots = placed.select("a", "b", *priorities).mapInArrow(_local_merger(), "node bigint, root bigint")
-    # A node has at most one row per task here, so its window is small.
+    # A node has at most one row per few million edges here, so its window is small.
     return roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))).distinct()
 
 
 def _local_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task body, as a closure so that it travels by value and executors need not have this package."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        a, b, a_priority, b_priority = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    def merge(edges: pa.Table) -> pa.RecordBatch:
+        a, b, a_priority, b_priority = (column.to_numpy() for column in edges.columns)
+        # Renumber the nodes from 0 in the order of their priority.
         nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         by_priority = np.argsort(np.concatenate([a_priority, b_priority])[first], kind="stable")
         nodes = nodes[by_priority].astype(np.int64)
         ends = np.argsort(by_priority)[ends].reshape(2, -1)
 
+        # Hang each root under its lowest neighbour and flatten the trees, until no edge joins two of them.
         parent = np.arange(len(nodes))
         while ends.size:
             np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
@@ -86,6 +87,6 @@ def _local_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
                 parent = grandparent
             ends = parent[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+        return pa.record_batch({"node": nodes, "root": nodes[parent]})
 
-    return merge
+    return lambda batches: (merge(pa.Table.from_batches(part)) for part in itertools.batched(batches, MAX_BATCHES))
