@@ -27,7 +27,9 @@ from blotter.runtime import checkpointed
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
-FIELDS = ("name", "address")
+# The compared fields, each with the number of edits up to which two of its values count as close.
+MAX_EDITS = {"name": 2, "address": 1}
+FIELDS = tuple(MAX_EDITS)
 # Levels of agreement by number of edits, and the two levels beyond them.
 CLOSE_LEVELS = {0: "same", 1: "one_edit", 2: "two_edits"}
 DIFFERENT, MISSING = "different", "missing"
@@ -119,11 +121,14 @@ def _folded(people: DataFrame, id_column: str, name: str, address: str) -> DataF
 
 
 def _candidates(profiles: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs that share a field. If a crowd shares it, that is no evidence: the other must be within an edit."""
+    """All pairs that are the same in one field and close in the other, or share a value that few others have.
+
+    A value that a crowd shares is no evidence by itself, so it needs the other field's support.
+    """
 
     def sharing(block: str, other: str) -> DataFrame:
         filled = F.col(block) != ""
-        pairs = candidate_pairs(profiles.where(filled), known.where(filled), block, other, max_edits=1)
+        pairs = candidate_pairs(profiles.where(filled), known.where(filled), block, other, MAX_EDITS[other])
         theirs = [F.col(block).alias(f"known_{block}"), F.col("match").alias(f"known_{other}")]
         return pairs.select(*FIELDS, *theirs, "witness_id")
 
@@ -140,7 +145,7 @@ def _compare(pairs: DataFrame, known: DataFrame) -> DataFrame:
         chance = F.when(level.isin(DIFFERENT, MISSING), 1.0).otherwise(F.col("chance"))
         pairs = (
             lookup(pairs, _chances(known, field), {f"known_{field}": field})
-            .withColumn("edits", F.levenshtein(ours, theirs, max(CLOSE_LEVELS)))
+            .withColumn("edits", F.levenshtein(ours, theirs, MAX_EDITS[field]))
             .withColumns({f"{field}_agreement": level, f"{field}_chance": chance})
             .drop("edits", "chance", f"known_{field}")
         )

@@ -10,7 +10,7 @@ from blotter.functions.text import empty_to_null
 from blotter.operators.constraints import misfits
 from blotter.runtime import checkpointed, job
 from blotter.sources.loading import replace_tables
-from blotter.sources.police import REGISTER, TEXT
+from blotter.sources.police import MASTER_TABLES, REGISTER, SOURCE_TABLES, TEXT
 from blotter.sources.spec import TableSpec
 from blotter.sources.warehouse import Warehouse
 
@@ -67,8 +67,16 @@ def salvaged_values(spec: TableSpec) -> list[Column]:
 
 
 @job
-def ingest_register(spark: SparkSession, extract_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the crime register from a folder of CSV files; return every record with its ``bad_columns``."""
-    accepted, quarantined = ingest_extract(Warehouse(spark, out_dir), extract_dir, REGISTER)
-    salvaged = quarantined.select(*salvaged_values(REGISTER), "bad_columns")
+def ingest_csv(
+    spark: SparkSession, extract_dir: str, out_dir: str | None = None, table: str = REGISTER.name
+) -> DataFrame:
+    """Load a source or master table from a folder of CSV files; return every record with its ``bad_columns``.
+
+    Tables loaded into the same ``out_dir`` make it a location that the batch jobs can read.
+    """
+    specs = {spec.name: spec for spec in (*SOURCE_TABLES, *MASTER_TABLES)}
+    if table not in specs:
+        raise ValueError(f"unknown table {table!r}; choose one of {', '.join(specs)}")
+    accepted, quarantined = ingest_extract(Warehouse(spark, out_dir), extract_dir, specs[table])
+    salvaged = quarantined.select(*salvaged_values(specs[table]), "bad_columns")
     return accepted.unionByName(salvaged, allowMissingColumns=True)

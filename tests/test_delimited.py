@@ -2,10 +2,13 @@
 
 import pytest
 
-from blotter.sources.delimited import ingest_extract, ingest_register, write_extract
-from blotter.sources.police import REGISTER
+from blotter.integration.jobs import integrate_crime_types
+from blotter.integration.sql import NEW_CRIME_TYPES
+from blotter.sources.delimited import ingest_csv, ingest_extract, write_extract
+from blotter.sources.inputs import read_table
+from blotter.sources.police import CRIME_TYPE, OFFENCE, REGISTER
 from tests.records import at
-from tests.support import bag, frame
+from tests.support import bag, expected, frame
 
 HEADER = ",".join(REGISTER.columns)
 AWKWARD_TEXTS = [
@@ -46,7 +49,7 @@ def test_every_value_survives_the_round_trip(spark, tmp_path, out_dir, files):
     time = at("2021-03-28 01:30:00.000001")
     rows = [(2**40 + n, time, text, None, -1, None, n) for n, text in enumerate(AWKWARD_TEXTS)] + [(None,) * 7] * 2
     write_extract(frame(spark, REGISTER, rows).repartition(files), str(tmp_path / "csv"))
-    assert bag(ingest_register(spark, str(tmp_path / "csv"), out_dir)) == bag([(*row, None) for row in rows])
+    assert bag(ingest_csv(spark, str(tmp_path / "csv"), out_dir)) == bag([(*row, None) for row in rows])
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -70,3 +73,10 @@ def test_columns_in_another_order_are_an_error(warehouse, tmp_path):
     with pytest.raises(Exception, match="CSV header does not conform"):
         ingest_extract(warehouse, folder, REGISTER)
     assert warehouse.table_names() == []
+
+
+def test_a_merge_step_runs_on_tables_that_came_as_csv(spark, hostile_dir, tmp_path, out_dir):
+    for spec in (OFFENCE, CRIME_TYPE):
+        write_extract(read_table(spark, hostile_dir, spec), str(tmp_path / spec.name))
+        ingest_csv(spark, str(tmp_path / spec.name), out_dir, spec.name)
+    assert bag(integrate_crime_types(spark, out_dir)) == expected(hostile_dir, NEW_CRIME_TYPES)

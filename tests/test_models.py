@@ -149,7 +149,7 @@ def test_there_are_as_many_peer_groups_as_different_profiles(spark, different):
 
 
 def test_linkage_finds_mistyped_people_but_not_housemates_or_placeholders(spark):
-    # Made-up people. Reporter n is witness n for n below 300; 300 to 399 only share that witness's address.
+    # Made-up people. Reporter n is witness n, except that 300 to 399 only share that witness's address.
     rng = random.Random(0)
 
     def word():
@@ -161,10 +161,13 @@ def test_linkage_finds_mistyped_people_but_not_housemates_or_placeholders(spark)
     reporters += [(n, name, address[:-1]) for n, name, address in witnesses[250:300]]
     reporters += [(n, f"{word()} {word()}", address) for n, _, address in witnesses[300:400]]
     placeholders = [(n, "Anonymous Caller", "Not Given") for n in range(2_000, 2_200)]
+    hostel = [(n, f"{word()} {word()}", "The Hostel") for n in range(3_000, 3_100)]
+    witnesses += hostel
+    reporters += [(n, name[2:], address) for n, name, address in hostel[:20]]
 
     sides = frame(spark, REPORTER, reporters + placeholders), frame(spark, WITNESS, witnesses + placeholders)
     likely = link_people(*sides).where("match_probability > 0.5").select("reporter_id", "witness_id")
-    assert bag(likely) == bag([(n, n) for n in range(300)])
+    assert bag(likely) == bag([(n, n) for n in [*range(300), *range(3_000, 3_020)]])
 
 
 def test_linkage_ranks_each_pair_once_from_the_likeliest_down(spark, data_sets):
