@@ -2,9 +2,9 @@
 
 Adaptive execution splits a hot partition over many tasks, but only if *both* join inputs come straight out
 of a shuffle. A side that was first reduced to one row per key is already partitioned by that key, so Spark
-would skip its shuffle and thereby give up the split. The joins here therefore compare with ``<=>``, which
-Spark partitions by different expressions, and remove the null keys themselves. Where *both* sides have one row per
-key, no key can be hot, and a plain ``DataFrame.join`` is better because it saves that shuffle.
+would skip its shuffle and thereby give up the split. The joins here therefore match on a computed copy of the
+right side's key, which Spark shuffles afresh. Where *both* sides have one row per key, no key can be hot, and a
+plain ``DataFrame.join`` is better because it saves that shuffle.
 
 The joins ask for no broadcast, so Spark picks one only for a side under the session's size limit. Where its
 estimate is far too high, ``broadcast_if_small`` and ``narrow_to`` count the rows and then ask.
@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.conditions import present
+from blotter.functions.conditions import keep_if, present
 from blotter.runtime import checkpointed
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
@@ -39,7 +39,10 @@ def left_join(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:
     Spark cannot split the right side of an outer join, so matches and misses are found separately; the two
     share one shuffle of ``left``. Prefer ``lookup`` when ``right`` has at most one row per key.
     """
-    return inner_join(left, right, on).unionByName(anti_join(left, right, on), allowMissingColumns=True)
+    # Compared null-safely, neither branch gets a null filter on ``left`` that the other lacks.
+    right = right.where(present(*_key_pairs(on).values()))
+    matches, misses = (join(left, right, on, null_safe=True) for join in (inner_join, anti_join))
+    return matches.unionByName(misses, allowMissingColumns=True)
 
 
 def lookup(df: DataFrame, unique: DataFrame, on: JoinKeys, null_safe: bool = False) -> DataFrame:
@@ -53,9 +56,7 @@ def lookup_or_default(df: DataFrame, table: DataFrame, on: JoinKeys, value: str,
     return lookup(df, lowest, on).withColumn(value, F.coalesce(value, F.lit(default)))
 
 
-def flag_matches(
-    df: DataFrame, target: DataFrame, on: JoinKeys, name: str, null_safe: bool = False
-) -> DataFrame:
+def flag_matches(df: DataFrame, target: DataFrame, on: JoinKeys, name: str, null_safe: bool = False) -> DataFrame:
     """Add the boolean column ``name``: whether some row of ``target`` has the key."""
     keys = _distinct_keys(target, on).withColumn(name, F.lit(True))
     return lookup(df, keys, on, null_safe).withColumn(name, F.col(name).isNotNull())
@@ -105,8 +106,9 @@ def narrow_to(table: DataFrame, probe: DataFrame, on: JoinKeys, max_rows: int =
     """
     if probe.count() > max_rows:
         return table
-    pairs = _key_pairs(on)
-    hashes = probe.select(F.xxhash64(*pairs).alias("_probe_hash"))
+    pairs, types = _key_pairs(on), dict(table.dtypes)
+    comparable = (F.col(ours).try_cast(types[theirs]) for ours, theirs in pairs.items())
+    hashes = probe.select(F.xxhash64(*comparable).alias("_probe_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(*pairs.values()) == F.col("_probe_hash"), "left_semi")
 
 
@@ -132,8 +134,9 @@ def _filter_by_match(df: DataFrame, target: DataFrame, on: JoinKeys, null_safe:
 
 def _join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, null_safe: bool) -> DataFrame:
     pairs = _key_pairs(on)
-    aliases = {name: f"_right_{name}" for name in pairs.values()}
     if not null_safe:
-        right = right.where(present(*aliases))
-    condition = [F.col(ours).eqNullSafe(F.col(aliases[theirs])) for ours, theirs in pairs.items()]
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+        right = right.where(present(*pairs.values()))
+    copies = {f"_right_{name}": keep_if(name, present(name)) for name in pairs.values()}
+    keys = zip(map(F.col, pairs), map(F.col, copies), strict=True)
+    condition = [ours.eqNullSafe(theirs) if null_safe else ours == theirs for ours, theirs in keys]
+    return left.join(right.withColumns(copies).drop(*pairs.values()), condition, how).drop(*copies)

@@ -62,6 +62,7 @@ def test_every_parent_is_required(spark):
 def test_narrowing_keeps_all_matches_and_is_skipped_for_a_large_probe(sides):
     probe, table = sides
     assert bag(joins.narrow_to(table, probe, "k").select("b")) == bag([(10,), (20,), (40,)])
+    assert joins.narrow_to(table, probe.withColumn("k", F.col("k").cast("int")), "k").count() == 3
     assert joins.narrow_to(table, probe, "k", max_rows=3) is table
 
 
@@ -84,9 +85,16 @@ def test_only_a_counted_small_side_is_broadcast(spark, max_rows, is_broadcast):
     ],
 )
 def test_a_key_with_a_third_of_the_rows_is_split(spark, join):
-    key = F.when(F.col("id") % 3 == 0, 1).otherwise(F.try_add("id", F.lit(0)))
+    key = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
     hot = spark.range(0, 30_000, numPartitions=8).select(key.alias("k"), F.xxhash64("id").alias("payload"))
     even = spark.range(0, 3_000).select(F.col("id").alias("k"), F.col("id").alias("v"))
     joined = join(hot, even)
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.usefixtures("tiny_partitions")
+def test_both_halves_of_a_left_join_share_one_shuffle(sides):
+    joined = joins.left_join(*sides, "k")
+    joined.collect()
+    assert "ReusedExchange" in plan_of(joined)
