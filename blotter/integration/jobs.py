@@ -71,7 +71,7 @@ def link_statements(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Add an initial statement for each report whose crime and reporter the merged master has."""
     master = stored_copy(spark, data_dir, out_dir, STATEMENT)
     register = read_table(spark, data_dir, REGISTER)
-    parents = _merged_crime_ids(spark, data_dir), _merged(spark, data_dir, steps.WITNESSES)
+    parents = _merged_crime_ids(spark, data_dir), steps.WITNESSES.preview(spark, data_dir)
     links = steps.new_statements(register, *parents, master.read(STATEMENT))
     return master.append(STATEMENT, links)
 
@@ -81,7 +81,7 @@ def link_work_allocations(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Add an allocation for each report whose crime and officer the merged master has."""
     master = stored_copy(spark, data_dir, out_dir, ALLOCATION)
     register = read_table(spark, data_dir, REGISTER)
-    parents = _merged_crime_ids(spark, data_dir), _merged(spark, data_dir, steps.EMPLOYEES)
+    parents = _merged_crime_ids(spark, data_dir), steps.EMPLOYEES.preview(spark, data_dir)
     links = steps.new_allocations(register, *parents, master.read(ALLOCATION))
     return master.append(ALLOCATION, links)
 
@@ -149,7 +149,7 @@ def register_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every register row whether the merge gives it its initial statement, and if not, why."""
     register, statements = read_tables(spark, data_dir, REGISTER, STATEMENT)
-    parents = _merged_crime_ids(spark, data_dir), _merged(spark, data_dir, steps.WITNESSES)
+    parents = _merged_crime_ids(spark, data_dir), steps.WITNESSES.preview(spark, data_dir)
     return audit.link_outcomes(register, *parents, statements)
 
 
@@ -164,13 +164,7 @@ def offset_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ambiguous_station_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the cities that name several stations after the merge, and how many reports that redirects."""
     locations, register = read_tables(spark, data_dir, LOCATION, REGISTER)
-    return audit.ambiguous_cities(locations, _merged(spark, data_dir, steps.STATIONS), register)
-
-
-def _merged(spark: SparkSession, data_dir: str, step: steps.Step) -> DataFrame:
-    """What the table of a step without parents would hold after it; nothing is stored."""
-    *sources, target = read_tables(spark, data_dir, *step.sources, step.target)
-    return append_rows([target, step.new_rows(*sources, target)])
+    return audit.ambiguous_cities(locations, steps.STATIONS.preview(spark, data_dir), register)
 
 
 def _merged_crime_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ goes wrong for a given source, and ``strict`` offers a merge made of stricter st
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import present
@@ -211,13 +211,20 @@ class Step:
     sources: tuple[TableSpec, ...]
     parents: tuple[TableSpec, ...] = ()
 
-    def apply(
-        self, source_dir: str, master: Warehouse, rules: MergeRules = DEFAULT_RULES, tag: str = ""
-    ) -> DataFrame:
+    def preview(self, spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
+        """The whole table as it would be after this step alone, both databases being in ``data_dir``."""
+        *inputs, target = read_tables(spark, data_dir, *self.sources, *self.parents, self.target)
+        return target.union(self._additions(*inputs, target, rules=rules))
+
+    def apply(self, source_dir: str, master: Warehouse, rules: MergeRules = DEFAULT_RULES, tag: str = "") -> DataFrame:
         """Compare the source with the master as it stands, commit the new rows and return them."""
         sources = read_tables(master.spark, source_dir, *self.sources)
-        rows = self.new_rows(*sources, *map(master.read, self.parents), master.read(self.target), rules)
-        return master.append(self.target, rows.distinct() if rules.drop_repeats else rows, tag)
+        rows = self._additions(*sources, *map(master.read, self.parents), master.read(self.target), rules=rules)
+        return master.append(self.target, rows, tag)
+
+    def _additions(self, *tables: DataFrame, rules: MergeRules) -> DataFrame:
+        rows = self.target.conform(self.new_rows(*tables, rules))
+        return rows.distinct() if rules.drop_repeats else rows
 
 
 AREAS = Step(police.AREA, new_areas, (police.REGION,))

@@ -1,8 +1,8 @@
 """What the worked examples return, stated in DuckDB SQL. Each constant is named after its example."""
 
 from blotter.functions.sql import CASES, code_list, key, stacked, title, trimmed
-from blotter.integration.sql import REPORTERS_AS_WITNESSES
-from blotter.mart.sql import TIME_DIMENSION, sample_facts
+from blotter.integration.sql import MERGED_CRIME_TYPES, MERGED_STATIONS, REPORTERS_AS_WITNESSES
+from blotter.mart.sql import CRIME_TYPE_VERDICTS, STATION_VERDICTS, STATUS_VERDICTS, TIME_DIMENSION, sample_facts
 from blotter.sources.police import LISTED_TABLES, MASTER_TABLES, SOURCE_TABLES
 
 _REGISTER = "FROM src_crime_register"
@@ -147,3 +147,22 @@ SIZES_AFTER_DROPPING_LINKS = stacked(
 FULL_SIZE_SAMPLE_FACT = sample_facts(
     "FROM pl_reported_crime", TIME_DIMENSION, "FROM pl_station", f"FROM {code_list('pl_crime_type')}"
 )
+
+# The mart's working tables
+
+
+def _staged_good_and_bad(verdicts: str) -> list[str]:
+    rows = f"SELECT * EXCLUDE (verdict) FROM ({verdicts})"
+    return [rows, f"{rows} WHERE verdict = 'good'", f"{rows} WHERE verdict = 'bad'"]
+
+
+STAGED_STATUSES, GOOD_STATUSES, BAD_STATUSES = _staged_good_and_bad(STATUS_VERDICTS)
+STAGED_STATIONS, GOOD_STATIONS, BAD_STATIONS = _staged_good_and_bad(
+    STATION_VERDICTS.replace("pl_station", f"({MERGED_STATIONS})")
+)
+STAGED_CRIME_TYPES, GOOD_CRIME_TYPES, BAD_CRIME_TYPES = _staged_good_and_bad(
+    CRIME_TYPE_VERDICTS.replace(code_list("pl_crime_type"), f"({MERGED_CRIME_TYPES})")
+)
+CLEANED_STATUSES = f"SELECT * RENAME (crime_status AS status_desc) FROM ({GOOD_STATUSES})"
+CLEANED_STATIONS = f"SELECT * REPLACE ({title('station_name')} AS station_name) FROM ({GOOD_STATIONS})"
+CLEANED_CRIME_TYPES = f"SELECT * REPLACE ({trimmed('crime_type_desc')} AS crime_type_desc) FROM ({GOOD_CRIME_TYPES})"

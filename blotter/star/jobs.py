@@ -112,5 +112,7 @@ def number_crimes_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_dimension(out_dir: str | None, spec: TableSpec, rows: DataFrame) -> DataFrame:
     star = Warehouse(rows.sparkSession, out_dir).star
+    if load.loaded_through(star) is not None:
+        raise ValueError(f"the fact in {star.location} depends on the keys of {spec.name}; rebuild the whole star")
     load_checked(star, spec, rows)
     return star.read(spec)

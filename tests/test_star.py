@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from blotter.cases import valid_cases
 from blotter.operators.constraints import check_foreign_key, inspect_rows
 from blotter.plans.star import build_star
@@ -62,6 +64,12 @@ def test_loading_the_fact_again_replaces_it(spark, hostile_dir, empty_dir, wareh
     assert warehouse.star.read(tables.FACT_CRIME).isEmpty()
 
 
+def test_a_dimension_is_not_rekeyed_under_a_loaded_fact(spark, empty_dir, hostile_dir, out_dir):
+    jobs.star_fact_crime(spark, empty_dir, out_dir)
+    with pytest.raises(ValueError, match="rebuild the whole star"):
+        jobs.star_dim_station(spark, hostile_dir, out_dir)
+
+
 def test_extending_with_the_same_batch_again_changes_no_key(spark, hostile_dir, out_dir):
     first, second = (jobs.extend_time_dimension(spark, hostile_dir, out_dir) for _ in range(2))
     assert not first.where("is_new").isEmpty()
