@@ -9,7 +9,6 @@ from functools import partial
 from pathlib import Path
 from unittest import mock
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -46,8 +45,11 @@ def bag(rows: DataFrame | Rows) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str):
     """A DuckDB connection in which each extract of ``data_dir`` is a view."""
+    # Stream callback threads keep this module alive past shutdown; DuckDB would report itself leaked with it.
+    import duckdb
+
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
