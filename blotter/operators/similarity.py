@@ -51,19 +51,30 @@ def candidate_pairs(
     """
     probes = probes.select(block, text, F.xxhash64(block).alias("_block"))
     known = known.withColumn("_block", F.xxhash64(block))
-    crowded = broadcast_if_small(count_by(known, ["_block"], "_crowd").where(F.col("_crowd") > direct_limit))
+    crowded = _crowded_blocks(known, direct_limit)
 
     def part(rows: DataFrame, in_crowd: bool) -> DataFrame:
-        return lookup(rows, crowded, "_block").where(present("_crowd") == in_crowd).drop("_block", "_crowd")
+        return _by_crowding(rows, crowded, in_crowd).drop("_block")
 
     direct = inner_join(part(probes, False).distinct(), part(known, False).withColumnRenamed(text, "match"), block)
     if crowded.isEmpty():
         return direct
-    searched = _signature_pairs(part(probes, True).distinct(), part(known, True), block, text, max_edits)
+    searched = _signature_pairs(part(probes, True).distinct(), part(known, True), block, text, max_edits, direct_limit)
     return direct.unionByName(searched)
 
 
-def _signature_pairs(probes: DataFrame, known: DataFrame, block: str, text: str, max_edits: int) -> DataFrame:
+def _crowded_blocks(known: DataFrame, direct_limit: int) -> DataFrame:
+    return broadcast_if_small(count_by(known, ["_block"], "_crowd").where(F.col("_crowd") > direct_limit))
+
+
+def _by_crowding(rows: DataFrame, crowded: DataFrame, in_crowd: bool) -> DataFrame:
+    """The rows whose ``_block`` is among the ``crowded`` ones, or else those whose block is not."""
+    return lookup(rows, crowded, "_block").where(present("_crowd") == in_crowd).drop("_crowd")
+
+
+def _signature_pairs(
+    probes: DataFrame, known: DataFrame, block: str, text: str, max_edits: int, direct_limit: int
+) -> DataFrame:
     """The probes and known rows of one block that have a signature in common."""
     partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -71,44 +82,65 @@ def _signature_pairs(probes: DataFrame, known: DataFrame, block: str, text: str,
         """Deal the rows out evenly, each under a hash that stands for it in the large join."""
         return checkpointed(rows.withColumn(row_id, F.xxhash64(block, text)).repartition(partitions, row_id))
 
+    def entries(rows: DataFrame, row_id: str) -> DataFrame:
+        return rows.select(row_id, F.xxhash64(block), text).toDF("_row", "_block", "_text")
+
     probes, known = spread(probes, "_probe"), spread(known, "_known")
-    asked = _signatures(probes, "_probe", block, text, max_edits, slack=max_edits)
-    offered = _signatures(known, "_known", block, text, max_edits, slack=0)
+    asked, offered = _signatures(entries(probes, "_probe"), entries(known, "_known"), max_edits, direct_limit)
     # Spark sizes exploded rows by their input, and might otherwise broadcast them.
-    hits = asked.join(offered.hint("merge"), "_signature").select("_probe", "_known").distinct()
+    hits = asked.toDF("_probe", "_signature").join(offered.toDF("_known", "_signature").hint("merge"), "_signature")
+    hits = hits.select("_probe", "_known").distinct()
     pairs = inner_join(inner_join(hits, probes, "_probe"), known.withColumnRenamed(text, "match"), ["_known", block])
     return pairs.drop("_probe", "_known")
 
 
-def _signatures(rows: DataFrame, row_id: str, block: str, text: str, max_edits: int, slack: int) -> DataFrame:
-    """Signatures of the kind that known texts up to ``slack`` characters shorter or longer are indexed by."""
-    short = rows.where(F.length(text) - slack <= VARIANT_LENGTH_LIMIT)
-    long = rows.where(F.length(text) + slack > VARIANT_LENGTH_LIMIT)
-    parts = append_rows([_deletion_variants(short, text, max_edits), _pieces(long, text, max_edits, slack)])
-    return parts.select(row_id, F.xxhash64(block, "_part").alias("_signature"))
-
+def _signatures(probes: DataFrame, known: DataFrame, max_edits: int, direct_limit: int) -> tuple[DataFrame, DataFrame]:
+    """The (row, signature) pairs of both sides: deletion variants of short texts, and pieces of long ones.
 
-def _deletion_variants(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    A piece that a crowd of known texts shares tells nothing apart. It becomes a block of its own, in which the
+    search goes on with the rest of each text, until the pieces are rare or the rests are short.
+    """
+    asked, offered, length = [], [], F.length("_text")
+    while True:
+        asked.append(_deletion_variants(probes.where(length - max_edits <= VARIANT_LENGTH_LIMIT), max_edits))
+        offered.append(_deletion_variants(known.where(length <= VARIANT_LENGTH_LIMIT), max_edits))
+        probes = _cut_pieces(probes.where(length + max_edits > VARIANT_LENGTH_LIMIT), max_edits, slack=max_edits)
+        known = _cut_pieces(known.where(length > VARIANT_LENGTH_LIMIT), max_edits, slack=0)
+
+        crowded = _crowded_blocks(known, direct_limit)
+        asked.append(_by_crowding(probes, crowded, False).drop("_text"))
+        offered.append(_by_crowding(known, crowded, False).drop("_text"))
+        if crowded.isEmpty():
+            return append_rows(asked), append_rows(offered)
+        probes, known = (checkpointed(_by_crowding(rows, crowded, True).distinct()) for rows in (probes, known))
+
+
+def _deletion_variants(rows: DataFrame, max_edits: int) -> DataFrame:
     """Close texts become equal when at most ``max_edits`` characters are deleted from each."""
-    variants = rows.withColumns({"_part": F.col(text), "_cut": F.lit(1)})
+    variants = rows.withColumn("_cut", F.lit(1))
     for _ in range(max_edits):
         # Cuts go from left to right, and a cut past the end deletes nothing.
-        variants = variants.withColumn("_cut", F.explode(F.sequence("_cut", F.length("_part") + 1)))
-        variants = variants.withColumn("_part", _without(F.col("_part"), F.col("_cut")))
-    return variants
+        variants = variants.withColumn("_cut", F.explode(F.sequence("_cut", F.length("_text") + 1)))
+        variants = variants.withColumn("_text", _without(F.col("_text"), F.col("_cut")))
+    return variants.select("_row", F.xxhash64("_block", "_text").alias("_block"))
 
 
-def _pieces(rows: DataFrame, text: str, max_edits: int, slack: int) -> DataFrame:
-    """Of ``max_edits + 1`` pieces of a known text one is untouched, and lies in the probe at nearly its place."""
-    count = max_edits + 1
+def _cut_pieces(rows: DataFrame, max_edits: int, slack: int) -> DataFrame:
+    """Repeat each row for every piece of its text, with that piece moved out of ``_text`` and into ``_block``.
+
+    Of ``max_edits + 1`` pieces of a known text one is untouched in a close probe, whose length and whose place
+    for it differ by at most ``slack``. Without that piece, the two are still close.
+    """
+    count, length = max_edits + 1, F.length("_text")
     pieces = (
-        rows.withColumn("_length", F.explode(F.sequence(F.length(text) - slack, F.length(text) + slack)))
+        rows.withColumn("_length", F.explode(F.sequence(length - slack, length + slack)))
         .withColumn("_shift", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
     )
     width = F.floor(F.col("_length") / count)
-    piece = F.substr(F.col(text), F.greatest(F.col("_piece") * width + F.col("_shift"), F.lit(0)) + 1, width)
-    return pieces.withColumn("_part", F.concat_ws(":", "_length", "_piece", piece))
+    start = F.greatest(F.col("_piece") * width + F.col("_shift"), F.lit(0)) + 1
+    block = F.xxhash64("_block", "_length", "_piece", F.substr(F.col("_text"), start, width))
+    return pieces.select("_row", block.alias("_block"), F.overlay("_text", F.lit(""), start, width).alias("_text"))
 
 
 def _without(text: Column, position: Column) -> Column:

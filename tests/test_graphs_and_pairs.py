@@ -99,6 +99,16 @@ def test_a_crowded_block_is_not_compared_pair_by_pair(spark):
     assert similarity.candidate_pairs(crowd, crowd, "block", "text", max_edits=2).count() < 2_100
 
 
+def test_long_texts_that_are_mostly_alike_are_not_compared_pair_by_pair(spark):
+    shared = F.lit("".join(random.Random(1).choices("abcdefgh ", k=90)))
+    own = F.substring(F.md5(F.col("id").cast("string")), 1, 14)
+    crowd = spark.range(200).select(F.lit("x").alias("block"), F.concat(shared, own).alias("text"))
+    shortened = crowd.withColumn("text", F.substring("text", 2, 102))
+    pairs = similarity.candidate_pairs(shortened, crowd, "block", "text", max_edits=2).collect()
+    assert len(pairs) == 200
+    assert all(pair.text == pair.match[1:-1] for pair in pairs)
+
+
 @pytest.mark.parametrize("tile_size", [4, 256])
 def test_recurring_pairs_count_large_baskets_in_full(spark, tile_size):
     rng = random.Random(5)
