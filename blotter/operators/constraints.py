@@ -1,12 +1,13 @@
 """Integrity checks. Parquet enforces no constraint, so each is a query that returns what breaks it."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.conditions import any_of, keep_if, names_where, present
+from blotter.functions.conditions import any_of, names_where, present
+from blotter.operators import id_sets
 from blotter.operators.aggregates import append_rows, count_by, distinct_values
 from blotter.sources.spec import TableSpec
 
@@ -38,7 +39,7 @@ class Findings:
 def check_primary_key(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each key value that holds a null or occurs more than once, with its ``problem`` and ``row_count``."""
     problem = F.when(present(*columns), "repeated_key").otherwise("null_key")
-    faulty = count_by(df, columns, "row_count").where(_is_faulty_key(columns, "row_count"))
+    faulty = count_by(df, columns, "row_count").where(~present(*columns) | (F.col("row_count") > 1))
     return faulty.select(*columns, problem.alias("problem"), "row_count")
 
 
@@ -69,24 +70,47 @@ def misfits(spec: TableSpec) -> dict[str, Column]:
 
 
 def inspect_rows(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None) -> Findings:
-    """Test ``df`` against everything that ``spec`` declares, in one Spark action.
+    """Test ``df`` against everything that ``spec`` declares.
 
-    ``parents`` holds the tables that the foreign keys point at, by table name.
+    ``parents`` holds the tables that the foreign keys point at, by table name. Sound rows take one Spark
+    action. Only if that finds a fault in a key are the rows behind it counted, value by value.
     """
-    per_key = df.groupBy(*spec.primary_key).agg(
+    references = [(link.column, parents[link.parent.name], link.parent_key) for link in spec.foreign_keys]
+    screens = [_screen_rows(df, spec), *(_screen_reference(df, *reference) for reference in references)]
+    findings = Findings(**_totals(screens))
+    if findings.key_violations:
+        faults = check_primary_key(df, spec.primary_key)
+        findings = replace(findings, **_totals([faults.select(F.col("row_count").alias("key_violations"))]))
+    if findings.parent_violations:
+        orphans = (check_foreign_key(df, *reference).select("row_count") for reference in references)
+        findings = replace(findings, **_totals([rows.toDF("parent_violations") for rows in orphans]))
+    return findings
+
+
+def _screen_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Partial ``Findings`` whose ``key_violations`` only say whether there are any."""
+    key = spec.primary_key
+    if id_sets.is_id(df, key):
+        groups, distinct_keys = df.groupBy(id_sets.block_of(*key)), id_sets.ids_in_block(*key)
+    else:
+        groups, distinct_keys = df.groupBy(*key), present(*key).cast("int") if key else F.count("*")
+    return groups.agg(
         F.count("*").alias("offered_rows"),
+        (F.count("*") - distinct_keys).alias("key_violations"),
         F.count_if(~present(*spec.required)).alias("required_violations"),
         F.count_if(any_of(misfits(spec).values())).alias("fit_violations"),
-    )
-    faulty_key = _is_faulty_key(spec.primary_key, "offered_rows") if spec.primary_key else F.lit(False)
-    parts = [per_key.withColumn("key_violations", keep_if("offered_rows", faulty_key)).drop(*spec.primary_key)]
-    for link in spec.foreign_keys:
-        orphans = check_foreign_key(df, link.column, parents[link.parent.name], link.parent_key)
-        parts.append(orphans.select(F.col("row_count").alias("parent_violations")))
-    counts = append_rows(parts)
-    totals = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns))
-    return Findings(**totals.first().asDict())
+    ).drop(id_sets.BLOCK, *key)
+
 
+def _screen_reference(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Partial ``Findings`` whose ``parent_violations`` only say whether there are any."""
+    if id_sets.is_id(child, [column]) and id_sets.is_id(parent, [key]):
+        missing = id_sets.difference(id_sets.id_set(child, column), id_sets.id_set(parent, key))
+    else:
+        missing = check_foreign_key(child, column, parent, key)
+    return missing.select(F.lit(1).alias("parent_violations"))
 
-def _is_faulty_key(columns: Sequence[str], copies: str) -> Column:
-    return ~present(*columns) | (F.col(copies) > 1)
+
+def _totals(parts: Sequence[DataFrame]) -> dict[str, int]:
+    counts = append_rows(parts)
+    return counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns)).first().asDict()

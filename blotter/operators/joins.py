@@ -7,7 +7,8 @@ right side's key, which Spark shuffles afresh. Where *both* sides have one row p
 plain ``DataFrame.join`` is better because it saves that shuffle.
 
 The joins ask for no broadcast, so Spark picks one only for a side under the session's size limit. Where its
-estimate is far too high, ``broadcast_if_small`` and ``narrow_to`` count the rows and then ask.
+estimate is far too high, ``broadcast_if_small`` and ``narrow_to`` count the rows and then ask. A side that
+only says which ids exist is reduced to an id set, which is usually far smaller than its distinct ids.
 
 ``on`` is a column name, a list of names that both sides share, or a mapping from left to right names. The
 right side's key columns are left out of the result. A null key matches nothing unless ``null_safe`` is set.
@@ -19,7 +20,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.conditions import keep_if, present
+from blotter.functions.conditions import present
+from blotter.operators import id_sets
 from blotter.runtime import checkpointed
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
@@ -58,6 +60,10 @@ def lookup_or_default(df: DataFrame, table: DataFrame, on: JoinKeys, value: str,
 
 def flag_matches(df: DataFrame, target: DataFrame, on: JoinKeys, name: str, null_safe: bool = False) -> DataFrame:
     """Add the boolean column ``name``: whether some row of ``target`` has the key."""
+    if not null_safe and _matches_ids(df, target, on):
+        ((ours, theirs),) = _key_pairs(on).items()
+        found = lookup(df.select("*", id_sets.block_of(ours)), id_sets.id_set(target, theirs), id_sets.BLOCK)
+        return found.select(*df.columns, id_sets.is_in_word(ours).alias(name))
     keys = _distinct_keys(target, on).withColumn(name, F.lit(True))
     return lookup(df, keys, on, null_safe).withColumn(name, F.col(name).isNotNull())
 
@@ -118,15 +124,21 @@ def _key_pairs(on: JoinKeys) -> Mapping[str, str]:
     return {name: name for name in ([on] if isinstance(on, str) else on)}
 
 
+def _matches_ids(df: DataFrame, target: DataFrame, on: JoinKeys) -> bool:
+    pairs = _key_pairs(on)
+    return id_sets.is_id(df, list(pairs)) and id_sets.is_id(target, list(pairs.values()))
+
+
 def _distinct_keys(target: DataFrame, on: JoinKeys) -> DataFrame:
     return target.select(*_key_pairs(on).values()).distinct()
 
 
 def _filter_by_match(df: DataFrame, target: DataFrame, on: JoinKeys, null_safe: bool, matched: bool) -> DataFrame:
     types = dict(df.dtypes)
-    if any(types[name] == "string" for name in _key_pairs(on)):
-        # Text keys are cleaned on the way in. Spark would push a semi or anti join below that cleaning and then
-        # repeat it to shuffle, to sort and to compare; it leaves an outer join where it is.
+    # Text keys are cleaned on the way in. Spark would push a semi or anti join below that cleaning and then
+    # repeat it to shuffle, to sort and to compare; it leaves an outer join where it is.
+    matches_text = any(types[name] == "string" for name in _key_pairs(on))
+    if matches_text or (not null_safe and _matches_ids(df, target, on)):
         flagged = flag_matches(df, target, on, "_matched", null_safe)
         return flagged.where(F.col("_matched") == matched).drop("_matched")
     return _join(df, _distinct_keys(target, on), on, "left_semi" if matched else "left_anti", null_safe)
@@ -136,7 +148,8 @@ def _join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, null_safe:
     pairs = _key_pairs(on)
     if not null_safe:
         right = right.where(present(*pairs.values()))
-    copies = {f"_right_{name}": keep_if(name, present(name)) for name in pairs.values()}
+    # Spark sees through a cast, a ``coalesce`` or a null test of a key that cannot be null, but not through this.
+    copies = {f"_right_{name}": F.greatest(name, name) for name in pairs.values()}
     keys = zip(map(F.col, pairs), map(F.col, copies), strict=True)
     condition = [ours.eqNullSafe(theirs) if null_safe else ours == theirs for ours, theirs in keys]
     return left.join(right.withColumns(copies).drop(*pairs.values()), condition, how).drop(*copies)

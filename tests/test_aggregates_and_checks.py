@@ -72,3 +72,14 @@ def test_values_must_convert_to_the_declared_type(spark):
 def test_a_table_without_constraints_refuses_nothing(spark):
     rows = frame(spark, "id long", [(1,), (1,), (None,)])
     assert constraints.inspect_rows(rows, TableSpec.like("free", rows)) == constraints.Findings(offered_rows=3)
+
+
+def test_keys_that_are_not_single_integers_are_inspected_too(spark):
+    codes = TableSpec("codes", {"code": "string"}, primary_key=("code",))
+    uses = TableSpec(
+        "uses", {"id": "bigint", "code": "string"}, ("id", "code"), foreign_keys=(ForeignKey("code", codes),)
+    )
+    rows = frame(spark, uses, [(1, "a"), (1, "b"), (2, "b"), (2, "b"), (3, None)])
+    assert constraints.inspect_rows(rows, uses, {"codes": frame(spark, codes, [("a",)])}) == constraints.Findings(
+        offered_rows=5, key_violations=3, parent_violations=3
+    )

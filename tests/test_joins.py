@@ -84,10 +84,11 @@ def test_only_a_counted_small_side_is_broadcast(spark, max_rows, is_broadcast):
         pytest.param(lambda hot, even: joins.left_join(even, hot, "k"), id="left, hot on the right"),
     ],
 )
-def test_a_key_with_a_third_of_the_rows_is_split(spark, join):
+@pytest.mark.parametrize("even_key", ["id", "id + 1", "nullif(id, 0)"], ids=["ranged", "never null", "nullable"])
+def test_a_key_with_a_third_of_the_rows_is_split(spark, join, even_key):
     key = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
     hot = spark.range(0, 30_000, numPartitions=8).select(key.alias("k"), F.xxhash64("id").alias("payload"))
-    even = spark.range(0, 3_000).select(F.col("id").alias("k"), F.col("id").alias("v"))
+    even = spark.range(0, 3_000).select(F.expr(even_key).alias("k"), F.col("id").alias("v"))
     joined = join(hot, even)
     joined.collect()
     assert "skew=true" in plan_of(joined)
