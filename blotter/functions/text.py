@@ -13,6 +13,7 @@ from blotter.functions.conditions import ColumnOrName, as_column, keep_if
 
 # A text is an alternation of words (Unicode letters and digits) and whatever lies between them.
 WORD_OR_GAP = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
+TIDY_ASCII_WORDS = r"\A(?:[A-Z0-9][a-z0-9]*+(?:[ '.,-]++|\z))*+\z"
 
 # The capitals of Unicode's Latin blocks that are a plain letter with accents, each with that letter.
 _UNACCENTED = {
@@ -87,4 +88,6 @@ def _capitalise_words(text: Column) -> Column:
     def capitalise(piece: Column) -> Column:
         return F.concat(F.upper(F.substring(piece, 1, 1)), F.lower(F.substr(piece, F.lit(2))))
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(WORD_OR_GAP), 0), capitalise), "")
+    word_by_word = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(WORD_OR_GAP), 0), capitalise), "")
+    # Most names arrive tidy, and recognising one costs far less than taking it apart.
+    return F.when(text.rlike(TIDY_ASCII_WORDS), text).otherwise(word_by_word)

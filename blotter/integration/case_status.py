@@ -24,7 +24,8 @@ def with_register_statuses(target: DataFrame, register: DataFrame, rules: MergeR
     """The whole target after taking in the register, each row with its ``action``: inserted, updated or unchanged."""
     changes = _changes(register, target, rules)
     state = F.struct("crime_status", "date_closed")
-    matched = lookup(target, changes.where("is_stored"), _IDENTITY)
+    # No change has a null key. Without a null filter of its own, the lookup shares its shuffle with the inserts.
+    matched = lookup(target, changes.where("is_stored"), _IDENTITY, null_safe=True)
     differs = F.col("change").isNotNull() & ~F.col("change").eqNullSafe(state)
     kept = matched.select(
         *_IDENTITY,

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import ColumnOrName, present
@@ -27,22 +27,26 @@ def count_by(df: DataFrame, keys: Sequence[ColumnOrName], name: str) -> DataFram
 def row_counts(**counts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per ``table_name``, with a column for each keyword that counts the frame it gives that name.
 
-    All frames are counted in a single stage. An empty frame, or none under that name, counts 0.
+    Each frame is counted on its own, which for a stored table decodes no column. An empty frame, or none under
+    that name, counts 0.
     """
-    frames = [(table, count, rows) for count, tables in counts.items() for table, rows in tables.items()]
-    tables = list(dict.fromkeys(table for table, _, _ in frames))
-    spark = frames[0][2].sparkSession
-    uncounted = spark.range(1, numPartitions=1).select(F.explode(F.lit(tables)), F.lit(""))
-    marks = (rows.select(F.lit(table), F.lit(count)) for table, count, rows in frames)
-    per_table = reduce(DataFrame.union, marks, uncounted).toDF("table_name", "count").groupBy("table_name")
-    return per_table.agg(*(F.count_if(F.col("count") == count).alias(count) for count in counts))
+    sizes = (
+        rows.agg(F.lit(table), F.lit(count), F.count("*"))
+        for count, tables in counts.items()
+        for table, rows in tables.items()
+    )
+    per_table = reduce(DataFrame.union, sizes).toDF("table_name", "count", "rows").groupBy("table_name")
+    totals = (F.sum(F.when(F.col("count") == count, F.col("rows")).otherwise(0)).alias(count) for count in counts)
+    return per_table.agg(*totals)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """The row of each key that is lowest in ``order_by``. Null sorts first unless wrapped in ``nulls_last``."""
-    others = F.struct(*(name for name in df.columns if name not in keys))
-    firsts = df.groupBy(*keys).agg(F.min_by(others, F.struct(*order_by)).alias("_first"))
-    return firsts.select(*keys, "_first.*").select(*df.columns)
+    """The row of each key that is lowest in ``order_by``. Null sorts first unless wrapped in ``nulls_last``.
+
+    Spark applies the limit before the shuffle too, so the window gets one row of a hot key per map task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def most_frequent(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -42,10 +42,10 @@ def id_set(df: DataFrame, column: str) -> DataFrame:
     return df.where(present(column)).groupBy(block_of(column)).agg(F.bit_or(_bit_of(column)).alias(WORD))
 
 
-def count_ids(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """The exact number of distinct non-null ids per key, in the column ``name``."""
-    blocks = df.groupBy(*keys, block_of(column)).agg(ids_in_block(column).alias(name))
-    return blocks.groupBy(*keys).agg(F.sum(name).alias(name))
+def count_ids(df: DataFrame, column: str) -> DataFrame:
+    """One row with the number of ``rows`` and the exact number of distinct non-null ``ids``."""
+    blocks = df.groupBy(block_of(column)).agg(F.count("*").alias("rows"), ids_in_block(column).alias("ids"))
+    return blocks.agg(F.sum("rows").alias("rows"), F.sum("ids").alias("ids")).fillna(0)
 
 
 def difference(ids: DataFrame, others: DataFrame) -> DataFrame:

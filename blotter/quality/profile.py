@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.conditions import keep_if
+from blotter.functions.conditions import keep_if, present
+from blotter.operators import id_sets
 from blotter.operators.aggregates import append_rows, count_by
 
 
@@ -22,11 +23,19 @@ def _profile(df: DataFrame, name: str, is_text: bool) -> DataFrame:
 
     blanks = rows_where(F.trim("value") == "") if is_text else F.lit(None)
     longest = F.max(F.length("value")) if is_text else F.lit(None)
-    return count_by(df, [F.col(name).alias("value")], "copies").agg(
+    return _tallies(df, name).agg(
         F.lit(name).alias("column_name"),
         rows_where(F.lit(True)).alias("row_count"),
         rows_where(F.col("value").isNull()).alias("null_count"),
-        F.count("value").alias("distinct_count"),
+        F.coalesce(F.sum("values"), F.lit(0)).alias("distinct_count"),
         blanks.cast("long").alias("blank_count"),
         longest.cast("long").alias("max_length"),
     )
+
+
+def _tallies(df: DataFrame, name: str) -> DataFrame:
+    """The ``copies`` of each ``value``, and how many non-null ``values`` it stands for: ids are tallied by block."""
+    if id_sets.is_id(df, [name]):
+        blocks = df.groupBy(id_sets.block_of(name)).agg(F.count("*"), id_sets.ids_in_block(name))
+        return blocks.toDF("value", "copies", "values")
+    return count_by(df, [F.col(name).alias("value")], "copies").withColumn("values", present("value").cast("int"))

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -47,5 +46,5 @@ class TableSpec:
     def conform(self, df: DataFrame) -> DataFrame:
         """``df`` with exactly the declared columns and types. Columns that it lacks are null."""
         given = set(df.columns)
-        values = {name: F.col(name) if name in given else F.lit(None) for name in self.columns}
-        return df.select(*(values[name].cast(kind).alias(name) for name, kind in self.columns.items()))
+        values = {name: f"`{name}`" if name in given else "NULL" for name in self.columns}
+        return df.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items()))

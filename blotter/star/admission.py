@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ class Admission:
     requirements: Mapping[str, Column]
     preference: Sequence[ColumnOrName]
 
-    @property
+    @cached_property
     def candidates(self) -> DataFrame:
         """The rows that are fit in themselves; an id may still repeat."""
         return self.rows.where(all_of(self.requirements.values())).select(*self._columns)

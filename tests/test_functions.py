@@ -26,6 +26,10 @@ def evaluate(spark, column, schema, *rows):
                 "o'NEIL-on-sea": "O'Neil-On-Sea",
                 "ST.ASAPH": "St.Asaph",
                 "3RD avenue": "3rd Avenue",
+                "Ann  O'Lee-2nd": "Ann  O'Lee-2nd",
+                "Ann McLee": "Ann Mclee",
+                "Ann O'lee": "Ann O'Lee",
+                "Ann\nlee": "Ann\nLee",
                 "a_b": "A_B",
                 " ŵyn\u00a0ÉLAN\t": " Ŵyn\u00a0Élan\t",
                 "𐐨𐐀 x": "𐐀𐐨 X",
@@ -57,7 +61,8 @@ def test_title_case_capitalises_every_run(spark, texts):
 
 
 def test_title_case_covers_a_very_long_text(spark):
-    assert evaluate(spark, text.title_case("x"), "x string", ("ab-" * 100_000,)) == ["Ab-" * 100_000]
+    untidy, tidy = "ab-" * 100_000, "Ab-" * 100_000
+    assert evaluate(spark, text.title_case("x"), "x string", (untidy,), (tidy,)) == [tidy, tidy]
 
 
 def test_a_missing_middle_name_leaves_two_spaces(spark):

@@ -1,7 +1,6 @@
 """Id sets against Python's sets, at the edges of blocks and of the integer range."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.operators import id_sets, joins
 from tests.support import bag, frame
@@ -28,8 +27,8 @@ def test_the_difference_is_exact(sides):
 
 
 def test_repeats_count_once_and_nulls_not_at_all(sides):
-    counts = id_sets.count_ids(sides[0].withColumn("negative", F.col("id") < 0), ["negative"], "id", "ids")
-    assert bag(counts) == bag([(True, 4), (False, 8), (None, 0)])
+    assert bag(id_sets.count_ids(sides[0], "id")) == bag([(15, 12)])
+    assert bag(id_sets.count_ids(sides[0].limit(0), "id")) == bag([(0, 0)])
 
 
 def test_consecutive_ids_share_rows(spark):
