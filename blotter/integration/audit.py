@@ -54,7 +54,7 @@ def load_outcomes(
     return rows.select("crime_id", "reported_date", "location_id", "outcome", written.alias("rows_written"))
 
 
-def link_outcomes(
+def statement_outcomes(
     register: DataFrame,
     crimes: DataFrame,
     witnesses: DataFrame,
@@ -62,22 +62,24 @@ def link_outcomes(
     rules: MergeRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Every report with whether it gets its initial statement, given the merged crimes and witnesses."""
-    rows = register.select(
+    links = register.select(
         "crime_id", "reporter_id", rules.crime_id.alias("s_reported_crime_id"), rules.witness_id.alias("d_witness_id")
     )
-    rows = flag_matches(rows, crimes, {"s_reported_crime_id": "reported_crime_id"}, "has_crime")
-    rows = flag_matches(rows, witnesses, {"d_witness_id": "witness_id"}, "has_witness")
-    rows = flag_matches(rows, statements, police.STATEMENT.primary_key, "has_statement")
-    outcome = first_met(
-        [
-            (~present("crime_id", "reporter_id"), "missing_id"),
-            (~F.col("has_crime"), "crime_not_in_master"),
-            (~F.col("has_witness"), "witness_not_in_master"),
-            (F.col("has_statement"), "already_linked"),
-        ],
-        "linked",
+    return _link_outcomes(links, crimes, witnesses, {"d_witness_id": "witness_id"}, statements, "witness_not_in_master")
+
+
+def allocation_outcomes(
+    register: DataFrame,
+    crimes: DataFrame,
+    employees: DataFrame,
+    allocations: DataFrame,
+    rules: MergeRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Every report with whether it is allocated to its officer, given the merged crimes and employees."""
+    links = register.select(
+        "crime_id", "police_id", rules.crime_id.alias("s_reported_crime_id"), rules.allocated_emp_id.alias("d_emp_id")
     )
-    return rows.select("crime_id", "reporter_id", outcome.alias("outcome"))
+    return _link_outcomes(links, crimes, employees, {"d_emp_id": "emp_id"}, allocations, "employee_not_in_master")
 
 
 def id_collisions(tables: Mapping[TableSpec, DataFrame], rules: MergeRules = DEFAULT_RULES) -> DataFrame:
@@ -136,6 +138,26 @@ def ambiguous_cities(
     )
 
 
+def _link_outcomes(
+    links: DataFrame, crimes: DataFrame, people: DataFrame, person: Mapping[str, str], stored: DataFrame, absent: str
+) -> DataFrame:
+    """Replace each link's two master ids by its ``outcome``, which is ``absent`` if ``people`` lacks the person."""
+    pair = ["s_reported_crime_id", *person]
+    rows = flag_matches(links, crimes, {"s_reported_crime_id": "reported_crime_id"}, "has_crime")
+    rows = flag_matches(rows, people, person, "has_person")
+    rows = flag_matches(rows, stored, pair, "has_link")
+    outcome = first_met(
+        [
+            (~present(*pair), "missing_id"),
+            (~F.col("has_crime"), "crime_not_in_master"),
+            (~F.col("has_person"), absent),
+            (F.col("has_link"), "already_linked"),
+        ],
+        "linked",
+    )
+    return rows.select(*links.drop(*pair).columns, outcome.alias("outcome"))
+
+
 def _collisions(source: DataFrame, offset: int, master: DataFrame) -> DataFrame:
     """Both sides' (id, value) rows are stacked and counted, so no two rows are ever paired up."""
     shifted = source.withColumns({"id": offset_key("id", offset), "source_rows": F.lit(1)})

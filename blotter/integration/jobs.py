@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.integration import audit, case_status, crosswalk, repairs, steps
+from blotter.integration import audit, case_status, crosswalk, repairs, steps, strict
 from blotter.operators.aggregates import append_rows
 from blotter.runtime import checkpointed, job
 from blotter.sources.inputs import read_table, read_tables, stored_copy
@@ -130,6 +130,14 @@ def link_statements_by_crosswalk(spark: SparkSession, data_dir: str, out_dir: st
     return master.append(STATEMENT, crosswalk.statements_by_identity(*inputs, master.read(STATEMENT)))
 
 
+@job
+def link_work_allocations_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Allocate the register crimes that the master holds already to the employee who has their officer's name."""
+    inputs = read_tables(spark, data_dir, REGISTER, OFFICER, CRIME, EMPLOYEE)
+    master = stored_copy(spark, data_dir, out_dir, ALLOCATION)
+    return master.append(ALLOCATION, strict.allocations_by_name(*inputs, master.read(ALLOCATION)))
+
+
 @job
 def upsert_crime_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored status of master crimes up to date from the register, and say what each row underwent."""
@@ -150,7 +158,15 @@ def statement_link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every register row whether the merge gives it its initial statement, and if not, why."""
     register, statements = read_tables(spark, data_dir, REGISTER, STATEMENT)
     parents = _merged_crime_ids(spark, data_dir), steps.WITNESSES.preview(spark, data_dir)
-    return audit.link_outcomes(register, *parents, statements)
+    return audit.statement_outcomes(register, *parents, statements)
+
+
+@job
+def allocation_link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every register row whether the merge allocates it to its officer, and if not, why."""
+    register, allocations = read_tables(spark, data_dir, REGISTER, ALLOCATION)
+    parents = _merged_crime_ids(spark, data_dir), steps.EMPLOYEES.preview(spark, data_dir)
+    return audit.allocation_outcomes(register, *parents, allocations)
 
 
 @job

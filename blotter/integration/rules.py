@@ -1,6 +1,8 @@
 """The parameters of a merge. Give each further regional source its own offsets and labels."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import asdict, dataclass
+from pathlib import Path
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +52,10 @@ class MergeRules:
     def station_id(self) -> Column:
         return offset_key("location_id", self.station_offset)
 
+    @property
+    def allocated_emp_id(self) -> Column:
+        return offset_key("police_id", self.officer_offset)
+
     @property
     def witness_id(self) -> Column:
         return offset_key("reporter_id", self.witness_offset)
@@ -69,6 +75,22 @@ class MergeRules:
 DEFAULT_RULES = MergeRules()
 
 
+def load_rules(path: str | None) -> MergeRules:
+    """The default rules, changed by the fields that the TOML file at ``path`` sets, if one is given.
+
+    A merge cannot be undone, so a misspelt field or a value of the wrong type is an error rather than ignored.
+    """
+    chosen, defaults = tomllib.loads(Path(path).read_text("utf-8")) if path else {}, asdict(DEFAULT_RULES)
+    if isinstance(chosen.get("grade_bands"), list):
+        chosen["grade_bands"] = tuple((rank, grade) for rank, grade in chosen["grade_bands"])
+    for name, value in chosen.items():
+        if name not in defaults:
+            raise ValueError(f"{path}: unknown rule {name!r}; choose from {', '.join(defaults)}")
+        if type(value) is not type(defaults[name]):
+            raise ValueError(f"{path}: {name} must be a value like {defaults[name]!r}, not {value!r}")
+    return MergeRules(**chosen)
+
+
 def master_status() -> Column:
     """A register row's free-text status in the master's terms: whatever does not say closed is open."""
     return recode(match_key("crime_status"), {CLOSED: CLOSED}, OPEN)

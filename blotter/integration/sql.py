@@ -52,6 +52,7 @@ NEW_WITNESSES = f"FROM ({REPORTERS_AS_WITNESSES}) ANTI JOIN pl_witness USING (wi
 
 MERGED_CRIME_TYPES = stacked(f"FROM {_TYPES}", NEW_CRIME_TYPES)
 MERGED_WITNESSES = stacked("FROM pl_witness", NEW_WITNESSES)
+MERGED_EMPLOYEES = stacked("FROM pl_police_employee", NEW_EMPLOYEES)
 MERGED_STATIONS = stacked("FROM pl_station", NEW_STATIONS)
 
 NEW_CRIMES = with_tables(
@@ -85,7 +86,7 @@ FROM (SELECT crime_id + 1000 AS s_reported_crime_id, police_id + 2000 AS d_emp_i
              coalesce(closed_date, reported_date + INTERVAL 30 DAY) AS work_end_date
       FROM src_crime_register)
 SEMI JOIN ({MERGED_CRIMES}) ON s_reported_crime_id = reported_crime_id
-SEMI JOIN ({stacked('FROM pl_police_employee', NEW_EMPLOYEES)}) ON d_emp_id = emp_id
+SEMI JOIN ({MERGED_EMPLOYEES}) ON d_emp_id = emp_id
 ANTI JOIN pl_work_allocation USING (s_reported_crime_id, d_emp_id)
 """
 
@@ -223,7 +224,7 @@ LEFT JOIN (SELECT location_id, count(*) AS places FROM src_location GROUP BY 1)
 LEFT JOIN (SELECT crime_id, count(*) AS offences FROM src_offence GROUP BY 1) USING (crime_id)
 """
 
-LINK_OUTCOMES = f"""
+STATEMENT_OUTCOMES = f"""
 SELECT crime_id, reporter_id, CASE
     WHEN crime_id IS NULL OR reporter_id IS NULL THEN 'missing_id'
     WHEN NOT EXISTS (FROM ({MERGED_CRIMES}) WHERE reported_crime_id = crime_id + 1000)
@@ -236,6 +237,39 @@ SELECT crime_id, reporter_id, CASE
 FROM src_crime_register
 """
 
+ALLOCATION_OUTCOMES = f"""
+SELECT crime_id, police_id, CASE
+    WHEN crime_id IS NULL OR police_id IS NULL THEN 'missing_id'
+    WHEN NOT EXISTS (FROM ({MERGED_CRIMES}) WHERE reported_crime_id = crime_id + 1000)
+    THEN 'crime_not_in_master'
+    WHEN NOT EXISTS (FROM ({MERGED_EMPLOYEES}) WHERE emp_id = police_id + 2000)
+    THEN 'employee_not_in_master'
+    WHEN EXISTS (FROM pl_work_allocation
+                 WHERE s_reported_crime_id = crime_id + 1000 AND d_emp_id = police_id + 2000)
+    THEN 'already_linked' ELSE 'linked' END AS outcome
+FROM src_crime_register
+"""
+
+ALLOCATIONS_BY_NAME = with_tables(
+    """
+    SELECT s_reported_crime_id, d_emp_id, 'Wales Crime Investigation' AS work_desc, d_emp_id AS lead_police_officer,
+           min(reported_date) AS work_start_date,
+           coalesce(max(closed_date), min(reported_date) + INTERVAL 30 DAY) AS work_end_date
+    FROM links ANTI JOIN pl_work_allocation USING (s_reported_crime_id, d_emp_id)
+    GROUP BY s_reported_crime_id, d_emp_id
+    """,
+    namesakes=f"""
+    SELECT officer_id, min(emp_id) AS d_emp_id FROM src_officer JOIN pl_police_employee
+    ON regexp_replace({key(_OFFICER_NAME)}, ' +', ' ', 'g') = regexp_replace({key('emp_name')}, ' +', ' ', 'g')
+    WHERE emp_id IS NOT NULL GROUP BY officer_id
+    """,
+    links="""
+    SELECT crime_id + 1000 AS s_reported_crime_id, d_emp_id, reported_date, closed_date
+    FROM src_crime_register JOIN namesakes ON police_id = officer_id
+    SEMI JOIN pl_reported_crime ON reported_crime_id = crime_id + 1000 AND date_reported = reported_date
+    """,
+)
+
 
 def _collisions(entity: str, offset: int, source: str, master: str) -> str:
     per_id = "SELECT id, count(*) AS n, list(value) AS held FROM ({}) rows(id, value) GROUP BY id"

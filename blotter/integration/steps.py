@@ -151,7 +151,7 @@ def new_allocations(
     """An allocation, led by the officer, per report whose crime and officer are in the master but not linked."""
     links = register.select(
         rules.crime_id.alias("s_reported_crime_id"),
-        offset_key("police_id", rules.officer_offset).alias("d_emp_id"),
+        rules.allocated_emp_id.alias("d_emp_id"),
         "reported_date",
         "closed_date",
     )

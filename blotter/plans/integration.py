@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import recode
-from blotter.integration.rules import DEFAULT_RULES, MergeRules
+from blotter.integration.rules import DEFAULT_RULES, MergeRules, load_rules
 from blotter.integration.steps import STANDARD_STEPS, Step
 from blotter.integration.strict import STRICT_STEPS
-from blotter.operators.aggregates import distinct_values, row_counts
+from blotter.operators.aggregates import append_rows, row_counts
+from blotter.operators.id_sets import count_ids
 from blotter.runtime import job
 from blotter.sources.inputs import stored_copy
 from blotter.sources.police import MASTER_TABLES
@@ -65,19 +66,28 @@ class IntegrationRun:
 
     def growth(self) -> DataFrame:
         """What each table gained, and how many distinct ids its first column now has."""
-        stored = {spec.name: self.master.read(spec) for spec in MASTER_TABLES}
-        counts = row_counts(
-            rows_added={spec.name: rows for spec, rows in self.added().items()},
-            rows_after=stored,
-            distinct_ids_after={name: distinct_values(rows, rows.columns[0]) for name, rows in stored.items()},
+        gains, nothing = self.added(), self.master.spark.range(0)
+        added = row_counts(rows_added={spec.name: gains.get(spec, nothing) for spec in MASTER_TABLES})
+        stored = append_rows(
+            count_ids(self.master.read(spec), spec.primary_key[0]).withColumn("table_name", F.lit(spec.name))
+            for spec in MASTER_TABLES
+        )
+        return stored.join(added, "table_name").select(
+            "table_name",
+            (F.col("rows") - F.col("rows_added")).alias("rows_before"),
+            "rows_added",
+            F.col("rows").alias("rows_after"),
+            F.col("ids").alias("distinct_ids_after"),
         )
-        before = F.col("rows_after") - F.col("rows_added")
-        return counts.select("table_name", before.alias("rows_before"), *counts.columns[1:])
 
     def progress(self) -> DataFrame:
         """Each step with the ``attempt`` that committed it (null if none has), its rows and its table's size."""
         step_numbers = {spec.name: number for number, spec in enumerate(MASTER_TABLES, start=1)}
-        return self.growth().select(
+        sizes = row_counts(
+            rows_added={spec.name: rows for spec, rows in self.added().items()},
+            rows_after={spec.name: self.master.read(spec) for spec in MASTER_TABLES},
+        )
+        return sizes.select(
             recode("table_name", step_numbers).cast("long").alias("step_no"),
             "table_name",
             recode("table_name", self.attempts()).cast("long").alias("attempt"),
@@ -122,18 +132,26 @@ def import_master(spark: SparkSession, extract_dir: str, master_dir: str) -> Dat
 
 @job
 def run_integration(
-    spark: SparkSession, source_dir: str, master_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    master_dir: str | None = None,
+    run_id: str | None = None,
+    rules_file: str | None = None,
 ) -> DataFrame:
     """Merge the regional source into the master, parents before children, and report each table's growth."""
-    return merge_source(spark, source_dir, master_dir, run_id).growth()
+    return merge_source(spark, source_dir, master_dir, run_id, load_rules(rules_file)).growth()
 
 
 @job
 def run_strict_integration(
-    spark: SparkSession, source_dir: str, master_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    master_dir: str | None = None,
+    run_id: str | None = None,
+    rules_file: str | None = None,
 ) -> DataFrame:
     """Merge the source so that each thing is added once and a second run adds nothing; report the growth."""
-    return merge_source(spark, source_dir, master_dir, run_id, steps=STRICT_STEPS).growth()
+    return merge_source(spark, source_dir, master_dir, run_id, load_rules(rules_file), STRICT_STEPS).growth()
 
 
 @job
@@ -152,7 +170,8 @@ def rerun_integration(spark: SparkSession, source_dir: str, master_dir: str | No
     """Merge the same source twice, to show the rows with null match keys that a blind restart would repeat."""
     first = merge_source(spark, source_dir, master_dir)
     second = merge_source(spark, source_dir, first.master.location)
-    added_first = first.growth().select("table_name", F.col("rows_added").alias("added_first"))
-    return added_first.join(second.growth(), "table_name").select(
-        "table_name", "added_first", F.col("rows_added").alias("added_second"), "rows_after"
+    return row_counts(
+        added_first={spec.name: rows for spec, rows in first.added().items()},
+        added_second={spec.name: rows for spec, rows in second.added().items()},
+        rows_after={spec.name: second.master.read(spec) for spec in MASTER_TABLES},
     )

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.integration.rules import load_rules
 from blotter.operators.aggregates import append_rows, row_counts
 from blotter.plans.integration import merge_source
 from blotter.plans.mart import build_mart
@@ -20,7 +21,11 @@ from blotter.star.tables import REJECTED_CRIME, STAR_TABLES
 
 @job
 def refresh_warehouse(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_id: str | None = None,
+    rules_file: str | None = None,
 ) -> DataFrame:
     """Merge the source into the master, rebuild the mart and the star from it, and report every table's size.
 
@@ -28,7 +33,7 @@ def refresh_warehouse(
     earlier mart and star stay as they are; repeat the call with the same ``run_id`` to carry on.
     """
     root = Warehouse(spark, warehouse_dir)
-    master = merge_source(spark, source_dir, root.master.location, run_id).master
+    master = merge_source(spark, source_dir, root.master.location, run_id, load_rules(rules_file)).master
     layers = {
         "master": row_counts(row_count={spec.name: master.read(spec) for spec in MASTER_TABLES}),
         "mart": build_mart(spark, master.location, root.location),
@@ -41,18 +46,22 @@ def refresh_warehouse(
 
 @job
 def update_star(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_id: str | None = None,
+    rules_file: str | None = None,
 ) -> DataFrame:
     """Merge the source and add only the crimes it brought to the star; report what each star table gained.
 
     This is the cheap load for the time between two refreshes. It also takes in crimes that earlier merges or
     streams appended. A star that is not there, or older than a rewrite of the master's crimes, is built first.
     """
-    root = Warehouse(spark, warehouse_dir)
+    root, rules = Warehouse(spark, warehouse_dir), load_rules(rules_file)
     master, star = stored_copy(spark, source_dir, root.master.location, *MASTER_TABLES), root.star
     if (loaded_through(star) or 0) < master.loads(CRIME)[0].number:
         build_star(spark, master.location, root.location)
-    merge_source(spark, source_dir, master.location, run_id)
+    merge_source(spark, source_dir, master.location, run_id, rules)
 
     inputs, done = StarInputs.read(spark, master.location), loaded_through(star)
     added = {spec: star.read_loads(spec, []) for spec in (*STAR_TABLES, REJECTED_CRIME)}

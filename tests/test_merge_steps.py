@@ -120,6 +120,7 @@ def test_another_source_can_have_its_own_rules(added):
         jobs.merge_officers_normalized,
         jobs.merge_crimes_one_per_id,
         jobs.link_statements_by_crosswalk,
+        jobs.link_work_allocations_by_name,
     ],
 )
 def test_a_second_run_adds_nothing(spark, hostile_dir, out_dir, merge):
