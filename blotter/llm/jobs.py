@@ -4,23 +4,99 @@ A location holds ``documents.parquet`` (doc_id, text, lang), ``labels.parquet``
 ``embeddings.parquet`` (vec_id, embedding). Bulky outputs are reported as digests that can be compared across runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.byte_bpe import with_token_ids
+from blotter.llm.embedding_dedup import duplicate_groups
+from blotter.llm.jaccard import similarity_classes
+from blotter.llm.language import LanguageModel, fit_languages, with_language
+from blotter.llm.nearest import build_index, search
 from blotter.llm.packing import pack_documents
+from blotter.llm.pii import fit_pii, with_pii
+from blotter.llm.sampling import is_in_fold
 from blotter.llm.tasks import text_of
 from blotter.llm.token_counts import longest_prefix_within, token_count, with_prefix_counts
 from blotter.llm.token_files import read_token_files, write_token_files
 from blotter.llm.tokenizer import tokenizer_path
+from blotter.llm.toxicity import fit_toxicity, with_toxicity
+from blotter.llm.toxicity_model import ToxicityModel
 from blotter.runtime import job, scratch_location
 
+# The documents that each classifier never learns from, so that it can be judged on them: (fold, of so many).
+LANGUAGE_TEST_FOLD = (0, 5)
+TOXICITY_TEST_FOLD = (2, 4)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of the location, with whatever columns it has."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+    """The language classifier, fitted on the location's documents outside the test fold."""
+    return fit_languages(read_corpus_table(spark, data_dir, "documents").where(~is_in_fold(*LANGUAGE_TEST_FOLD)))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity network, trained on the location's labels outside the test fold."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_in_fold(*TOXICITY_TEST_FOLD))
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+@job
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and its probability, and whether it was held out from learning."""
+    identified = with_language(read_corpus_table(spark, data_dir, "documents"), language_model(spark, data_dir))
+    return identified.select("doc_id", is_in_fold(*LANGUAGE_TEST_FOLD).alias("held_out"), "lang_pred", "score")
+
+
+@job
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether it was held out from learning."""
+    scored = with_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_in_fold(*TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+
+
+@job
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: the number of base spans by kind, their digest, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    base = F.filter("pii", lambda span: span.is_base)
+    return with_pii(docs, fit_pii(docs)).select(
+        "doc_id",
+        *map(count, ["email", "ip", "card", "phone"]),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
+@job
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, linked at a Jaccard similarity of 0.85 on four-word shingles."""
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents"), words=4, threshold=0.85)
+
+
+@job
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9, its group, and whether it is the one that is kept."""
+    return duplicate_groups(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+@job
+def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100, k: int = 10) -> DataFrame:
+    """The nearest embeddings, among all, to each one whose id is a multiple of ``query_every``."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % query_every == 0), k)
+
+
 @job
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512) -> DataFrame:
     """Each document's bytes and tokens, whether it exceeds the limit, and how many characters fit within it."""

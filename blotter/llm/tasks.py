@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blotter.session import apply_job_settings
+
 # The values of one batch of result rows: a list, numpy array or Arrow array for each column.
 Columns = Sequence[Sequence]
 
@@ -23,6 +25,11 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def unused_name() -> str:
+    """A name for a working column that cannot clash with one of the caller's."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def with_computed(df: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns of ``schema``, computed from ``source``. They replace any columns of the same name.
 
@@ -35,11 +42,18 @@ def with_computed(df: DataFrame, source: Column, compute: Callable[[pa.Array], C
         return _record_batch(compute(values), arrow_schema).to_struct_array()
 
     # Spark would run the function once more for a filter on its result, but not from behind a generator.
-    result = f"_{uuid.uuid4().hex}"
+    result = unused_name()
     extended = df.withColumn(result, F.explode(F.array(computed(source))))
     return extended.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
+def filter_by(df: DataFrame, source: Column, is_kept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows for whose ``source`` the function is true, with all their columns."""
+    verdict = unused_name()
+    judged = with_computed(df, source, lambda values: [is_kept(values)], f"{verdict} boolean")
+    return judged.where(F.col(verdict)).drop(verdict)
+
+
 def map_batches(df: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
     """The rows that ``compute`` makes of each batch of ``df``."""
     return map_partitions(df, lambda batches: (rows for batch in batches for rows in compute(batch)), schema)
@@ -103,6 +117,7 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
     """Set the session up for Python tasks, and give ``schema`` in Spark's and in Arrow's terms."""
+    apply_job_settings(spark)
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
