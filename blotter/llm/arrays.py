@@ -64,5 +64,9 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """The logistic function. An overflow on the way still gives the right limit."""
+    odds_against = np.negative(x)
+    with np.errstate(over="ignore"):
+        np.exp(odds_against, out=odds_against)
+    odds_against += 1
+    return np.divide(1, odds_against, out=odds_against)

@@ -173,7 +173,7 @@ KINDS = (
     ),
     Kind(
         "phone",
-        hint=r"[0-9]",
+        hint=r"([0-9][ ().-]*){9}",
         base=regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
         loose=regex.compile(
             r"(?<![0-9])(?:\+[0-9]{1,3} ?)?(?:(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
@@ -194,7 +194,7 @@ KINDS = (
     ),
     Kind(
         "national_id",
-        hint=r"[0-9]",
+        hint=r"[0-9]{3}-[0-9]{2}-|[A-Z]{2}( ?[0-9]{2}){3}",
         base=None,
         loose=regex.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])|\b[A-Z]{2}(?: ?[0-9]{2}){3} ?[A-D]\b"),
         well_formed=_is_national_id,
@@ -214,7 +214,7 @@ KINDS = (
     ),
     Kind(
         "address",
-        hint=r"[0-9]",
+        hint=r"[0-9] \p{Lu}\p{Ll}+ \p{Lu}",
         base=None,
         loose=regex.compile(rf"(?<![\w.,-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}\b"),
         well_formed=lambda text: text[0] != "0" and len(set(text.split())) == len(text.split()),
