@@ -100,7 +100,8 @@ class Kind:
     """One kind of personal data.
 
     ``hint`` is a cheap RE2 pattern that every text with a candidate matches. Matches of ``base`` that are
-    ``well_formed`` always count; its other matches and those of ``loose`` are for the classifier to judge.
+    ``well_formed`` always count; its other matches and those of ``loose`` are for the classifier to judge. Where
+    much harmless text is well formed too, the format speaks for a candidate only if ``telling`` matches at its start.
     """
 
     name: str
@@ -110,6 +111,7 @@ class Kind:
     well_formed: Callable[[str], bool]
     gazetteer: Callable[[str], int]
     cues: frozenset[str]
+    telling: regex.Pattern = regex.compile("")
 
     def candidates(self, text: str) -> Iterator[tuple[int, int, bool]]:
         """The start and end of each candidate, and whether it is a base span."""
@@ -121,7 +123,7 @@ class Kind:
         """What each of ``LABELERS`` says of a candidate."""
         span, before = text[start:end], _WORD.findall(text[max(start - _CONTEXT_CHARACTERS, 0) : start].lower())
         return (
-            1 if self.well_formed(span) else -1,
+            int(bool(self.telling.match(text, start))) if self.well_formed(span) else -1,
             -(text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()),
             self.gazetteer(span),
             int(not self.cues.isdisjoint(before[-4:])),
@@ -220,6 +222,7 @@ KINDS = (
         well_formed=lambda text: text[0] != "0" and len(set(text.split())) == len(text.split()),
         gazetteer=lambda text: 1 if STREET_TYPES.intersection(text.lower().split()[2:]) else -1,
         cues=_words("address deliver home lived lives living resides ship"),
+        telling=regex.compile(rf"[0-9]+(?: {_CAPITALISED}){{2,4}}, \p{{Lu}}"),
     ),
     Kind(
         "name",
@@ -229,5 +232,6 @@ KINDS = (
         well_formed=lambda text: len(set(text.split())) == len(text.split()) <= 4,
         gazetteer=_vote_on_name,
         cues=_words("dear dr frau herr madame miss mme monsieur mr mrs ms name named prof señor señora signed sr sra"),
+        telling=regex.compile(rf"(?<=\b{_TITLE} )"),
     ),
 )
