@@ -41,9 +41,10 @@ def declared_report_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statements_with_bare_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``Warehouse.append``: rows that fill only some columns, added to a table; the other columns are null."""
+    """``Warehouse.insert``: values added by position to two listed columns; the other columns are null."""
     master = stored_copy(spark, data_dir, None, police.STATEMENT)
-    master.append(police.STATEMENT, reporter_links(read_table(spark, data_dir, police.REGISTER)))
+    links = reporter_links(read_table(spark, data_dir, police.REGISTER))
+    master.insert(police.STATEMENT, ["s_reported_crime_id", "d_witness_id"], links)
     return master.read(police.STATEMENT)
 
 

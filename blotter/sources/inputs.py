@@ -1,34 +1,68 @@
-"""Reading input tables from a location, whether it holds delivered extracts or stored tables."""
+"""Reading input tables from a location: delivered extracts, stored tables, or named tables of Spark's catalog.
 
+A location is a folder, or ``catalog:`` followed by what stands before each table's name, as in ``catalog:police.``
+for the tables of a database. A declared column that a table lacks is an error, never a column of nulls.
+"""
+
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.runtime import concurrently
+from blotter.session import apply_job_settings
 from blotter.sources.police import CODE_LISTS, LISTED_TABLES
-from blotter.sources.spec import TableSpec
-from blotter.sources.warehouse import Warehouse
+from blotter.sources.spec import MissingColumnsError, TableSpec
+from blotter.sources.warehouse import Load, Warehouse
+
+CATALOG = "catalog:"
+
+_FOOTER_THREADS = 64
 
 
 def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
-    """Read a table under its declared schema.
+    """Read a table under its declared schema. The case and order of its columns, and further ones, do not matter.
 
-    A table stored by a ``Warehouse`` at ``location`` is preferred, so every job also runs on a merged master.
+    In a folder, a table stored by a ``Warehouse`` is preferred, so every job also runs on a merged master.
     Otherwise the table is the extract ``<location>/<name>.parquet``, a file or a folder of files.
     """
-    stored = Warehouse(spark, location)
-    if stored.exists(spec):
-        return stored.read(spec)
-    if spec in LISTED_TABLES:
+    apply_job_settings(spark)
+    if loads := stored_loads(spark, location, spec):
+        return Warehouse(spark, location).read_loads(spec, loads)
+    name = catalog_name(location, spec)
+    if spec in LISTED_TABLES and not (name and spark.catalog.tableExists(name)):
         codes = read_table(spark, location, CODE_LISTS).where(F.col("list_name") == spec.name)
         return codes.select("code_id", "code_text").toDF(*spec.columns)
-    return spark.read.schema(spec.schema).parquet(extract_path(location, spec))
+    if name:
+        return spec.conform(spark.table(name))
+    require_extract_columns(spark, location, spec)
+    extract = spark.read.schema(spec.schema).parquet(extract_path(location, spec))
+    # Spark puts a column that comes from the names of folders last.
+    return extract if extract.columns == list(spec.columns) else spec.conform(extract)
 
 
 def read_tables(spark: SparkSession, location: str, *specs: TableSpec) -> list[DataFrame]:
-    """``read_table`` for several tables of one location."""
-    return [read_table(spark, location, spec) for spec in specs]
+    """``read_table`` for several tables of one location. One error names the missing columns of them all."""
+    tables, missing = [], []
+    for spec in specs:
+        try:
+            tables.append(read_table(spark, location, spec))
+        except MissingColumnsError as error:
+            missing += error.columns
+    if missing:
+        raise MissingColumnsError(missing)
+    return tables
+
+
+def catalog_name(location: str, spec: TableSpec) -> str | None:
+    """The table's name in Spark's catalog, if the location is there."""
+    return location.removeprefix(CATALOG) + spec.name if location.startswith(CATALOG) else None
+
+
+def stored_loads(spark: SparkSession, location: str, spec: TableSpec) -> list[Load]:
+    """The loads of the table, if a ``Warehouse`` has stored it at the location."""
+    return [] if location.startswith(CATALOG) else Warehouse(spark, location).loads(spec)
 
 
 def extract_path(location: str, spec: TableSpec) -> str:
@@ -36,6 +70,22 @@ def extract_path(location: str, spec: TableSpec) -> str:
     return f"{location.rstrip('/')}/{spec.name}.parquet"
 
 
+def require_extract_columns(spark: SparkSession, location: str, spec: TableSpec) -> None:
+    """Raise unless every file of the extract has every declared column. Only the files' footers are read.
+
+    Spark looks at one file, or at the union of all, and fills in nulls wherever a file falls short of that.
+    """
+    java = spark._jvm.org.apache
+    settings = java.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    settings.setInt("parquet.metadata.read.parallelism", _FOOTER_THREADS)
+    path = java.hadoop.fs.Path(extract_path(location, spec))
+    for entry in path.getFileSystem(settings).globStatus(path) or []:
+        for footer in java.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(settings, entry, True).toArray():
+            schema = footer.getParquetMetadata().getFileMetaData().getSchema().toString()
+            in_file = re.findall(r"^  (?:optional|required|repeated) \S+ (\w+)", schema, re.MULTILINE)
+            spec.require_columns([*in_file, *re.findall(r"/(\w+)=", footer.getFile().toString())])
+
+
 def stored_copy(spark: SparkSession, data_dir: str, out_dir: str | None, *specs: TableSpec) -> Warehouse:
     """The warehouse at ``out_dir``, after copying in those of the tables that it does not hold yet.
 

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 
+class ColumnError(ValueError):
+    """Rows do not have the columns that their table declares."""
+
+
+class MissingColumnsError(ColumnError):
+    """The ``columns``, each written ``table.column``, are absent. Reading them as nulls would hide the loss."""
+
+    def __init__(self, columns: Iterable[str]):
+        self.columns = sorted(set(columns))
+        super().__init__(f"missing columns: {', '.join(self.columns)}")
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """A column whose non-null values should occur in the one-column primary key of ``parent``."""
@@ -23,7 +35,10 @@ class ForeignKey:
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A flat table. Constraints are enforced by checked loads only; other writes store any row."""
+    """A flat table. Constraints are enforced by checked loads only; other writes store any row.
+
+    Each file of a table with ``sort_by`` is in that column's order, so a filter on it reads only the pages in range.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -32,6 +47,7 @@ class TableSpec:
     widths: Mapping[str, int] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: str | None = None
+    sort_by: str | None = None
 
     @classmethod
     def like(cls, name: str, df: DataFrame) -> TableSpec:
@@ -43,8 +59,28 @@ class TableSpec:
         """The columns in the notation that Spark's readers take."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    def require_columns(self, given: Iterable[str]) -> None:
+        """Raise unless every declared column is among the given names, in any case."""
+        folded = {name.lower() for name in given}
+        if missing := [f"{self.name}.{name}" for name in self.columns if name.lower() not in folded]:
+            raise MissingColumnsError(missing)
+
     def conform(self, df: DataFrame) -> DataFrame:
-        """``df`` with exactly the declared columns and types. Columns that it lacks are null."""
-        given = set(df.columns)
-        values = {name: f"`{name}`" if name in given else "NULL" for name in self.columns}
+        """``df`` with exactly the declared columns and types. Case, order and further columns do not matter."""
+        self.require_columns(df.columns)
+        return self._typed(df, {name.lower(): name for name in df.columns})
+
+    def by_position(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Rows whose listed ``columns`` take the values of ``df`` in order, whatever their names; others are null."""
+        listed = [name.lower() for name in columns]
+        if unknown := sorted(set(listed) - {name.lower() for name in self.columns}):
+            raise ColumnError(f"{self.name} has no column {', '.join(unknown)}")
+        if repeated := sorted({name for name in listed if listed.count(name) > 1}):
+            raise ColumnError(f"the list for {self.name} repeats {', '.join(repeated)}")
+        if len(listed) != len(df.columns):
+            raise ColumnError(f"the list for {self.name} has {len(listed)} columns for {len(df.columns)} values")
+        return self._typed(df.toDF(*listed), dict(zip(listed, listed, strict=True)))
+
+    def _typed(self, df: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+        values = {name: f"`{sources[name.lower()]}`" if name.lower() in sources else "NULL" for name in self.columns}
         return df.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items()))

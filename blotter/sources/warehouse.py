@@ -12,7 +12,9 @@ that a DataFrame keeps showing the table as it stood when it was read. Each tabl
 
 import logging
 import re
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,6 +126,10 @@ class Warehouse:
         """Add ``rows`` and return them as stored. A ``tag`` that was committed before adds nothing."""
         return self._write(spec, rows, APPEND, tag)
 
+    def insert(self, spec: TableSpec, columns: Sequence[str], rows: DataFrame, tag: str = "") -> DataFrame:
+        """``append`` by position through a column list, as SQL's ``INSERT`` does. Unlisted columns are null."""
+        return self.append(spec, spec.by_position(rows, columns), tag)
+
     def replace_partitions(self, spec: TableSpec, rows: DataFrame, tag: str = "") -> DataFrame:
         """Replace the partitions that occur in ``rows`` and leave the others as they are."""
         if not spec.partition_by:
@@ -146,6 +152,26 @@ class Warehouse:
         latest = next(fresh_starts, None)
         return [load.path for load in started if latest and load.number < latest.number]
 
+    def note(self, name: str) -> str | None:
+        """What ``pin`` has recorded under the name, if anything."""
+        path = self._path(f"{self.location}/_notes/{name}")
+        if not self._files.exists(path):
+            return None
+        with closing(self._files.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def pin(self, name: str, settings: str) -> None:
+        """Record the settings that a piece of work begins with, and refuse to go on with it under any others."""
+        if not re.fullmatch(r"\w[\w.-]*", name):
+            raise ValueError(f"a name may hold only letters, digits, '_', '.' and '-': {name!r}")
+        if self.note(name) is None:
+            draft = self._path(f"{self.location}/_notes/_{uuid.uuid4().hex}")
+            with closing(self._files.create(draft)) as stream:
+                stream.write(settings.encode())
+            self._files.rename(draft, self._path(f"{self.location}/_notes/{name}"))
+        if (recorded := self.note(name)) != settings:
+            raise ValueError(f"{name} in {self.location} was begun with other settings: {recorded}")
+
     def _write(self, spec: TableSpec, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         started = self._started(spec)
         if earlier := self._tagged(spec, started, tag):
@@ -162,7 +188,7 @@ class Warehouse:
         return self.read_loads(spec, [load])
 
     def _save(self, spec: TableSpec, rows: DataFrame, path: str) -> None:
-        writer = rows.write
+        writer = (rows.sortWithinPartitions(spec.sort_by) if spec.sort_by else rows).write
         if spec.partition_by:
             # Rebalancing gives each partition few files, yet spreads a large partition over many tasks.
             rows = rows.withColumn(_PARTITION, F.col(spec.partition_by)).hint("rebalance", _PARTITION)
@@ -170,7 +196,7 @@ class Warehouse:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
     def _no_rows(self, spec: TableSpec) -> DataFrame:
-        return spec.conform(self.spark.range(1).select().where(F.lit(False)))
+        return spec.by_position(self.spark.range(1).select().where(F.lit(False)), [])
 
     def _started(self, spec: TableSpec) -> list[Load]:
         """Every load folder, finished or not, oldest first."""

@@ -5,25 +5,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.inputs import extract_path
+from blotter.sources.inputs import catalog_name, extract_path, require_extract_columns
 from blotter.sources.spec import TableSpec
 from blotter.sources.warehouse import Warehouse
 
 # Takes a batch and the tag under which to store whatever it derives from it.
 BatchWriter = Callable[[DataFrame, str], None]
 
-# About a terabyte of ordinary files. Every batch scans the tables it is compared with, so batches should be large.
+# About a terabyte of ordinary files. Every batch opens the footers of the tables that it is compared with.
 FILES_PER_BATCH = 10_000
 
 
 def read_arrivals(
     spark: SparkSession, location: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The table's extract at ``location`` as a stream. New files go into the folder ``<name>.parquet``."""
-    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
+    """The table at ``location`` as a stream. An extract's new files go into the folder ``<name>.parquet``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if table := catalog_name(location, spec):
+        spec.require_columns(spark.table(table).columns)
+        return spec.conform(reader.table(table))
+    require_extract_columns(spark, location, spec)
     # Spark streams a plain path only if it is a folder. A pattern that matches just this path may be a file too.
     folder, _, name = re.sub(r"([\\*?\[\]{}])", r"\\\1", extract_path(location, spec)).rpartition("/")
-    return reader.parquet(f"{folder}/{{{name}}}")
+    return reader.schema(spec.schema).parquet(f"{folder}/{{{name}}}")
 
 
 def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, write: BatchWriter) -> None:
