@@ -80,6 +80,15 @@ def one_crime_per_id(
     A crime counts as known only if a master row has both its time and its station, or holds its id, so that
     an unrelated crime elsewhere at the same time no longer hides it. Of several offences the lowest type wins.
     """
+    with_free_id = best_reports(register, locations, stations, rules).join(
+        distinct_values(crimes, "reported_crime_id"), "reported_crime_id", "left_anti"
+    )
+    typed = with_lowest_type(with_free_id, offences, crime_types, rules)
+    return CRIME.conform(anti_join(typed, crimes, ["date_reported", "fk2_station_id"]))
+
+
+def best_reports(register: DataFrame, locations: DataFrame, stations: DataFrame, rules: MergeRules) -> DataFrame:
+    """The most advanced report of each crime with a time and a known location, as a master row without a type."""
     reports = register.where(present("crime_id", "reported_date")).select(
         rules.crime_id.alias("reported_crime_id"),
         F.col("reported_date").alias("date_reported"),
@@ -91,13 +100,13 @@ def one_crime_per_id(
     closed_first = F.col("crime_status") != CLOSED
     latest_closing_first = nulls_last(-epoch_micros("date_closed"))
     preference = [closed_first, latest_closing_first, "date_reported", "fk2_station_id"]
-    with_free_id = (
-        first_per_key(located.drop("location_id"), ["reported_crime_id"], preference)
-        .join(distinct_values(crimes, "reported_crime_id"), "reported_crime_id", "left_anti")
-        .join(_type_per_crime(offences, crime_types, rules), "reported_crime_id", "left")
-        .withColumn("fk1_crime_type_id", F.coalesce("crime_type_id", F.lit(rules.default_crime_type)))
-    )
-    return CRIME.conform(anti_join(with_free_id, crimes, ["date_reported", "fk2_station_id"]))
+    return first_per_key(located.drop("location_id"), ["reported_crime_id"], preference)
+
+
+def with_lowest_type(reports: DataFrame, offences: DataFrame, crime_types: DataFrame, rules: MergeRules) -> DataFrame:
+    """Give rows with distinct offset ids the lowest type among their offences, else the default one."""
+    typed = reports.join(_type_per_crime(offences, crime_types, rules), "reported_crime_id", "left")
+    return typed.withColumn("fk1_crime_type_id", F.coalesce("crime_type_id", F.lit(rules.default_crime_type)))
 
 
 def name_key(name: ColumnOrName) -> Column:

@@ -1,5 +1,6 @@
 """The parameters of a merge. Give each further regional source its own offsets and labels."""
 
+import json
 import tomllib
 from dataclasses import asdict, dataclass
 from pathlib import Path
@@ -44,6 +45,16 @@ class MergeRules:
     # By default identical new rows within one run are all added.
     drop_repeats: bool = False
 
+    @classmethod
+    def from_json(cls, text: str) -> "MergeRules":
+        """The rules that ``to_json`` wrote."""
+        fields = json.loads(text)
+        return cls(**fields | {"grade_bands": tuple(map(tuple, fields["grade_bands"]))})
+
+    def to_json(self) -> str:
+        """All rules on one line."""
+        return json.dumps(asdict(self))
+
     @property
     def crime_id(self) -> Column:
         return offset_key("crime_id", self.crime_offset)

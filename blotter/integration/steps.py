@@ -15,12 +15,12 @@ from blotter.functions.dates import add_days
 from blotter.functions.keys import offset_key
 from blotter.functions.text import clean_name, full_name, match_key, title_case, trim_to_null
 from blotter.integration.rules import DEFAULT_RULES, MergeRules, closing_date, master_status
-from blotter.operators.aggregates import distinct_values
+from blotter.operators.aggregates import append_rows, distinct_values
+from blotter.operators.id_sets import ids_without
 from blotter.operators.joins import (
     anti_join,
     anti_join_null_aware,
     inner_join,
-    left_join,
     lookup_or_default,
     require_parents,
     semi_join,
@@ -95,22 +95,29 @@ def new_crimes(
     The type is found by offence text and the station by city name; the lowest matching id wins. Both lookups
     happen before the register is joined, so the largest table is never shuffled on a text.
     """
-    located = lookup_or_default(
-        locations.select("location_id", clean_name("city_name").alias("station_name")),
-        stations,
-        on="station_name",
-        value="station_id",
-        default=rules.default_station,
-    )
-    typed = lookup_or_default(
-        keyed_offences(offences),
-        keyed_crime_types(crime_types),
-        on="match_key",
-        value="crime_type_id",
-        default=rules.default_crime_type,
-    )
-    reports = left_join(_at_new_times(register, crimes, rules), typed, "crime_id")
-    return inner_join(reports, located, "location_id").select(
+    return located_crimes(register, station_lookup(locations, stations, rules), offences, crime_types, crimes, rules)
+
+
+def station_lookup(locations: DataFrame, stations: DataFrame, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
+    """Each location row's ``location_id`` and the ``station_id`` that its crimes get."""
+    cities = locations.select("location_id", clean_name("city_name").alias("station_name"))
+    return lookup_or_default(cities, stations, "station_name", "station_id", rules.default_station).drop("station_name")
+
+
+def located_crimes(
+    register: DataFrame,
+    located: DataFrame,
+    offences: DataFrame,
+    crime_types: DataFrame,
+    crimes: DataFrame,
+    rules: MergeRules = DEFAULT_RULES,
+) -> DataFrame:
+    """``new_crimes``, given the ``station_lookup``. Reports are dropped first, and repeated per offence last."""
+    typed = lookup_or_default(keyed_offences(offences), keyed_crime_types(crime_types), "match_key", "crime_type_id")
+    # A blank offence for each crime without any makes this an inner join, whose hot keys Spark splits on both sides.
+    typed = append_rows([typed.where(present("crime_id")), ids_without(register, offences, "crime_id")])
+    reports = inner_join(_at_new_times(register, crimes, rules), located, "location_id")
+    return inner_join(reports, typed, "crime_id", null_safe=True).select(
         rules.crime_id.alias("reported_crime_id"),
         F.col("reported_date").alias("date_reported"),
         master_status().alias("crime_status"),
@@ -204,12 +211,21 @@ def _at_new_times(register: DataFrame, crimes: DataFrame, rules: MergeRules) ->
 
 @dataclass(frozen=True)
 class Step:
-    """A master table and how it gains rows: ``new_rows(*sources, *parents, target, rules)``."""
+    """A master table and how it gains rows: ``new_rows(*sources, *parents, target, rules)``.
+
+    ``id_map`` is a step that comes first and records which ids the rows will get. Repeating it adds nothing.
+    """
 
     target: TableSpec
     new_rows: Callable[..., DataFrame]
     sources: tuple[TableSpec, ...]
     parents: tuple[TableSpec, ...] = ()
+    id_map: "Step | None" = None
+
+    @property
+    def name(self) -> str:
+        """What a stored run knows this step by."""
+        return self.new_rows.__name__
 
     def preview(self, spark: SparkSession, data_dir: str, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
         """The whole table as it would be after this step alone, both databases being in ``data_dir``."""
@@ -218,6 +234,10 @@ class Step:
 
     def apply(self, source_dir: str, master: Warehouse, rules: MergeRules = DEFAULT_RULES, tag: str = "") -> DataFrame:
         """Compare the source with the master as it stands, commit the new rows and return them."""
+        if self.id_map:
+            if not master.exists(self.id_map.target):
+                master.create(self.id_map.target)
+            self.id_map.apply(source_dir, master, rules)
         sources = read_tables(master.spark, source_dir, *self.sources)
         rows = self._additions(*sources, *map(master.read, self.parents), master.read(self.target), rules=rules)
         return master.append(self.target, rows, tag)

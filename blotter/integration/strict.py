@@ -6,13 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import nulls_last, present
-from blotter.integration import repairs, steps
+from blotter.functions.text import title_case
+from blotter.integration import id_maps, repairs, steps
 from blotter.integration.crosswalk import build_crosswalk, person_per_reporter
+from blotter.integration.id_maps import CRIME_MAP, OFFICER_MAP
 from blotter.integration.people import PERSON, witness_persons
 from blotter.integration.rules import DEFAULT_RULES, MergeRules
+from blotter.integration.steps import Step
 from blotter.operators.aggregates import first_per_key
 from blotter.operators.joins import anti_join, inner_join, lookup_or_default, semi_join
-from blotter.sources.police import ALLOCATION, OFFICER, REGISTER, REPORTER, STATEMENT
+from blotter.sources.police import (
+    ALLOCATION,
+    CRIME,
+    EMPLOYEE,
+    LOCATION,
+    OFFICER,
+    REGISTER,
+    REPORTER,
+    STATEMENT,
+    STATION,
+    WITNESS,
+)
 
 
 def one_area_per_id(regions: DataFrame, areas: DataFrame, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
@@ -26,22 +40,63 @@ def one_witness_per_person(reporters: DataFrame, witnesses: DataFrame, rules: Me
     return build_crosswalk(reporters, witnesses, rules).new_witnesses
 
 
+def mapped_employees(
+    officers: DataFrame, officer_map: DataFrame, employees: DataFrame, rules: MergeRules = DEFAULT_RULES
+) -> DataFrame:
+    """One employee for each mapped id that the master lacks. The lowest officer id, then grade, wins."""
+    awaited = anti_join(officer_map, employees, {"master_id": "emp_id"})
+    rivals = inner_join(id_maps.named_officers(officers, rules), awaited, ["source_id", "name_key"])
+    return first_per_key(rivals, ["master_id"], ["source_id", "emp_grade"]).select(
+        F.col("master_id").alias("emp_id"), title_case("name_key").alias("emp_name"), "emp_grade"
+    )
+
+
+def mapped_crimes(
+    register: DataFrame,
+    locations: DataFrame,
+    offences: DataFrame,
+    crime_types: DataFrame,
+    stations: DataFrame,
+    crime_map: DataFrame,
+    crimes: DataFrame,
+    rules: MergeRules = DEFAULT_RULES,
+) -> DataFrame:
+    """One crime for each mapped id that the master lacks, taken from its most advanced report."""
+    awaited = anti_join(crime_map, crimes, {"master_id": "reported_crime_id"}).toDF("reported_crime_id", "master_id")
+    reports = repairs.best_reports(register, locations, stations, rules).join(awaited, "reported_crime_id")
+    typed = repairs.with_lowest_type(reports, offences, crime_types, rules)
+    return typed.withColumn("reported_crime_id", F.col("master_id"))
+
+
 def statements_by_person(
     register: DataFrame,
     reporters: DataFrame,
-    crimes: DataFrame,
+    crime_map: DataFrame,
     witnesses: DataFrame,
     statements: DataFrame,
     rules: MergeRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """One initial statement per merged crime and the lowest witness who is the same person as its reporter."""
+    """One initial statement per mapped crime and the lowest witness who is the same person as its reporter."""
     known = witness_persons(witnesses).groupBy(*PERSON).agg(F.min("witness_id").alias("d_witness_id"))
     mapped = inner_join(person_per_reporter(reporters), known, PERSON, null_safe=True)
-    links = inner_join(_merged_reports(register, crimes, rules), mapped, "reporter_id")
+    links = inner_join(_mapped_reports(register, crime_map, rules), mapped, "reporter_id")
     pairs = links.select(*STATEMENT.primary_key).distinct()
     return anti_join(pairs, statements, STATEMENT.primary_key).withColumns(rules.statement_labels)
 
 
+def mapped_allocations(
+    register: DataFrame,
+    crime_map: DataFrame,
+    officer_map: DataFrame,
+    allocations: DataFrame,
+    rules: MergeRules = DEFAULT_RULES,
+) -> DataFrame:
+    """One allocation per mapped crime and the lowest employee that its officer's id is mapped to."""
+    reports = _mapped_reports(register, crime_map, rules).withColumn("source_id", rules.allocated_emp_id)
+    links = lookup_or_default(reports, officer_map.withColumnRenamed("master_id", "emp_id"), "source_id", "emp_id")
+    return _one_allocation_per_pair(links, allocations, rules)
+
+
 def allocations_by_name(
     register: DataFrame,
     officers: DataFrame,
@@ -50,10 +105,25 @@ def allocations_by_name(
     allocations: DataFrame,
     rules: MergeRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """One allocation per merged crime and the lowest employee who has the name of its officer."""
+    """Without id maps: one allocation per imported crime and the lowest employee with the name of its officer.
+
+    A crime is imported if a master row has both its offset id and its time.
+    """
+    same_crime = {"s_reported_crime_id": "reported_crime_id", "reported_date": "date_reported"}
+    reports = semi_join(register.withColumn("s_reported_crime_id", rules.crime_id), crimes, same_crime)
     named = officers.select("officer_id", repairs.officer_name_key())
     named = lookup_or_default(named, employees.select("emp_id", repairs.name_key("emp_name")), "name_key", "emp_id")
-    links = lookup_or_default(_merged_reports(register, crimes, rules), named, {"police_id": "officer_id"}, "emp_id")
+    links = lookup_or_default(reports, named, {"police_id": "officer_id"}, "emp_id")
+    return _one_allocation_per_pair(links, allocations, rules)
+
+
+def _mapped_reports(register: DataFrame, crime_map: DataFrame, rules: MergeRules) -> DataFrame:
+    """The reports whose crime is in the master, with its id there."""
+    reports = inner_join(register.withColumn("source_id", rules.crime_id), crime_map, "source_id")
+    return reports.withColumnRenamed("master_id", "s_reported_crime_id")
+
+
+def _one_allocation_per_pair(links: DataFrame, allocations: DataFrame, rules: MergeRules) -> DataFrame:
     pairs = (
         links.where(present("emp_id"))
         .groupBy("s_reported_crime_id", F.col("emp_id").alias("d_emp_id"))
@@ -62,19 +132,16 @@ def allocations_by_name(
     return steps.as_allocations(anti_join(pairs, allocations, ALLOCATION.primary_key), rules)
 
 
-def _merged_reports(register: DataFrame, crimes: DataFrame, rules: MergeRules) -> DataFrame:
-    """The reports whose own crime is in the master, and not just some crime under their offset id."""
-    same_crime = {"s_reported_crime_id": "reported_crime_id", "reported_date": "date_reported"}
-    return semi_join(register.withColumn("s_reported_crime_id", rules.crime_id), crimes, same_crime)
-
+_MAP_OFFICERS = Step(OFFICER_MAP, id_maps.map_officers, (OFFICER,), (EMPLOYEE,))
+_MAP_CRIMES = Step(CRIME_MAP, id_maps.map_crimes, (REGISTER, LOCATION), (STATION, CRIME))
 
 STRICT_STEPS = (
     replace(steps.AREAS, new_rows=one_area_per_id),
     replace(steps.CRIME_TYPES, new_rows=repairs.normalized_crime_types),
     replace(steps.STATIONS, new_rows=repairs.stations_by_city),
-    replace(steps.EMPLOYEES, new_rows=repairs.normalized_officers),
+    Step(EMPLOYEE, mapped_employees, (OFFICER,), (OFFICER_MAP,), _MAP_OFFICERS),
     replace(steps.WITNESSES, new_rows=one_witness_per_person),
-    replace(steps.CRIMES, new_rows=repairs.one_crime_per_id),
-    replace(steps.STATEMENTS, new_rows=statements_by_person, sources=(REGISTER, REPORTER)),
-    replace(steps.ALLOCATIONS, new_rows=allocations_by_name, sources=(REGISTER, OFFICER)),
+    Step(CRIME, mapped_crimes, steps.CRIMES.sources, (*steps.CRIMES.parents, CRIME_MAP), _MAP_CRIMES),
+    Step(STATEMENT, statements_by_person, (REGISTER, REPORTER), (CRIME_MAP, WITNESS)),
+    Step(ALLOCATION, mapped_allocations, (REGISTER,), (CRIME_MAP, OFFICER_MAP)),
 )

@@ -55,6 +55,18 @@ def difference(ids: DataFrame, others: DataFrame) -> DataFrame:
     return paired.select(BLOCK, rest.alias(WORD)).where(F.col(WORD) != 0)
 
 
+def ids_without(df: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The distinct ids of ``df`` that ``others`` lack, and null if ``df`` has one. Only words are shuffled."""
+    sides = df.select(column, F.lit(True).alias("_ours")).union(others.select(column, F.lit(False)))
+    ours, theirs = (F.bit_or(F.when(side, _bit_of(column)).otherwise(0)) for side in (F.col("_ours"), ~F.col("_ours")))
+    words = sides.groupBy(block_of(column)).agg(ours.bitwiseAND(F.bitwise_not(theirs)), F.bool_or("_ours"))
+    block, word, is_ours = (words[place] for place in range(3))
+    words = words.select(block, F.when(block.isNull(), is_ours.cast("long")).otherwise(word).alias(WORD))
+    bits = words.where(F.col(WORD) != 0).withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    bits = bits.where(F.getbit(WORD, "_place") == 1)
+    return bits.select((F.shiftleft(BLOCK, _BLOCK_BITS) + F.col("_place")).alias(column))
+
+
 def _bit_of(column: str) -> Column:
     place = F.col(column).bitwiseAND(2**_BLOCK_BITS - 1).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -16,8 +16,8 @@ from blotter.integration.strict import STRICT_STEPS
 from blotter.operators.aggregates import append_rows, row_counts
 from blotter.operators.id_sets import count_ids
 from blotter.runtime import job
-from blotter.sources.inputs import stored_copy
-from blotter.sources.police import MASTER_TABLES
+from blotter.sources.inputs import read_tables, stored_copy
+from blotter.sources.police import MASTER_TABLES, SOURCE_TABLES
 from blotter.sources.spec import TableSpec
 from blotter.sources.warehouse import Load, Warehouse
 
@@ -31,7 +31,8 @@ class IntegrationRun:
     """One merge of a source into ``master``, over as many attempts as it takes.
 
     Each step's load is tagged with the run and the attempt. The tag commits together with the rows, so the
-    master itself is the lasting record of progress and can never disagree with it.
+    master itself is the lasting record of progress and can never disagree with it. The rules and steps are
+    recorded before the first load, and every later attempt is held to them.
     """
 
     master: Warehouse
@@ -48,7 +49,12 @@ class IntegrationRun:
     def attempt(
         self, source_dir: str, rules: MergeRules = DEFAULT_RULES, steps: Sequence[Step] = STANDARD_STEPS
     ) -> None:
-        """Run the steps that are not committed yet, in order. An error leaves earlier steps in place."""
+        """Run the steps that are not committed yet, in order. An error leaves earlier steps in place.
+
+        A source that lacks a column is refused before any step runs.
+        """
+        read_tables(self.master.spark, source_dir, *SOURCE_TABLES)
+        self.master.pin(f"run.{self.run_id}", "\n".join([rules.to_json(), *(step.name for step in steps)]))
         done = self.attempts()
         tag = f"run.{self.run_id}.attempt.{max(done.values(), default=0) + 1}"
         log.info("starting %s; already merged: %s", tag, sorted(done) or "nothing")
@@ -56,6 +62,14 @@ class IntegrationRun:
             if step.target.name not in done:
                 step.apply(source_dir, self.master, rules, tag)
 
+    def resume(self, source_dir: str) -> None:
+        """Make another attempt, with the rules and steps that the run began with."""
+        rules, *names = (self.master.note(f"run.{self.run_id}") or "").split("\n")
+        known = {step.name: step for step in (*STANDARD_STEPS, *STRICT_STEPS)}
+        if not names or not known.keys() >= set(names):
+            raise LookupError(f"the steps of run {self.run_id} are not known; repeat its call with that run_id")
+        self.attempt(source_dir, MergeRules.from_json(rules), [known[name] for name in names])
+
     def attempts(self) -> dict[str, int]:
         """For each table whose step is committed, the attempt that did it."""
         return {spec.name: int(_STEP_TAG.fullmatch(load.tag)["attempt"]) for spec, load in self._commits().items()}
@@ -156,12 +170,9 @@ def run_strict_integration(
 
 @job
 def finish_integration(spark: SparkSession, source_dir: str, master_dir: str) -> DataFrame:
-    """Finish the latest ``run_integration`` from where it stopped, adding no row twice.
-
-    A run with other rules or steps is finished by repeating its call with the ``run_id`` that it logged.
-    """
+    """Finish the latest merge from where it stopped, under its own rules and steps, adding no row twice."""
     run = IntegrationRun.latest(Warehouse(spark, master_dir))
-    run.attempt(source_dir)
+    run.resume(source_dir)
     return run.progress()
 
 

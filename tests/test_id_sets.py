@@ -33,3 +33,10 @@ def test_repeats_count_once_and_nulls_not_at_all(sides):
 
 def test_consecutive_ids_share_rows(spark):
     assert id_sets.id_set(spark.range(6_400), "id").count() == 100
+
+
+@pytest.mark.parametrize("with_null", [[], [None]])
+def test_ids_without_a_partner_are_listed_once(spark, with_null):
+    ours = frame(spark, "id long", list(zip([-(2**63), -65, -1, 0, 63, 63, 64, 2**63 - 1, *with_null])))
+    theirs = frame(spark, "id long", list(zip([-1, 0, 5, 64, None])))
+    assert bag(id_sets.ids_without(ours, theirs, "id")) == bag(list(zip([-(2**63), -65, 63, 2**63 - 1, *with_null])))

@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from blotter.integration import case_status, crosswalk, repairs
+from blotter.integration import case_status, crosswalk, repairs, steps
 from blotter.sources import police
 from blotter.sources.inputs import read_tables
 from blotter.star.admission import admit_crimes
@@ -12,6 +13,8 @@ from tests.support import plan_of
 
 pytestmark = pytest.mark.usefixtures("tiny_partitions")
 
+CRIME_STEP_INPUTS = [police.REGISTER, police.LOCATION, police.OFFENCE, police.CRIME_TYPE, police.STATION, police.CRIME]
+
 
 def admitted_crimes(*tables):
     return admit_crimes(*tables).admitted
@@ -23,10 +26,7 @@ def admitted_crimes(*tables):
         (admitted_crimes, [police.CRIME, police.STATION, police.CRIME_TYPE]),
         (crosswalk.person_per_reporter, [police.REPORTER]),
         (repairs.normalized_officers, [police.OFFICER, police.EMPLOYEE]),
-        (
-            repairs.one_crime_per_id,
-            [police.REGISTER, police.LOCATION, police.OFFENCE, police.CRIME_TYPE, police.STATION, police.CRIME],
-        ),
+        (repairs.one_crime_per_id, CRIME_STEP_INPUTS),
     ],
 )
 def test_each_map_task_sends_only_its_best_row_of_a_key(spark, hostile_dir, choose, inputs):
@@ -40,3 +40,21 @@ def test_an_upsert_reads_the_register_once(spark, hostile_dir):
     merged.collect()
     final_plan, _, _ = plan_of(merged).partition("== Initial Plan ==")
     assert final_plan.count("FileScan parquet [crime_id") == 1, final_plan
+
+
+def test_the_crime_step_joins_the_register_once_per_key(spark, hostile_dir):
+    plan = plan_of(steps.new_crimes(*read_tables(spark, hostile_dir, *CRIME_STEP_INPUTS)))
+    assert plan.count("Exchange hashpartitioning") < 15, plan
+    assert plan.count("SortMergeJoin") == 5, plan
+
+
+@pytest.mark.parametrize("hot_table", [police.REGISTER, police.OFFENCE], ids=lambda spec: spec.name)
+def test_the_crime_step_splits_a_hot_crime_on_either_side(spark, sample_dir, hot_table):
+    tables = dict(zip(CRIME_STEP_INPUTS, read_tables(spark, sample_dir, *CRIME_STEP_INPUTS), strict=True))
+    hot_id = F.when(F.col("crime_id") % 3 == 0, -1).otherwise(F.col("crime_id"))
+    # Rows with one id compress well, and would not stand out by their size unless there are many.
+    copies = F.explode(F.expr(f"sequence(1, if(crime_id = -1, {100 if hot_table is police.OFFENCE else 9}, 1))"))
+    tables[hot_table] = tables[hot_table].withColumn("crime_id", hot_id).withColumn("copy", copies).repartition(8)
+    crimes = steps.new_crimes(*tables.values())
+    crimes.collect()
+    assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(crime_id", plan_of(crimes))

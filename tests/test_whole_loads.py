@@ -5,7 +5,9 @@ from dataclasses import replace
 import pytest
 
 from blotter.integration import sql
+from blotter.integration.id_maps import CRIME_MAP, OFFICER_MAP
 from blotter.integration.rules import DEFAULT_RULES
+from blotter.integration.steps import STANDARD_STEPS
 from blotter.integration.strict import STRICT_STEPS
 from blotter.operators.constraints import check_foreign_key, check_primary_key, inspect_rows
 from blotter.plans.integration import (
@@ -95,13 +97,66 @@ def test_the_strict_merge_links_through_identity(spark, tmp_path, out_dir):
     }
 
 
+def test_the_strict_merge_gives_fresh_ids_where_strangers_hold_the_offset_ones(spark, tmp_path, warehouse):
+    # Made-up records. The merge dies after mapping the crimes and before adding them.
+    monday, tuesday, friday = (at(f"2024-01-0{day} 10:00:00") for day in (1, 2, 5))
+    tables = {
+        police.LOCATION: [(1, "ely", 3)],
+        police.OFFICER: [(7, "ann", None, "lee", 2), (8, "ANN", "", "LEE", 6)],
+        police.REGISTER: [(n, time, "open", friday, 1, None, 8) for n, time in enumerate([monday, tuesday] * 2)],
+        police.STATION: [(5, "Ely", 3)],
+        police.EMPLOYEE: [(2007, "Di Fox", 1)],
+        police.CRIME: [(1000, friday, "OPEN", None, 101, 5), (77, tuesday, "OPEN", None, 101, 5)],
+    }
+    source = write_extracts(tmp_path / "in", tables)
+    with stopping_at(police.CRIME.name, write_number=2), pytest.raises(Stopped):
+        run_strict_integration(spark, source, warehouse.location)
+    finish_integration(spark, source, warehouse.location)
+
+    assert bag(warehouse.read(OFFICER_MAP)) == bag([(2007, "ANN LEE", 2008), (2008, "ANN LEE", 2008)])
+    assert bag(warehouse.read(police.EMPLOYEE)) == bag([(2007, "Di Fox", 1), (2008, "Ann Lee", 1)])
+    assert bag(warehouse.read(CRIME_MAP)) == bag([(1000, 1004), (1001, 77), (1002, 1002), (1003, 1003)])
+    crimes = [(1004, monday), (77, tuesday), (1002, monday), (1003, tuesday)]
+    stored = warehouse.read(police.CRIME).select("reported_crime_id", "date_reported")
+    assert bag(stored) == bag([(1000, friday), *crimes])
+    allocations = warehouse.read(police.ALLOCATION).select("s_reported_crime_id", "work_start_date", "d_emp_id")
+    assert bag(allocations) == bag([(*crime, 2008) for crime in crimes])
+
+
+def test_a_stopped_run_is_finished_under_its_own_rules_and_no_others(spark, tmp_path, warehouse):
+    # Made-up records.
+    tables = {
+        police.LOCATION: [(1, "ely", 3)],
+        police.REPORTER: [(1, "bo", "1 Mill Row")],
+        police.REGISTER: [(1, at("2024-01-01 10:00:00"), "open", None, 1, 1, None)],
+    }
+    source = write_extracts(tmp_path / "in", tables)
+    rules = replace(DEFAULT_RULES, crime_offset=5_000_000, witness_offset=5_000_000)
+    with stopping_at(police.CRIME.name, write_number=2), pytest.raises(Stopped):
+        merge_source(spark, source, warehouse.location, "north", rules)
+    for other_plan in [(DEFAULT_RULES, STANDARD_STEPS), (rules, STRICT_STEPS)]:
+        with pytest.raises(ValueError, match="other settings"):
+            merge_source(spark, source, warehouse.location, "north", *other_plan)
+    finish_integration(spark, source, warehouse.location)
+    assert bag(warehouse.read(police.STATEMENT)) == bag([(5_000_001, 5_000_001, "Initial Report", "Wales")])
+
+
 @pytest.mark.usefixtures("scalable_plans_only")
 def test_the_strict_merge_adds_no_orphan_link_and_nothing_twice(spark, sample_dir, warehouse):
     run_strict_integration(spark, sample_dir, warehouse.location)
     added = IntegrationRun.latest(warehouse).added()
     for spec, rows in added.items():
         assert not rows.isEmpty()
-        assert check_primary_key(rows, spec.primary_key).isEmpty()
+        with_added_keys = warehouse.read(spec).join(rows, list(spec.primary_key), "left_semi")
+        assert check_primary_key(with_added_keys, spec.primary_key).isEmpty()
+    loadable = """
+    SELECT DISTINCT crime_id + 1000 FROM src_crime_register SEMI JOIN src_location USING (location_id)
+    WHERE crime_id IS NOT NULL AND reported_date IS NOT NULL
+    """
+    crime_map = warehouse.read(CRIME_MAP)
+    assert bag(crime_map.select("source_id")) == expected(sample_dir, loadable)
+    assert check_primary_key(crime_map, ["master_id"]).isEmpty()
+    assert check_foreign_key(crime_map, "master_id", warehouse.read(police.CRIME), "reported_crime_id").isEmpty()
     for spec in (police.STATEMENT, police.ALLOCATION):
         for link in spec.foreign_keys:
             assert check_foreign_key(added[spec], link.column, warehouse.read(link.parent), link.parent_key).isEmpty()
