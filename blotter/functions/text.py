@@ -5,6 +5,7 @@ result would be empty. Trimming strips the space character only: tabs and no-bre
 """
 
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +47,23 @@ def title_case(text: ColumnOrName) -> Column:
     return _capitalise_words(empty_to_null(text))
 
 
+def title_case_within(text: ColumnOrName, width: int) -> Column:
+    """``title_case``, except that where it would exceed ``width``, characters that become several stay as they are.
+
+    A leading ``ß`` becomes ``SS``, for example, and ``İ`` is the one letter that grows in lower case.
+    """
+
+    def capitalise(piece: Column) -> Column:
+        first, rest = F.substring(piece, 1, 1), F.substr(piece, F.lit(2))
+        letters = (F.split(each, "") for each in (rest, F.lower(F.translate(rest, "İ", "I"))))
+        lowered = F.zip_with(*letters, lambda given, lower: F.when(given == "İ", given).otherwise(lower))
+        raised = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
+        return F.concat(raised, F.array_join(lowered, ""))
+
+    full = title_case(text)
+    return F.when(F.length(full) > width, _word_by_word(as_column(text), capitalise)).otherwise(full)
+
+
 def concat_text(*texts: ColumnOrName) -> Column:
     """The texts end to end, with null counting as empty."""
     return empty_to_null(F.concat_ws("", *texts))
@@ -88,6 +106,9 @@ def _capitalise_words(text: Column) -> Column:
     def capitalise(piece: Column) -> Column:
         return F.concat(F.upper(F.substring(piece, 1, 1)), F.lower(F.substr(piece, F.lit(2))))
 
-    word_by_word = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(WORD_OR_GAP), 0), capitalise), "")
     # Most names arrive tidy, and recognising one costs far less than taking it apart.
-    return F.when(text.rlike(TIDY_ASCII_WORDS), text).otherwise(word_by_word)
+    return F.when(text.rlike(TIDY_ASCII_WORDS), text).otherwise(_word_by_word(text, capitalise))
+
+
+def _word_by_word(text: Column, change: Callable[[Column], Column]) -> Column:
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(WORD_OR_GAP), 0), change), "")

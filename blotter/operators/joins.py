@@ -7,7 +7,7 @@ right side's key, which Spark shuffles afresh. Where *both* sides have one row p
 plain ``DataFrame.join`` is better because it saves that shuffle.
 
 The joins ask for no broadcast, so Spark picks one only for a side under the session's size limit. Where its
-estimate is far too high, ``broadcast_if_small`` and ``narrow_to`` count the rows and then ask. A side that
+estimate is far too high, ``broadcast_if_small`` and ``flag_members`` count the rows and then ask. A side that
 only says which ids exist is reduced to an id set, which is usually far smaller than its distinct ids.
 
 ``on`` is a column name, a list of names that both sides share, or a mapping from left to right names. The
@@ -42,7 +42,7 @@ def left_join(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:
     share one shuffle of ``left``. Prefer ``lookup`` when ``right`` has at most one row per key.
     """
     # Compared null-safely, neither branch gets a null filter on ``left`` that the other lacks.
-    right = right.where(present(*_key_pairs(on).values()))
+    right = right.where(present(*key_pairs(on).values()))
     matches, misses = (join(left, right, on, null_safe=True) for join in (inner_join, anti_join))
     return matches.unionByName(misses, allowMissingColumns=True)
 
@@ -54,20 +54,37 @@ def lookup(df: DataFrame, unique: DataFrame, on: JoinKeys, null_safe: bool = Fal
 
 def lookup_or_default(df: DataFrame, table: DataFrame, on: JoinKeys, value: str, default: Any = None) -> DataFrame:
     """Add the lowest ``value`` among the matching rows of ``table``, else ``default``. Keeps the row count."""
-    lowest = table.groupBy(*_key_pairs(on).values()).agg(F.min(value).alias(value))
+    lowest = table.groupBy(*key_pairs(on).values()).agg(F.min(value).alias(value))
     return lookup(df, lowest, on).withColumn(value, F.coalesce(value, F.lit(default)))
 
 
 def flag_matches(df: DataFrame, target: DataFrame, on: JoinKeys, name: str, null_safe: bool = False) -> DataFrame:
     """Add the boolean column ``name``: whether some row of ``target`` has the key."""
     if not null_safe and _matches_ids(df, target, on):
-        ((ours, theirs),) = _key_pairs(on).items()
+        ((ours, theirs),) = key_pairs(on).items()
         found = lookup(df.select("*", id_sets.block_of(ours)), id_sets.id_set(target, theirs), id_sets.BLOCK)
         return found.select(*df.columns, id_sets.is_in_word(ours).alias(name))
     keys = _distinct_keys(target, on).withColumn(name, F.lit(True))
     return lookup(df, keys, on, null_safe).withColumn(name, F.col(name).isNotNull())
 
 
+def flag_members(
+    df: DataFrame, dimension: DataFrame, on: JoinKeys, name: str, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """``flag_matches`` for a fact and the ids of a dimension, most of whose rows refer to a few neighbouring ids.
+
+    An id set of at most ``max_rows`` blocks is broadcast. A larger dimension is joined on the id itself, because
+    joining on blocks would put most of the fact under one key.
+    """
+    ((ours, theirs),) = key_pairs(on).items()
+    members = id_sets.id_set(dimension, theirs)
+    if _is_under_broadcast_limit(members) or members.count() <= max_rows:
+        found = df.select("*", id_sets.block_of(ours)).join(F.broadcast(members), id_sets.BLOCK, "left")
+        return found.select(*df.columns, id_sets.is_in_word(ours).alias(name))
+    keys = _distinct_keys(dimension, on).withColumn(name, F.lit(True))
+    return lookup(df, keys, on).withColumn(name, F.col(name).isNotNull())
+
+
 def semi_join(df: DataFrame, target: DataFrame, on: JoinKeys, null_safe: bool = False) -> DataFrame:
     """The rows whose key occurs in ``target``."""
     return _filter_by_match(df, target, on, null_safe, matched=True)
@@ -105,39 +122,33 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def narrow_to(table: DataFrame, probe: DataFrame, on: JoinKeys, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A part of ``table`` that holds every match of ``probe``, so that a small batch need not shuffle it all.
-
-    Only eight bytes of hash per probe row are broadcast. A probe over ``max_rows`` gets the whole table.
-    """
-    if probe.count() > max_rows:
-        return table
-    pairs, types = _key_pairs(on), dict(table.dtypes)
-    comparable = (F.col(ours).try_cast(types[theirs]) for ours, theirs in pairs.items())
-    hashes = probe.select(F.xxhash64(*comparable).alias("_probe_hash"))
-    return table.join(F.broadcast(hashes), F.xxhash64(*pairs.values()) == F.col("_probe_hash"), "left_semi")
-
-
-def _key_pairs(on: JoinKeys) -> Mapping[str, str]:
+def key_pairs(on: JoinKeys) -> Mapping[str, str]:
+    """``on`` as a mapping from left to right names."""
     if isinstance(on, Mapping):
         return on
     return {name: name for name in ([on] if isinstance(on, str) else on)}
 
 
+def _is_under_broadcast_limit(df: DataFrame) -> bool:
+    """Whether Spark would broadcast the frame unasked, which saves counting it."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _matches_ids(df: DataFrame, target: DataFrame, on: JoinKeys) -> bool:
-    pairs = _key_pairs(on)
+    pairs = key_pairs(on)
     return id_sets.is_id(df, list(pairs)) and id_sets.is_id(target, list(pairs.values()))
 
 
 def _distinct_keys(target: DataFrame, on: JoinKeys) -> DataFrame:
-    return target.select(*_key_pairs(on).values()).distinct()
+    return target.select(*key_pairs(on).values()).distinct()
 
 
 def _filter_by_match(df: DataFrame, target: DataFrame, on: JoinKeys, null_safe: bool, matched: bool) -> DataFrame:
     types = dict(df.dtypes)
     # Text keys are cleaned on the way in. Spark would push a semi or anti join below that cleaning and then
     # repeat it to shuffle, to sort and to compare; it leaves an outer join where it is.
-    matches_text = any(types[name] == "string" for name in _key_pairs(on))
+    matches_text = any(types[name] == "string" for name in key_pairs(on))
     if matches_text or (not null_safe and _matches_ids(df, target, on)):
         flagged = flag_matches(df, target, on, "_matched", null_safe)
         return flagged.where(F.col("_matched") == matched).drop("_matched")
@@ -145,7 +156,7 @@ def _filter_by_match(df: DataFrame, target: DataFrame, on: JoinKeys, null_safe:
 
 
 def _join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, null_safe: bool) -> DataFrame:
-    pairs = _key_pairs(on)
+    pairs = key_pairs(on)
     if not null_safe:
         right = right.where(present(*pairs.values()))
     # Spark sees through a cast, a ``coalesce`` or a null test of a key that cannot be null, but not through this.

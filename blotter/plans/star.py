@@ -28,15 +28,15 @@ def build_star(spark: SparkSession, master_dir: str, warehouse_dir: str | None =
     before it is written, and a failed check stops the build with that table empty.
     """
     star, master = Warehouse(spark, warehouse_dir).star, StarInputs.read(spark, master_dir)
-    star.drop(tables.FACT_CRIME, *tables.DIMENSIONS, *_REJECTS_OF.values())
+    star.drop(tables.CRIME_TYPE_BRIDGE, tables.FACT_CRIME, *tables.DIMENSIONS, *_REJECTS_OF.values())
     concurrently(spark, [partial(star.create, spec) for spec in tables.STAR_TABLES])
 
     rejects = {
-        tables.REJECTED_CRIME: master.crime_admission().rejected,
         tables.REJECTED_STATION: admit_stations(master.stations).rejected,
         tables.REJECTED_CRIMETYPE: admit_crime_types(master.crime_types).rejected,
     }
-    loaded, _ = concurrently(spark, [partial(load_star, star, master), partial(replace_tables, star, rejects)])
+    load = partial(load_star, star, master, keep_rejects=True)
+    loaded, _ = concurrently(spark, [load, partial(replace_tables, star, rejects)])
 
     sizes = row_counts(
         row_count={spec.name: star.read(spec) for spec in tables.STAR_TABLES},

@@ -1,16 +1,17 @@
 """Ways to load stored tables: several at once, under their constraints, or by insert-only merge."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from blotter.operators.aggregates import append_rows
 from blotter.operators.constraints import Findings, inspect_rows
-from blotter.operators.joins import JoinKeys, anti_join, narrow_to, semi_join
+from blotter.operators.joins import JoinKeys, anti_join, semi_join
+from blotter.operators.narrowing import narrow_to
 from blotter.runtime import concurrently
-from blotter.sources.spec import TableSpec
+from blotter.sources.spec import ColumnError, TableSpec
 from blotter.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,17 +36,27 @@ def load_checked(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, tag: st
     Foreign keys are tested against the parents stored in the same warehouse. ``rows`` is evaluated for the
     check and again for the write, so checkpoint it first if it is costly.
     """
-    findings = _require_valid(warehouse, spec, rows)
+    parents = {link.parent.name: warehouse.read(link.parent) for link in spec.foreign_keys}
+    findings = _require_valid(spec, rows, parents)
     warehouse.replace(spec, rows, tag)
     return findings
 
 
 def append_checked(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, tag: str = "") -> DataFrame:
-    """Append and return ``rows`` if the table then still meets its constraints; otherwise raise."""
+    """Append and return ``rows`` if the table then still meets its constraints; otherwise raise.
+
+    Of the table and its parents, only the parts that the rows' keys lie in are read.
+    """
+
+    def referred_to(parent: TableSpec) -> DataFrame:
+        used = append_rows(rows.select(link.column).toDF("key") for link in spec.foreign_keys if link.parent is parent)
+        return narrow_to(warehouse.read(parent), used, {"key": parent.primary_key[0]})
+
     if not warehouse.has_load(spec, tag):
         stored = narrow_to(warehouse.read(spec), rows, spec.primary_key)
         rivals = semi_join(stored, rows, spec.primary_key)
-        _require_valid(warehouse, spec, append_rows([spec.conform(rows), rivals]))
+        parents = {link.parent.name: referred_to(link.parent) for link in spec.foreign_keys}
+        _require_valid(spec, append_rows([spec.conform(rows), rivals]), parents)
     return warehouse.append(spec, rows, tag)
 
 
@@ -80,8 +91,20 @@ def insert_missing(
     return warehouse.append(spec, anti_join(rows, warehouse.read(spec), on, null_safe))
 
 
-def _require_valid(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Findings:
-    parents = {link.parent.name: warehouse.read(link.parent) for link in spec.foreign_keys}
+def insert_each(warehouse: Warehouse, spec: TableSpec, loads: Iterable[tuple[Sequence[str], DataFrame]]) -> DataFrame:
+    """Insert each ``(column list, rows)`` in turn, and return the table.
+
+    A load whose list does not fit writes nothing. Its reason is logged, and the others go ahead.
+    """
+    for columns, rows in loads:
+        try:
+            warehouse.insert(spec, columns, rows)
+        except ColumnError as refusal:
+            log.warning("load refused: %s", refusal)
+    return warehouse.read(spec)
+
+
+def _require_valid(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame]) -> Findings:
     findings = inspect_rows(rows, spec, parents)
     if findings.refused:
         raise ConstraintError(spec, findings)

@@ -1,74 +1,39 @@
 """Which master rows the star can take. Every row is either admitted or rejected with a reason; none is cut."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.conditions import ColumnOrName, all_of, first_met, nulls_last, present
-from blotter.functions.text import title_case, trim_to_null
-from blotter.operators.aggregates import append_rows, first_per_key
-from blotter.operators.joins import flag_matches
-from blotter.operators.ordering import surplus_rows
+from blotter.functions.conditions import all_of, nulls_last, present
+from blotter.functions.text import title_case_within, trim_to_null
+from blotter.operators.admission import Admission
+from blotter.operators.joins import flag_members
 from blotter.sources.police import STATUSES
 from blotter.star.tables import TEXT_WIDTH
 
 
-@dataclass(frozen=True)
-class Admission:
-    """Master rows, what each must meet, and the order of ``preference`` among fit rows of one id.
-
-    The requirements are keyed by the reason for failing them; a row is rejected for the first that is not true.
-    The id is the first column, and columns that start with an underscore only serve the requirements.
-    """
-
-    rows: DataFrame
-    requirements: Mapping[str, Column]
-    preference: Sequence[ColumnOrName]
-
-    @cached_property
-    def candidates(self) -> DataFrame:
-        """The rows that are fit in themselves; an id may still repeat."""
-        return self.rows.where(all_of(self.requirements.values())).select(*self._columns)
-
-    @property
-    def admitted(self) -> DataFrame:
-        """The preferred candidate of each id."""
-        return first_per_key(self.candidates, self._columns[:1], self.preference)
-
-    @property
-    def rejected(self) -> DataFrame:
-        """All other rows, as stored, with their ``reason``."""
-        reason = first_met((~holds.eqNullSafe(True), name) for name, holds in self.requirements.items())
-        unfit = self.rows.select(*self._columns, reason.alias("reason")).where(present("reason"))
-        runners_up = surplus_rows(self.candidates, self._columns[:1], self.preference)
-        return append_rows([unfit, runners_up.withColumn("reason", F.lit("repeated_id"))])
-
-    @property
-    def _columns(self) -> list[str]:
-        return [name for name in self.rows.columns if not name.startswith("_")]
+def star_station_name() -> Column:
+    """A station's name as the star shows it. One that fits as the master has it also fits in this form."""
+    return title_case_within("station_name", TEXT_WIDTH)
 
 
 def admit_stations(stations: DataFrame) -> Admission:
-    """A station needs an id and a name that fits. The smallest name wins, then the lowest area."""
-    name = title_case("station_name")
-    requirements = _member_requirements("station_id", "station_name", stored_text=name)
-    return Admission(stations, requirements, [name, nulls_last("fk1_area_id"), "station_name"])
+    """A station needs an id and a name that fits as given. The smallest name wins, then the lowest area."""
+    preference = [star_station_name(), nulls_last("fk1_area_id"), "station_name"]
+    return Admission(stations, _station_requirements(), preference)
 
 
 def admit_crime_types(crime_types: DataFrame) -> Admission:
     """A crime type needs an id and a description that fits once trimmed. The smallest description wins."""
-    requirements = _member_requirements("crime_type_id", "crime_type_desc", stored_text=F.trim("crime_type_desc"))
-    return Admission(crime_types, requirements, [nulls_last(trim_to_null("crime_type_desc")), "crime_type_desc"])
+    preference = [nulls_last(trim_to_null("crime_type_desc")), "crime_type_desc"]
+    return Admission(crime_types, _type_requirements(), preference)
 
 
 def admit_crimes(crimes: DataFrame, stations: DataFrame, crime_types: DataFrame) -> Admission:
     """A crime needs an id and a member in all four dimensions. The lowest type, station, time and status wins."""
-    station_ids, type_ids = admit_stations(stations).candidates, admit_crime_types(crime_types).candidates
-    rows = flag_matches(crimes.drop("date_closed"), station_ids, {"fk2_station_id": "station_id"}, "_has_station")
-    rows = flag_matches(rows, type_ids, {"fk1_crime_type_id": "crime_type_id"}, "_has_type")
+    station_ids = stations.where(all_of(_station_requirements().values()))
+    type_ids = crime_types.where(all_of(_type_requirements().values()))
+    rows = flag_members(crimes.drop("date_closed"), station_ids, {"fk2_station_id": "station_id"}, "_has_station")
+    rows = flag_members(rows, type_ids, {"fk1_crime_type_id": "crime_type_id"}, "_has_type")
     requirements = {
         "missing_id": present("reported_crime_id"),
         "bad_status": F.col("crime_status").isin(*STATUSES),
@@ -79,9 +44,17 @@ def admit_crimes(crimes: DataFrame, stations: DataFrame, crime_types: DataFrame)
     return Admission(rows, requirements, ["fk1_crime_type_id", "fk2_station_id", "date_reported", "crime_status"])
 
 
-def _member_requirements(id_column: str, text: str, stored_text: Column) -> dict[str, Column]:
+def _station_requirements() -> dict[str, Column]:
+    return _member_requirements("station_id", "station_name", measured=F.col("station_name"))
+
+
+def _type_requirements() -> dict[str, Column]:
+    return _member_requirements("crime_type_id", "crime_type_desc", measured=F.trim("crime_type_desc"))
+
+
+def _member_requirements(id_column: str, text: str, measured: Column) -> dict[str, Column]:
     return {
         "missing_id": present(id_column),
         "missing_name": F.col(text) != "",
-        "name_too_long": F.length(stored_text) <= TEXT_WIDTH,
+        "name_too_long": F.length(measured) <= TEXT_WIDTH,
     }

@@ -1,4 +1,8 @@
-"""Adding newly merged crimes to a stored star, at a cost that follows the new rows rather than the whole fact."""
+"""Adding newly merged crimes to a stored star.
+
+Of the fact, only the id ranges of the new crimes are read, and of the time dimension only their years and months.
+The small dimensions are compared whole.
+"""
 
 from functools import partial
 
@@ -7,7 +11,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import date_parts
 from blotter.operators.aggregates import append_rows, distinct_values
-from blotter.operators.joins import anti_join, flag_matches, narrow_to
+from blotter.operators.joins import anti_join, flag_matches
+from blotter.operators.narrowing import narrow_to
 from blotter.operators.ordering import number_rows
 from blotter.runtime import checkpointed, concurrently
 from blotter.sources.loading import append_checked
@@ -28,7 +33,7 @@ def extend_star(star: Warehouse, master: load.StarInputs) -> dict[TableSpec, Dat
 
 def unseen_times(star: Warehouse, batch: DataFrame, time_column: str) -> DataFrame:
     """Rows for the batch's times that the time dimension lacks, keyed after its highest key."""
-    stored = narrow_to(star.read(DIM_TIME), batch, {time_column: "full_date"})
+    stored = _times_near(star, batch, time_column)
     unseen = distinct_values(batch, time_column).toDF("full_date").join(stored, "full_date", "left_anti")
     return _keyed(star, DIM_TIME, unseen, "full_date").select("*", *date_parts("full_date"))
 
@@ -59,13 +64,18 @@ def _extend_fact(star: Warehouse, master: load.StarInputs) -> dict[TableSpec, Da
     # In the other order, a second attempt would reject the facts that the first one had stored.
     rejected = star.append(REJECTED_CRIME, append_rows([admission.rejected, repeats]), master.tag)
 
-    times = narrow_to(star.read(DIM_TIME), master.crimes, {"date_reported": "full_date"})
+    times = _times_near(star, master.crimes, "date_reported")
     facts = load.fact_crime(admitted.where(~F.col("is_stored")), times, star.read(DIM_STATION), star.read(DIM_STATUS))
     return {REJECTED_CRIME: rejected, FACT_CRIME: append_checked(star, FACT_CRIME, checkpointed(facts), master.tag)}
 
 
+def _times_near(star: Warehouse, batch: DataFrame, time_column: str) -> DataFrame:
+    times = batch.select(F.col(time_column).alias("full_date"), *date_parts(time_column))
+    return narrow_to(star.read(DIM_TIME), times, ["year", "month", "full_date"])
+
+
 def _keyed(star: Warehouse, spec: TableSpec, members: DataFrame, order_by: str) -> DataFrame:
-    """Give new members the keys that follow the dimension's highest."""
+    """Give new members the keys that follow the dimension's highest, which its last load with any rows holds."""
     (key,) = spec.primary_key
-    highest = star.read(spec).agg(F.max(key)).first()[0] or 0
-    return number_rows(members, key, [order_by], base=highest)
+    highest = (star.read_loads(spec, [each]).agg(F.max(key)).first()[0] for each in reversed(star.loads(spec)))
+    return number_rows(members, key, [order_by], base=next(filter(None, highest), 0))

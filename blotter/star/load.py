@@ -7,20 +7,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import title_case, trim_to_null
+from blotter.functions.text import trim_to_null
 from blotter.mart import dimensions as mart_dimensions
 from blotter.mart.staging import STATUS_FEED
+from blotter.operators.admission import Admission
 from blotter.operators.constraints import Findings
 from blotter.operators.joins import lookup, lookup_or_default
 from blotter.operators.ordering import sequence_keys
-from blotter.runtime import checkpointed
-from blotter.sources.inputs import read_tables
+from blotter.runtime import checkpointed, concurrently
+from blotter.sources.inputs import read_tables, stored_loads
 from blotter.sources.loading import build_tables, load_checked
 from blotter.sources.police import AREA, CRIME, CRIME_TYPE, STATION
 from blotter.sources.spec import TableSpec
 from blotter.sources.warehouse import Warehouse
 from blotter.star import tables
-from blotter.star.admission import Admission, admit_crime_types, admit_crimes, admit_stations
+from blotter.star.admission import admit_crime_types, admit_crimes, admit_stations, star_station_name
 
 _TAG_PREFIX = "crimes.through."
 
@@ -37,7 +38,7 @@ class StarInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, master_dir: str) -> "StarInputs":
-        last_load = max((load.number for load in Warehouse(spark, master_dir).loads(CRIME)), default=0)
+        last_load = max((load.number for load in stored_loads(spark, master_dir, CRIME)), default=0)
         return cls(*read_tables(spark, master_dir, CRIME, STATION, CRIME_TYPE, AREA), last_load)
 
     @property
@@ -61,7 +62,7 @@ def station_members(stations: DataFrame, areas: DataFrame) -> DataFrame:
     regions = areas.where(F.length("area_name").between(1, tables.TEXT_WIDTH))
     admitted = admit_stations(stations).admitted
     return lookup_or_default(admitted, regions, {"fk1_area_id": "area_id"}, "area_name").select(
-        "station_id", title_case("station_name").alias("station_name"), F.col("area_name").alias("region")
+        "station_id", star_station_name().alias("station_name"), F.col("area_name").alias("region")
     )
 
 
@@ -108,23 +109,37 @@ def fact_crime(admitted: DataFrame, times: DataFrame, stations: DataFrame, statu
     return rows.select(*tables.FACT_CRIME.columns, "station_id", "full_date", "status_name")
 
 
-def load_star(star: Warehouse, master: StarInputs) -> LoadedStar:
-    """Check and store the four dimensions, then resolve the crimes against them and check and store the fact."""
+def load_star(star: Warehouse, master: StarInputs, keep_rejects: bool = False) -> LoadedStar:
+    """Check and store the four dimensions, then resolve the crimes against them and check and store the fact.
+
+    With ``keep_rejects`` the other crime rows are stored too. Each crime is judged once for both tables.
+    """
     if loaded_through(star) is not None:
         # An earlier fact must not outlive the dimensions that its keys came from.
-        star.drop(tables.FACT_CRIME)
+        star.drop(tables.CRIME_TYPE_BRIDGE, tables.FACT_CRIME)
     builders = {
         tables.DIM_TIME: partial(dim_time, master.crimes),
         tables.DIM_STATION: partial(dim_station, master.stations, master.areas),
         tables.DIM_STATUS: partial(dim_status, master.crimes),
         tables.DIM_CRIMETYPE: partial(dim_crimetype, master.crime_types),
     }
-    findings = build_tables(star, builders)
-    # Read back from storage, the dimensions have known sizes, so Spark can tell which it may broadcast.
-    stored = map(star.read, (tables.DIM_TIME, tables.DIM_STATION, tables.DIM_STATUS))
-    facts = checkpointed(fact_crime(master.crime_admission().admitted, *stored))
-    findings[tables.FACT_CRIME] = load_checked(star, tables.FACT_CRIME, facts, master.tag)
-    return LoadedStar(facts, findings)
+
+    def admit() -> Admission:
+        return master.crime_admission().settled() if keep_rejects else master.crime_admission()
+
+    def store_fact() -> LoadedStar:
+        # Read back from storage, the dimensions have known sizes, so Spark can tell which it may broadcast.
+        stored = map(star.read, (tables.DIM_TIME, tables.DIM_STATION, tables.DIM_STATUS))
+        facts = checkpointed(fact_crime(admission.admitted, *stored))
+        found = load_checked(star, tables.FACT_CRIME, facts, master.tag)
+        return LoadedStar(facts, findings | {tables.FACT_CRIME: found})
+
+    def store_rejects() -> None:
+        if keep_rejects:
+            star.replace(tables.REJECTED_CRIME, admission.rejected)
+
+    findings, admission = concurrently(star.spark, [partial(build_tables, star, builders), admit])
+    return concurrently(star.spark, [store_fact, store_rejects])[0]
 
 
 def loaded_through(star: Warehouse) -> int | None:

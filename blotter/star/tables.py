@@ -1,4 +1,4 @@
-"""The star's five tables and its three tables of rejected rows."""
+"""The star's five tables, its bridge and its three tables of rejected rows."""
 
 from blotter.sources.police import CRIME_TYPE, INT, STATION, TEXT, TIME
 from blotter.sources.spec import ForeignKey, TableSpec
@@ -51,10 +51,18 @@ FACT_CRIME = TableSpec(
         ForeignKey("status_key", DIM_STATUS),
         ForeignKey("crime_type_key", DIM_CRIMETYPE),
     ),
+    sort_by="crime_id",
 )
 DIMENSIONS = (DIM_TIME, DIM_STATION, DIM_STATUS, DIM_CRIMETYPE)
 STAR_TABLES = (*DIMENSIONS, FACT_CRIME)
 
+CRIME_TYPE_BRIDGE = TableSpec(
+    "bridge_crime_type",
+    {"crime_id": INT, "crime_type_key": INT, "is_primary": "boolean", "weight": "double"},
+    primary_key=("crime_id", "crime_type_key"),
+    foreign_keys=(ForeignKey("crime_id", FACT_CRIME), ForeignKey("crime_type_key", DIM_CRIMETYPE)),
+)
+
 REJECTED_STATION = TableSpec("rejected_station", {**STATION.columns, "reason": TEXT})
 REJECTED_CRIMETYPE = TableSpec("rejected_crimetype", {**CRIME_TYPE.columns, "reason": TEXT})
 REJECTED_CRIME = TableSpec(

@@ -1,6 +1,6 @@
 """Loads that take in files as they arrive and end with the same tables as one batch over all of them.
 
 Reports come up to years late and none may be dropped, so no stream has a watermark. What a stream must
-remember is therefore kept in stored tables, which may grow without limit, and not in Spark's state store. A
-small batch scans those tables but shuffles and rewrites only the rows that it touches.
+remember is therefore kept in stored tables, which may grow without limit, and not in Spark's state store. Their
+files are sorted by the key that batches look up, and a batch reads only the ranges that its own keys lie in.
 """

@@ -8,6 +8,7 @@ work that a stop can undo.
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.integration import steps
+from blotter.integration.rules import load_rules
 from blotter.runtime import job
 from blotter.sources.inputs import read_table, read_tables, stored_copy
 from blotter.sources.police import (
@@ -28,33 +29,48 @@ from blotter.streaming.arrivals import FILES_PER_BATCH, read_arrivals
 
 @job
 def stream_integrate_crimes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    rules_file: str | None = None,
 ) -> DataFrame:
     """Merge arriving register rows into the master's crimes, having added crime types and stations once."""
-    master = stored_copy(spark, data_dir, out_dir, CRIME_TYPE, STATION, CRIME)
+    _, locations, offences = read_tables(spark, data_dir, REGISTER, LOCATION, OFFENCE)
+    master, rules = stored_copy(spark, data_dir, out_dir, CRIME_TYPE, STATION, CRIME), load_rules(rules_file)
+    merging.pin_rules(master, "crimes", rules)
     if not master.exists(merging.TIMES_BEFORE_STREAM):
         for step in (steps.CRIME_TYPES, steps.STATIONS):
-            step.apply(data_dir, master, tag=merging.START_TAG)
+            step.apply(data_dir, master, rules, merging.START_TAG)
     register = read_arrivals(spark, data_dir, REGISTER, files_per_batch)
-    return merging.merge_crimes(register, *read_tables(spark, data_dir, LOCATION, OFFENCE), master)
+    return merging.merge_crimes(register, locations, offences, master, rules)
 
 
 @job
 def stream_integrate_witnesses(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    rules_file: str | None = None,
 ) -> DataFrame:
     """Add arriving reporters to the master's witnesses, each person once across all batches."""
     reporters = read_arrivals(spark, data_dir, REPORTER, files_per_batch)
-    return merging.merge_witnesses(reporters, stored_copy(spark, data_dir, out_dir, WITNESS))
+    return merging.merge_witnesses(reporters, stored_copy(spark, data_dir, out_dir, WITNESS), load_rules(rules_file))
 
 
 @job
 def stream_link_statements(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    rules_file: str | None = None,
 ) -> DataFrame:
     """Link reports and reporters that arrive separately, however long one waits for the other."""
     register, reporters = (read_arrivals(spark, data_dir, spec, files_per_batch) for spec in (REGISTER, REPORTER))
-    return merging.link_statements(register, reporters, stored_copy(spark, data_dir, out_dir, STATEMENT))
+    master = stored_copy(spark, data_dir, out_dir, STATEMENT)
+    return merging.link_statements(register, reporters, master, load_rules(rules_file))
 
 
 @job

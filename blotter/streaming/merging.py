@@ -1,22 +1,30 @@
 """Streams that add crimes, witnesses and statements to the master."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import present
+from blotter.functions.dates import day_of
 from blotter.functions.text import empty_to_null
 from blotter.integration.rules import DEFAULT_RULES, MergeRules
-from blotter.integration.steps import WITNESS_IDENTITY, as_witnesses, new_crimes, reporter_links
+from blotter.integration.steps import WITNESS_IDENTITY, as_witnesses, located_crimes, reporter_links, station_lookup
 from blotter.operators.aggregates import append_rows
-from blotter.operators.joins import anti_join, flag_matches, narrow_to
+from blotter.operators.joins import anti_join, flag_matches
+from blotter.operators.narrowing import narrow_to
 from blotter.runtime import checkpointed
-from blotter.sources.police import CRIME, CRIME_TYPE, INT, STATEMENT, STATION, TIME, WITNESS
+from blotter.sources.police import CRIME, CRIME_TYPE, INT, STATEMENT, STATION, TEXT, TIME, WITNESS
 from blotter.sources.spec import TableSpec
-from blotter.sources.warehouse import Warehouse
+from blotter.sources.warehouse import REPLACE, Warehouse
 from blotter.streaming.arrivals import catch_up, tag_prefix
 
-TIMES_BEFORE_STREAM = TableSpec("times_before_stream", {"date_reported": TIME})
-ARRIVED_REPORTERS = TableSpec("arrived_reporters", {"reporter_id": INT})
+TIMES_BEFORE_STREAM = TableSpec("times_before_stream", {"day": "date", "date_reported": TIME}, sort_by="day")
+LOCATION_STATIONS = TableSpec("location_stations", {"location_id": INT, "station_id": INT}, sort_by="location_id")
+KNOWN_PEOPLE = TableSpec(
+    "known_people", {"person_hash": INT, "witness_name": TEXT, "witness_address": TEXT}, sort_by="person_hash"
+)
+ARRIVED_REPORTERS = TableSpec("arrived_reporters", {"reporter_id": INT}, sort_by="reporter_id")
 WAITING_REPORTS = TableSpec("waiting_reports", {"crime_id": INT, "reporter_id": INT})
 
 # Tags what is written once, before the first batch of crimes.
@@ -36,13 +44,22 @@ def merge_crimes(
     reports made at the same time would both be added if they shared a batch, but not if they didn't.
     """
     name = "crimes"
-    crime_types, stations = master.read(CRIME_TYPE), master.read(STATION)
-    known = master.replace(TIMES_BEFORE_STREAM, master.read(CRIME), START_TAG)
+    pin_rules(master, name, rules)
+    crime_types = master.read(CRIME_TYPE)
+    times = master.read(CRIME).withColumn("day", day_of("date_reported"))
+    known = master.replace(TIMES_BEFORE_STREAM, times, START_TAG)
+
+    @cache
+    def stations() -> DataFrame:
+        """Looked up once for all batches of this call, and not at all if nothing has arrived."""
+        return master.replace(LOCATION_STATIONS, station_lookup(locations, master.read(STATION), rules))
 
     def write(batch: DataFrame, tag: str) -> None:
         their_offences = narrow_to(offences, batch, "crime_id")
-        at_their_times = narrow_to(known, batch, {"reported_date": "date_reported"})
-        rows = new_crimes(batch, locations, their_offences, crime_types, stations, at_their_times, rules)
+        their_stations = narrow_to(stations(), batch, "location_id")
+        their_times = batch.select(day_of("reported_date"), "reported_date").toDF(*known.columns)
+        at_their_times = narrow_to(known, their_times, known.columns)
+        rows = located_crimes(batch, their_stations, their_offences, crime_types, at_their_times, rules)
         master.append(CRIME, rows, tag)
 
     catch_up(register, master, name, write)
@@ -52,12 +69,12 @@ def merge_crimes(
 def merge_witnesses(reporters: DataFrame, master: Warehouse, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
     """Add each streamed person once, a missing name or address equalling another; return all ever added."""
     name = "witnesses"
+    pin_rules(master, name, rules)
 
     def write(batch: DataFrame, tag: str) -> None:
         people = as_witnesses(batch, rules).groupBy(*WITNESS_IDENTITY, "witness_type_id")
         people = checkpointed(people.agg(F.min("witness_id").alias("witness_id")))
-        known = master.read(WITNESS).select(*(empty_to_null(text).alias(text) for text in WITNESS_IDENTITY))
-        known = narrow_to(known, people, WITNESS_IDENTITY)
+        known = narrow_to(_known_people(master), _hashed(people), "person_hash")
         master.append(WITNESS, anti_join(people, known, WITNESS_IDENTITY, null_safe=True), tag)
 
     catch_up(reporters, master, name, write)
@@ -69,6 +86,7 @@ def link_statements(
 ) -> DataFrame:
     """Add a statement for each streamed report once its reporter has arrived too; return all ever added."""
     name = "statements"
+    pin_rules(master, name, rules)
     arrivals = append_rows(
         [
             register.where(present("crime_id", "reporter_id")).select("crime_id", "reporter_id"),
@@ -93,6 +111,26 @@ def link_statements(
     return _added_by(name, master, STATEMENT)
 
 
+def pin_rules(master: Warehouse, name: str, rules: MergeRules) -> None:
+    """Hold the named stream to the rules that it began with, so that its rows never get two sets of offsets."""
+    master.pin(f"stream.{name}", rules.to_json())
+
+
+def _known_people(master: Warehouse) -> DataFrame:
+    """The master's witnesses under a hash of who they are, after taking in the loads that anybody has added."""
+    taken_in = {load.tag for load in master.history(KNOWN_PEOPLE)}
+    for load in master.loads(WITNESS):
+        if (tag := f"witnesses.{load.number}") not in taken_in:
+            store = master.replace if load.kind == REPLACE else master.append
+            store(KNOWN_PEOPLE, _hashed(master.read_loads(WITNESS, [load])), tag)
+    return master.read(KNOWN_PEOPLE)
+
+
+def _hashed(witnesses: DataFrame) -> DataFrame:
+    people = witnesses.select(*(empty_to_null(text).alias(text) for text in WITNESS_IDENTITY))
+    return people.withColumn("person_hash", F.xxhash64(*WITNESS_IDENTITY))
+
+
 def _added_by(name: str, master: Warehouse, spec: TableSpec) -> DataFrame:
     own = [load for load in master.history(spec) if load.tag.startswith(tag_prefix(name))]
     return master.read_loads(spec, own)

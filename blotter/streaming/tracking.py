@@ -10,7 +10,8 @@ from blotter.functions.dates import day_of
 from blotter.integration.rules import combined_state
 from blotter.mart.staging import stage_status, status_rules
 from blotter.operators.aggregates import append_rows, first_per_key
-from blotter.operators.joins import flag_matches, lookup_or_default, narrow_to, semi_join
+from blotter.operators.joins import flag_matches, lookup_or_default, semi_join
+from blotter.operators.narrowing import narrow_to
 from blotter.operators.validation import Split, verdict
 from blotter.runtime import checkpointed, concurrently
 from blotter.sources.police import INT, TEXT, TIME
@@ -28,12 +29,15 @@ STATUS_QUALITY = TableSpec(
 CASE_STATE = TableSpec(
     "case_state",
     {"crime_id": INT, "crime_status": TEXT, "date_reported": TIME, "date_closed": TIME, "rows_seen": INT},
+    sort_by="crime_id",
 )
 DAILY_REPORTS = TableSpec(
     "daily_region_reports",
     {"region_id": INT, "report_day": "date", "crimes": INT, "first_reported": TIME, "last_reported": TIME},
 )
-COUNTED_CRIMES = TableSpec("counted_crimes", {"region_id": INT, "report_day": "date", "crime_id": INT})
+COUNTED_CRIMES = TableSpec(
+    "counted_crimes", {"region_id": INT, "report_day": "date", "crime_id": INT}, sort_by="crime_id"
+)
 
 # How many batches of changed rows the case state may consist of before they are merged into one.
 MAX_STATE_LOADS = 16
@@ -100,7 +104,7 @@ def count_daily_reports(register: DataFrame, locations: DataFrame, warehouse: Wa
         return [F.min(first).alias("first_reported"), F.max(last).alias("last_reported")]
 
     def write(batch: DataFrame, tag: str) -> None:
-        located = lookup_or_default(batch, locations, "location_id", "region_id")
+        located = lookup_or_default(batch, narrow_to(locations, batch, "location_id"), "location_id", "region_id")
         sightings = located.groupBy(*key).agg(*span("reported_date", "reported_date"))
         counted = narrow_to(warehouse.read_or_empty(COUNTED_CRIMES), batch, "crime_id")
         sightings = checkpointed(flag_matches(sightings, counted, key, "is_counted", null_safe=True))

@@ -59,11 +59,13 @@ def test_every_parent_is_required(spark):
     assert bag(joins.require_parents(rows, [(parent, {"a": "id"}), (parent, {"b": "id"})])) == bag([(1, 1)])
 
 
-def test_narrowing_keeps_all_matches_and_is_skipped_for_a_large_probe(sides):
-    probe, table = sides
-    assert bag(joins.narrow_to(table, probe, "k").select("b")) == bag([(10,), (20,), (40,)])
-    assert joins.narrow_to(table, probe.withColumn("k", F.col("k").cast("int")), "k").count() == 3
-    assert joins.narrow_to(table, probe, "k", max_rows=3) is table
+@pytest.mark.usefixtures("tiny_partitions")
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(2, True), (1, False)])
+def test_a_fact_is_never_shuffled_on_the_blocks_of_a_dimension(spark, max_rows, is_broadcast):
+    facts = frame(spark, "id long", [(1,), (1,), (99,), (100,), (None,)])
+    flagged = joins.flag_members(facts, spark.range(100), "id", "known", max_rows)
+    assert bag(flagged) == bag([(1, True), (1, True), (99, True), (100, False), (None, False)])
+    assert ("BroadcastHashJoin" in plan_of(flagged)) == is_broadcast == ("_id_block" in plan_of(flagged))
 
 
 @pytest.mark.usefixtures("tiny_partitions")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.sources import loading
 from blotter.sources.inputs import read_table, stored_copy
 from blotter.sources.police import AREA
-from blotter.sources.spec import TableSpec
+from blotter.sources.spec import ColumnError, MissingColumnsError, TableSpec
 from blotter.sources.warehouse import MissingTableError, Warehouse
 from tests.support import Stopped, bag, fingerprints, frame, stopping_at
 
@@ -29,8 +29,30 @@ def test_a_created_table_has_its_schema_and_no_rows(warehouse):
 
 
 def test_appends_are_conformed_to_the_declaration(spark, warehouse):
-    warehouse.append(NOTES, frame(spark, "other string, id int", [("x", 1)]))
-    assert bag(warehouse.read(NOTES)) == bag([(1, None)])
+    warehouse.append(NOTES, frame(spark, "other string, TEXT string, Id int", [("x", "a", 1)]))
+    assert bag(warehouse.read(NOTES)) == bag([(1, "a")])
+
+
+def test_rows_that_lack_a_column_are_refused(spark, warehouse):
+    with pytest.raises(MissingColumnsError, match="notes.text"):
+        warehouse.append(NOTES, frame(spark, "other string, id int", [("x", 1)]))
+    assert not warehouse.exists(NOTES)
+
+
+def test_an_insert_goes_by_position_and_leaves_unlisted_columns_null(spark, warehouse):
+    warehouse.insert(NOTES, ["TEXT", "id"], frame(spark, "id string, text int", [("", 1)]))
+    warehouse.insert(NOTES, ["Id"], frame(spark, "text int", [(2,)]))
+    assert bag(warehouse.read(NOTES)) == bag([(1, ""), (2, None)])
+
+
+@pytest.mark.parametrize(
+    ("columns", "complaint"), [(["id", "note"], "no column note"), (["id", "ID"], "repeats id"), (["id"], "2 values")]
+)
+def test_a_column_list_that_does_not_fit_refuses_its_own_load_only(warehouse, notes, columns, complaint):
+    with pytest.raises(ColumnError, match=complaint):
+        warehouse.insert(NOTES, columns, notes((1, "a")))
+    loads = [(columns, notes((1, "a"))), (["id", "text"], notes((2, "b")))]
+    assert bag(loading.insert_each(warehouse, NOTES, loads)) == bag([(2, "b")])
 
 
 def test_a_table_can_be_replaced_from_itself_while_earlier_reads_stay_valid(warehouse, notes):
