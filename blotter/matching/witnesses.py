@@ -7,7 +7,7 @@ from blotter.functions.conditions import present
 from blotter.integration.people import PERSON, reporter_persons, witness_persons
 from blotter.operators.aggregates import count_by, first_per_key
 from blotter.operators.components import shared_link_edges
-from blotter.operators.joins import anti_join, inner_join, lookup
+from blotter.operators.joins import anti_join, inner_join, lookup, semi_join
 from blotter.operators.similarity import close_pairs
 from blotter.runtime import checkpointed
 
@@ -39,12 +39,11 @@ def nearest_witnesses(reporters: DataFrame, witnesses: DataFrame, max_edits: int
     asking = reporter_persons(reporters).where(present(*PERSON))
     known = witness_persons(witnesses).where(present(*PERSON))
     known = checkpointed(known.groupBy(*PERSON).agg(F.min("witness_id").alias("witness_id")))
+    # Most reporters at a crowded address are simply known, and an equi-join spares them the signatures.
+    asking = checkpointed(anti_join(asking, semi_join(asking, known, PERSON), "reporter_id"))
 
     nearest_first = ["edits", "witness_id"]
     close = close_pairs(asking, known, "address_key", "name_key", max_edits).drop("match")
     per_row = inner_join(asking, first_per_key(close, PERSON, nearest_first), PERSON).drop(*PERSON)
-    return (
-        first_per_key(per_row, ["reporter_id"], nearest_first)
-        .where(F.col("edits") > 0)
-        .select("reporter_id", "witness_id", F.col("edits").cast("long").alias("edit_distance"))
-    )
+    nearest = first_per_key(per_row, ["reporter_id"], nearest_first)
+    return nearest.select("reporter_id", "witness_id", F.col("edits").cast("long").alias("edit_distance"))

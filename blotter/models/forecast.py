@@ -17,9 +17,11 @@ from blotter.operators.joins import lookup
 from blotter.runtime import checkpointed
 
 YEAR = 12
-# How many past years inform the season and the growth, and after how many months a share counts half.
-PATTERN_YEARS = 5
+# After how many years a season or a growth rate counts half, and after how many months a station's share does.
+PATTERN_HALF_LIFE = 4
 SHARE_HALF_LIFE = 18
+# A value whose logarithm lies this far from the median of its peers counts half, and a freak next to nothing.
+USUAL_SPREAD = 0.1
 
 
 def monthly_counts(crimes: DataFrame) -> DataFrame:
@@ -50,17 +52,24 @@ def forecast_year(counts: DataFrame, first_month: int) -> DataFrame:
 
 
 def project_totals(totals: Mapping[int, int], first_month: int) -> list[float]:
-    """The next twelve monthly totals. Medians keep a freak day or a bulk import from being forecast again."""
-    months = first_month - min(totals, default=first_month)
-    years = min(months // YEAR, PATTERN_YEARS)
-    if years == 0:
-        return [sum(totals.values()) / max(months, 1)] * YEAR
-    past = np.array([totals.get(month, 0) for month in range(first_month - years * YEAR, first_month)], float)
-    past = past.reshape(years, YEAR)
-    # The level of each past year relative to the last; one is added so that empty months compare as equal.
-    levels = np.median((past + 1) / (past[-1] + 1), axis=1)
-    growth = np.median(levels[1:] / levels[:-1]) if years > 1 else 1.0
-    return (np.median(past / levels[:, None], axis=0) * growth).tolist()
+    """The next twelve monthly totals, from the season and the growth of all past years, recent ones counting more."""
+    start = min(totals, default=first_month)
+    if first_month - start < YEAR:
+        return [sum(totals.values()) / max(first_month - start, 1)] * YEAR
+    # Logarithms, a row per year. One is added so that empty months compare as equal; the first year may be partial.
+    logs = np.log1p([totals.get(month, 0) for month in range(start, first_month)])
+    past = np.append(np.full(-len(logs) % YEAR, np.nan), logs).reshape(-1, YEAR)
+    recency = 0.5 ** (np.arange(len(past))[::-1] / PATTERN_HALF_LIFE)
+    levels = _robust_mean((past - past[-1]).T, 1.0)
+    growth = _robust_mean(np.diff(levels), recency[1:]) if len(past) > 1 else 0.0
+    season = _robust_mean(past - levels[:, None], recency[:, None])
+    return np.expm1(season + growth).clip(0).tolist()
+
+
+def _robust_mean(values: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
+    """The weighted mean of each column, in which a freak day or a bulk import is too light to be forecast again."""
+    weights = weights / (1 + ((values - np.nanmedian(values, axis=0)) / USUAL_SPREAD) ** 2)
+    return np.nansum(weights * values, axis=0) / np.nansum(weights, axis=0)
 
 
 def backtest_last_year(crimes: DataFrame) -> DataFrame:

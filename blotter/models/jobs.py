@@ -8,11 +8,12 @@ from blotter.models.closure import closure_examples, fit_closure_model
 from blotter.models.crime_type import fit_type_model
 from blotter.models.forecast import backtest_last_year
 from blotter.models.holdout import is_held_out
-from blotter.models.linkage import link_people
+from blotter.models.linkage import WITNESS_GROUPS, link_people
 from blotter.models.peer_groups import peer_groups
 from blotter.runtime import job
 from blotter.sources.inputs import read_table, read_tables
 from blotter.sources.police import CRIME, REPORTER, WITNESS
+from blotter.sources.warehouse import Warehouse
 
 
 @job
@@ -45,6 +46,11 @@ def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def learned_witness_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank pairs of a reporter and a witness by the learned probability that they are one person."""
-    return link_people(*read_tables(spark, data_dir, REPORTER, WITNESS))
+def learned_witness_linkage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank pairs of a reporter and a witness by the learned probability that they are one person.
+
+    Witnesses that fit a reporter equally well share a row. The stored table ``witness_groups`` lists them all.
+    """
+    pairs, groups = link_people(*read_tables(spark, data_dir, REPORTER, WITNESS))
+    Warehouse(spark, out_dir).replace(WITNESS_GROUPS, groups)
+    return pairs

@@ -6,24 +6,30 @@ value is, so a shared rare name counts for much and a shared placeholder for nex
 
 Besides one person and two strangers, a pair may be housemates, who agree in the address and not in the name.
 No data can tell housemates from a person who changed their name, so the starting rates decide between the two.
+
+One rule chooses what is compared, however many people share a value. A reporter gets a row for each witness who is
+close in both fields. The other witnesses with the same name, or the same address, all say the same about a match,
+so they get one row together, and are counted rather than listed.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import present, recode
 from blotter.functions.text import folded_key
-from blotter.operators.aggregates import count_by, first_per_key
+from blotter.operators.aggregates import append_rows, count_by, distinct_values, first_per_key
 from blotter.operators.joins import inner_join, lookup
 from blotter.operators.ordering import number_rows
-from blotter.operators.similarity import candidate_pairs
+from blotter.operators.similarity import DIRECT_LIMIT, close_pairs, one_edit_patterns
 from blotter.runtime import checkpointed
+from blotter.sources.police import INT
+from blotter.sources.spec import TableSpec
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
@@ -37,6 +43,15 @@ DIFFERENT, MISSING = "different", "missing"
 EM_ITERATIONS = 200
 _START_RATES = {"same": 0.85, "one_edit": 0.08, "two_edits": 0.02, DIFFERENT: 0.05}
 
+WITNESS_GROUPS = TableSpec("witness_groups", {"witness_group": INT, "witness_id": INT}, sort_by="witness_group")
+
+
+class Linkage(NamedTuple):
+    """The ranked ``pairs``, and all witness ids of the ``groups`` that they name."""
+
+    pairs: DataFrame
+    groups: DataFrame
+
 
 @dataclass(frozen=True)
 class LinkageModel:
@@ -61,37 +76,43 @@ class LinkageModel:
         return match / (1 + match + housemates), housemates / (1 + match + housemates)
 
 
-def link_people(reporters: DataFrame, witnesses: DataFrame) -> DataFrame:
-    """Reporter and witness ids that share a name or an address, from the likeliest match down.
+def link_people(reporters: DataFrame, witnesses: DataFrame, direct_limit: int = DIRECT_LIMIT) -> Linkage:
+    """Rank each reporter's possible witnesses from the likeliest match down.
 
-    Among witnesses that agree in both fields only the lowest id is offered.
+    A row is about a ``witness_group``: the ids with one name and address, or else with one name or one address.
+    It stands for so many ``witnesses`` of the group, those without a closer row, and ``witness_id`` is the lowest.
+    ``direct_limit`` only chooses how close names are searched for, not which are found.
     """
     asking = checkpointed(_folded(reporters, "reporter_id", "reporter_name", "address").distinct())
-    known = checkpointed(
-        _folded(witnesses, "witness_id", "witness_name", "witness_address")
-        .groupBy(*FIELDS)
-        .agg(F.min("witness_id").alias("witness_id"), F.count("*").alias("records"))
-    )
-    profiles = asking.select(*FIELDS).distinct()
-    compared = checkpointed(_compare(_candidates(profiles, known), known))
+    records = _folded(witnesses, "witness_id", "witness_name", "witness_address")
+    records = checkpointed(count_by(records, records.columns, "records"))
+    totals = F.min("witness_id").alias("witness_id"), F.count("*").alias("witnesses"), F.sum("records").alias("records")
+    known = checkpointed(records.groupBy(*FIELDS).agg(*totals))
+    profiles = checkpointed(asking.select(*FIELDS).distinct())
+
+    close = checkpointed(_close_in_both(profiles, known, direct_limit))
+    candidates = append_rows([close, *(_sharing(field, profiles, known, close) for field in FIELDS)])
+    compared = checkpointed(_compare(candidates, known))
     model = fit_linkage_model(compared, all_pairs=profiles.count() * known.count())
 
-    agreements = [f"{field}_agreement" for field in FIELDS]
+    pair, agreements = ["reporter_id", "witness_id"], [f"{field}_agreement" for field in FIELDS]
     scored = inner_join(asking, compared, FIELDS).select(
-        "reporter_id", "witness_id", *agreements, model.probability().alias("match_probability")
+        *pair, "witness_group", "witnesses", *agreements, model.probability().alias("match_probability")
     )
-    pair = ["reporter_id", "witness_id"]
-    best = checkpointed(first_per_key(scored, pair, [-F.col("match_probability"), *agreements]))
-    return number_rows(best, "review_rank", [F.desc("match_probability"), *pair])
+    likeliest_first = [F.desc("match_probability"), *pair, "witness_group", "witnesses", *agreements]
+    best = checkpointed(first_per_key(scored, ["reporter_id", "witness_group"], likeliest_first))
+    group = F.explode(F.array(F.xxhash64(*FIELDS), *map(_value_group, FIELDS))).alias("witness_group")
+    groups = records.select(group, "witness_id").where(present("witness_group")).distinct()
+    return Linkage(number_rows(best, "review_rank", likeliest_first), groups)
 
 
 def fit_linkage_model(compared: DataFrame, all_pairs: int) -> LinkageModel:
-    """Fit the model on compared pairs; the rest of ``all_pairs`` are taken to be different people.
+    """Fit the model on rows that stand for so many ``pairs``; the rest of ``all_pairs`` are different people.
 
     Only the count of each pattern is collected. Chances are powers of two apart, so patterns are few.
     """
     pattern = [f"{field}_{part}" for field in FIELDS for part in ("agreement", "chance")]
-    rows = sorted(count_by(compared, pattern, "pairs").collect())
+    rows = sorted(compared.groupBy(*pattern).agg(F.sum("pairs")).collect())
     patterns = pd.DataFrame(rows, columns=[*pattern, "pairs"])
     pairs = patterns["pairs"].to_numpy(float)
     levels = {field: patterns[f"{field}_agreement"].to_numpy() for field in FIELDS}
@@ -120,20 +141,51 @@ def _folded(people: DataFrame, id_column: str, name: str, address: str) -> DataF
     return people.where(present(id_column)).select(id_column, *texts).toDF(id_column, *FIELDS)
 
 
-def _candidates(profiles: DataFrame, known: DataFrame) -> DataFrame:
-    """All pairs that are the same in one field and close in the other, or share a value that few others have.
+def _close_in_both(profiles: DataFrame, known: DataFrame, direct_limit: int) -> DataFrame:
+    """All pairs with close names at close addresses: each profile is looked up at every address near its own."""
+    profiles, known = (people.where((F.col("name") != "") & (F.col("address") != "")) for people in (profiles, known))
+    ours, theirs = (one_edit_patterns(distinct_values(people, "address"), "address") for people in (profiles, known))
+    # Spark sizes exploded rows by their input, and might otherwise broadcast them.
+    near = ours.join(theirs.withColumnRenamed("address", "known_address").hint("merge"), ["gap", "rest"])
+    visits = checkpointed(inner_join(profiles, near.select("address", "known_address").distinct(), "address"))
 
-    A value that a crowd shares is no evidence by itself, so it needs the other field's support.
-    """
+    residents = known.withColumnRenamed("address", "known_address")
+    found = close_pairs(visits, residents, "known_address", "name", MAX_EDITS["name"], direct_limit)
+    pairs = inner_join(visits, found.withColumnRenamed("match", "known_name"), ["known_address", "name"])
+    group = F.xxhash64("known_name", "known_address")
+    return pairs.withColumns({"witness_group": group, "pairs": F.lit(1)}).drop("edits", "records")
 
-    def sharing(block: str, other: str) -> DataFrame:
-        filled = F.col(block) != ""
-        pairs = candidate_pairs(profiles.where(filled), known.where(filled), block, other, MAX_EDITS[other])
-        theirs = [F.col(block).alias(f"known_{block}"), F.col("match").alias(f"known_{other}")]
-        return pairs.select(*FIELDS, *theirs, "witness_id")
 
-    at_other_address = (F.col("address") != F.col("known_address")) | (F.col("address") == "")
-    return sharing("address", "name").unionByName(sharing("name", "address").where(at_other_address))
+def _sharing(field: str, profiles: DataFrame, known: DataFrame, close: DataFrame) -> DataFrame:
+    """One row for all known people who have a profile's value of the field and are not ``close`` to it.
+
+    The one who lacks the other field, if any, has a row of their own. Each row shows its lowest witness.
+    """
+    holders = known.withColumn("witness_group", _value_group(field)).where(present("witness_group"))
+    holders = number_rows(holders, "place", ["witness_group", "witness_id", *FIELDS])
+    totals = F.count("*").alias("pairs"), F.sum("witnesses").alias("witnesses"), F.min("place").alias("place")
+    groups = checkpointed(holders.groupBy(field, "witness_group").agg(*totals))
+
+    # The lowest holder who is not listed comes after the listed ones that fill the group's first places.
+    known_fields = {f"known_{each}": each for each in FIELDS}
+    listed = close.where(F.col(field) == F.col(f"known_{field}")).select(*FIELDS, *known_fields)
+    listed = inner_join(listed, holders, known_fields)
+    listed = inner_join(listed, groups.select("witness_group", F.col("place").alias("first")), "witness_group")
+    order = F.row_number().over(Window.partitionBy(*FIELDS, "witness_group").orderBy("place"))
+    listed = listed.withColumn("leads", F.col("place") - F.col("first") < order).groupBy(*FIELDS, "witness_group")
+    listed = listed.agg(-F.count("*"), -F.sum("witnesses"), F.count_if("leads"))
+
+    sums = ("pairs", "witnesses", "place")
+    rest = inner_join(profiles, groups, field).select(*FIELDS, "witness_group", *sums).union(listed)
+    rest = rest.groupBy(*FIELDS, "witness_group").agg(*(F.sum(name).alias(name) for name in sums))
+    lowest = holders.select("place", "witness_id", *FIELDS).toDF("place", "witness_id", *known_fields)
+    return inner_join(rest.where(F.col("pairs") > 0), lowest, "place").drop("place")
+
+
+def _value_group(field: str) -> Column:
+    """Names those who share a value of the field and either all have the other field or lack it; null without one."""
+    (other,) = set(FIELDS) - {field}
+    return F.when(F.col(field) != "", F.xxhash64(F.lit(field), field, F.col(other) == ""))
 
 
 def _compare(pairs: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Grouping stations by their mix of crime types with k-means, so that like is compared with like."""
+"""Grouping stations by their mix of crime types with k-means, so that like is compared with like.
+
+MLlib finds a first grouping on profiles that are folded into a fixed number of dimensions, which bounds the size of
+a row and of a centre. Passes over the exact profiles then move stations until none has a nearer centre.
+"""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
@@ -12,65 +16,88 @@ from blotter.operators.joins import lookup
 from blotter.operators.ordering import number_rows
 from blotter.runtime import checkpointed
 
-# k-means runs until no station changes group. Further seeds are tried only if a start leaves a group empty.
-MAX_ITERATIONS = 1000
-TOLERANCE = 1e-9
-SEEDS = range(1, 21)
+FOLDED_DIMENSIONS = 4096
+FIRST_ITERATIONS = 1000
+# A squared distance, or a gain in one, below this is rounding.
+ROUNDING = 1e-14
 
 
-def peer_groups(crimes: DataFrame, groups: int = 4) -> DataFrame:
+def peer_groups(crimes: DataFrame, groups: int = 4, first_iterations: int = FIRST_ITERATIONS) -> DataFrame:
     """Each station's ``cases``, its ``peer_group`` from 1, and the ``distance`` of its profile from the group's mean.
 
-    A profile is the share of each crime type in the station's cases. Every station weighs the same.
+    A profile is the share of each crime type in the station's cases. Every station weighs the same, and as many
+    groups are used as there are different profiles. ``first_iterations`` only decides when the exact passes take
+    over; each of them lowers the sum of squared distances, so they end.
     """
     counts = count_by(valid_cases(crimes, "station_id", "crime_type_id"), ["station_id", "crime_type_id"], "n")
     counts = checkpointed(counts)
     sizes = counts.groupBy("station_id").agg(F.sum("n").alias("cases"))
-    shares = lookup(counts, sizes, "station_id").withColumn("share", F.col("n") / F.col("cases"))
-    return _with_distances(lookup(shares, _assign(_profiles(shares), groups), "station_id"))
+    shares = checkpointed(lookup(counts, sizes, "station_id").withColumn("share", F.col("n") / F.col("cases")))
+
+    assigned = _first_grouping(_folded_profiles(shares), groups, first_iterations)
+    while True:
+        stations = checkpointed(_squared_distances(shares, assigned, groups))
+        if (assigned := _improved(stations, groups)) is None:
+            distance = F.sqrt(F.greatest("own", F.lit(0.0))).alias("distance")
+            return stations.select("station_id", "cases", "peer_group", distance)
 
 
-def _profiles(shares: DataFrame) -> DataFrame:
+def _folded_profiles(shares: DataFrame) -> DataFrame:
     """One sparse vector per station, since a merged master has many types and a station sees few of them."""
-    types = distinct_values(shares, "crime_type_id")
-    positions = number_rows(types, "position", ["crime_type_id"], base=-1)
+    positions = number_rows(distinct_values(shares, "crime_type_id"), "position", ["crime_type_id"], base=-1)
     entries = F.array_sort(F.collect_list(F.struct("position", "share")))
     sparse = F.struct(
         F.lit(0).alias("type"),
-        F.lit(positions.count()).alias("size"),
+        F.lit(min(positions.count(), FOLDED_DIMENSIONS)).alias("size"),
         entries["position"].alias("indices"),
         entries["share"].alias("values"),
     )
     # Reading the vector's stored form back from JSON is the one way to build it without leaving the JVM.
     vector = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))
-    placed = lookup(shares, positions, "crime_type_id")
-    return checkpointed(placed.groupBy("station_id").agg(vector["vector"].alias("features")))
+    placed = lookup(shares, positions, "crime_type_id").withColumn("position", F.col("position") % FOLDED_DIMENSIONS)
+    folded = placed.groupBy("station_id", "position").agg(F.sum("share").alias("share"))
+    return checkpointed(folded.groupBy("station_id").agg(vector["vector"].alias("features")))
 
 
-def _assign(profiles: DataFrame, groups: int) -> DataFrame:
-    """``station_id`` and ``peer_group``, using as many of the groups as there are different profiles."""
+def _first_grouping(profiles: DataFrame, groups: int, iterations: int) -> DataFrame:
+    """``station_id`` and ``peer_group``."""
     groups = profiles.select("features").distinct().limit(groups).count()
     if groups < 2:
         return profiles.select("station_id", F.lit(1).cast("long").alias("peer_group"))
-    for seed in SEEDS:
-        model = KMeans(k=groups, seed=seed, initSteps=groups, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(profiles)
-        if all(model.summary.clusterSizes):
-            group = (F.col("prediction") + 1).cast("long").alias("peer_group")
-            return model.transform(profiles).select("station_id", group)
-    raise RuntimeError(f"no start of k-means filled all {groups} groups")
-
-
-def _with_distances(shares: DataFrame) -> DataFrame:
-    """Uses |p - c|² = |c|² + Σ p(p - 2c), whose sum runs only over the types that a station has."""
-    shares = checkpointed(shares)
-    members = shares.groupBy("peer_group").agg(F.count_distinct("station_id").alias("members"))
-    sums = shares.groupBy("peer_group", "crime_type_id").agg(F.sum("share").alias("sum"))
-    centres = lookup(sums, members, "peer_group").withColumn("centre", F.col("sum") / F.col("members"))
-    norms = centres.groupBy("peer_group").agg(F.sum(F.col("centre") ** 2).alias("centre_norm"))
-    stations = (
-        lookup(shares, centres, ["peer_group", "crime_type_id"])
-        .groupBy("station_id", "cases", "peer_group")
-        .agg(F.sum(F.col("share") * (F.col("share") - 2 * F.col("centre"))).alias("own_part"))
+    model = KMeans(k=groups, seed=1, initSteps=groups, maxIter=iterations, tol=ROUNDING**0.5).fit(profiles)
+    return model.transform(profiles).select("station_id", (F.col("prediction") + 1).cast("long").alias("peer_group"))
+
+
+def _squared_distances(shares: DataFrame, assigned: DataFrame, groups: int) -> DataFrame:
+    """Each station's ``squares`` to all centres, null for an empty group, and that to its ``own``.
+
+    Uses |p - c|² = |c|² + Σ p(p - 2c), whose sum runs only over the types that a station has.
+    """
+    members = dict(count_by(assigned, ["peer_group"], "members").collect())
+    shares, share = lookup(shares, assigned, "station_id"), F.col("share")
+    means = (
+        F.sum(F.when(F.col("peer_group") == group, share).otherwise(0.0)) / F.lit(members.get(group))
+        for group in range(1, groups + 1)
     )
-    distance = F.sqrt(F.greatest(F.col("centre_norm") + F.col("own_part"), F.lit(0.0)))
-    return lookup(stations, norms, "peer_group").select("station_id", "cases", "peer_group", distance.alias("distance"))
+    centres = checkpointed(shares.groupBy("crime_type_id").agg(F.array(*means).alias("centre")))
+    coordinates = [F.col("centre")[place] for place in range(groups)]
+    norms = centres.agg(*(F.sum(centre**2) for centre in coordinates)).first()
+    squares = (F.sum(share * (share - 2 * centre)) + norm for centre, norm in zip(coordinates, norms, strict=True))
+    stations = lookup(shares, centres, "crime_type_id").groupBy("station_id", "cases", "peer_group")
+    stations = stations.agg(F.array(*squares).alias("squares"))
+    return stations.withColumn("own", F.element_at("squares", F.col("peer_group").cast("int")))
+
+
+def _improved(stations: DataFrame, groups: int) -> DataFrame | None:
+    """A better grouping, if any: stations go to their nearest centre, and then the farthest fills an empty group."""
+    gains = F.col("own") - F.array_min("squares") > ROUNDING
+    farthest = F.max(F.when(F.col("own") > ROUNDING, F.struct("own", "station_id")))["station_id"]
+    movers, used, outlier = stations.agg(F.count_if(gains), F.collect_set("peer_group"), farthest).first()
+    empty = set(range(1, groups + 1)) - set(used)
+    if movers:
+        group = F.when(gains, F.array_position("squares", F.array_min("squares")))
+    elif empty and outlier is not None:
+        group = F.when(F.col("station_id") == outlier, min(empty))
+    else:
+        return None
+    return stations.select("station_id", group.otherwise(F.col("peer_group")).alias("peer_group"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.sql import CASES
 from blotter.models import forecast, jobs
+from blotter.models import peer_groups as grouping
 from blotter.models.holdout import is_held_out
 from blotter.models.linkage import link_people
 from blotter.models.peer_groups import peer_groups
@@ -122,15 +123,21 @@ def test_projection_follows_season_and_growth_but_not_a_freak_month():
     assert forecast.project_totals({57: 6}, 60) == [2] * 12
 
 
-def test_every_station_is_nearest_to_the_centre_of_its_own_peer_group(spark, data_sets):
+def test_every_past_month_informs_the_projection():
+    history = {month: 1000 + 40 * (month % 12) + 3 * month for month in range(-5, 108)}
+    projection = forecast.project_totals(history, 108)
+    for month, total in history.items():
+        assert forecast.project_totals(history | {month: total + 50}, 108) != projection
+
+
+def assert_settled(groups, data_dir):
+    """Every station is nearest to the centre of its own peer group."""
     counts = f"SELECT fk2_station_id AS station, fk1_crime_type_id AS kind, count(*) AS n FROM {CASES} GROUP BY ALL"
-    for data_dir in data_sets:
-        found = jobs.cluster_station_profiles(spark, data_dir).toPandas().set_index("station_id").sort_index()
-        with duck(data_dir) as connection:
-            table = connection.sql(counts).df().dropna().pivot(index="station", columns="kind", values="n").fillna(0)
-        assert found.cases.to_dict() == table.sum(axis=1).to_dict()
-        if found.empty:
-            continue
+    found = groups.toPandas().set_index("station_id").sort_index()
+    with duck(data_dir) as connection:
+        table = connection.sql(counts).df().dropna().pivot(index="station", columns="kind", values="n").fillna(0)
+    assert found.cases.to_dict() == table.sum(axis=1).to_dict()
+    if not found.empty:
         assert set(found.peer_group) == {1, 2, 3, 4}
         profiles = table.div(table.sum(axis=1), axis=0).to_numpy()
         centres = np.array([profiles[found.peer_group == group].mean(axis=0) for group in (1, 2, 3, 4)])
@@ -139,6 +146,17 @@ def test_every_station_is_nearest_to_the_centre_of_its_own_peer_group(spark, dat
         assert list(found.distance) == pytest.approx(distances.min(axis=1), abs=1e-6)
 
 
+def test_every_station_is_nearest_to_the_centre_of_its_own_peer_group(spark, data_sets):
+    for data_dir in data_sets:
+        assert_settled(jobs.cluster_station_profiles(spark, data_dir), data_dir)
+
+
+@pytest.mark.parametrize("dimensions", [1, 2])
+def test_peer_groups_settle_however_poor_the_first_grouping(spark, hostile_dir, monkeypatch, dimensions):
+    monkeypatch.setattr(grouping, "FOLDED_DIMENSIONS", dimensions)
+    assert_settled(peer_groups(read_table(spark, hostile_dir, CRIME), first_iterations=1), hostile_dir)
+
+
 @pytest.mark.parametrize("different", [1, 2, 4])
 def test_there_are_as_many_peer_groups_as_different_profiles(spark, different):
     mixes = [(101,), (102,), (101,) * 500 + (102,), (101,) * 501 + (102,)][:different] + [(101,)] * 30
@@ -158,7 +176,8 @@ def test_linkage_finds_mistyped_people_but_not_housemates_or_placeholders(spark)
     witnesses = [(n, f"{word()} {word()}", f"{n} {word()} row") for n in range(1_000)]
     spoilers = [str.upper, lambda text: text[1:], lambda text: text + "x", lambda text: text.replace(" ", "  "), str]
     reporters = [(n, rng.choice(spoilers)(name), address.title()) for n, name, address in witnesses[:250]]
-    reporters += [(n, name, address[:-1]) for n, name, address in witnesses[250:300]]
+    reporters += [(n, name, address[:-1]) for n, name, address in witnesses[250:280]]
+    reporters += [(n, name[:3] + name[4:], address[:-1]) for n, name, address in witnesses[280:300]]
     reporters += [(n, f"{word()} {word()}", address) for n, _, address in witnesses[300:400]]
     placeholders = [(n, "Anonymous Caller", "Not Given") for n in range(2_000, 2_200)]
     hostel = [(n, f"{word()} {word()}", "The Hostel") for n in range(3_000, 3_100)]
@@ -166,15 +185,41 @@ def test_linkage_finds_mistyped_people_but_not_housemates_or_placeholders(spark)
     reporters += [(n, name[2:], address) for n, name, address in hostel[:20]]
 
     sides = frame(spark, REPORTER, reporters + placeholders), frame(spark, WITNESS, witnesses + placeholders)
-    likely = link_people(*sides).where("match_probability > 0.5").select("reporter_id", "witness_id")
+    likely = link_people(*sides).pairs.where("match_probability > 0.5").select("reporter_id", "witness_id")
     assert bag(likely) == bag([(n, n) for n in [*range(300), *range(3_000, 3_020)]])
 
 
+def test_linkage_treats_crowds_of_any_size_alike_and_loses_no_witness(spark):
+    # Made-up people. The lowest Ann Lee lives where reporter 3 does, and so does her double with a higher id.
+    def namesakes(first, name, size):
+        return [(first + n, name, f"{n} {n} {n} {name} Row") for n in range(size)]
+
+    witnesses = [*namesakes(100, "Ann Lee", 64), *namesakes(200, "Bo Fox", 65), (900, "ANN LEE", "0 0 0 Ann Lee Row")]
+    witnesses += [(901, "Bo Fox", None), (902, "Zebedee Quarrington", "14 Larkspur Terrace")]
+    reporters = [(1, "Ann Lee"), (2, "Bo Fox"), (3, "Ann Lee", "0 0 0 Ann Lee Row")]
+    reporters += [(4, "Zebedee Quarington", "14 Larkspur Terace")]
+    sides = frame(spark, REPORTER, reporters), frame(spark, WITNESS, witnesses)
+    pairs, groups = link_people(*sides)
+    assert bag(pairs.drop("review_rank", "witness_group", "match_probability")) == bag(
+        [
+            (1, 100, 65, "same", "missing"),
+            (2, 200, 65, "same", "missing"),
+            (2, 901, 1, "same", "missing"),
+            (3, 100, 2, "same", "same"),
+            (3, 101, 63, "same", "different"),
+            (4, 902, 1, "one_edit", "one_edit"),
+        ]
+    )
+    reachable = groups.join(pairs, "witness_group", "left_semi").collect()
+    assert {row.witness_id for row in reachable} == {witness[0] for witness in witnesses}
+    assert bag(link_people(*sides, direct_limit=0).pairs) == bag(pairs)
+
+
 def test_linkage_ranks_each_pair_once_from_the_likeliest_down(spark, data_sets):
     for data_dir in data_sets:
         pairs = jobs.learned_witness_linkage(spark, data_dir).sort("review_rank").collect()
         probabilities = [pair.match_probability for pair in pairs]
         assert [pair.review_rank for pair in pairs] == list(range(1, len(pairs) + 1))
-        assert len({(pair.reporter_id, pair.witness_id) for pair in pairs}) == len(pairs)
+        assert len({(pair.reporter_id, pair.witness_group) for pair in pairs}) == len(pairs)
         assert probabilities == sorted(probabilities, reverse=True)
         assert all(0 <= probability <= 1 for probability in probabilities)
