@@ -4,8 +4,7 @@ import argparse
 import importlib
 import inspect
 import logging
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,19 +12,30 @@ import blotter
 from blotter.runtime import JOBS
 from blotter.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every entry point of the package, by name."""
-    for module in pkgutil.walk_packages(blotter.__path__, "blotter."):
-        importlib.import_module(module.name)
-    return dict(JOBS)
+JOB_MODULES = (
+    *(f"blotter.plans.{name}" for name in ("refresh", "integration", "deliveries", "mart", "star")),
+    "blotter.sources.delimited",
+    *(
+        f"blotter.{package}.jobs"
+        for package in "integration mart star quality reports matching estimates models streaming".split()
+    ),
+)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def all_jobs(modules: Sequence[str] = JOB_MODULES) -> Jobs:
+    """Every entry point of the modules, by name."""
+    for module in modules:
+        importlib.import_module(module)
+    return {name: function for name, function in JOBS.items() if function.__module__ in modules}
+
+
+def build_parser(modules: Sequence[str] = JOB_MODULES) -> argparse.ArgumentParser:
     """One sub-command per job, whose arguments are those of the job's function."""
     parser = argparse.ArgumentParser(prog="blotter", description=blotter.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, function in all_jobs().items():
+    for name, function in all_jobs(modules).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -40,9 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> None:
     """Run the job named by the arguments, and print or save what it returns."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     name, save, show = (arguments.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)

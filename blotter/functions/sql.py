@@ -43,7 +43,7 @@ def edits(left: str, right: str) -> str:
     return f"levenshtein({', '.join(renamed)})"
 
 
-def with_tables(statement: str, **tables: str) -> str:
+def with_tables(statement: str, /, **tables: str) -> str:
     """The statement preceded by named sub-queries, each of which may use those before it."""
     return "WITH " + ",\n".join(f"{name} AS ({query})" for name, query in tables.items()) + f"\nFROM ({statement})"
 

@@ -1,14 +1,16 @@
 """Entry points for single merge steps and merge audits.
 
 ``data_dir`` holds the source and master tables. A job that adds rows does so in a stored copy of the master
-at ``out_dir`` and returns the rows it added; calling it again with the same ``out_dir`` is a second run.
+at ``out_dir`` and returns the rows it added; calling it again with the same ``out_dir`` is a second run. Give every
+job on a source the same ``rules_file`` as its whole merges.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.integration import audit, case_status, crosswalk, repairs, steps, strict
+from blotter.integration import audit, case_status, crosswalk, lead_history, repairs, steps, strict
+from blotter.integration.rules import MergeRules, load_rules
 from blotter.operators.aggregates import append_rows
 from blotter.runtime import checkpointed, job
 from blotter.sources.inputs import read_table, read_tables, stored_copy
@@ -31,180 +33,238 @@ from blotter.sources.warehouse import Warehouse
 
 
 @job
-def integrate_areas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def integrate_areas(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add the regions whose id is new as areas."""
-    return _apply_steps(spark, data_dir, out_dir, steps.AREAS)
+    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.AREAS)
 
 
 @job
-def integrate_crime_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def integrate_crime_types(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add each spelling of an unknown offence as a crime type, numbered from 501."""
-    return _apply_steps(spark, data_dir, out_dir, steps.CRIME_TYPES)
+    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.CRIME_TYPES)
 
 
 @job
-def integrate_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def integrate_stations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add each location whose offset id is free as a station named after its city."""
-    return _apply_steps(spark, data_dir, out_dir, steps.STATIONS)
+    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.STATIONS)
 
 
 @job
-def integrate_officers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def integrate_officers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add the officers whose full name is new as employees, graded by rank."""
-    return _apply_steps(spark, data_dir, out_dir, steps.EMPLOYEES)
+    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.EMPLOYEES)
 
 
 @job
-def integrate_witnesses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def integrate_witnesses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add the reporters whose name and address are new as witnesses."""
-    return _apply_steps(spark, data_dir, out_dir, steps.WITNESSES)
+    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.WITNESSES)
 
 
 @job
-def integrate_crimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def integrate_crimes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add the crimes reported at a new time, after the crime types and stations that they may need."""
-    return _apply_steps(spark, data_dir, out_dir, steps.CRIME_TYPES, steps.STATIONS, steps.CRIMES)
+    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.CRIME_TYPES, steps.STATIONS, steps.CRIMES)
 
 
 @job
-def link_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def link_statements(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add an initial statement for each report whose crime and reporter the merged master has."""
     master = stored_copy(spark, data_dir, out_dir, STATEMENT)
     register = read_table(spark, data_dir, REGISTER)
-    parents = _merged_crime_ids(spark, data_dir), steps.WITNESSES.preview(spark, data_dir)
-    links = steps.new_statements(register, *parents, master.read(STATEMENT))
+    rules = load_rules(rules_file)
+    parents = _merged_crime_ids(spark, data_dir, rules), steps.WITNESSES.preview(spark, data_dir, rules)
+    links = steps.new_statements(register, *parents, master.read(STATEMENT), rules)
     return master.append(STATEMENT, links)
 
 
 @job
-def link_work_allocations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def link_work_allocations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add an allocation for each report whose crime and officer the merged master has."""
     master = stored_copy(spark, data_dir, out_dir, ALLOCATION)
     register = read_table(spark, data_dir, REGISTER)
-    parents = _merged_crime_ids(spark, data_dir), steps.EMPLOYEES.preview(spark, data_dir)
-    links = steps.new_allocations(register, *parents, master.read(ALLOCATION))
+    rules = load_rules(rules_file)
+    parents = _merged_crime_ids(spark, data_dir, rules), steps.EMPLOYEES.preview(spark, data_dir, rules)
+    links = steps.new_allocations(register, *parents, master.read(ALLOCATION), rules)
     return master.append(ALLOCATION, links)
 
 
 @job
-def merge_crime_types_normalized(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_crime_types_normalized(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add each unknown offence once, whatever its case and padding, under an id that is not in use."""
-    return _apply_repair(spark, data_dir, out_dir, repairs.normalized_crime_types, OFFENCE, CRIME_TYPE)
+    return _apply_repair(spark, data_dir, out_dir, rules_file, repairs.normalized_crime_types, OFFENCE, CRIME_TYPE)
 
 
 @job
-def merge_stations_by_city(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_stations_by_city(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add one station for each city that has none, rather than one per location."""
-    return _apply_repair(spark, data_dir, out_dir, repairs.stations_by_city, LOCATION, STATION)
+    return _apply_repair(spark, data_dir, out_dir, rules_file, repairs.stations_by_city, LOCATION, STATION)
 
 
 @job
-def merge_officers_normalized(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_officers_normalized(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add each unknown officer once, whatever the case and spacing of the name."""
-    return _apply_repair(spark, data_dir, out_dir, repairs.normalized_officers, OFFICER, EMPLOYEE)
+    return _apply_repair(spark, data_dir, out_dir, rules_file, repairs.normalized_officers, OFFICER, EMPLOYEE)
 
 
 @job
-def merge_crimes_one_per_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_crimes_one_per_id(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add one row per register crime, unless the master has its id or its time at the same station."""
     inputs = read_tables(spark, data_dir, REGISTER, LOCATION, OFFENCE, CRIME_TYPE, STATION)
     master = stored_copy(spark, data_dir, out_dir, CRIME)
-    return master.append(CRIME, repairs.one_crime_per_id(*inputs, master.read(CRIME)))
+    return master.append(CRIME, repairs.one_crime_per_id(*inputs, master.read(CRIME), load_rules(rules_file)))
 
 
 @job
-def witness_crosswalk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def witness_crosswalk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Store and return the witness id of every reporter id, adding each unknown person once."""
     master = stored_copy(spark, data_dir, out_dir, WITNESS)
-    id_map, added = crosswalk.build_crosswalk(read_table(spark, data_dir, REPORTER), master.read(WITNESS))
+    reporters = read_table(spark, data_dir, REPORTER)
+    id_map, added = crosswalk.build_crosswalk(reporters, master.read(WITNESS), load_rules(rules_file))
     # Witnesses go first, so that a stored map never points at somebody who is not there.
     master.append(WITNESS, added)
     return master.replace(crosswalk.CROSSWALK, id_map)
 
 
 @job
-def link_statements_by_crosswalk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def link_statements_by_crosswalk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Add initial statements that point at the witness each reporter really is."""
     inputs = read_tables(spark, data_dir, REGISTER, LOCATION, REPORTER, CRIME, WITNESS)
     master = stored_copy(spark, data_dir, out_dir, STATEMENT)
-    return master.append(STATEMENT, crosswalk.statements_by_identity(*inputs, master.read(STATEMENT)))
+    links = crosswalk.statements_by_identity(*inputs, master.read(STATEMENT), load_rules(rules_file))
+    return master.append(STATEMENT, links)
 
 
 @job
-def link_work_allocations_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def link_work_allocations_by_name(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Allocate the register crimes that the master holds already to the employee who has their officer's name."""
     inputs = read_tables(spark, data_dir, REGISTER, OFFICER, CRIME, EMPLOYEE)
     master = stored_copy(spark, data_dir, out_dir, ALLOCATION)
-    return master.append(ALLOCATION, strict.allocations_by_name(*inputs, master.read(ALLOCATION)))
+    links = strict.allocations_by_name(*inputs, master.read(ALLOCATION), load_rules(rules_file))
+    return master.append(ALLOCATION, links)
 
 
 @job
-def upsert_crime_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_crime_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Bring the stored status of master crimes up to date from the register, and say what each row underwent."""
     warehouse = Warehouse(spark, out_dir)
     if not warehouse.exists(case_status.CASE_STATUS):
         warehouse.replace(case_status.CASE_STATUS, read_table(spark, data_dir, CRIME))
-    return case_status.upsert_statuses(warehouse, read_table(spark, data_dir, REGISTER))
+    return case_status.upsert_statuses(warehouse, read_table(spark, data_dir, REGISTER), load_rules(rules_file))
 
 
 @job
-def register_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_lead_officer_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
+    """Store who led each crime and when, then work in the allocations that a merge adds, back-dated ones too."""
+    warehouse, rules = Warehouse(spark, out_dir), load_rules(rules_file)
+    register, allocations = read_tables(spark, data_dir, REGISTER, ALLOCATION)
+    lead_history.apply_allocations(warehouse, allocations)
+    parents = _merged_crime_ids(spark, data_dir, rules), steps.EMPLOYEES.preview(spark, data_dir, rules)
+    return lead_history.apply_allocations(warehouse, steps.new_allocations(register, *parents, allocations, rules))
+
+
+@job
+def register_load_outcomes(spark: SparkSession, data_dir: str, rules_file: str | None = None) -> DataFrame:
     """Say for every register row whether the crime merge loads it, and if not, why."""
-    return audit.load_outcomes(*read_tables(spark, data_dir, REGISTER, LOCATION, OFFENCE, CRIME))
+    return audit.load_outcomes(*read_tables(spark, data_dir, REGISTER, LOCATION, OFFENCE, CRIME), load_rules(rules_file))
 
 
 @job
-def statement_link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_link_outcomes(spark: SparkSession, data_dir: str, rules_file: str | None = None) -> DataFrame:
     """Say for every register row whether the merge gives it its initial statement, and if not, why."""
     register, statements = read_tables(spark, data_dir, REGISTER, STATEMENT)
-    parents = _merged_crime_ids(spark, data_dir), steps.WITNESSES.preview(spark, data_dir)
-    return audit.statement_outcomes(register, *parents, statements)
+    rules = load_rules(rules_file)
+    parents = _merged_crime_ids(spark, data_dir, rules), steps.WITNESSES.preview(spark, data_dir, rules)
+    return audit.statement_outcomes(register, *parents, statements, rules)
 
 
 @job
-def allocation_link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocation_link_outcomes(spark: SparkSession, data_dir: str, rules_file: str | None = None) -> DataFrame:
     """Say for every register row whether the merge allocates it to its officer, and if not, why."""
     register, allocations = read_tables(spark, data_dir, REGISTER, ALLOCATION)
-    parents = _merged_crime_ids(spark, data_dir), steps.EMPLOYEES.preview(spark, data_dir)
-    return audit.allocation_outcomes(register, *parents, allocations)
+    rules = load_rules(rules_file)
+    parents = _merged_crime_ids(spark, data_dir, rules), steps.EMPLOYEES.preview(spark, data_dir, rules)
+    return audit.allocation_outcomes(register, *parents, allocations, rules)
 
 
 @job
-def offset_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_id_collisions(spark: SparkSession, data_dir: str, rules_file: str | None = None) -> DataFrame:
     """Find source ids whose offset id an unrelated master record holds, so that links would go astray."""
     tables = (REGISTER, LOCATION, OFFICER, REPORTER, CRIME, STATION, EMPLOYEE, WITNESS)
-    return audit.id_collisions({spec: read_table(spark, data_dir, spec) for spec in tables})
+    return audit.id_collisions({spec: read_table(spark, data_dir, spec) for spec in tables}, load_rules(rules_file))
 
 
 @job
-def ambiguous_station_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_station_lookups(spark: SparkSession, data_dir: str, rules_file: str | None = None) -> DataFrame:
     """Show the cities that name several stations after the merge, and how many reports that redirects."""
     locations, register = read_tables(spark, data_dir, LOCATION, REGISTER)
-    return audit.ambiguous_cities(locations, steps.STATIONS.preview(spark, data_dir), register)
+    rules = load_rules(rules_file)
+    return audit.ambiguous_cities(locations, steps.STATIONS.preview(spark, data_dir, rules), register, rules)
 
 
-def _merged_crime_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def _merged_crime_ids(spark: SparkSession, data_dir: str, rules: MergeRules) -> DataFrame:
     """The crime ids that the master would hold after the merge; nothing is stored."""
     register, locations, crimes = read_tables(spark, data_dir, REGISTER, LOCATION, CRIME)
-    return append_rows([crimes.select("reported_crime_id"), steps.new_crime_ids(register, locations, crimes)])
+    return append_rows([crimes.select("reported_crime_id"), steps.new_crime_ids(register, locations, crimes, rules)])
 
 
-def _apply_steps(spark: SparkSession, data_dir: str, out_dir: str | None, *chain: steps.Step) -> DataFrame:
+def _apply_steps(
+    spark: SparkSession, data_dir: str, out_dir: str | None, rules_file: str | None, *chain: steps.Step
+) -> DataFrame:
     """Run the steps in order and return what the last one added."""
+    rules = load_rules(rules_file)
+    # A column that only a later step needs must not let the first one commit.
+    read_tables(spark, data_dir, *{spec for step in chain[1:] for spec in step.sources})
     master = stored_copy(spark, data_dir, out_dir, *(step.target for step in chain))
-    return [step.apply(data_dir, master) for step in chain][-1]
+    return [step.apply(data_dir, master, rules) for step in chain][-1]
 
 
 def _apply_repair(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
-    new_rows: Callable[[DataFrame, DataFrame], DataFrame],
+    rules_file: str | None,
+    new_rows: Callable[[DataFrame, DataFrame, MergeRules], DataFrame],
     source: TableSpec,
     target: TableSpec,
 ) -> DataFrame:
     """Append the target's columns of the new rows, and return the rows with their explanatory columns too."""
     master = stored_copy(spark, data_dir, out_dir, target)
-    added = checkpointed(new_rows(read_table(spark, data_dir, source), master.read(target)))
+    added = checkpointed(new_rows(read_table(spark, data_dir, source), master.read(target), load_rules(rules_file)))
     master.append(target, added)
     return added

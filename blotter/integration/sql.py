@@ -326,3 +326,22 @@ AMBIGUOUS_CITIES = with_tables(
     FROM ({MERGED_STATIONS}) GROUP BY 1 HAVING candidate_stations > 1
     """,
 )
+
+LEAD_VERSIONS = with_tables(
+    """
+    SELECT crime_id, row_number() OVER by_time AS version, lead_police_officer, valid_from,
+           lead(valid_from) OVER by_time AS valid_to, valid_to IS NULL AS is_current
+    FROM changes WINDOW by_time AS (PARTITION BY crime_id ORDER BY valid_from)
+    """,
+    starts=f"""
+    SELECT s_reported_crime_id AS crime_id, work_start_date AS valid_from,
+           min(lead_police_officer) AS lead_police_officer
+    FROM ({stacked('FROM pl_work_allocation', NEW_ALLOCATIONS)})
+    WHERE crime_id IS NOT NULL AND valid_from IS NOT NULL AND lead_police_officer IS NOT NULL GROUP BY 1, 2
+    """,
+    changes="""
+    FROM starts
+    QUALIFY lag(lead_police_officer) OVER (PARTITION BY crime_id ORDER BY valid_from)
+            IS DISTINCT FROM lead_police_officer
+    """,
+)

@@ -9,6 +9,7 @@ from blotter.mart import tables as mart
 from blotter.mart.staging import CRIMETYPE_FEED, STATION_FEED, STATUS_FEED
 from blotter.operators.aggregates import append_rows
 from blotter.quality import checks
+from blotter.quality.enforcement import enforce_keys
 from blotter.quality.profile import profile_columns
 from blotter.runtime import concurrently, job
 from blotter.sources.inputs import read_table, read_tables
@@ -41,6 +42,13 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.dangling_references({spec: read_table(spark, data_dir, spec) for spec in MASTER_TABLES})
 
 
+@job
+def enforce_master_keys(spark: SparkSession, master_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the master under its primary and foreign keys, quarantine all other rows, and count them by reason."""
+    master = {spec: read_table(spark, master_dir, spec) for spec in MASTER_TABLES}
+    return enforce_keys(master, Warehouse(spark, out_dir))
+
+
 @job
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the master crimes that lack a value which the star's fact requires."""

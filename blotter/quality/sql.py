@@ -1,6 +1,6 @@
 """What the quality checks return, stated in DuckDB SQL."""
 
-from blotter.functions.sql import CASES, code_list, stacked
+from blotter.functions.sql import CASES, code_list, stacked, with_tables
 from blotter.sources.police import LOCATION, OFFENCE, OFFICER, REGISTER, REPORTER, TEXT
 
 _AREAS, _TYPES = code_list("pl_area"), code_list("pl_crime_type")
@@ -124,3 +124,63 @@ COLUMN_PROFILES = stacked(
         for column, kind in spec.columns.items()
     )
 )
+
+
+def _judged(table: str, key: str, **parents: str) -> str:
+    """Each row's ``id`` (its first key column), whole ``key`` and ``fault``. ``parents`` are judged tables."""
+
+    def dangling(condition: str) -> str:
+        lost = (
+            f"({column} IS NOT NULL AND NOT EXISTS (FROM {parent} p WHERE p.id = {column} AND {condition}))"
+            for column, parent in parents.items()
+        )
+        return " OR ".join(["false", *lost])
+
+    return f"""
+    SELECT [{key}][1] AS id, [{key}] AS key, CASE WHEN list_count([{key}]) < len([{key}]) THEN 'missing'
+           WHEN {dangling('true')} THEN 'unknown' WHEN {dangling('p.fault IS NULL')} THEN 'lost' END AS fault
+    FROM {table}
+    """
+
+
+_JUDGED_MASTER = {
+    "area": _judged(_AREAS, "code_id"),
+    "crime_type": _judged(_TYPES, "code_id"),
+    "station": _judged("pl_station", "station_id", fk1_area_id="area"),
+    "police_employee": _judged("pl_police_employee", "emp_id"),
+    "witness": _judged("pl_witness", "witness_id"),
+    "reported_crime": _judged(
+        "pl_reported_crime", "reported_crime_id", fk1_crime_type_id="crime_type", fk2_station_id="station"
+    ),
+    "statement": _judged(
+        "pl_statement",
+        "s_reported_crime_id, d_witness_id",
+        s_reported_crime_id="reported_crime",
+        d_witness_id="witness",
+    ),
+    "work_allocation": _judged(
+        "pl_work_allocation",
+        "s_reported_crime_id, d_emp_id",
+        s_reported_crime_id="reported_crime",
+        d_emp_id="police_employee",
+        lead_police_officer="police_employee",
+    ),
+}
+
+QUARANTINE_COUNTS = with_tables(
+    stacked(
+        *(
+            f"""
+            SELECT 'pl_{name}' AS table_name, count(*) AS rows_given,
+                   count(*) FILTER (fault = 'missing') AS missing_key,
+                   count(*) FILTER (fault = 'unknown') AS unknown_parent,
+                   count(*) FILTER (fault = 'lost') AS lost_parent,
+                   count(*) FILTER (fault IS NULL) - count(DISTINCT key) FILTER (fault IS NULL) AS repeated_key,
+                   count(DISTINCT key) FILTER (fault IS NULL) AS rows_kept
+            FROM {name}
+            """
+            for name in _JUDGED_MASTER
+        )
+    ),
+    **_JUDGED_MASTER,
+)

@@ -13,7 +13,7 @@ from blotter.sources.loading import load_checked
 from blotter.sources.police import AREA, CRIME, CRIME_TYPE, REGISTER, STATION
 from blotter.sources.spec import TableSpec
 from blotter.sources.warehouse import Warehouse
-from blotter.star import increment, load, tables, upkeep
+from blotter.star import bridge, increment, load, tables, upkeep
 
 
 @job
@@ -55,6 +55,15 @@ def star_fact_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Warehouse(spark, out_dir).star.replace(tables.REJECTED_CRIME, rejected)
 
 
+@job
+def star_crime_type_bridge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the star, and beside it a weighted bridge that keeps all types of a crime with several offences."""
+    star, master = Warehouse(spark, out_dir).star, load.StarInputs.read(spark, data_dir)
+    rows = bridge.crime_type_bridge(master.crime_admission().candidates, load.load_star(star, master).facts)
+    load_checked(star, tables.CRIME_TYPE_BRIDGE, checkpointed(rows))
+    return star.read(tables.CRIME_TYPE_BRIDGE)
+
+
 @job
 def calendar_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a time dimension of whole days without gaps, with each day's number of reports."""

@@ -105,3 +105,14 @@ SELECT row_number() OVER (ORDER BY date_reported NULLS LAST, reported_crime_id N
        reported_crime_id, date_reported
 FROM pl_reported_crime
 """
+
+WEIGHTED_CRIME_TYPES = with_tables(
+    "SELECT *, 1 / count(*) OVER (PARTITION BY crime_id) AS weight FROM types",
+    judged=_JUDGED_CRIMES,
+    types="""
+    SELECT DISTINCT reported_crime_id AS crime_id, other.fk1_crime_type_id AS crime_type_key,
+           other.fk1_crime_type_id = fact.fk1_crime_type_id AS is_primary
+    FROM judged fact JOIN judged other USING (reported_crime_id, date_reported)
+    WHERE fact.reason IS NULL AND (other.reason IS NULL OR other.reason = 'repeated_id')
+    """,
+)

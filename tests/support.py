@@ -4,7 +4,7 @@ import contextlib
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from pathlib import Path
 from unittest import mock
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from blotter.runtime import concurrently
 from blotter.sources.spec import TableSpec
 from blotter.sources.warehouse import Warehouse
-from tests.records import Rows
+from tests.records import Rows, write_extracts
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -45,6 +45,11 @@ def bag(rows: DataFrame | Rows) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def result_of(spark: SparkSession, folder: Path, job: Callable, tables: Mapping[TableSpec, Rows]) -> Counter:
+    """The ``bag`` that a job gives once the tables have been delivered to the folder; other tables are empty."""
+    return bag(job(spark, write_extracts(folder, tables)))
+
+
 def duck(data_dir: str):
     """A DuckDB connection in which each extract of ``data_dir`` is a view."""
     # Stream callback threads keep this module alive past shutdown; DuckDB would report itself leaked with it.

@@ -5,8 +5,10 @@ from dataclasses import replace
 import pytest
 
 from blotter import cli
+from blotter.integration.jobs import integrate_witnesses
 from blotter.integration.rules import DEFAULT_RULES, load_rules
 from blotter.sources import police
+from blotter.streaming.jobs import stream_integrate_witnesses
 from tests.records import at, write_extracts
 from tests.support import bag
 
@@ -45,3 +47,12 @@ def test_a_merge_from_the_command_line_follows_the_file(rules_file, tmp_path, wa
     source = write_extracts(tmp_path / "in", tables)
     cli.main(["run_integration", source, "--master-dir", warehouse.location, "--rules-file", rules])
     assert bag(warehouse.read(police.STATEMENT)) == bag([(5_000_000_001, 72, "Initial Report", "Highlands")])
+
+
+def test_single_steps_and_streams_follow_the_file_and_a_stream_keeps_to_it(spark, rules_file, tmp_path, out_dir):
+    source = write_extracts(tmp_path / "in", {police.REPORTER: [(2, "bo", "1 Mill Row")]})
+    rules, added = rules_file("witness_offset = 70"), bag([(72, "Bo", "1 Mill Row", 800)])
+    assert bag(integrate_witnesses(spark, source, rules_file=rules)) == added
+    assert bag(stream_integrate_witnesses(spark, source, out_dir, rules_file=rules)) == added
+    with pytest.raises(ValueError, match="other settings"):
+        stream_integrate_witnesses(spark, source, out_dir)

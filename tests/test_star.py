@@ -48,6 +48,29 @@ def test_every_master_row_is_stored_or_rejected_with_its_reason(spark, tmp_path,
     )
 
 
+def test_a_name_that_fits_as_given_keeps_its_station_and_its_crimes(spark, tmp_path, warehouse):
+    names = {"ß" + "X" * 19: "ß" + "x" * 19, "aİB ß" + "y" * 15: "Aİb ß" + "y" * 15, "ß" + "z" * 18: "SS" + "z" * 18}
+    master = {
+        STATION: list(enumerate(names)),
+        CRIME_TYPE: [(101, "Theft")],
+        CRIME: [(n, JANUARY, "OPEN", None, 101, n) for n in range(3)],
+    }
+    sizes = bag(build_star(spark, write_extracts(tmp_path / "in", master), warehouse.location))
+    assert sizes >= bag([("dim_station", 3, 0, 0), ("fact_crime", 3, 0, 0)])
+    assert bag(warehouse.star.read(tables.DIM_STATION).select("station_name")) == bag(list(zip(names.values())))
+
+
+def test_the_bridge_shares_one_case_among_the_types_of_the_facts_own_rows(spark, tmp_path):
+    rows = [(1, JANUARY, 101), (1, JANUARY, 102), (1, JANUARY, 102), (1, MARCH, 103), (1, JANUARY, 99), (2, MARCH, 103)]
+    master = {
+        STATION: [(5, "Ely")],
+        CRIME_TYPE: [(101, "Theft"), (102, "Theft"), (103, "Arson")],
+        CRIME: [(crime, time, "OPEN", None, kind, 5) for crime, time, kind in rows],
+    }
+    bridge = jobs.star_crime_type_bridge(spark, write_extracts(tmp_path, master))
+    assert bag(bridge) == bag([(1, 101, True, 0.5), (1, 102, False, 0.5), (2, 103, True, 1.0)])
+
+
 def test_two_builds_store_the_same_sound_tables(spark, hostile_dir, warehouse):
     builds = []
     for _ in range(2):
