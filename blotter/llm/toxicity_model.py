@@ -16,12 +16,13 @@ import pyarrow as pa
 
 from blotter.llm.arrays import owners_of, sigmoid
 from blotter.llm.gru import Adam, ForwardPass, Weights, initial_weights
+from blotter.llm.logistic import fit_logistic
 from blotter.llm.toxicity_inputs import GRAM_BUCKETS, Windows
 
 _WORD_FEATURES, _CHARACTER_FEATURES, _HIDDEN = 4, 4, 12
 _WORDS_AT_A_TIME, _WINDOWS_AT_A_TIME = 4096, 512
 _MIN_WORD_DOCUMENTS = 3
-_FOLDS, _ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_KIND = 5, 3, 80, 24
+_FOLDS, _EPOCHS, _STEPS_PER_EPOCH, _WINDOWS_PER_KIND = 5, 3, 80, 24
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.01
 
 
@@ -95,24 +96,41 @@ def train(texts: pa.Array, is_toxic: np.ndarray, prior_odds: float, seed: int =
         return model
 
     folds = {number: np.flatnonzero(fold[text] == number) for number in np.unique(fold[text])}
+
+    def worst_windows(number: int, measure: Callable[..., np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The window of each of the fold's texts that measures highest, and how high."""
+        hide(number)
+        values = measure(model, windows, folds[number])
+        ranked = np.argsort(-values, kind="stable")
+        worst = ranked[np.unique(text[folds[number][ranked]], return_index=True)[1]]
+        return folds[number][worst], values[worst]
+
     optimiser = Adam(model.weights)
-    for round_number in range(_ROUNDS):
+    for epoch in range(_EPOCHS):
         pools = {}
         for number, chosen in folds.items():
-            hide(number)
-            suspicion = model.logits(windows, chosen) if round_number else _peak_evidence(model, windows, chosen)
-            ranked = chosen[np.argsort(-suspicion, kind="stable")]
-            worst = ranked[np.unique(text[ranked], return_index=True)[1]]
+            worst, _ = worst_windows(number, ToxicityModel.logits if epoch else _peak_evidence)
             pools[number] = worst[targets[worst]], worst[~targets[worst]], chosen[~targets[chosen]]
-        for number in np.resize(list(folds), _STEPS_PER_ROUND):
+        for number in np.resize(list(folds), _STEPS_PER_EPOCH):
             hide(number)
             batch = np.concatenate([random.choice(pool, _WINDOWS_PER_KIND) for pool in pools[number] if len(pool)])
-            _learn(model, optimiser, windows, batch, targets[batch], pace=0.4**round_number)
+            _learn(model, optimiser, windows, batch, targets[batch], pace=0.4**epoch)
+
+    worst, logits = zip(*(worst_windows(number, ToxicityModel.logits) for number in folds), strict=True)
+    _calibrate(model, np.concatenate(logits), targets[np.concatenate(worst)], prior_odds)
     hide(_FOLDS)
-    model.weights["offset"] += np.log(prior_odds)
     return model
 
 
+def _calibrate(model: ToxicityModel, logits: np.ndarray, is_toxic: np.ndarray, prior_odds: float) -> None:
+    """Stretch and shift the logits, so that those of whole texts are log-odds where toxicity is as rare as given."""
+    counts = np.where(is_toxic, prior_odds * (~is_toxic).sum() / is_toxic.sum(), 1.0)
+    features = np.column_stack([logits, np.ones(len(logits))])
+    scale, shift = fit_logistic(features, is_toxic, counts, default=np.array([1, np.log(prior_odds)]))
+    model.weights["heads"][:, 1] *= scale
+    model.weights["offset"][:] = model.weights["offset"] * scale + shift
+
+
 def _learn(
     model: ToxicityModel, optimiser: Adam, windows: Windows, batch: np.ndarray, targets: np.ndarray, pace: float
 ) -> None:

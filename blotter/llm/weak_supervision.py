@@ -9,12 +9,13 @@ from dataclasses import dataclass
 import numpy as np
 
 from blotter.llm.arrays import sigmoid
+from blotter.llm.logistic import fit_logistic
 
 # What is believed before any vote is seen, and as how many candidates that belief counts.
 _PRIOR_RATE, _PRIOR_ACCURACY, _PRIOR_WEIGHT = 0.3, 0.8, 20
 # A labeler is better than chance, which tells the two classes apart, and nothing is certain.
 _ACCURACY_RANGE, _RATE_RANGE = (0.6, 0.98), (0.05, 0.5)
-_SMOOTHING, _RIDGE, _TOLERANCE = 0.05, 1.0, 1e-7
+_SMOOTHING, _TOLERANCE = 0.05, 1e-7
 
 
 @dataclass(frozen=True)
@@ -63,15 +64,7 @@ class SpanClassifier:
         targets, counts = np.tile(labels.chance(votes).clip(_SMOOTHING, 1 - _SMOOTHING), 2), np.tile(counts, 2)
         # Where the corpus has no examples, the weights stay those of the label model.
         default = np.concatenate([labels.log_odds, -labels.log_odds[1:], np.zeros(traits.shape[1])])
-
-        weights, step = np.zeros_like(default), np.inf
-        while np.abs(step).max() > 1e-4:
-            chances = sigmoid(features @ weights)
-            slope = features.T @ (counts * (chances - targets)) + _RIDGE * (weights - default)
-            spread = counts * np.maximum(chances * (1 - chances), _SMOOTHING / 2)
-            step = np.linalg.solve((features.T * spread) @ features + _RIDGE * np.eye(len(weights)), slope)
-            weights -= step / max(1.0, np.abs(features @ step).max(initial=0))
-        return cls(labels, weights)
+        return cls(labels, fit_logistic(features, targets, counts, default))
 
     def chance(self, votes: np.ndarray, traits: np.ndarray) -> np.ndarray:
         """The chance that each candidate is true."""
