@@ -51,7 +51,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language, and the probability of its family times that of the language within it."""
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        readable = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}")) if self.within else []
+        readable = np.flatnonzero(_has_letter(texts)) if self.within else []
         for start in range(0, len(readable), _ROWS_AT_A_TIME):
             rows = readable[start : start + _ROWS_AT_A_TIME]
             features = gram_features(texts.take(rows))
@@ -72,7 +72,7 @@ def fit_languages(
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = labelled_sample(docs, labels, max_documents, max_bytes)
-    sample = sample.filter(pc.match_substring_regex(sample["text"], r"\p{L}"))
+    sample = sample.filter(_has_letter(sample["text"]))
     excerpts = [text[len(text) // 2 :][:_EXCERPT_CHARACTERS] for text in sample["text"].to_pylist()]
     texts = pa.concat_arrays([sample["text"], pa.array(excerpts, sample["text"].type)])
     features = np.empty((len(texts), 2**_FEATURE_BITS), np.float32)
@@ -99,7 +99,12 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4, text: str = "text") -> DataFrame:
-    """The rows, unchanged, that ``with_language`` gives a learned language and at least ``min_score``."""
+    """The rows, unchanged, that ``with_language`` gives a learned language and at least ``min_score``.
+
+    A model that has learned no language can judge none, and rejects only the texts without a letter.
+    """
+    if not model.within:
+        return filter_by(docs, text_of(text), _has_letter)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def is_identified(texts: pa.Array) -> np.ndarray:
@@ -122,3 +127,7 @@ def gram_features(texts: pa.Array) -> np.ndarray:
         counts += np.bincount(cells, minlength=len(counts))
     counts = counts.reshape(len(texts), 2**_FEATURE_BITS)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return np.asarray(pc.match_substring_regex(texts, r"\p{L}"), bool)

@@ -70,7 +70,10 @@ def test_texts_without_a_letter_have_no_language_and_are_not_kept(spark, languag
 
 def test_models_with_nothing_to_learn_from_still_answer(spark):
     texts, nothing = pa.array(["some words"]), documents(spark, [])
-    assert [list(part) for part in language.fit_languages(nothing).predict(texts)] == [["und"], [0]]
+    ignorant = language.fit_languages(nothing)
+    assert [list(part) for part in ignorant.predict(texts)] == [["und"], [0]]
+    kept = language.keep_identified(documents(spark, [(1, "words"), (2, "123"), (3, None)]), ignorant)
+    assert bag(kept.select("doc_id")) == bag([(1,)])
     assert toxicity.fit_toxicity(nothing, frame(spark, "doc_id long, toxic int")).score(texts) < 0.001
 
 
