@@ -201,7 +201,8 @@ def track_lead_officer_history(
 @job
 def register_load_outcomes(spark: SparkSession, data_dir: str, rules_file: str | None = None) -> DataFrame:
     """Say for every register row whether the crime merge loads it, and if not, why."""
-    return audit.load_outcomes(*read_tables(spark, data_dir, REGISTER, LOCATION, OFFENCE, CRIME), load_rules(rules_file))
+    inputs = read_tables(spark, data_dir, REGISTER, LOCATION, OFFENCE, CRIME)
+    return audit.load_outcomes(*inputs, load_rules(rules_file))
 
 
 @job

@@ -41,7 +41,10 @@ def test_each_report_gets_the_first_outcome_that_applies(run):
 
 @pytest.mark.parametrize(
     ("job", "absent"),
-    [(jobs.statement_link_outcomes, "witness_not_in_master"), (jobs.allocation_link_outcomes, "employee_not_in_master")],
+    [
+        (jobs.statement_link_outcomes, "witness_not_in_master"),
+        (jobs.allocation_link_outcomes, "employee_not_in_master"),
+    ],
 )
 def test_each_link_gets_the_first_outcome_that_applies(run, job, absent):
     tables = {

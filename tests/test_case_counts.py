@@ -24,12 +24,13 @@ def crime(number, time=APRIL, status="OPEN", kind=101, station=5):
 
 
 def test_each_resolved_crime_counts_once_at_every_level(run):
+    resolved = [crime(1, END_OF_MARCH), crime(2, status="CLOSED"), crime(2, kind=102), crime(3, station=6)]
     unresolved = [crime(None), crime(4, None), crime(5, status="open"), crime(6, kind=9), crime(7, station=7)]
     tables = {
         AREA: [(1, "Vale"), (1, "Fens")],
         STATION: [(5, "Ely", 1), (5, "Ely", 1), (6, "Rye", 9), (7, "x" * 21, 1)],
         CRIME_TYPE: [(101, "Theft"), (102, "Arson")],
-        CRIME: [crime(1, END_OF_MARCH), crime(2, status="CLOSED"), crime(2, kind=102), crime(3, station=6), *unresolved],
+        CRIME: resolved + unresolved,
     }
     assert run(jobs.star_cases_by_region_quarter, tables) == bag(
         [
