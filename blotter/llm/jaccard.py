@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrays import list_array, offsets_of
 from blotter.llm.neighbourhoods import in_neighbourhoods, profile_texts, shingled
-from blotter.llm.tasks import Columns, map_groups, text_of, unused_name
+from blotter.llm.tasks import Columns, map_groups, short_lived_shuffles, text_of, unused_name
 from blotter.llm.tiles import TILE_KEYS, tiled
 from blotter.llm.voronoi import PIVOT_CANDIDATES, WORTHWHILE_SHARE, Links, Sets, Split, join_region, probe
 from blotter.operators.aggregates import append_rows
@@ -118,12 +118,13 @@ def _classes_of_texts(docs: DataFrame, words: int, similarity: float, task_shing
         raise ValueError("words must be positive, and the threshold above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
     texts = docs.select(_node().alias("node"), text_of("text").alias("text"))
-    profiles = checkpointed(profile_texts(texts, words, threshold))
-    open_nodes = broadcast_if_small(profiles.where(~F.col("is_alone") & (F.col("size") > 0)).select("node"))
-    sets = checkpointed(shingled(texts.join(open_nodes, "node", "left_semi").distinct(), words))
-    components = connected_components(spanning_links(in_neighbourhoods(sets, threshold), threshold, task_shingles))
-    component = F.coalesce("component", "node").alias("component")
-    return checkpointed(profiles.join(components, "node", "left").select("node", "size", component))
+    with short_lived_shuffles(docs.sparkSession):
+        profiles = checkpointed(profile_texts(texts, words, threshold))
+        open_nodes = broadcast_if_small(profiles.where(~F.col("is_alone") & (F.col("size") > 0)).select("node"))
+        sets = checkpointed(shingled(texts.join(open_nodes, "node", "left_semi").distinct(), words))
+        components = connected_components(spanning_links(in_neighbourhoods(sets, threshold), threshold, task_shingles))
+        component = F.coalesce("component", "node").alias("component")
+        return checkpointed(profiles.join(components, "node", "left").select("node", "size", component))
 
 
 def _split_regions(regions: DataFrame, depth: int, threshold: Fraction, task_shingles: int) -> DataFrame:

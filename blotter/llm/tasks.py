@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ Columns = Sequence[Sequence]
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_of(column: str) -> Column:
@@ -30,6 +32,20 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each action's shuffle files when it ends, rather than at some later garbage collection.
+
+    For a chain of steps that each end in a checkpoint, the disk then holds the shuffles of only one at a time.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def with_computed(df: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns of ``schema``, computed from ``source``. They replace any columns of the same name.
 
