@@ -19,6 +19,8 @@ from blotter.runtime import checkpointed
 
 # How many Arrow batches, of 10,000 edges by default, a task holds in memory and merges at a time.
 MAX_BATCHES = 400
+# Once contraction has left only so many edges, one task finishes what would take many tasks several more passes.
+LAST_PASS_EDGES = 200_000
 
 
 def shared_link_edges(memberships: DataFrame, node: str, link: Sequence[str]) -> DataFrame:
@@ -38,16 +40,17 @@ def with_component(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return checkpointed(labelled.withColumn("component", F.coalesce("component", node)))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_pass_edges: int = LAST_PASS_EDGES) -> DataFrame:
     """``node`` and ``component`` for each end of the edges ``(a, b)``, whose direction does not matter."""
-    merges = []
+    merges, is_last = [], False
     for seed in itertools.count():
-        contracted = checkpointed(_merge_pass(edges, seed))
+        contracted = checkpointed(_merge_pass(edges, seed, is_last))
         is_settled = F.col("root") == F.col("component")
         merges.append(contracted.where(is_settled).select("node", "component"))
         edges = contracted.where(~is_settled).select(F.col("root").alias("a"), F.col("component").alias("b"))
-        if edges.isEmpty():
+        if not (remaining := edges.count()):
             break
+        is_last = remaining <= last_pass_edges
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -57,11 +60,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_pass(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_pass(edges: DataFrame, seed: int, is_last: bool) -> DataFrame:
     """One row per node and ``root`` that some task merged it into; the lowest root is its ``component``."""
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     # Rebalancing brings a node's edges together, unless they are too many for one task. Any split is correct.
-    placed = edges.distinct().select(F.inline(ends)).hint("rebalance", "a")
+    placed = edges.repartition(1) if is_last else edges.distinct().select(F.inline(ends)).hint("rebalance", "a")
     priorities = [F.xxhash64(end, F.lit(seed)).alias(f"{end}_priority") for end in "ab"]
     roots = placed.select("a", "b", *priorities).mapInArrow(_local_merger(), "node bigint, root bigint")
     # A node has at most one row per few million edges here, so its window is small.

@@ -43,14 +43,16 @@ def groups_of(labelled):
 
 
 @pytest.mark.usefixtures("tiny_partitions")
-def test_components_of_a_long_chain_a_hub_and_small_pieces_take_few_passes(spark):
+@pytest.mark.parametrize(("last_pass_edges", "few"), [(0, range(3, 20)), (components.LAST_PASS_EDGES, [2])])
+def test_components_of_a_long_chain_a_hub_and_small_pieces_take_few_passes(spark, last_pass_edges, few):
     chain = [(node, node + 1) for node in range(3_000)]
     hub = [(-1, node) for node in range(10_000, 13_000)]
     pieces = [(2**62, -(2**62)), (-(2**62), 2**62), (20_000, 20_000)]
+    edges = frame(spark, "a long, b long", chain + hub + pieces)
     with mock.patch.object(components, "_merge_pass", wraps=components._merge_pass) as passes:
-        labels = components.connected_components(frame(spark, "a long, b long", chain + hub + pieces)).collect()
+        labels = components.connected_components(edges, last_pass_edges).collect()
     assert groups_of(labels) == [[-(2**62), 2**62], [-1, *range(10_000, 13_000)], list(range(3_001)), [20_000]]
-    assert 2 < passes.call_count < 20
+    assert passes.call_count in few
 
 
 @pytest.mark.usefixtures("tiny_partitions")
