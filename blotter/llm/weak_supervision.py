@@ -13,8 +13,8 @@ from blotter.llm.logistic import fit_logistic
 
 # What is believed before any vote is seen, and as how many candidates that belief counts.
 _PRIOR_RATE, _PRIOR_ACCURACY, _PRIOR_WEIGHT = 0.3, 0.8, 20
-# A labeler is better than chance, which tells the two classes apart, and nothing is certain.
-_ACCURACY_RANGE, _RATE_RANGE = (0.6, 0.98), (0.05, 0.5)
+# A labeler is better than chance, which tells the two classes apart. Nothing is certain, and a tie means no.
+_ACCURACY_RANGE, _RATE_RANGE = (0.6, 0.98), (0.05, 0.4)
 _SMOOTHING, _TOLERANCE = 0.05, 1e-7
 
 

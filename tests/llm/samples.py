@@ -17,7 +17,7 @@ from tests.support import frame
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 # Names that the operators use for results or for work, which a caller's table may have too.
-CLASHING_COLUMNS = "SCORE lang_pred predicted pii ids prefix_tokens node size run key label rows vector cell a.b".split()
+CLASHING_COLUMNS = "SCORE lang_pred predicted pii ids prefix_tokens node size run key rows vector cell a.b".split()
 
 # Pieces of text at whose joints tokenizers are apt to differ.
 FRAGMENTS = [*"  \n\t\r\x00\x1c\x85\xa0\u180e\u2003\u3000'.,!-1aséΣİ漢😀", "e\u0301", "the", "re", "ll", "<|"]

@@ -105,3 +105,10 @@ def test_the_classifier_learns_to_judge_spans_on_which_no_labeler_votes(copies):
     votes, traits = np.array([[1, 1], [-1, -1]]), np.eye(2)
     classifier = SpanClassifier.fit(votes, traits, np.array([100.0, 300.0]) * copies)
     assert list(classifier.chance(0 * votes, traits) > 0.5) == [True, False]
+
+
+@pytest.mark.parametrize("split", [1.0, 30.0, 3000.0])
+def test_split_votes_among_many_true_spans_add_nothing(split):
+    votes, traits = np.array([[1, 1], [-1, 1]]), np.ones((2, 4))
+    classifier = SpanClassifier.fit(votes, traits, np.array([10_000, split]))
+    assert list(classifier.chance(votes, traits) > 0.5) == [True, False]
