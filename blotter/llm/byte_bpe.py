@@ -8,7 +8,6 @@ even a pre-token of a million bytes takes only n log n steps.
 import base64
 import heapq
 import itertools
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -60,10 +59,11 @@ class ByteBpe:
         self._vocabulary = PerfectHash(pa.array(self._rank_of, pa.large_binary()))
         token_of = {rank: token for token, rank in self._rank_of.items()}
         self._tokens = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.large_binary())
+        self._memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text."""
-        return self._memo(texts)
+        return self._memo(texts, self._encode_words)
 
     def decode(self, id_lists: pa.Array) -> pa.LargeBinaryArray:
         """The bytes of each list of ids."""
@@ -73,10 +73,6 @@ class ByteBpe:
         data, token_offsets = binary_parts(tokens)
         return binary_array(data, token_offsets[offsets])
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
-
     def _encode_words(self, words: list[str]) -> pa.LargeListArray:
         split = pa.array(map(SPLIT_PATTERN.findall, words), pa.large_list(pa.large_binary()), size=len(words))
         positions = self._vocabulary.find(split.values)

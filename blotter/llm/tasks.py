@@ -21,6 +21,18 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For Python workers, unless the session's owner has set them under spark.executorEnv.
+WORKER_ENVIRONMENT = {
+    # Workers on this machine find the package where it lies; those of a cluster get it through --py-files.
+    "PYTHONPATH": str(Path(__file__).resolve().parents[2]),
+    # Spark already gives each core a task.
+    "TOKENIZERS_PARALLELISM": "false",
+    # A worker outlives its tasks. Arrow and numpy share one allocator, which hands large arrays back to the system.
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(4 * 2**20),
+    "MALLOC_TRIM_THRESHOLD_": str(16 * 2**20),
+}
+
 
 def text_of(column: str) -> Column:
     """The text as the operators see it: null is empty, and a byte that is not UTF-8 is U+FFFD."""
@@ -136,11 +148,8 @@ def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
     apply_job_settings(spark)
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    environment = spark.sparkContext.environment
-    # Spark already gives each core a task.
-    environment.setdefault("TOKENIZERS_PARALLELISM", "false")
-    # Workers on this machine find the package where it lies; those of a cluster get it through --py-files.
-    environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+    for name, value in WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
     fields = StructType.fromDDL(schema)
     is_large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return fields, to_arrow_schema(fields, prefers_large_types=is_large)

@@ -8,12 +8,13 @@ just one can therefore follow the last token of what it leaves, and the count is
 
 import itertools
 import re
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from blotter.llm.arrays import list_array, list_parts, offsets_of
 from blotter.llm.tasks import text_of, with_computed
@@ -64,33 +65,32 @@ class PrefixCounter:
     def __init__(self, encoder: TextEncoder):
         if not encoder.is_byte_level_bpe:
             raise ValueError("prefix counts need a byte-level BPE tokenizer that does not normalise its input")
-        self._encoder = encoder
+        self._encoder, self._memo = encoder, WordMemo()
 
     def count(self, texts: pa.Array) -> pa.LargeListArray:
         """For each text, the counts of its prefixes from the empty one to the whole."""
-        steps, offsets = list_parts(self._memo(texts))
+        steps, offsets = list_parts(self._memo(texts, self._solver.steps))
         totals = np.cumsum(np.insert(steps, offsets[:-1], 0), dtype=np.int32)
         offsets = offsets + np.arange(len(offsets))
         totals -= np.repeat(totals[offsets[:-1]], np.diff(offsets))
         return list_array(totals, offsets)
 
     @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(_WordSolver(self._encoder).steps)
+    def _solver(self) -> "_WordSolver":
+        return _WordSolver(self._encoder)
 
 
 class _WordSolver:
     """The dynamic programme for single words."""
 
     def __init__(self, encoder: TextEncoder):
-        self._library = encoder.library
-        self._split = self._library.pre_tokenizer.pre_tokenize_str
-        self._ids = self._library.get_vocab(with_added_tokens=False)
+        self._split = encoder.library.pre_tokenizer.pre_tokenize_str
+        self._ids = encoder.library.get_vocab(with_added_tokens=False)
         # The length of the longest token with each ending of two bytes, beyond which none need be tried.
         self._reach = {token[-2:]: len(token) for token in sorted(self._ids, key=len)}
         specials = sorted(encoder.special_strings, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._can_follow = lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, encoder.library))
 
     def steps(self, words: list[str]) -> pa.LargeListArray:
         """For each word, by how much each of its code points changes the count."""
@@ -142,8 +142,8 @@ class _WordSolver:
             counts.append(counts[start] + 1)
         return counts
 
-    def _stay_apart(self, first: int | None, second: int) -> bool:
-        """Whether the bytes of the two tokens, or of the second alone, are encoded as just these tokens."""
-        ids = [second] if first is None else [first, second]
-        text = "".join(map(self._library.id_to_token, ids))
-        return [token.id for token in self._library.model.tokenize(text)] == ids
+
+def _stay_apart(library: Tokenizer, first: int | None, second: int) -> bool:
+    """Whether the bytes of the two tokens, or of the second alone, are encoded as just these tokens."""
+    ids = [second] if first is None else [first, second]
+    return [token.id for token in library.model.tokenize("".join(map(library.id_to_token, ids)))] == ids

@@ -75,11 +75,11 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text."""
-        return self._memo(texts) if self._works_by_word else self._encode_each(texts.to_pylist())
+        return self._memo(texts, self._encode_each) if self._works_by_word else self._encode_each(texts.to_pylist())
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_each)
+        return WordMemo()
 
     def _encode_each(self, texts: list[str]) -> pa.LargeListArray:
         ids, lengths = [], []

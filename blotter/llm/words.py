@@ -10,6 +10,8 @@ from blotter.llm.arrays import binary_array, binary_parts, list_array, offsets_o
 
 MAX_MEMO_BYTES = 64 * 2**20
 
+PerWord = Callable[[list[str]], pa.LargeListArray]
+
 
 def byte_set(members: bytes) -> np.ndarray:
     """A table that says of each byte whether it is one of ``members``."""
@@ -52,31 +54,28 @@ def cut_after_words(texts: pa.Array) -> pa.LargeListArray:
 class WordMemo:
     """Turns texts into lists by joining the lists that ``compute`` gives for the parts of ``cut_after_words``.
 
-    Results are remembered from batch to batch, and forgotten whenever they outgrow ``max_bytes``.
+    Results are remembered from batch to batch, and forgotten whenever they outgrow ``max_bytes``. Every call
+    passes the same ``compute``; holding on to it would keep the memo's owner alive in a worker after its job.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.LargeListArray], max_bytes: int = MAX_MEMO_BYTES):
-        self._compute, self._max_bytes = compute, max_bytes
-        self._forget()
+    def __init__(self, max_bytes: int = MAX_MEMO_BYTES):
+        self._max_bytes, self._words, self._results = max_bytes, None, None
 
-    def __call__(self, texts: pa.Array) -> pa.LargeListArray:
+    def __call__(self, texts: pa.Array, compute: PerWord) -> pa.LargeListArray:
         words = cut_after_words(texts)
         coded = words.values.dictionary_encode()
-        results = self._results_of(coded.dictionary).take(coded.indices)
+        results = self._results_of(coded.dictionary, compute).take(coded.indices)
         return list_array(results.values, results.offsets.take(words.offsets))
 
-    def _results_of(self, distinct: pa.Array) -> pa.LargeListArray:
-        if self._words.nbytes + self._results.nbytes > self._max_bytes:
-            self._forget()
+    def _results_of(self, distinct: pa.Array, compute: PerWord) -> pa.LargeListArray:
+        if self._words is None or self._words.nbytes + self._results.nbytes > self._max_bytes:
+            self._words, self._results = pa.array([], pa.large_string()), compute([])
         # The hash table is built on the batch's words, which are fewer than the remembered ones.
         places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         rows = np.full(len(distinct), -1)
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
-        self._results = pa.concat_arrays([self._results, self._compute(new.to_numpy(zero_copy_only=False).tolist())])
+        self._results = pa.concat_arrays([self._results, compute(new.to_numpy(zero_copy_only=False).tolist())])
         self._words = pa.concat_arrays([self._words, new])
         return self._results.take(rows)
-
-    def _forget(self) -> None:
-        self._words, self._results = pa.array([], pa.large_string()), self._compute([])

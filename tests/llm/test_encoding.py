@@ -2,6 +2,7 @@
 
 import base64
 import json
+import weakref
 from functools import cache
 from pathlib import Path
 
@@ -68,12 +69,20 @@ def test_words_are_computed_once_until_the_memo_is_full(max_bytes, computed):
         seen.extend(words)
         return pa.array([[len(word)] for word in words], pa.large_list(pa.int32()))
 
-    memo = WordMemo(lengths, max_bytes)
+    memo = WordMemo(max_bytes)
     for _ in range(2):
-        assert memo(pa.array(["", "ab ab ab.", "ab"])[1:]).to_pylist() == [[2, 3, 3, 1], [2]]
+        assert memo(pa.array(["", "ab ab ab.", "ab"])[1:], lengths).to_pylist() == [[2, 3, 3, 1], [2]]
     assert len(seen) == computed
 
 
+def test_an_encoder_and_its_memo_are_freed_as_soon_as_they_are_dropped():
+    used = TextEncoder(tokenizer_path(BYTE_BPE))
+    used.encode(pa.array(["some words"]))
+    watched = weakref.ref(used)
+    del used
+    assert watched() is None
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 3000])
 def test_the_perfect_hash_fills_every_slot_and_finds_only_its_keys(size):
     keys = pa.array([b"key %d" % n for n in range(size)], pa.large_binary())
