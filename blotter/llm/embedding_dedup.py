@@ -4,6 +4,9 @@ A pass gives each vector a key of random-hyperplane bits, sorts all vectors by i
 ``window``. Similar vectors tend to share a long prefix of the key and so to lie close. The verified pairs of all
 passes are united into groups.
 
+Every pass shuffles the table, so vectors travel rounded to a byte per component. Rounding turns each by a known
+angle; only the pairs that this leaves in doubt are verified on the full vectors.
+
 A window cannot see all partners in a crowd of copies, so links are then counted exactly within each group. Vectors
 within half the threshold's angle of the group's centre all link with each other and are merely counted; the others
 are compared with the whole group, in tiles.
@@ -18,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import list_array, list_parts
-from blotter.llm.tasks import Columns, map_batches, map_groups, with_computed
+from blotter.llm.arrays import binary_array, binary_parts, list_array, list_parts
+from blotter.llm.tasks import Columns, map_batches, map_groups, short_lived_shuffles, with_computed
 from blotter.llm.tiles import TILE_KEYS, tiled
-from blotter.llm.vectors import is_usable, matrix_of, project
+from blotter.llm.vectors import by_length, is_usable, matrix_of, project
 from blotter.operators.aggregates import append_rows, count_by
 from blotter.operators.components import connected_components
 from blotter.operators.joins import inner_join, lookup
@@ -30,9 +33,10 @@ from blotter.runtime import checkpointed
 
 _KEY_BITS = 63
 _WINDOWS_PER_BLOCK = 16
-# Each pass shuffles every vector once. Spark can free the shuffle files of a finished job.
+# The disk holds the shuffles of one job at a time.
 _PASSES_PER_JOB = 8
-_ROUNDING = 1e-9
+# More than the error of a cosine in double and in single precision.
+_ROUNDING, _SINGLE_ROUNDING = 1e-9, 1e-4
 
 
 def duplicate_groups(
@@ -53,8 +57,9 @@ def duplicate_groups(
     rows = checkpointed(embeddings.select("vec_id", vector, F.monotonically_increasing_id().alias("node")))
     vectors = rows.where(F.col("vector").isNotNull())
     jobs = itertools.batched(range(passes_needed(vectors.count(), threshold, window, recall)), _PASSES_PER_JOB)
-    found = append_rows([checkpointed(_sorted_passes(vectors, passes, threshold, window)) for passes in jobs])
-    members = checkpointed(vectors.join(connected_components(found), "node"))
+    with short_lived_shuffles(embeddings.sparkSession):
+        found = append_rows([checkpointed(_sorted_passes(vectors, passes, threshold, window)) for passes in jobs])
+        members = checkpointed(vectors.join(connected_components(_verified(found, vectors, threshold)), "node"))
 
     lowest = members.groupBy("component").agg(F.min("vec_id").alias("lowest"))
     linked = lookup(members.select("node", "component"), lowest, "component")
@@ -77,7 +82,7 @@ def passes_needed(vectors: int, threshold: float, window: int, recall: float) ->
 
 
 def _sorted_passes(vectors: DataFrame, passes: Sequence[int], threshold: float, window: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect the same nodes as the verified pairs of these passes."""
+    """Edges ``(a, b)`` that span the pairs of which these passes are sure, and the doubtful pairs that could add."""
 
     def keys(batch: pa.RecordBatch) -> Iterator[Columns]:
         for number in passes:
@@ -85,22 +90,55 @@ def _sorted_passes(vectors: DataFrame, passes: Sequence[int], threshold: float,
             yield np.full(len(key), number), batch["vector"].value_lengths(), key, batch["vec_id"], batch["node"]
 
     def compare_neighbours(rows: pa.Table) -> Iterator[Columns]:
-        matrix, nodes = matrix_of(rows["vector"]), rows["node"].to_numpy()
+        nodes, codes = rows["node"].to_numpy(), binary_parts(rows["code"], np.int8)[0].astype(np.float32)
+        units = codes.reshape(len(nodes), -1)
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        angle, doubt = math.acos(threshold), 2 * rows["turn"].to_numpy().max()
+        least, sure = math.cos(angle + doubt) - _SINGLE_ROUNDING, math.cos(max(angle - doubt, 0)) + _SINGLE_ROUNDING
         roots = np.arange(len(nodes))
         for start in range(0, len(nodes), window):
-            is_close = _cosines(matrix[start : start + window], matrix[start : start + 2 * window]) >= threshold
-            pairs = np.array(np.unravel_index(np.flatnonzero(is_close), is_close.shape))
-            roots = _unite(roots, start + pairs[:, (pairs[0] < pairs[1]) & (pairs[1] <= pairs[0] + window)])
-        is_merged = roots != np.arange(len(nodes))
-        yield nodes[is_merged], nodes[roots[is_merged]]
+            cosines = units[start : start + window] @ units[start : start + 2 * window].T
+            pairs = np.array(np.unravel_index(np.flatnonzero(cosines >= least), cosines.shape))
+            pairs = pairs[:, (pairs[0] < pairs[1]) & (pairs[1] <= pairs[0] + window)]
+            roots = _unite(roots, start + pairs[:, cosines[*pairs] >= sure])
+            still_apart = start + pairs[:, np.not_equal(*roots[start + pairs])]
+            yield *nodes[still_apart], np.zeros(still_apart.shape[1], bool)
+        merged = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield nodes[merged], nodes[roots[merged]], np.ones(len(merged), bool)
 
     # Only the keys are sorted. The vectors then go straight to their blocks, which overlap by one window.
     keyed = map_batches(vectors, keys, "pass long, length int, key long, vec_id long, node long")
     placed = number_rows(keyed, "place", ["pass", "length", "key", "vec_id"])
     blocks = (F.floor((F.col("place") - back) / (window * _WINDOWS_PER_BLOCK)) for back in (0, window))
     placed = placed.withColumn("block", F.explode(F.array_distinct(F.array(*blocks)))).drop("key", "vec_id")
-    placed = placed.join(vectors.select("node", "vector"), "node")
-    return map_groups(placed, ["block", "pass", "length"], ["place"], compare_neighbours, "a long, b long")
+    rounded = with_computed(vectors, F.col("vector"), _rounded, "code binary, turn double")
+    placed = placed.join(rounded.select("node", "code", "turn"), "node")
+    schema = "a long, b long, is_sure boolean"
+    return map_groups(placed, ["block", "pass", "length"], ["place"], compare_neighbours, schema)
+
+
+def _rounded(vectors: pa.Array) -> Columns:
+    """Each vector's direction in signed bytes, and the angle by which that misses it."""
+    units, offsets = list_parts(_units(vectors))
+    largest = np.maximum.reduceat(np.abs(units), offsets[:-1])
+    codes = np.rint(127 * units / largest.repeat(np.diff(offsets))).astype(np.int8)
+    chords = np.sqrt(np.add.reduceat((list_parts(_units(list_array(codes, offsets)))[0] - units) ** 2, offsets[:-1]))
+    return binary_array(codes, offsets), 2 * np.arcsin(chords / 2)
+
+
+def _verified(found: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The sure edges, and those of the doubtful pairs whose full vectors link."""
+
+    def verify(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for rows, first in by_length(batch["first"]):
+            first, second = _scaled(first), _scaled(matrix_of(batch["second"].take(rows)))
+            cosines = np.vecdot(first, second) / (np.linalg.norm(first, axis=1) * np.linalg.norm(second, axis=1))
+            yield batch.select(["a", "b"]).take(rows[cosines >= threshold]).columns
+
+    pairs = found.where(~F.col("is_sure")).distinct()
+    for end, name in [("a", "first"), ("b", "second")]:
+        pairs = pairs.join(vectors.select("node", "vector").toDF(end, name), end)
+    return found.where("is_sure").select("a", "b").union(map_batches(pairs, verify, "a long, b long"))
 
 
 def _count_links(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -142,9 +180,13 @@ def _units(vectors: pa.Array) -> pa.LargeListArray:
     return list_array(values / np.hypot.reduceat(np.abs(values), offsets[:-1]).repeat(np.diff(offsets)), offsets)
 
 
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    """Scaling by a power of two changes no digit, and keeps the squares of extreme numbers in range."""
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1))[1][:, None])
+
+
 def _cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    # Scaling by a power of two changes no digit, and keeps the squares of extreme numbers in range.
-    first, second = (np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1))[1][:, None]) for rows in (first, second))
+    first, second = _scaled(first), _scaled(second)
     products = first @ second.T
     products /= np.outer(np.linalg.norm(first, axis=1), np.linalg.norm(second, axis=1))
     return products
