@@ -248,11 +248,9 @@ def _apply_steps(
     spark: SparkSession, data_dir: str, out_dir: str | None, rules_file: str | None, *chain: steps.Step
 ) -> DataFrame:
     """Run the steps in order and return what the last one added."""
-    rules = load_rules(rules_file)
-    # A column that only a later step needs must not let the first one commit.
-    read_tables(spark, data_dir, *{spec for step in chain[1:] for spec in step.sources})
+    source, rules = steps.read_source(spark, data_dir, chain), load_rules(rules_file)
     master = stored_copy(spark, data_dir, out_dir, *(step.target for step in chain))
-    return [step.apply(data_dir, master, rules) for step in chain][-1]
+    return [step.apply(source, master, rules) for step in chain][-1]
 
 
 def _apply_repair(

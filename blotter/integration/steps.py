@@ -4,7 +4,7 @@ The steps match on what the two databases have in common, which is often not an
 goes wrong for a given source, and ``strict`` offers a merge made of stricter steps.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,8 @@ from blotter.sources.warehouse import Warehouse
 
 WITNESS_IDENTITY = ("witness_name", "witness_address")
 
+Source = Mapping[TableSpec, DataFrame]
+
 
 def new_areas(regions: DataFrame, areas: DataFrame, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
     """Regions whose id is not an area id yet. They keep their id; the name is title-cased but not trimmed."""
@@ -232,13 +234,13 @@ class Step:
         *inputs, target = read_tables(spark, data_dir, *self.sources, *self.parents, self.target)
         return target.union(self._additions(*inputs, target, rules=rules))
 
-    def apply(self, source_dir: str, master: Warehouse, rules: MergeRules = DEFAULT_RULES, tag: str = "") -> DataFrame:
+    def apply(self, source: Source, master: Warehouse, rules: MergeRules = DEFAULT_RULES, tag: str = "") -> DataFrame:
         """Compare the source with the master as it stands, commit the new rows and return them."""
         if self.id_map:
             if not master.exists(self.id_map.target):
                 master.create(self.id_map.target)
-            self.id_map.apply(source_dir, master, rules)
-        sources = read_tables(master.spark, source_dir, *self.sources)
+            self.id_map.apply(source, master, rules)
+        sources = (source[spec] for spec in self.sources)
         rows = self._additions(*sources, *map(master.read, self.parents), master.read(self.target), rules=rules)
         return master.append(self.target, rows, tag)
 
@@ -247,6 +249,12 @@ class Step:
         return rows.distinct() if rules.drop_repeats else rows
 
 
+def read_source(spark: SparkSession, location: str, steps: Iterable[Step]) -> Source:
+    """All source tables of the steps. Each step then sees the same files, and a missing column stops the first."""
+    specs = list(dict.fromkeys(spec for step in steps for spec in step.sources))
+    return dict(zip(specs, read_tables(spark, location, *specs), strict=True))
+
+
 AREAS = Step(police.AREA, new_areas, (police.REGION,))
 CRIME_TYPES = Step(police.CRIME_TYPE, new_crime_types, (police.OFFENCE,))
 STATIONS = Step(police.STATION, new_stations, (police.LOCATION,))

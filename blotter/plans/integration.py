@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from blotter.functions.conditions import recode
 from blotter.integration.rules import DEFAULT_RULES, MergeRules, load_rules
-from blotter.integration.steps import STANDARD_STEPS, Step
+from blotter.integration.steps import STANDARD_STEPS, Step, read_source
 from blotter.integration.strict import STRICT_STEPS
 from blotter.operators.aggregates import append_rows, row_counts
 from blotter.operators.id_sets import count_ids
 from blotter.runtime import job
-from blotter.sources.inputs import read_tables, stored_copy
-from blotter.sources.police import MASTER_TABLES, SOURCE_TABLES
+from blotter.sources.inputs import stored_copy
+from blotter.sources.police import MASTER_TABLES
 from blotter.sources.spec import TableSpec
 from blotter.sources.warehouse import Load, Warehouse
 
@@ -53,14 +53,14 @@ class IntegrationRun:
 
         A source that lacks a column is refused before any step runs.
         """
-        read_tables(self.master.spark, source_dir, *SOURCE_TABLES)
+        source = read_source(self.master.spark, source_dir, steps)
         self.master.pin(f"run.{self.run_id}", "\n".join([rules.to_json(), *(step.name for step in steps)]))
         done = self.attempts()
         tag = f"run.{self.run_id}.attempt.{max(done.values(), default=0) + 1}"
         log.info("starting %s; already merged: %s", tag, sorted(done) or "nothing")
         for step in steps:
             if step.target.name not in done:
-                step.apply(source_dir, self.master, rules, tag)
+                step.apply(source, self.master, rules, tag)
 
     def resume(self, source_dir: str) -> None:
         """Make another attempt, with the rules and steps that the run began with."""

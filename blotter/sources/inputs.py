@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.runtime import concurrently
+from blotter.runtime import concurrently, java_class
 from blotter.session import apply_job_settings
 from blotter.sources.police import CODE_LISTS, LISTED_TABLES
 from blotter.sources.spec import MissingColumnsError, TableSpec
@@ -75,12 +75,12 @@ def require_extract_columns(spark: SparkSession, location: str, spec: TableSpec)
 
     Spark looks at one file, or at the union of all, and fills in nulls wherever a file falls short of that.
     """
-    java = spark._jvm.org.apache
-    settings = java.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    read_footers = java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").readAllFootersInParallel
+    settings = java_class(spark, "org.apache.hadoop.conf.Configuration")(spark._jsc.hadoopConfiguration())
     settings.setInt("parquet.metadata.read.parallelism", _FOOTER_THREADS)
-    path = java.hadoop.fs.Path(extract_path(location, spec))
+    path = java_class(spark, "org.apache.hadoop.fs.Path")(extract_path(location, spec))
     for entry in path.getFileSystem(settings).globStatus(path) or []:
-        for footer in java.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(settings, entry, True).toArray():
+        for footer in read_footers(settings, entry, True).toArray():
             schema = footer.getParquetMetadata().getFileMetaData().getSchema().toString()
             in_file = re.findall(r"^  (?:optional|required|repeated) \S+ (\w+)", schema, re.MULTILINE)
             spec.require_columns([*in_file, *re.findall(r"/(\w+)=", footer.getFile().toString())])

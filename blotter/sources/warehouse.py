@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.runtime import scratch_location
+from blotter.runtime import java_class, scratch_location
 from blotter.sources.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = (location or scratch_location(spark)).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = java_class(spark, "org.apache.hadoop.fs.Path")
         self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property

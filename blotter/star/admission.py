@@ -1,5 +1,7 @@
 """Which master rows the star can take. Every row is either admitted or rejected with a reason; none is cut."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from blotter.sources.police import STATUSES
 from blotter.star.tables import TEXT_WIDTH
 
 
+@cache
 def star_station_name() -> Column:
     """A station's name as the star shows it. One that fits as the master has it also fits in this form."""
     return title_case_within("station_name", TEXT_WIDTH)

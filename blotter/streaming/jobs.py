@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.integration import steps
 from blotter.integration.rules import load_rules
 from blotter.runtime import job
-from blotter.sources.inputs import read_table, read_tables, stored_copy
+from blotter.sources.inputs import read_table, stored_copy
 from blotter.sources.police import (
     CRIME,
     CRIME_TYPE,
@@ -36,14 +36,14 @@ def stream_integrate_crimes(
     rules_file: str | None = None,
 ) -> DataFrame:
     """Merge arriving register rows into the master's crimes, having added crime types and stations once."""
-    _, locations, offences = read_tables(spark, data_dir, REGISTER, LOCATION, OFFENCE)
+    source = steps.read_source(spark, data_dir, [steps.CRIMES])
     master, rules = stored_copy(spark, data_dir, out_dir, CRIME_TYPE, STATION, CRIME), load_rules(rules_file)
     merging.pin_rules(master, "crimes", rules)
     if not master.exists(merging.TIMES_BEFORE_STREAM):
         for step in (steps.CRIME_TYPES, steps.STATIONS):
-            step.apply(data_dir, master, rules, merging.START_TAG)
+            step.apply(source, master, rules, merging.START_TAG)
     register = read_arrivals(spark, data_dir, REGISTER, files_per_batch)
-    return merging.merge_crimes(register, locations, offences, master, rules)
+    return merging.merge_crimes(register, source[LOCATION], source[OFFENCE], master, rules)
 
 
 @job
