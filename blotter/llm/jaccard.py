@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import list_array, offsets_of
+from blotter.llm.link_counts import links_per_text
 from blotter.llm.neighbourhoods import in_neighbourhoods, profile_texts, shingled
 from blotter.llm.tasks import Columns, map_groups, short_lived_shuffles, text_of, unused_name
 from blotter.llm.tiles import TILE_KEYS, tiled
 from blotter.llm.voronoi import PIVOT_CANDIDATES, WORTHWHILE_SHARE, Links, Sets, Split, join_region, probe
-from blotter.operators.aggregates import append_rows
+from blotter.operators.aggregates import append_rows, count_by
 from blotter.operators.components import connected_components
 from blotter.operators.joins import broadcast_if_small, inner_join, lookup
 from blotter.runtime import checkpointed
@@ -34,7 +35,11 @@ _LINKS = "a long, b long"
 
 
 def similarity_classes(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, task_shingles: int = TASK_SHINGLES
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    task_shingles: int = TASK_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that its links reach.
 
@@ -42,14 +47,18 @@ def similarity_classes(
     ``threshold``. Only ``doc_id`` and ``text`` are read, and texts of any length count whole. A null text, or one
     without words, has no shingles and links with nothing. Repeated rows are copies of each other, a null id is
     never the smallest, and no documents give no rows.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that the row links with directly.
     """
     rows = checkpointed(docs.select("doc_id", _node().alias("node")))
-    classes = _classes_of_texts(docs, words, threshold, task_shingles)
-    lowest = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(classes, "node")
-    lowest = lowest.where(F.col("size") > 0).groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    return lookup(rows, lookup(classes, lowest, "component"), "node").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id")
-    )
+    classes, sets = _classes_of_texts(docs, words, threshold, task_shingles)
+    texts = rows.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).join(classes, "node")
+    lowest = texts.where(F.col("size") > 0).groupBy("component").agg(F.min("first").alias("lowest"))
+    columns = ["doc_id", F.col("size").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id")]
+    if count_links:
+        classes = _with_link_counts(texts, sets, _as_fraction(threshold), task_shingles)
+        columns.append("n_links")
+    return lookup(rows, lookup(classes, lowest, "component"), "node").select(*columns)
 
 
 def drop_near_duplicates(
@@ -59,9 +68,9 @@ def drop_near_duplicates(
 
     Of repeated rows one stays. Rows without words are in no class and all stay.
     """
-    classes = _classes_of_texts(docs, words, threshold, task_shingles).where(F.col("size") > 0)
+    classes, _ = _classes_of_texts(docs, words, threshold, task_shingles)
     rows = docs.groupBy(_node().alias("node"), "doc_id").agg(F.count("*").alias("rows"))
-    rows = checkpointed(inner_join(rows, classes, "node"))
+    rows = checkpointed(inner_join(rows, classes.where(F.col("size") > 0), "node"))
     rank = F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", "node")
     ranked = inner_join(rows, rows.groupBy("component").agg(F.min(rank).alias("best")), "component")
 
@@ -112,11 +121,17 @@ def _node() -> Column:
     return F.xxhash64(text_of("text"))
 
 
-def _classes_of_texts(docs: DataFrame, words: int, similarity: float, task_shingles: int) -> DataFrame:
-    """``node``, ``size`` and ``component`` of each distinct text."""
+def _as_fraction(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _classes_of_texts(
+    docs: DataFrame, words: int, similarity: float, task_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """``node``, ``size`` and ``component`` of each distinct text, and the sets of those that may have a partner."""
     if words < 1 or not 0 < similarity <= 1:
         raise ValueError("words must be positive, and the threshold above 0 and at most 1")
-    threshold = Fraction(similarity).limit_denominator(10**6)
+    threshold = _as_fraction(similarity)
     texts = docs.select(_node().alias("node"), text_of("text").alias("text"))
     with short_lived_shuffles(docs.sparkSession):
         profiles = checkpointed(profile_texts(texts, words, threshold))
@@ -124,7 +139,17 @@ def _classes_of_texts(docs: DataFrame, words: int, similarity: float, task_shing
         sets = checkpointed(shingled(texts.join(open_nodes, "node", "left_semi").distinct(), words))
         components = connected_components(spanning_links(in_neighbourhoods(sets, threshold), threshold, task_shingles))
         component = F.coalesce("component", "node").alias("component")
-        return checkpointed(profiles.join(components, "node", "left").select("node", "size", component))
+        return checkpointed(profiles.join(components, "node", "left").select("node", "size", component)), sets
+
+
+def _with_link_counts(texts: DataFrame, sets: DataFrame, threshold: Fraction, task_shingles: int) -> DataFrame:
+    """Add ``n_links``. A text that is alone in its class links only with its own copies, if it has words."""
+    with short_lived_shuffles(texts.sparkSession):
+        shared = count_by(texts, ["component"], "texts").where(F.col("texts") > 1)
+        linked = broadcast_if_small(inner_join(texts, shared, "component").select("component", "node", "copies"))
+        counted = checkpointed(links_per_text(sets.join(linked, "node"), threshold, task_shingles))
+    own_copies = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+    return texts.join(counted, "node", "left").withColumn("n_links", F.coalesce("n_links", own_copies))
 
 
 def _split_regions(regions: DataFrame, depth: int, threshold: Fraction, task_shingles: int) -> DataFrame:

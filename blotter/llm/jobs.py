@@ -80,8 +80,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, linked at a Jaccard similarity of 0.85 on four-word shingles."""
-    return similarity_classes(read_corpus_table(spark, data_dir, "documents"), words=4, threshold=0.85)
+    """Each document's class and number of links, at a Jaccard similarity of 0.85 on four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return similarity_classes(docs, words=4, threshold=0.85, count_links=True)
 
 
 @job

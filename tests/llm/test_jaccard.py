@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -26,7 +27,9 @@ def similar_pairs(sets, threshold):
 
 def brute_force(rows, size, threshold):
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text, size) for _, text in rows]
-    return list(zip(ids, map(len, sets), lowest_reachable(ids, similar_pairs(sets, threshold)), strict=True))
+    pairs = similar_pairs(sets, threshold)
+    links = Counter(row for pair in pairs for row in pair)
+    return [(ids[row], len(sets[row]), lowest, links[row]) for row, lowest in enumerate(lowest_reachable(ids, pairs))]
 
 
 def related_texts(rng):
@@ -59,12 +62,20 @@ def test_regions_part_no_similar_pair_and_their_links_span_all(seed, threshold):
 
 
 @pytest.mark.parametrize(("size", "threshold", "task_shingles"), [(4, "0.85", jaccard.TASK_SHINGLES), (5, "0.8", 2000)])
-def test_classes_are_those_of_all_pairs(spark, size, threshold, task_shingles):
+def test_classes_and_link_counts_are_those_of_all_pairs(spark, size, threshold, task_shingles):
     rows = [*odd_documents(), *enumerate(related_texts(random.Random(size)), start=100)]
-    found = jaccard.similarity_classes(documents(spark, rows), size, float(threshold), task_shingles)
+    found = jaccard.similarity_classes(documents(spark, rows), size, float(threshold), task_shingles, count_links=True)
     assert bag(found) == bag(brute_force(rows, size, Fraction(threshold)))
 
 
+def test_filled_in_forms_link_with_the_blank_form_and_their_copies_but_not_with_each_other(spark):
+    form = " ".join(map(str, range(17)))
+    filled = [f"{form} a{n} b{n} c{n}" for n in range(5)]
+    docs = documents(spark, list(enumerate([form, *filled, filled[0], "", "", "twice", "twice"])))
+    found = jaccard.similarity_classes(docs, words=1, threshold=0.85, count_links=True)
+    assert [row.n_links for row in sorted(found.collect())] == [6, 2, 1, 1, 1, 1, 2, 0, 0, 1, 1]
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     def text(first, words):
         return " ".join(map(str, range(first, first + words)))
@@ -77,5 +88,8 @@ def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     assert bag(found.select("doc_id", "text")) == bag(kept)
 
 
-def test_no_documents_give_no_classes(spark):
-    assert jaccard.similarity_classes(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_documents_give_no_classes(spark, count_links):
+    found = jaccard.similarity_classes(documents(spark, []), count_links=count_links)
+    assert found.isEmpty()
+    assert found.columns == ["doc_id", "n_shingles", "component_id"] + ["n_links"] * count_links
