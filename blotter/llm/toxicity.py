@@ -1,7 +1,8 @@
 """Toxicity scoring with a bidirectional gated recurrent network over character and word inputs.
 
-Every text is covered by overlapping windows. Attention pools each window into a logit, and a text scores as its
-worst window, so one abusive passage is not diluted by a long clean text.
+Every text is covered by overlapping windows. Attention pools each window into a logit, and a text is judged by
+its worst window, so one plainly abusive passage is not lost in a long clean text. A doubtful passage counts for
+more if others support it, and for less in a long text, which is apt to have one by chance.
 """
 
 import numpy as np

@@ -6,6 +6,8 @@ clean, and a toxic document is represented by the window that the model, so far,
 To start that search, and to learn from few labels, the first feature of every word and character gram is not
 trained but counted: its evidence of toxicity. While training, a document sees only evidence counted in the other
 folds, or the network would trust whatever happens to be rare and in a toxic document.
+
+Last, a logistic regression turns the logits of a text's windows into the chance that the text is toxic.
 """
 
 from collections.abc import Callable
@@ -17,29 +19,36 @@ import pyarrow as pa
 from blotter.llm.arrays import owners_of, sigmoid
 from blotter.llm.gru import Adam, ForwardPass, Weights, initial_weights
 from blotter.llm.logistic import fit_logistic
-from blotter.llm.toxicity_inputs import GRAM_BUCKETS, Windows
+from blotter.llm.toxicity_inputs import GRAM_BUCKETS, WINDOW_WORDS, Windows
 
 _WORD_FEATURES, _CHARACTER_FEATURES, _HIDDEN = 4, 4, 12
 _WORDS_AT_A_TIME, _WINDOWS_AT_A_TIME = 4096, 512
 _MIN_WORD_DOCUMENTS = 3
 _FOLDS, _EPOCHS, _STEPS_PER_EPOCH, _WINDOWS_PER_KIND = 5, 3, 80, 24
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.01
+# A longer text has more windows that look doubtful by chance. The allowance for that stops growing at so many
+# windows, or enough clean text would excuse any passage.
+_FULL_ALLOWANCE_WINDOWS = 256
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network and its embeddings. ``vocabulary`` holds sorted word hashes; other words embed as zeros."""
+    """The network, its embeddings, and the ``calibration`` that weighs what it finds in a text.
+
+    ``vocabulary`` holds sorted word hashes; other words embed as zeros.
+    """
 
     vocabulary: np.ndarray
     word_table: np.ndarray
     gram_table: np.ndarray
     weights: Weights
+    calibration: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text's worst window is toxic."""
+        """The chance that each text is toxic, judged from all its windows."""
         windows, scores = Windows.of(texts), np.zeros(len(texts))
-        text = owners_of(windows.window_offsets)
-        np.maximum.at(scores, text, sigmoid(self.logits(windows, np.arange(len(text)))))
+        has_words, findings = _findings(windows, self.logits(windows, np.arange(len(windows.starts))))
+        scores[has_words] = sigmoid(findings @ self.calibration)
         return scores
 
     def logits(self, windows: Windows, chosen: np.ndarray) -> np.ndarray:
@@ -84,6 +93,7 @@ def train(texts: pa.Array, is_toxic: np.ndarray, prior_odds: float, seed: int =
         0.001 * random.standard_normal((len(common), _WORD_FEATURES), np.float32),
         0.001 * random.standard_normal((GRAM_BUCKETS, _CHARACTER_FEATURES), np.float32),
         initial_weights(_WORD_FEATURES + _CHARACTER_FEATURES, _HIDDEN, random),
+        np.array([1, 0, 0, np.log(prior_odds)]),
     )
 
     def hide(hidden_fold: int) -> None:
@@ -92,43 +102,57 @@ def train(texts: pa.Array, is_toxic: np.ndarray, prior_odds: float, seed: int =
     text = owners_of(windows.window_offsets)
     targets = is_toxic[text]
     if targets.all() or not targets.any():
-        model.weights["offset"][:] = 20 if targets.any() else -20
+        model.calibration[-1] = 20 if targets.any() else -20
         return model
 
     folds = {number: np.flatnonzero(fold[text] == number) for number in np.unique(fold[text])}
 
-    def worst_windows(number: int, measure: Callable[..., np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The window of each of the fold's texts that measures highest, and how high."""
+    def worst_windows(number: int, measure: Callable[..., np.ndarray]) -> np.ndarray:
+        """The window of each of the fold's texts that measures highest."""
         hide(number)
-        values = measure(model, windows, folds[number])
-        ranked = np.argsort(-values, kind="stable")
-        worst = ranked[np.unique(text[folds[number][ranked]], return_index=True)[1]]
-        return folds[number][worst], values[worst]
+        ranked = folds[number][np.argsort(-measure(model, windows, folds[number]), kind="stable")]
+        return ranked[np.unique(text[ranked], return_index=True)[1]]
 
     optimiser = Adam(model.weights)
     for epoch in range(_EPOCHS):
         pools = {}
         for number, chosen in folds.items():
-            worst, _ = worst_windows(number, ToxicityModel.logits if epoch else _peak_evidence)
+            worst = worst_windows(number, ToxicityModel.logits if epoch else _peak_evidence)
             pools[number] = worst[targets[worst]], worst[~targets[worst]], chosen[~targets[chosen]]
         for number in np.resize(list(folds), _STEPS_PER_EPOCH):
             hide(number)
             batch = np.concatenate([random.choice(pool, _WINDOWS_PER_KIND) for pool in pools[number] if len(pool)])
             _learn(model, optimiser, windows, batch, targets[batch], pace=0.4**epoch)
 
-    worst, logits = zip(*(worst_windows(number, ToxicityModel.logits) for number in folds), strict=True)
-    _calibrate(model, np.concatenate(logits), targets[np.concatenate(worst)], prior_odds)
+    logits = np.empty(len(text))
+    for number, chosen in folds.items():
+        hide(number)
+        logits[chosen] = model.logits(windows, chosen)
+    has_words, findings = _findings(windows, logits)
+    _calibrate(model, findings, is_toxic[has_words], prior_odds)
     hide(_FOLDS)
     return model
 
 
-def _calibrate(model: ToxicityModel, logits: np.ndarray, is_toxic: np.ndarray, prior_odds: float) -> None:
-    """Stretch and shift the logits, so that those of whole texts are log-odds where toxicity is as rare as given."""
+def _findings(windows: Windows, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts have words, and a row for each of those: its worst logit, its support, its length, and 1.
+
+    Support comes from the windows that look toxic too and share no word with the worst one.
+    """
+    counts = np.diff(windows.window_offsets)
+    has_words = counts > 0
+    firsts, counts = windows.window_offsets[:-1][has_words], counts[has_words]
+    worst = np.lexsort((-logits, owners_of(windows.window_offsets)))[firsts]
+    is_elsewhere = np.abs(windows.starts - windows.starts[worst].repeat(counts)) >= WINDOW_WORDS
+    support = np.add.reduceat(np.maximum(logits, 0) * is_elsewhere, firsts)
+    length = np.log(np.minimum(counts, _FULL_ALLOWANCE_WINDOWS))
+    return has_words, np.column_stack([logits[worst], np.log1p(support), length, np.ones(len(worst))])
+
+
+def _calibrate(model: ToxicityModel, findings: np.ndarray, is_toxic: np.ndarray, prior_odds: float) -> None:
+    """Weigh the findings, so that they add up to log-odds where toxicity is as rare as given."""
     counts = np.where(is_toxic, prior_odds * (~is_toxic).sum() / is_toxic.sum(), 1.0)
-    features = np.column_stack([logits, np.ones(len(logits))])
-    scale, shift = fit_logistic(features, is_toxic, counts, default=np.array([1, np.log(prior_odds)]))
-    model.weights["heads"][:, 1] *= scale
-    model.weights["offset"][:] = model.weights["offset"] * scale + shift
+    model.calibration[:] = fit_logistic(findings, is_toxic, counts, default=model.calibration)
 
 
 def _learn(
@@ -174,7 +198,7 @@ def _evidence_by_fold(counts: np.ndarray) -> list[np.ndarray]:
     return [_evidence(*(total - hidden)) for hidden in (*counts, 0)]
 
 
-def _evidence(clean: np.ndarray, toxic: np.ndarray, z: float = 3.0) -> np.ndarray:
+def _evidence(clean: np.ndarray, toxic: np.ndarray, z: float = 2.0) -> np.ndarray:
     """From 0 to 1: how far the Wilson lower bound of an entry's share of toxic documents exceeds the usual share."""
     seen = clean + toxic
     lower = (toxic + z * z / 2 - z * np.sqrt(clean * toxic / np.maximum(seen, 1) + z * z / 4)) / (seen + z * z)

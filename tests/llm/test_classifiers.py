@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.llm import gru, language, toxicity
 from blotter.llm.sampling import labelled_sample
 from blotter.llm.toxicity_inputs import WINDOW_STRIDE, WINDOW_WORDS, Windows
+from blotter.llm.toxicity_model import train
 from tests.llm.samples import documents, odd_documents, prose
 from tests.support import bag, frame
 
@@ -127,6 +128,21 @@ def test_abuse_is_caught_at_the_end_of_a_long_text_and_in_an_unseen_spelling(abu
     assert list(scores >= toxicity.THRESHOLD) == [False, True, True]
 
 
+def test_a_word_with_a_harmless_use_counts_when_it_recurs_but_not_once_in_a_long_text():
+    rng = random.Random(3)
+
+    def text(passages, uses):
+        used = rng.sample(range(passages), uses)
+        return " ".join(prose(rng, 40) + " snark" * (passage in used) for passage in range(passages))
+
+    toxic = [text(6, uses=4) for _ in range(100)]
+    clean = [text(rng.randint(1, 6), uses=0) for _ in range(200)] + [text(30, uses=1) for _ in range(50)]
+    model = train(pa.array(toxic + clean), np.arange(350) < 100, prior_odds=100 / 250)
+    scores = model.score(pa.array([text(6, uses=4), text(30, uses=1), ""]))
+    assert list(scores >= toxicity.THRESHOLD) == [True, False, False]
+    assert list(model.score(pa.array(["", "?"]))) == [0, 0]
+
+
 def test_every_odd_document_gets_a_toxicity_score(spark, abuse):
     clean = odd_documents()
     docs = documents(spark, [*clean, (70, "zorblat fuzzwit")])
