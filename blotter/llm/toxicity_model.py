@@ -28,7 +28,7 @@ _FOLDS, _EPOCHS, _STEPS_PER_EPOCH, _WINDOWS_PER_KIND = 5, 3, 80, 24
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.01
 # A longer text has more windows that look doubtful by chance. The allowance for that stops growing at so many
 # windows, or enough clean text would excuse any passage.
-_FULL_ALLOWANCE_WINDOWS = 256
+_FULL_ALLOWANCE_WINDOWS = 16
 
 
 @dataclass(frozen=True)

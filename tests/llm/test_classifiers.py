@@ -128,6 +128,12 @@ def test_abuse_is_caught_at_the_end_of_a_long_text_and_in_an_unseen_spelling(abu
     assert list(scores >= toxicity.THRESHOLD) == [False, True, True]
 
 
+def test_more_clean_text_does_not_lower_the_score_of_a_long_text(abuse):
+    page = prose(random.Random(4), 20 * WINDOW_STRIDE)
+    short, long = abuse.score(pa.array([f"{page} " * pages + "fuzzwit" for pages in (1, 500)]))
+    assert 1 - long <= 1.001 * (1 - short)
+
+
 def test_a_word_with_a_harmless_use_counts_when_it_recurs_but_not_once_in_a_long_text():
     rng = random.Random(3)
 
