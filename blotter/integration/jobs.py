@@ -5,14 +5,15 @@ at ``out_dir`` and returns the rows it added; calling it again with the same ``o
 job on a source the same ``rules_file`` as its whole merges.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.integration import audit, case_status, crosswalk, lead_history, repairs, steps, strict
 from blotter.integration.rules import MergeRules, load_rules
 from blotter.operators.aggregates import append_rows
-from blotter.runtime import checkpointed, job
+from blotter.runtime import checkpointed, concurrently, job
 from blotter.sources.inputs import read_table, read_tables, stored_copy
 from blotter.sources.police import (
     ALLOCATION,
@@ -37,7 +38,7 @@ def integrate_areas(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
 ) -> DataFrame:
     """Add the regions whose id is new as areas."""
-    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.AREAS)
+    return _apply_step(spark, data_dir, out_dir, rules_file, steps.AREAS)
 
 
 @job
@@ -45,7 +46,7 @@ def integrate_crime_types(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
 ) -> DataFrame:
     """Add each spelling of an unknown offence as a crime type, numbered from 501."""
-    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.CRIME_TYPES)
+    return _apply_step(spark, data_dir, out_dir, rules_file, steps.CRIME_TYPES)
 
 
 @job
@@ -53,7 +54,7 @@ def integrate_stations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
 ) -> DataFrame:
     """Add each location whose offset id is free as a station named after its city."""
-    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.STATIONS)
+    return _apply_step(spark, data_dir, out_dir, rules_file, steps.STATIONS)
 
 
 @job
@@ -61,7 +62,7 @@ def integrate_officers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
 ) -> DataFrame:
     """Add the officers whose full name is new as employees, graded by rank."""
-    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.EMPLOYEES)
+    return _apply_step(spark, data_dir, out_dir, rules_file, steps.EMPLOYEES)
 
 
 @job
@@ -69,7 +70,7 @@ def integrate_witnesses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
 ) -> DataFrame:
     """Add the reporters whose name and address are new as witnesses."""
-    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.WITNESSES)
+    return _apply_step(spark, data_dir, out_dir, rules_file, steps.WITNESSES)
 
 
 @job
@@ -77,7 +78,7 @@ def integrate_crimes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_file: str | None = None
 ) -> DataFrame:
     """Add the crimes reported at a new time, after the crime types and stations that they may need."""
-    return _apply_steps(spark, data_dir, out_dir, rules_file, steps.CRIME_TYPES, steps.STATIONS, steps.CRIMES)
+    return _apply_step(spark, data_dir, out_dir, rules_file, steps.CRIMES, after=[steps.CRIME_TYPES, steps.STATIONS])
 
 
 @job
@@ -244,13 +245,19 @@ def _merged_crime_ids(spark: SparkSession, data_dir: str, rules: MergeRules) ->
     return append_rows([crimes.select("reported_crime_id"), steps.new_crime_ids(register, locations, crimes, rules)])
 
 
-def _apply_steps(
-    spark: SparkSession, data_dir: str, out_dir: str | None, rules_file: str | None, *chain: steps.Step
+def _apply_step(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    rules_file: str | None,
+    step: steps.Step,
+    after: Sequence[steps.Step] = (),
 ) -> DataFrame:
-    """Run the steps in order and return what the last one added."""
-    source, rules = steps.read_source(spark, data_dir, chain), load_rules(rules_file)
-    master = stored_copy(spark, data_dir, out_dir, *(step.target for step in chain))
-    return [step.apply(source, master, rules) for step in chain][-1]
+    """Run the step and return what it added. Those it comes ``after`` do not need each other and run side by side."""
+    source, rules = steps.read_source(spark, data_dir, [*after, step]), load_rules(rules_file)
+    master = stored_copy(spark, data_dir, out_dir, step.target, *(parent.target for parent in after))
+    concurrently(spark, [partial(parent.apply, source, master, rules) for parent in after])
+    return step.apply(source, master, rules)
 
 
 def _apply_repair(
