@@ -4,6 +4,10 @@ A pass gives each vector a key of random-hyperplane bits, sorts all vectors by i
 ``window``. Similar vectors tend to share a long prefix of the key and so to lie close. The verified pairs of all
 passes are united into groups.
 
+In a dense cluster more vectors share a prefix than a window holds. The rows of each prefix are therefore counted, and
+those of an overfull one are compared in tiles, sparing pairs known to be in one group. So two vectors with a common
+prefix always meet, however the others lie.
+
 Every pass shuffles the table, so vectors travel rounded to a byte per component. Rounding turns each by a known
 angle; only the pairs that this leaves in doubt are verified on the full vectors.
 
@@ -45,7 +49,7 @@ def duplicate_groups(
     """For each row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id its links reach) and ``kept``.
 
     Two vectors link if their cosine is at least ``threshold``; none below it do. There are as many passes as an
-    isolated pair right at the threshold needs to be found with the chance ``recall``, among evenly spread vectors.
+    isolated pair right at the threshold needs to be found with the chance ``recall``, inside a cluster too.
 
     Only ``vec_id`` and ``embedding`` are read. A vector that is null, empty or zero, or holds a null or non-finite
     number, links with nothing, nor do vectors of different lengths. Repeated rows link with each other. A null id
@@ -56,10 +60,18 @@ def duplicate_groups(
     vector = F.when(is_usable("embedding"), F.col("embedding")).alias("vector")
     rows = checkpointed(embeddings.select("vec_id", vector, F.monotonically_increasing_id().alias("node")))
     vectors = rows.where(F.col("vector").isNotNull())
-    jobs = itertools.batched(range(passes_needed(vectors.count(), threshold, window, recall)), _PASSES_PER_JOB)
+    count = vectors.count()
+    jobs = list(itertools.batched(range(passes_needed(count, threshold, window, recall)), _PASSES_PER_JOB))
     with short_lived_shuffles(embeddings.sparkSession):
         found = append_rows([checkpointed(_sorted_passes(vectors, passes, threshold, window)) for passes in jobs])
         members = checkpointed(vectors.join(connected_components(_verified(found, vectors, threshold)), "node"))
+        if count > window:
+            distinct, bits = checkpointed(_without_copies(vectors, members)), _prefix_bits(count, window)
+            found = [checkpointed(_tiled_passes(distinct, job, bits, threshold, window, tile_rows)) for job in jobs]
+            missed = checkpointed(_verified(append_rows(found), vectors, threshold))
+            if not missed.isEmpty():
+                edges = missed.union(members.select("node", "component"))
+                members = checkpointed(vectors.join(connected_components(edges), "node"))
 
     lowest = members.groupBy("component").agg(F.min("vec_id").alias("lowest"))
     linked = lookup(members.select("node", "component"), lowest, "component")
@@ -74,27 +86,32 @@ def duplicate_groups(
 
 
 def passes_needed(vectors: int, threshold: float, window: int, recall: float) -> int:
-    """A pair meets if its keys share a prefix so long that only half a window of vectors is expected to have it."""
+    """A pair meets if its keys share a prefix of ``_prefix_bits``, the chance of which depends on its angle alone."""
     if vectors <= window or threshold == 1:
         return 1
-    meets = (1 - math.acos(threshold) / math.pi) ** math.log2(2 * vectors / window)
+    meets = (1 - math.acos(threshold) / math.pi) ** _prefix_bits(vectors, window)
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
+def _prefix_bits(vectors: int, window: int) -> int:
+    """So many that evenly spread vectors would put at most half a window under each prefix."""
+    return math.ceil(math.log2(2 * vectors / window))
+
+
+def _keys(vectors: pa.Array, number: int) -> np.ndarray:
+    return (project(vectors, _KEY_BITS, seed=number) > 0) @ (1 << np.arange(_KEY_BITS))
+
+
 def _sorted_passes(vectors: DataFrame, passes: Sequence[int], threshold: float, window: int) -> DataFrame:
     """Edges ``(a, b)`` that span the pairs of which these passes are sure, and the doubtful pairs that could add."""
 
     def keys(batch: pa.RecordBatch) -> Iterator[Columns]:
         for number in passes:
-            key = (project(batch["vector"], _KEY_BITS, seed=number) > 0) @ (1 << np.arange(_KEY_BITS))
+            key = _keys(batch["vector"], number)
             yield np.full(len(key), number), batch["vector"].value_lengths(), key, batch["vec_id"], batch["node"]
 
     def compare_neighbours(rows: pa.Table) -> Iterator[Columns]:
-        nodes, codes = rows["node"].to_numpy(), binary_parts(rows["code"], np.int8)[0].astype(np.float32)
-        units = codes.reshape(len(nodes), -1)
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        angle, doubt = math.acos(threshold), 2 * rows["turn"].to_numpy().max()
-        least, sure = math.cos(angle + doubt) - _SINGLE_ROUNDING, math.cos(max(angle - doubt, 0)) + _SINGLE_ROUNDING
+        nodes, (units, least, sure) = rows["node"].to_numpy(), _decoded(rows, threshold)
         roots = np.arange(len(nodes))
         for start in range(0, len(nodes), window):
             cosines = units[start : start + window] @ units[start : start + 2 * window].T
@@ -117,6 +134,62 @@ def _sorted_passes(vectors: DataFrame, passes: Sequence[int], threshold: float,
     return map_groups(placed, ["block", "pass", "length"], ["place"], compare_neighbours, schema)
 
 
+def _without_copies(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """One ``node`` for each ``vector`` of a ``component``, which is null for lone ones, and its ``copies``."""
+    grouped = members.groupBy("component", "vector").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+    lone = vectors.join(members.select("node"), "node", "left_anti").select("vector", "node", F.lit(1).alias("copies"))
+    return grouped.unionByName(lone, allowMissingColumns=True)
+
+
+def _tiled_passes(
+    distinct: DataFrame, passes: Sequence[int], bits: int, threshold: float, window: int, tile_rows: int
+) -> DataFrame:
+    """Like ``_sorted_passes``, for all pairs from different groups that share a prefix with over a window of rows."""
+
+    def prefixes(vectors: pa.Array) -> Columns:
+        keys = np.column_stack([_keys(vectors, number) for number in passes])
+        return [list_array(keys.ravel() >> (_KEY_BITS - bits), len(passes) * np.arange(len(vectors) + 1))]
+
+    def compare_tile(rows: pa.Table) -> Iterator[Columns]:
+        nodes, (units, least, sure) = rows["node"].to_numpy(), _decoded(rows, threshold)
+        _, firsts, groups = np.unique(rows["group"].to_numpy(), return_index=True, return_inverse=True)
+        known, as_probe = firsts[groups], rows["as_probe"].to_numpy()
+        probes, others = np.flatnonzero(as_probe), np.flatnonzero(~as_probe)
+        cosines = units[probes] @ units[others].T
+        near = np.nonzero((cosines >= least) & (known[probes, None] != known[others]))
+        pairs = np.array([probes[near[0]], others[near[1]]])
+        roots = _unite(known.copy(), pairs[:, cosines[near] >= sure])
+        still_apart = pairs[:, np.not_equal(*roots[pairs])]
+        yield *np.sort(nodes[still_apart], axis=0), np.zeros(still_apart.shape[1], bool)
+        merged = firsts[roots[firsts] != firsts]
+        yield nodes[merged], nodes[roots[merged]], np.ones(len(merged), bool)
+
+    schema = "code binary, turn double, prefixes array<long>"
+    keyed = with_computed(distinct, F.col("vector"), lambda vectors: [*_rounded(vectors), *prefixes(vectors)], schema)
+    keyed = checkpointed(keyed.withColumn("length", F.size("vector")).drop("vector"))
+    buckets = F.transform("prefixes", lambda prefix, number: F.xxhash64(number, "length", prefix))
+    keyed = keyed.withColumn("bucket", F.explode(buckets)).drop("prefixes")
+
+    # The largest group under a prefix need not meet itself, which keeps a crowd of near copies linear.
+    sizes = keyed.groupBy("bucket", "component").agg(F.sum("copies").alias("rows"), F.count("*").alias("vectors"))
+    largest = F.max(F.when(F.col("component").isNotNull(), F.struct("vectors", "component")))["component"]
+    overfull = sizes.groupBy("bucket").agg(F.sum("rows").alias("rows"), largest.alias("largest"))
+    crowded = inner_join(keyed, overfull.where(F.col("rows") > window), "bucket")
+    group = F.coalesce("component", "node")
+    is_probe = ~group.eqNullSafe(F.col("largest"))
+    crowded = crowded.select("bucket", "length", "node", "code", "turn", group.alias("group"), is_probe.alias("probes"))
+    tiles = tiled(crowded, "bucket", F.col("probes"), F.lit(1), tile_rows)
+    return map_groups(tiles, ["bucket", "length", *TILE_KEYS], [], compare_tile, "a long, b long, is_sure boolean")
+
+
+def _decoded(rows: pa.Table, threshold: float) -> tuple[np.ndarray, float, float]:
+    """The rounded unit vectors, and the cosines of theirs from which a pair may link and is sure to."""
+    units = binary_parts(rows["code"], np.int8)[0].astype(np.float32).reshape(len(rows), -1)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    angle, doubt = math.acos(threshold), 2 * rows["turn"].to_numpy().max()
+    return units, math.cos(angle + doubt) - _SINGLE_ROUNDING, math.cos(max(angle - doubt, 0)) + _SINGLE_ROUNDING
+
+
 def _rounded(vectors: pa.Array) -> Columns:
     """Each vector's direction in signed bytes, and the angle by which that misses it."""
     units, offsets = list_parts(_units(vectors))

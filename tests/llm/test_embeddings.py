@@ -34,6 +34,27 @@ def test_links_and_groups_are_those_of_all_pairs_even_in_crowds_wider_than_the_w
     assert bag(found) == bag([(n, links[n].sum(), lowest[n], n == lowest[n]) for n in range(len(units))])
 
 
+def test_pairs_at_the_threshold_are_found_in_a_cluster_of_a_third_of_the_rows(spark):
+    rng = np.random.default_rng(0)
+
+    def turned(units, cosine):
+        aside = rng.normal(size=units.shape)
+        aside -= np.vecdot(aside, units)[:, None] * units
+        return cosine * units + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+    cluster = turned(np.full((500, 64), 1 / 8), np.sqrt(0.75))
+    partners, copies = turned(cluster, 0.9005), cluster[:1].repeat(50, axis=0)
+    vectors = as_stored(np.vstack([cluster, partners, copies, rng.normal(size=(2100, 64))]))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
+
+    found = duplicate_groups(embeddings(spark, list(enumerate(vectors.tolist()))), window=8, tile_rows=100)
+    found = found.toPandas().sort_values("vec_id")
+    together = np.equal.outer(*[found.component_id.to_numpy()] * 2)
+    assert together[:500, 500:1000].diagonal().mean() >= 0.99
+    assert found.n_links.tolist() == (links & together).sum(axis=1).tolist()
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_are_only_labels(spark):
     unusable = list(enumerate(UNUSABLE_VECTORS * 2, start=10))
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [3e38, 1.0]), (2, [1.0, 0.0, 0.0]), (None, [-1.0, 0.0])]
