@@ -13,40 +13,62 @@ from blotter.llm.logistic import fit_logistic
 
 # What is believed before any vote is seen, and as how many candidates that belief counts.
 _PRIOR_RATE, _PRIOR_ACCURACY, _PRIOR_WEIGHT = 0.3, 0.8, 20
-# A labeler is better than chance, which tells the two classes apart. Nothing is certain, and a tie means no.
-_ACCURACY_RANGE, _RATE_RANGE = (0.6, 0.98), (0.05, 0.4)
+# The belief also counts as this share of the candidates, so that no size of corpus makes a vote certain or void.
+_PRIOR_SHARE = 0.01
 _SMOOTHING, _TOLERANCE = 0.05, 1e-7
+_VOTES = _NO, _ABSTAIN, _YES = range(3)
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of true candidates, and the chance that each labeler is right when it votes."""
+    """The share of true candidates, and how often each labeler says no, abstains and says yes in either class.
+
+    ``vote_rates`` has an axis each for the class (false, true), the labeler and the vote.
+    """
 
     rate: float
-    accuracies: np.ndarray
+    vote_rates: np.ndarray
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
         """Expectation-maximisation after Dawid and Skene, run to its fixed point. ``votes`` are +1, -1 or 0."""
-        model = cls(_PRIOR_RATE, np.full(votes.shape[1], _PRIOR_ACCURACY))
+        cast = np.eye(len(_VOTES))[votes + 1]
+        # At first a labeler is believed to abstain equally often in both classes.
+        voting = (counts @ (votes != 0) + 1) / (counts.sum() + 2)
+        if_true = np.column_stack([voting * (1 - _PRIOR_ACCURACY), 1 - voting, voting * _PRIOR_ACCURACY])
+        model = cls(_PRIOR_RATE, np.array([if_true[:, ::-1], if_true]))
+        prior_sizes = (_PRIOR_WEIGHT + _PRIOR_SHARE * counts.sum()) * np.array([1 - _PRIOR_RATE, _PRIOR_RATE])
+        prior_votes = prior_sizes[:, None, None] * model.vote_rates
         while True:
             is_true = model.chance(votes)
-            right = (counts * is_true) @ (votes > 0) + (counts * (1 - is_true)) @ (votes < 0)
-            accuracies = (right + _PRIOR_WEIGHT * _PRIOR_ACCURACY) / (counts @ (votes != 0) + _PRIOR_WEIGHT)
-            rate = (counts @ is_true + _PRIOR_WEIGHT * _PRIOR_RATE) / (counts.sum() + _PRIOR_WEIGHT)
-            previous, model = model, cls(float(np.clip(rate, *_RATE_RANGE)), accuracies.clip(*_ACCURACY_RANGE))
+            in_class = counts * np.array([1 - is_true, is_true])
+            sizes = in_class.sum(axis=1) + prior_sizes
+            vote_rates = (np.tensordot(in_class, cast, 1) + prior_votes) / sizes[:, None, None]
+            previous, model = model, cls(float(sizes[1] / sizes.sum()), vote_rates)
             if np.abs(model.log_odds - previous.log_odds).max() < _TOLERANCE:
                 return model
 
+    @property
+    def accuracies(self) -> np.ndarray:
+        """The chance that each labeler is right when it votes."""
+        if_false, if_true = (1 - self.rate) * self.vote_rates[0], self.rate * self.vote_rates[1]
+        right, wrong = if_false[:, _NO] + if_true[:, _YES], if_false[:, _YES] + if_true[:, _NO]
+        return right / (right + wrong)
+
+    @property
+    def evidence(self) -> np.ndarray:
+        """By vote and labeler, the log of how much likelier it is on a true candidate than on a false one."""
+        return np.log(self.vote_rates[1] / self.vote_rates[0]).T
+
     @property
     def log_odds(self) -> np.ndarray:
-        """Those of a candidate without votes, then what a vote of each labeler adds."""
-        chances = np.append(self.rate, self.accuracies)
-        return np.log(chances / (1 - chances))
+        """Those of a candidate without votes, then what a yes of each labeler adds, then what a no does."""
+        no, abstain, yes = self.evidence
+        return np.concatenate([[_logit(self.rate) + abstain.sum()], yes - abstain, no - abstain])
 
     def chance(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a candidate with these votes is true."""
-        return sigmoid(self.log_odds[0] + votes @ self.log_odds[1:])
+        return _anchored(sigmoid(_features(votes) @ self.log_odds), votes)
 
 
 @dataclass(frozen=True)
@@ -62,14 +84,31 @@ class SpanClassifier:
         labels = LabelModel.fit(votes, counts)
         features = np.vstack([_features(votes, traits), _features(0 * votes, traits)])
         targets, counts = np.tile(labels.chance(votes).clip(_SMOOTHING, 1 - _SMOOTHING), 2), np.tile(counts, 2)
-        # Where the corpus has no examples, the weights stay those of the label model.
-        default = np.concatenate([labels.log_odds, -labels.log_odds[1:], np.zeros(traits.shape[1])])
+        # Where the corpus has no examples, the weights stay those of the label model. A hidden vote looks like an
+        # abstention here, so a no is weighed against whichever of the two speaks more for the candidate.
+        no, abstain, yes = labels.evidence
+        default = np.concatenate([labels.log_odds[:1], yes - abstain, no - abstain.clip(0), np.zeros(traits.shape[1])])
         return cls(labels, fit_logistic(features, targets, counts, default))
 
     def chance(self, votes: np.ndarray, traits: np.ndarray) -> np.ndarray:
         """The chance that each candidate is true."""
-        return sigmoid(_features(votes, traits) @ self.weights)
+        return _anchored(sigmoid(_features(votes, traits) @ self.weights), votes)
+
+
+def _anchored(chances: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """Keep unopposed yeses as convincing as they are without a corpus, and an outvoted span within the prior rate.
+
+    This tells the two classes apart. Without it, they would become one often repeated line and everything else.
+    """
+    lead = votes.sum(axis=1)
+    believed = sigmoid(_logit(_PRIOR_RATE) + lead * _logit(_PRIOR_ACCURACY))
+    is_unopposed = (lead > 0) & (votes >= 0).all(axis=1)
+    return chances.clip(np.where(is_unopposed, believed, 0), np.where(lead < 0, _PRIOR_RATE, 1))
+
+
+def _logit(chance: float) -> float:
+    return np.log(chance / (1 - chance))
 
 
-def _features(votes: np.ndarray, traits: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(votes)), votes > 0, votes < 0, traits])
+def _features(votes: np.ndarray, *traits: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(votes)), votes > 0, votes < 0, *traits])

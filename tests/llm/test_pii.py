@@ -80,6 +80,26 @@ def test_personal_data_is_redacted_and_all_else_is_left_alone(spark, model):
     assert bag(redacted.select("doc_id", "text")) == bag([*enumerate(REDACTIONS.values()), *unchanged])
 
 
+@pytest.mark.parametrize("candidates", [10, 100_000])
+@pytest.mark.parametrize(("bare", "cued"), [(0.4, 0.1), (0, 0.02), (0, 0)])
+def test_cued_phones_and_titled_names_stay_redacted_beside_a_hot_harmless_line(spark, candidates, bare, cued):
+    private, hot_line = "call 319-555-0132 today for Dr. Quarrington", "Customer Service on 800-555-0199 today"
+    lines = [private] * max(int(cued * candidates), 1) + ["on 319-555-0177 today"] * int(bare * candidates)
+    lines += [hot_line] * (candidates - len(lines))
+    fitted = fit_pii(spark.createDataFrame(pa.table({"text": lines})))
+
+    expected = {private: "call [PHONE] today for Dr. [NAME]", "ask John Smith": "ask [NAME]"}
+    expected |= {"see Dr. Zelda Quarrington": "see Dr. [NAME]"} | {text: text for text in [hot_line, *HARMLESS]}
+    redacted = redact(documents(spark, list(enumerate(expected))), fitted)
+    assert bag(redacted.select("doc_id", "text")) == bag(list(enumerate(expected.values())))
+
+
+def test_a_hot_line_with_the_same_cue_does_not_hide_a_phone(spark):
+    lines = ["call 800-555-0199 today"] * 5000 + ["on 319-555-0177 today"] * 4000 + ["call 319-555-0132 today"]
+    fitted = fit_pii(spark.createDataFrame(pa.table({"text": lines})))
+    assert [[span.kind for span in spans] for spans in fitted.find(pa.array(lines[-2:]))] == [["phone"], ["phone"]]
+
+
 def test_a_model_of_no_documents_finds_spans_by_code_point(spark):
     found = with_pii(documents(spark, [(1, "😀 a@b.c"), (2, None)]), fit_pii(documents(spark, []))).collect()
     assert {row.doc_id: [span[:4] for span in row.pii] for row in found} == {1: [("email", 2, 7, True)], 2: []}
