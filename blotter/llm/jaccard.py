@@ -30,6 +30,8 @@ from blotter.runtime import checkpointed
 
 # The shingles of a region that one task joins alone, and of either side of a tile.
 TASK_SHINGLES = 2**18
+# Lists of texts grow with the corpus. They are broadcast only while their hash table takes about ten megabytes.
+BROADCAST_TEXTS = 100_000
 
 _LINKS = "a long, b long"
 
@@ -74,10 +76,10 @@ def drop_near_duplicates(
     rank = F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", "node")
     ranked = inner_join(rows, rows.groupBy("component").agg(F.min(rank).alias("best")), "component")
 
-    # Most rows stay as they are. Only the exceptions are listed, so the texts can usually stay where they lie.
+    # Most rows stay as they are. Only the exceptions are listed, and while they are few no text has to move.
     node, stays, place = unused_name(), unused_name(), unused_name()
     exceptions = ranked.withColumn(stays, rank == F.col("best")).where(~F.col(stays) | (F.col("rows") > 1))
-    exceptions = broadcast_if_small(exceptions.select(F.col("node").alias(node), "doc_id", stays))
+    exceptions = broadcast_if_small(exceptions.select(F.col("node").alias(node), "doc_id", stays), BROADCAST_TEXTS)
     judged = lookup(docs.withColumn(node, _node()), exceptions, [node, "doc_id"], null_safe=True)
     repeats = judged.where(F.col(stays)).withColumn(place, F.to_json(F.struct("*")))
     repeats = repeats.withColumn(place, F.row_number().over(Window.partitionBy(node).orderBy(place)))
@@ -88,7 +90,8 @@ def drop_near_duplicates(
 def spanning_links(regions: DataFrame, threshold: Fraction, task_shingles: int = TASK_SHINGLES) -> DataFrame:
     """Pairs ``(a, b)`` of similar sets, enough to connect all sets that any such pairs within a region connect.
 
-    ``regions`` has the columns ``region``, ``node``, ``size`` and ``shingles``.
+    ``regions`` has the columns ``region``, ``node``, ``size`` and ``shingles``. The links of each level are stored
+    before the next begins, so no plan, and no task's copy of it, holds the joins of more than one level.
     """
 
     def join_in_task(rows: pa.Table) -> Iterator[Columns]:
@@ -99,17 +102,19 @@ def spanning_links(regions: DataFrame, threshold: Fraction, task_shingles: int =
         regions = checkpointed(regions)
         totals = regions.groupBy("region").agg(F.sum("size").alias("weight"), F.count("*").alias("members"))
         heavy = broadcast_if_small(totals.where((F.col("weight") > task_shingles) & (F.col("members") > 1)))
-        links.append(map_groups(regions.join(heavy, "region", "left_anti"), ["region"], ["node"], join_in_task, _LINKS))
+        light = map_groups(regions.join(heavy, "region", "left_anti"), ["region"], ["node"], join_in_task, _LINKS)
         if heavy.isEmpty():
+            links.append(light)
             break
 
         placed = checkpointed(_split_regions(regions.join(heavy, "region"), depth, threshold, task_shingles))
-        links.append(placed.where(F.col("node") != F.col("anchor")).select("node", "anchor").toDF("a", "b"))
+        anchored = placed.where(F.col("node") != F.col("anchor")).select("node", "anchor").toDF("a", "b")
         children = placed.withColumn("child", F.explode("children"))
         sizes = children.groupBy("region", "members", "child").count().groupBy("region", "members")
         shares = sizes.agg(F.sum((F.col("count") / F.col("members")) ** 2).alias("share"))
         parted = broadcast_if_small(shares.where(F.col("share") <= WORTHWHILE_SHARE).select("region"))
-        links.append(_join_crowds(placed.join(parted, "region", "left_anti"), threshold, task_shingles))
+        crowds = _join_crowds(placed.join(parted, "region", "left_anti"), threshold, task_shingles)
+        links.append(checkpointed(append_rows([light, anchored, crowds])))
         if parted.isEmpty():
             break
         region = F.xxhash64("region", "child").alias("region")
@@ -135,7 +140,8 @@ def _classes_of_texts(
     texts = docs.select(_node().alias("node"), text_of("text").alias("text"))
     with short_lived_shuffles(docs.sparkSession):
         profiles = checkpointed(profile_texts(texts, words, threshold))
-        open_nodes = broadcast_if_small(profiles.where(~F.col("is_alone") & (F.col("size") > 0)).select("node"))
+        open_nodes = profiles.where(~F.col("is_alone") & (F.col("size") > 0)).select("node")
+        open_nodes = broadcast_if_small(open_nodes, BROADCAST_TEXTS)
         sets = checkpointed(shingled(texts.join(open_nodes, "node", "left_semi").distinct(), words))
         components = connected_components(spanning_links(in_neighbourhoods(sets, threshold), threshold, task_shingles))
         component = F.coalesce("component", "node").alias("component")

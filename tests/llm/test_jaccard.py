@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm import jaccard
 from blotter.llm.voronoi import Sets, Split, join_region
@@ -93,3 +94,29 @@ def test_no_documents_give_no_classes(spark, count_links):
     found = jaccard.similarity_classes(documents(spark, []), count_links=count_links)
     assert found.isEmpty()
     assert found.columns == ["doc_id", "n_shingles", "component_id"] + ["n_links"] * count_links
+
+
+@pytest.fixture
+def broadcast_rows(monkeypatch):
+    """The size of each frame that is marked for broadcast, as if more than ten texts were too many for that."""
+    sizes, broadcast = [], F.broadcast
+
+    def counted(df):
+        sizes.append(df.count())
+        return broadcast(df)
+
+    monkeypatch.setattr(F, "broadcast", counted)
+    monkeypatch.setattr(jaccard, "BROADCAST_TEXTS", 10)
+    return sizes
+
+
+def twins(spark, pairs):
+    """Documents ``2n`` and ``2n + 1`` differ only in the last of their 41 words."""
+    words = ([*(f"{n // 2}.{place}" for place in range(40)), str(n)] for n in range(2 * pairs))
+    return documents(spark, list(enumerate(map(" ".join, words))))
+
+
+def test_many_duplicates_are_dropped_without_broadcasting_them(spark, broadcast_rows):
+    kept = jaccard.drop_near_duplicates(twins(spark, 20))
+    assert bag(kept.select("doc_id")) == bag(zip(range(0, 40, 2)))
+    assert max(broadcast_rows, default=0) <= 10
