@@ -152,7 +152,8 @@ def _with_link_counts(texts: DataFrame, sets: DataFrame, threshold: Fraction, ta
     """Add ``n_links``. A text that is alone in its class links only with its own copies, if it has words."""
     with short_lived_shuffles(texts.sparkSession):
         shared = count_by(texts, ["component"], "texts").where(F.col("texts") > 1)
-        linked = broadcast_if_small(inner_join(texts, shared, "component").select("component", "node", "copies"))
+        linked = inner_join(texts, shared, "component").select("component", "node", "copies")
+        linked = broadcast_if_small(linked, BROADCAST_TEXTS)
         counted = checkpointed(links_per_text(sets.join(linked, "node"), threshold, task_shingles))
     own_copies = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
     return texts.join(counted, "node", "left").withColumn("n_links", F.coalesce("n_links", own_copies))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import jaccard
 from blotter.llm.voronoi import Sets, Split, join_region
+from blotter.runtime import UNKNOWN_BYTES, estimated_bytes
 from tests.llm.samples import all_pairs, documents, lowest_reachable, odd_documents, prose
 from tests.support import bag
 
@@ -120,3 +121,11 @@ def test_many_duplicates_are_dropped_without_broadcasting_them(spark, broadcast_
     kept = jaccard.drop_near_duplicates(twins(spark, 20))
     assert bag(kept.select("doc_id")) == bag(zip(range(0, 40, 2)))
     assert max(broadcast_rows, default=0) <= 10
+
+
+def test_counting_links_neither_broadcasts_many_texts_nor_compounds_size_estimates(spark, broadcast_rows):
+    found = jaccard.similarity_classes(twins(spark, 20), count_links=True)
+    assert bag(found) == bag([(n, 37, n - n % 2, 1) for n in range(40)])
+    assert max(broadcast_rows, default=0) <= 10
+    # The result joins six checkpoints, whatever it took to make them.
+    assert estimated_bytes(found) <= UNKNOWN_BYTES**6
