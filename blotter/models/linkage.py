@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.conditions import present, recode
 from blotter.functions.text import folded_key
-from blotter.operators.aggregates import append_rows, count_by, distinct_values, first_per_key
-from blotter.operators.joins import inner_join, lookup
+from blotter.operators.aggregates import append_rows, count_by, first_per_key
+from blotter.operators.joins import inner_join, lookup, semi_join
 from blotter.operators.ordering import number_rows
-from blotter.operators.similarity import DIRECT_LIMIT, close_pairs, one_edit_patterns
+from blotter.operators.similarity import DIRECT_LIMIT, close_pairs, one_edit_pairs
 from blotter.runtime import checkpointed
 from blotter.sources.police import INT
 from blotter.sources.spec import TableSpec
@@ -81,7 +81,7 @@ def link_people(reporters: DataFrame, witnesses: DataFrame, direct_limit: int =
 
     A row is about a ``witness_group``: the ids with one name and address, or else with one name or one address.
     It stands for so many ``witnesses`` of the group, those without a closer row, and ``witness_id`` is the lowest.
-    ``direct_limit`` only chooses how close names are searched for, not which are found.
+    ``direct_limit`` only chooses how close names and addresses are searched for, not which are found.
     """
     asking = checkpointed(_folded(reporters, "reporter_id", "reporter_name", "address").distinct())
     records = _folded(witnesses, "witness_id", "witness_name", "witness_address")
@@ -144,10 +144,8 @@ def _folded(people: DataFrame, id_column: str, name: str, address: str) -> DataF
 def _close_in_both(profiles: DataFrame, known: DataFrame, direct_limit: int) -> DataFrame:
     """All pairs with close names at close addresses: each profile is looked up at every address near its own."""
     profiles, known = (people.where((F.col("name") != "") & (F.col("address") != "")) for people in (profiles, known))
-    ours, theirs = (one_edit_patterns(distinct_values(people, "address"), "address") for people in (profiles, known))
-    # Spark sizes exploded rows by their input, and might otherwise broadcast them.
-    near = ours.join(theirs.withColumnRenamed("address", "known_address").hint("merge"), ["gap", "rest"])
-    visits = checkpointed(inner_join(profiles, near.select("address", "known_address").distinct(), "address"))
+    near = one_edit_pairs(profiles, known, "address", direct_limit).withColumnRenamed("match", "known_address")
+    visits = checkpointed(inner_join(profiles, near, "address"))
 
     residents = known.withColumnRenamed("address", "known_address")
     found = close_pairs(visits, residents, "known_address", "name", MAX_EDITS["name"], direct_limit)
@@ -161,7 +159,8 @@ def _sharing(field: str, profiles: DataFrame, known: DataFrame, close: DataFrame
 
     The one who lacks the other field, if any, has a row of their own. Each row shows its lowest witness.
     """
-    holders = known.withColumn("witness_group", _value_group(field)).where(present("witness_group"))
+    asked_for = semi_join(known, profiles, field)
+    holders = asked_for.withColumn("witness_group", _value_group(field)).where(present("witness_group"))
     holders = number_rows(holders, "place", ["witness_group", "witness_id", *FIELDS])
     totals = F.count("*").alias("pairs"), F.sum("witnesses").alias("witnesses"), F.min("place").alias("place")
     groups = checkpointed(holders.groupBy(field, "witness_group").agg(*totals))
@@ -211,6 +210,7 @@ def _chances(known: DataFrame, field: str) -> DataFrame:
     discount of Ney, Essen and Kneser, which follows from how many values occur once and twice.
     """
     holders = known.where(F.col(field) != "").groupBy(field).agg(F.sum("records").alias("holders"))
+    holders = checkpointed(holders)
     records, once, twice = holders.agg(
         F.sum("holders"), F.count_if(F.col("holders") == 1), F.count_if(F.col("holders") == 2)
     ).first()

@@ -1,13 +1,13 @@
 """Finding texts that are a few edits apart without comparing every text with every other.
 
-An edit inserts, deletes or replaces one character. Both searches are exact for texts of any length.
+An edit inserts, deletes or replaces one character. All searches are exact for texts of any length.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import present
-from blotter.operators.aggregates import append_rows, count_by
+from blotter.operators.aggregates import append_rows, count_by, distinct_values
 from blotter.operators.joins import broadcast_if_small, inner_join, lookup
 from blotter.runtime import checkpointed
 
@@ -15,6 +15,8 @@ from blotter.runtime import checkpointed
 DIRECT_LIMIT = 64
 # Deletion variants grow with the square of the length, so longer texts are indexed by their pieces instead.
 VARIANT_LENGTH_LIMIT = 48
+# A single edit is looked for in each of so many zones of a text, which is cut at most so many times.
+_ZONES, _ZONE_LEVELS = 3, 2
 
 
 def one_edit_patterns(texts: DataFrame, text: str) -> DataFrame:
@@ -32,6 +34,34 @@ def one_edit_patterns(texts: DataFrame, text: str) -> DataFrame:
     return slots.select(*texts.columns, gap.alias("gap"), compact.alias("rest"))
 
 
+def one_edit_pairs(probes: DataFrame, known: DataFrame, text: str, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+    """Each distinct ``text`` of the probes with every known one, as ``match``, that is at most one edit from it.
+
+    Texts that agree outside one zone form a block and are compared directly, so a text is shuffled a few times
+    rather than twice per character. In a block with more than ``direct_limit`` known texts, such as the addresses
+    of one town, the zone is cut into zones again. What is still crowded then is parted by ``one_edit_patterns``.
+    """
+
+    def uncut(rows: DataFrame) -> DataFrame:
+        return checkpointed(distinct_values(rows, text)).select(text, F.lit(0), text).toDF("_text", "_block", "_zone")
+
+    probes, known, asked, offered = uncut(probes), uncut(known), [], []
+    for _ in range(_ZONE_LEVELS):
+        probes, known = _cut_zones(probes, slack=1), _cut_zones(known, slack=0)
+        crowded = _crowded_blocks(known, direct_limit)
+        asked.append(_by_crowding(probes, crowded, False).drop("_zone"))
+        offered.append(_by_crowding(known, crowded, False).drop("_zone"))
+        probes, known = (checkpointed(_by_crowding(rows, crowded, True)) for rows in (probes, known))
+
+    def entries(parts: list[DataFrame], crowds: DataFrame, name: str) -> DataFrame:
+        block = F.xxhash64("_block", "gap", "rest").alias("_block")
+        return append_rows([*parts, one_edit_patterns(crowds, "_zone").select("_text", block)]).toDF(name, "_block")
+
+    # Spark sizes exploded rows by their input, and might otherwise broadcast them.
+    pairs = entries(asked, probes, text).join(entries(offered, known, "match").hint("merge"), "_block")
+    return pairs.where(F.levenshtein(text, "match", 1) >= 0).select(text, "match").distinct()
+
+
 def close_pairs(
     probes: DataFrame, known: DataFrame, block: str, text: str, max_edits: int, direct_limit: int = DIRECT_LIMIT
 ) -> DataFrame:
@@ -143,5 +173,20 @@ def _cut_pieces(rows: DataFrame, max_edits: int, slack: int) -> DataFrame:
     return pieces.select("_row", block.alias("_block"), F.overlay("_text", F.lit(""), start, width).alias("_text"))
 
 
+def _cut_zones(rows: DataFrame, slack: int) -> DataFrame:
+    """Repeat each row for every part of its ``_zone``, with the head and tail around that part moved into ``_block``.
+
+    The head is measured from the start and the tail from the end, so an edit between them moves neither. Their
+    widths follow from the length of the known zone, which differs from a probe's by at most ``slack``.
+    """
+    zone, length, width, place = F.col("_zone"), F.length("_zone"), F.col("_width"), F.col("_place")
+    widths = F.sequence(*(F.floor(F.greatest(length + change, F.lit(0)) / _ZONES) for change in (-slack, slack)))
+    parts = rows.withColumn("_width", F.explode(widths))
+    parts = parts.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(_ZONES - 1))))
+    head, tail = place * width, (_ZONES - 1 - place) * width
+    block = F.xxhash64("_block", width, place, F.left(zone, head), F.right(zone, tail))
+    return parts.select("_text", block.alias("_block"), F.substr(zone, head + 1, length - head - tail).alias("_zone"))
+
+
 def _without(text: Column, position: Column) -> Column:
     return F.overlay(text, F.lit(""), position, 1)

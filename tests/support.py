@@ -2,6 +2,7 @@
 
 import contextlib
 import hashlib
+import itertools
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -93,6 +94,24 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all shuffles of the action write."""
+    context = spark.sparkContext._jsc.sc()
+
+    def per_stage() -> Iterator[tuple[int, int]]:
+        """The latest stage comes first."""
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            stage = stages.next()
+            yield stage.stageId(), stage.shuffleWriteRecords()
+
+    latest, _ = next(per_stage(), (-1, 0))
+    action()
+    return sum(rows for _, rows in itertools.takewhile(lambda stage: stage[0] > latest, per_stage()))
+
+
 def fingerprints(folder: str) -> dict[str, str]:
     """A digest of every Parquet file under the folder."""
     files = filter(Path.is_file, Path(folder).rglob("*.parquet"))

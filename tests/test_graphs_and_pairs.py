@@ -81,6 +81,16 @@ def test_texts_share_a_pattern_exactly_if_one_edit_apart(spark):
     assert found == {pair for pair in itertools.combinations(texts, 2) if edit_distance(*pair) == 1}
 
 
+@pytest.mark.parametrize("direct_limit", [0, 2, 1_000])
+def test_one_edit_pairs_are_complete_in_ordinary_and_crowded_blocks(spark, direct_limit):
+    rng = random.Random(direct_limit)
+    texts = sorted({"", "é", "éß語", "éß語𝔸", "ß語𝔸", *mistyped(rng, [*range(1, 9), 29, 30, 31], copies=10)})
+    known = rng.sample(texts, 3 * len(texts) // 4)
+    sides = (frame(spark, "text string", list(zip([*rows, *rows, None]))) for rows in (texts, known))
+    found = similarity.one_edit_pairs(*sides, "text", direct_limit)
+    assert bag(found) == bag([pair for pair in itertools.product(texts, known) if edit_distance(*pair) <= 1])
+
+
 @pytest.mark.parametrize("max_edits", [1, 2])
 @pytest.mark.parametrize("direct_limit", [0, 10, 1_000])
 def test_close_pairs_are_complete_in_ordinary_and_crowded_blocks(spark, max_edits, direct_limit):
