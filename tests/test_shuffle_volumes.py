@@ -1,9 +1,16 @@
-"""How often the large jobs move their rows. All people, addresses and crimes are made up for the tests."""
+"""How much the large jobs shuffle and store. All people, addresses and crimes are made up for the tests."""
+
+from pathlib import Path
 
 import pytest
 
+from blotter.integration.crosswalk import build_crosswalk
+from blotter.integration.id_maps import CRIME_MAP, map_crimes
+from blotter.integration.rules import DEFAULT_RULES
 from blotter.models.linkage import link_people
-from tests.support import shuffled_rows
+from blotter.sources import police
+from blotter.sources.warehouse import CODEC_SETTING
+from tests.support import frame, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("tiny_partitions")
 
@@ -15,3 +22,32 @@ def test_linkage_does_not_shuffle_an_address_once_per_character(spark):
     reporters = people.where(f"id <= {ROWS}").toDF("reporter_id", "reporter_name", "address")
     witnesses = people.where(f"id >= {ROWS}").toDF("witness_id", "witness_name", "witness_address")
     assert shuffled_rows(spark, lambda: link_people(reporters, witnesses).pairs.collect()) < 25 * 2 * ROWS
+
+
+def test_new_witnesses_are_found_and_numbered_in_three_shuffles(spark):
+    reporters = spark.range(ROWS).selectExpr("id as reporter_id", "string(id) as reporter_name", "'x' as address")
+    witnesses = frame(spark, police.WITNESS, [(1, "1", "x")])
+    assert shuffled_rows(spark, lambda: build_crosswalk(reporters, witnesses).new_witnesses.collect()) < 3.5 * ROWS
+
+
+def test_crimes_are_mapped_in_four_shuffles(spark):
+    times = spark.range(ROWS).selectExpr("id", "timestampadd(second, id, timestamp_ntz '2020-01-01')", "1")
+    register = police.REGISTER.by_position(times, ["crime_id", "reported_date", "location_id"])
+    known = times.where("id = 1000")
+    crimes = police.CRIME.by_position(known, ["reported_crime_id", "date_reported", "fk2_station_id"])
+    places = [frame(spark, spec, [(1, "Bala")]) for spec in (police.LOCATION, police.STATION)]
+    tables = register, *places, crimes, frame(spark, CRIME_MAP)
+    assert shuffled_rows(spark, lambda: map_crimes(*tables, DEFAULT_RULES).collect()) < 4.5 * ROWS
+
+
+def test_loads_are_stored_with_zstd_unless_a_codec_was_chosen(spark, warehouse):
+    def stored_codecs():
+        files = warehouse.replace(CRIME_MAP, frame(spark, CRIME_MAP, [(1, 1)])).inputFiles()
+        return {Path(name).suffixes[-2] for name in files}
+
+    assert stored_codecs() == {".zstd"}
+    spark.conf.set(CODEC_SETTING, "snappy")
+    try:
+        assert stored_codecs() == {".snappy"}
+    finally:
+        spark.conf.unset(CODEC_SETTING)
