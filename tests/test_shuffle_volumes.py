@@ -3,14 +3,16 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.integration.crosswalk import build_crosswalk
 from blotter.integration.id_maps import CRIME_MAP, map_crimes
 from blotter.integration.rules import DEFAULT_RULES
 from blotter.models.linkage import link_people
+from blotter.operators.admission import Admission
 from blotter.sources import police
 from blotter.sources.warehouse import CODEC_SETTING
-from tests.support import frame, shuffled_rows
+from tests.support import bag, frame, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("tiny_partitions")
 
@@ -51,3 +53,22 @@ def test_loads_are_stored_with_zstd_unless_a_codec_was_chosen(spark, warehouse):
         assert stored_codecs() == {".snappy"}
     finally:
         spark.conf.unset(CODEC_SETTING)
+
+
+def test_admitted_and_rejected_rows_share_one_ranking(spark):
+    rows = spark.range(ROWS + 5).selectExpr(f"id % {ROWS} as key", "id as value")
+
+    def take_both():
+        admission = Admission(rows, {"too_low": F.col("value") > 0}, ["value"]).settled()
+        assert len(admission.admitted.collect()) == ROWS
+        assert len(admission.rejected.collect()) == 5
+
+    assert shuffled_rows(spark, take_both) < 2.5 * ROWS
+
+
+def test_one_ranking_gives_the_same_rows_beside_a_crowded_id(spark):
+    rows = spark.range(2 * ROWS).selectExpr(f"if(id < {ROWS}, null, id % 700) as key", "id % 5 + id % 3 as value")
+    admission = Admission(rows, {"too_low": F.col("value") > 0}, ["value"])
+    settled = admission.settled()
+    assert bag(settled.admitted) == bag(admission.admitted)
+    assert bag(settled.rejected) == bag(admission.rejected)
