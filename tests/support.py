@@ -96,6 +96,15 @@ def plan_of(df: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows all shuffles of the action write."""
+    return _stage_total(spark, action, lambda stage: stage.shuffleWriteRecords())
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all table scans of the action read."""
+    return _stage_total(spark, action, lambda stage: stage.inputRecords())
+
+
+def _stage_total(spark: SparkSession, action: Callable[[], object], measure: Callable) -> int:
     context = spark.sparkContext._jsc.sc()
 
     def per_stage() -> Iterator[tuple[int, int]]:
@@ -105,7 +114,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
         stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
         while stages.hasNext():
             stage = stages.next()
-            yield stage.stageId(), stage.shuffleWriteRecords()
+            yield stage.stageId(), measure(stage)
 
     latest, _ = next(per_stage(), (-1, 0))
     action()
