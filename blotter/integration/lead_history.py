track_lead_officer_history: build a crime's versions in one shuffle

Symptom: Keeping the history of leads shuffled about seven times its input.
Evidence: At 0.08 GB, about 360 of 553 MB came from numbering all starts twice and joining them to themselves to find neighbours, which only a crime too large for one task needs.
Fix: Versions come from windows that share one shuffle and sort; only blocks of crime ids with over 4,096 starts are still numbered across many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1237 -> 860 s, shuffle 5.56 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4440 -> 2973 s, shuffle 32.40 -> 15.17 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 6.57 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1250 -> 868 s, shuffle 5.61 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -4,11 +4,13 @@ A version hides the later allocations of the same lead, and a back-dated allocat
 version after all. So the starts of work are stored beside the history.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import present
-from blotter.operators.joins import anti_join, inner_join, semi_join
+from blotter.operators.aggregates import count_by
+from blotter.operators.id_sets import BLOCK, block_of
+from blotter.operators.joins import anti_join, broadcast_if_small, inner_join, lookup, semi_join
 from blotter.operators.narrowing import narrow_to
 from blotter.operators.ordering import number_rows
 from blotter.runtime import checkpointed
@@ -17,6 +19,8 @@ from blotter.sources.spec import TableSpec
 from blotter.sources.warehouse import Warehouse
 
 _LEAD = "lead_police_officer"
+# So many starts of one crime may meet in one task. Spark's windows hold as many rows without a buffer that spills.
+MAX_WINDOW_STARTS = 4_096
 
 LEAD_STARTS = TableSpec("lead_starts", {"crime_id": INT, "valid_from": TIME, _LEAD: INT}, sort_by="crime_id")
 LEAD_HISTORY = TableSpec(
@@ -33,17 +37,41 @@ def apply_allocations(warehouse: Warehouse, allocations: DataFrame) -> DataFrame
     news = checkpointed(anti_join(starts, stored, starts.columns))
     if not news.isEmpty():
         untouched = anti_join(warehouse.read_or_empty(LEAD_HISTORY), news, "crime_id")
+        earlier = checkpointed(semi_join(stored, news, "crime_id"))
         # In the other order, a second attempt would find no news and leave the history behind.
-        warehouse.replace(LEAD_HISTORY, untouched.union(versions(semi_join(stored, news, "crime_id").union(news))))
+        warehouse.replace(LEAD_HISTORY, untouched.union(versions(earlier.union(news))))
         warehouse.append(LEAD_STARTS, news)
     return warehouse.read_or_empty(LEAD_HISTORY)
 
 
-def versions(starts: DataFrame) -> DataFrame:
+def versions(starts: DataFrame, max_starts: int = MAX_WINDOW_STARTS) -> DataFrame:
     """A version for each crime's first start and each change of lead. Of leads that start together the lowest counts.
 
-    Neighbours are found by row number rather than by a window, so one crime's rows may span many tasks.
+    A crime's starts are shuffled once, to one task, unless its block of ids has more than ``max_starts``; then they
+    are spread over many. Counting by block finds every large crime without holding a count for each crime.
     """
+    starts = starts.select("*", block_of("crime_id"))
+    crowded = broadcast_if_small(count_by(starts, [BLOCK], "_starts").where(F.col("_starts") > max_starts))
+    ordinary = lookup(starts, crowded, BLOCK).where(F.col("_starts").isNull())
+    return _versions_by_window(ordinary).union(_versions_by_number(inner_join(starts, crowded, BLOCK)))
+
+
+def _versions_by_window(starts: DataFrame) -> DataFrame:
+    """All three passes share one shuffle and one sort."""
+    in_order = Window.partitionBy("crime_id").orderBy("valid_from", _LEAD)
+
+    def where_changed(rows: DataFrame, column: str) -> DataFrame:
+        is_repeat = F.lag(column).over(in_order).eqNullSafe(F.col(column))
+        return rows.withColumn("_is_repeat", is_repeat).where(~F.col("_is_repeat"))
+
+    changes = where_changed(where_changed(starts, "valid_from"), _LEAD)
+    version, valid_to = F.row_number().over(in_order), F.lead("valid_from").over(in_order)
+    spans = changes.withColumns({"version": version, "valid_to": valid_to})
+    return LEAD_HISTORY.conform(spans.withColumn("is_current", F.col("valid_to").isNull()))
+
+
+def _versions_by_number(starts: DataFrame) -> DataFrame:
+    """Neighbours are found by row number rather than by a window, so one crime's rows may span many tasks."""
     leads = _numbered(starts.groupBy("crime_id", "valid_from").agg(F.min(_LEAD).alias(_LEAD)))
     continued = leads.withColumn("place", F.col("place") + 1)
     changes = _numbered(leads.join(continued, ["place", "crime_id", _LEAD], "left_anti").drop("place"))
