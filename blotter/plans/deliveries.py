@@ -6,12 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.aggregates import row_counts
+from blotter.operators.aggregates import append_rows, row_counts
 from blotter.plans.integration import run_integration
 from blotter.runtime import job
 from blotter.sources.police import MASTER_TABLES
-from blotter.sources.spec import MissingColumnsError
-from blotter.sources.warehouse import Warehouse
+from blotter.sources.spec import MissingColumnsError, TableSpec
+from blotter.sources.warehouse import MissingTableError, Warehouse
 from blotter.streaming.jobs import stream_integrate_crimes
 
 log = logging.getLogger(__name__)
@@ -30,14 +30,26 @@ def admit_delivery(
     if merge not in MERGES:
         raise ValueError(f"unknown merge {merge!r}; choose one of {', '.join(MERGES)}")
     master, missing = Warehouse(spark, master_dir), []
-    before = {spec.name: master.read(spec) for spec in MASTER_TABLES}
+    before = {spec: _last_load_number(master, spec) for spec in MASTER_TABLES}
     try:
         MERGES[merge](spark, source, master_dir, rules_file=rules_file)
     except MissingColumnsError as refusal:
         log.warning("delivery %s refused: %s", source, refusal)
         missing = refusal.columns
-    return row_counts(before=before, after={spec.name: master.read(spec) for spec in MASTER_TABLES}).agg(
+    # A merge only appends, so its new loads are all that the master has gained.
+    gains = append_rows(
+        master.read_loads(spec, [load for load in master.loads(spec) if load.number > last])
+        for spec, last in before.items()
+    )
+    return row_counts(rows_added={"master": gains}).select(
         F.lit(not missing).alias("accepted"),
         F.lit(",".join(missing) or None).cast("string").alias("missing_columns"),
-        F.sum(F.col("after") - F.col("before")).alias("rows_added"),
+        "rows_added",
     )
+
+
+def _last_load_number(master: Warehouse, spec: TableSpec) -> int:
+    loads = master.loads(spec)
+    if not loads:
+        raise MissingTableError(f"no table {spec.name} in {master.location}")
+    return loads[-1].number

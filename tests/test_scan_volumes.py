@@ -1,11 +1,15 @@
 """How often the whole loads read the stored master. All people, addresses and crimes are made up for the tests."""
 
+import pytest
+
 from blotter.integration.steps import ParentIds
 from blotter.operators.joins import require_parents
+from blotter.plans.deliveries import admit_delivery
 from blotter.plans.integration import rerun_integration
 from blotter.plans.sql import RERUN_GROWTH
 from blotter.sources import police
 from blotter.sources.inputs import stored_copy
+from blotter.sources.warehouse import MissingTableError
 from tests.records import at, write_extracts
 from tests.support import bag, expected, frame, scanned_rows
 
@@ -40,3 +44,20 @@ def test_shared_parent_ids_admit_what_the_table_does_while_it_grows(spark, wareh
         kept = bag(require_parents(children, [(ids.read(police.CRIME), on)]))
         assert kept == bag(require_parents(children, [(warehouse.read(police.CRIME), on)]))
         assert kept.total() == admitted
+
+
+@pytest.mark.parametrize(("merge", "gains"), [("batch", [11, 3]), ("stream", [5, 0])])
+def test_a_delivery_report_reads_only_what_that_delivery_added(spark, tmp_path, out_dir, merge, gains):
+    data_dir = write_extracts(tmp_path / "in", SMALL_SOURCE_LARGE_MASTER)
+    stored_copy(spark, data_dir, out_dir, *police.MASTER_TABLES)
+    for added in gains:
+        report = admit_delivery(spark, data_dir, out_dir, merge)
+        scanned = scanned_rows(spark, report.collect)
+        assert bag(report) == bag([(True, None, added)])
+        assert scanned == added
+
+
+def test_a_delivery_needs_a_stored_master(spark, empty_dir, warehouse):
+    with pytest.raises(MissingTableError):
+        admit_delivery(spark, empty_dir, warehouse.location)
+    assert warehouse.table_names() == []
